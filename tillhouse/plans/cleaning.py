@@ -85,7 +85,7 @@ class Cleaner:
 
     def __init__(self, history: DataFrame):
         medians = histogram_medians(rating_histogram(history), ["category"], "rating", "fill_rating")
-        self._medians = Lookup(
+        self.medians = Lookup(
             medians.withColumnRenamed("category", "unrated_category"), ["unrated_category"]
         )
 
@@ -93,7 +93,7 @@ class Cleaner:
         """The raw rows unchanged, plus ``filled_rating`` and the ``reason`` for rejecting them."""
         rating = given_rating()
         unrated_category = F.when(rating.isNull(), normalize_text(F.col("category")))
-        rows = self._medians.attach(raw.withColumn("unrated_category", unrated_category), "row_id")
+        rows = self.medians.attach(raw.withColumn("unrated_category", unrated_category), "row_id")
         filled = F.coalesce(rating, "fill_rating")
         guards = broken_guards() | {"review_rating": filled.isNull()}
         reason = first_match((broken, name) for name, broken in guards.items())
