@@ -66,3 +66,10 @@ def as_if_large(configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr("tillhouse.operators.sequences.ONE_TASK_ROWS", -1)
+
+
+@pytest.fixture(params=["small", "large"])
+def either_path(request):
+    """Run a test once as it is and once ``as_if_large``."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

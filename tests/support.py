@@ -5,9 +5,11 @@ from __future__ import annotations
 import csv
 import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.sources.dataset import RAW_TRANSACTIONS
+from tillhouse.sources.tables import Table
 
 ORDINARY_PURCHASE = {
     "customer_id": 1,
@@ -86,6 +89,24 @@ def export_text(*changes: Mapping, headers: Sequence[str] = tuple(schemas.EXPORT
     return text.getvalue()
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_at(table: Table) -> Iterator[None]:
+    """Let writes to the table leave their files behind, unfinished, and stop the job."""
+    write = table._write
+
+    def write_and_stop(*arguments) -> None:
+        write(*arguments)
+        (max(Path(table.path).iterdir()) / "_SUCCESS").unlink()
+        raise Stopped
+
+    with mock.patch.object(table, "_write", write_and_stop):
+        yield
+
+
 def _order(row: Sequence) -> list:
     return [(value is not None, value) for value in row]
 

@@ -5,39 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property.
-_WHITE_SPACE_CODE_POINTS = (
-    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
-)
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODE_POINTS))
-
-_UNCASED_EXCEPT_SPACE = r"[^ \p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
-_WORD_BREAK = "| "
-
 # Capitalized Latin words between digits, spaces and punctuation, with no space at either end.
 _ALREADY_NORMAL = r"\A(?! )(?:[ -@]*+[A-Z][a-zß-öø-ÿ]*+(?![A-Z]))++\z"
 
-
-def strip(text: Column) -> Column:
-    """Remove Unicode white space from both ends; ``trim`` removes plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+_OUTER_WHITE_SPACE = r"\A\s++|(?<!\s)\s++\z"
+_UNCASED_EXCEPT_SPACE = r"[^ \p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_WORD_ENDS = rf"(?U)(?![A-Za-z])(?:{_OUTER_WHITE_SPACE}|({_UNCASED_EXCEPT_SPACE}))"
+_WORD_BREAK = "| "
 
 
-def title_case(text: Column) -> Column:
-    """Lower-case each letter that follows a cased letter and capitalize the others.
+def normalize_text(text: Column) -> Column:
+    """Remove outer Unicode white space; lower-case letters after a cased one, capitalize others.
 
-    ``initcap`` starts a word only after a space and would give ``Bi-weekly``, which no lookup
-    knows. A break that ends in a space is therefore put after every other uncased character
-    and taken out again afterwards.
+    ``trim`` removes plain spaces only. ``initcap`` starts a word only after a space and would give
+    ``Bi-weekly``, which no lookup knows. So a break that ends in a space takes the place of the
+    padding and follows every other uncased character, and is taken out after ``initcap``. Most
+    values need none of this, and one cheap match lets them through.
     """
-    broken_up = F.regexp_replace(text, _UNCASED_EXCEPT_SPACE, f"$0{_WORD_BREAK}")
-    return F.replace(F.initcap(broken_up), F.lit(_WORD_BREAK))
-
-
-def normalize_text(text: Column) -> Column:
-    """Strip and title-case. Most values need neither, and one cheap match lets them through."""
-    return F.when(text.rlike(_ALREADY_NORMAL), text).otherwise(title_case(strip(text)))
+    broken_up = F.regexp_replace(text, _WORD_ENDS, f"$1{_WORD_BREAK}")
+    title_cased = F.replace(F.initcap(broken_up), F.lit(_WORD_BREAK))
+    return F.when(text.rlike(_ALREADY_NORMAL), text).otherwise(title_cased)
 
 
 def parse_flag(text: Column) -> Column:
@@ -45,9 +32,9 @@ def parse_flag(text: Column) -> Column:
 
     A cast to boolean would also accept ``Y``, ``true`` and ``0``, which signal a changed source.
     """
-    word = F.lower(strip(text))
     return (
-        F.when(text.isin("Yes", "No"), text == "Yes")
-        .when(word == "no", False)
-        .when(word == "yes", True)
+        F.when(text == "No", False)
+        .when(text == "Yes", True)
+        .when(text.rlike(r"(?U)\A\s*+[Nn][Oo]\s*+\z"), False)
+        .when(text.rlike(r"(?U)\A\s*+[Yy][Ee][Ss]\s*+\z"), True)
     )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import first_match
+from tillhouse.functions.literals import mapped
 
 # In calendar order.
 SEASONS = ("Winter", "Spring", "Summer", "Fall")
@@ -29,15 +31,18 @@ STATES_BY_REGION = {
         "New Mexico", "Oregon", "Utah", "Washington", "Wyoming",
     ),
 }
+REGION_OF_STATE = {state: name for name, states in STATES_BY_REGION.items() for state in states}
 OTHER_REGION = "Other"
 
-# Stated purchase frequencies by ordinal; a higher ordinal means more often.
-FREQUENCIES_BY_ORDINAL = {
-    4: ("Weekly",),
-    3: ("Bi-Weekly", "Fortnightly"),
-    2: ("Monthly",),
-    1: ("Every 3 Months", "Quarterly"),
-    0: ("Annually",),
+# Stated purchase frequencies with their ordinals; a higher one means more often.
+FREQUENCY_ORDINALS = {
+    "Weekly": 4,
+    "Bi-Weekly": 3,
+    "Fortnightly": 3,
+    "Monthly": 2,
+    "Every 3 Months": 1,
+    "Quarterly": 1,
+    "Annually": 0,
 }
 
 # Reporting buckets by frequency ordinal; lower ordinals are infrequent.
@@ -46,9 +51,6 @@ FREQUENCY_BUCKETS = {4: "Weekly", 3: "Frequent", 2: "Occasional"}
 # Age groups by their highest age.
 AGE_GROUPS = {25: "18-25", 35: "26-35", 50: "36-50"}
 
-STATES = tuple(state for states in STATES_BY_REGION.values() for state in states)
-FREQUENCIES = tuple(name for names in FREQUENCIES_BY_ORDINAL.values() for name in names)
-
 
 def age_group(age: Column) -> Column:
     """The age band. Minors fall in the youngest, and an unknown age in the oldest."""
@@ -57,14 +59,12 @@ def age_group(age: Column) -> Column:
 
 def state_region(state: Column) -> Column:
     """The Census region of a state name; anything else, null included, is ``Other``."""
-    cases = ((state.isin(*states), region) for region, states in STATES_BY_REGION.items())
-    return first_match(cases, OTHER_REGION)
+    return F.coalesce(mapped(state, REGION_OF_STATE), F.lit(OTHER_REGION))
 
 
 def frequency_ordinal(frequency: Column) -> Column:
     """A stated frequency from 0 (annually, unknown or null) to 4 (weekly)."""
-    cases = ((frequency.isin(*names), rank) for rank, names in FREQUENCIES_BY_ORDINAL.items())
-    return first_match(cases, 0)
+    return F.coalesce(mapped(frequency, FREQUENCY_ORDINALS, "int"), F.lit(0))
 
 
 def frequency_bucket(ordinal: Column) -> Column:

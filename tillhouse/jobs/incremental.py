@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.jobs.verify import require_finished_load
 from tillhouse.operators.dimensions import next_key
-from tillhouse.operators.frames import materialize
+from tillhouse.operators.frames import stage
 from tillhouse.operators.groups import not_yet_in
 from tillhouse.plans import cleaning, merges, star
 from tillhouse.plans.features import customer_features
@@ -19,7 +20,7 @@ from tillhouse.sources.warehouse import Warehouse
 def merge_customers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Upsert the feed's newest customer attributes; return every row with its ``outcome``."""
     merged = merges.merged_customers(warehouse.customers.read(), feed)
-    warehouse.customers.replace(star.describe_customers(merged))
+    warehouse.customers.revise(star.describe_customers(merged))
     return merged
 
 
@@ -42,28 +43,30 @@ def append_facts(warehouse: Warehouse, feed: DataFrame) -> None:
     Rejected rows and rows of an unknown season go to ``left_out`` with their reason. Every step
     adds only what is missing, so the job can be repeated or restarted at any point.
     """
+    require_finished_load(warehouse)
     spark = warehouse.spark
-    purchases = materialize(cleaning.once_per_row_id(feed))
+    purchases = stage(cleaning.once_per_row_id(feed))
 
-    def screen_and_locate() -> DataFrame:
-        screened = cleaning.Cleaner(purchases).screen(purchases)
-        merge_locations(warehouse, cleaning.kept_rows(screened))
-        return screened
+    def clean_and_locate() -> cleaning.Cleaner:
+        cleaner = cleaning.Cleaner(purchases)
+        merge_locations(warehouse, cleaner.clean(purchases))
+        return cleaner
 
-    screened, *_ = concurrently(
+    cleaner, *_ = concurrently(
         spark,
-        screen_and_locate,
+        clean_and_locate,
         partial(merge_customers, warehouse, purchases),
         partial(merge_products, warehouse, purchases),
     )
     stored = warehouse.star()
-    unloaded = not_yet_in(screened, stored.facts, "row_id")
-    resolved = star.KeyResolver(stored.tables()).resolve(cleaning.kept_rows(unloaded))
+    unloaded = not_yet_in(purchases, stored.facts, "row_id")
+    resolved = star.KeyResolver(stored.tables()).resolve(cleaner.clean(unloaded))
     first_key = next_key(stored.facts, "transaction_sk")
     facts = star.number_facts(resolved.where(F.isnotnull("season_sk")), first_key)
 
-    left_out = unloaded.join(facts, "row_id", "left_anti").fillna({"reason": "season"})
-    left_out = left_out.join(warehouse.left_out.read(), "row_id", "left_anti")
+    accounted_for = facts.select("row_id").union(warehouse.left_out.read().select("row_id"))
+    left_out = cleaner.screen(unloaded.join(accounted_for, "row_id", "left_anti"))
+    left_out = left_out.fillna({"reason": "season"})
     concurrently(
         spark, partial(warehouse.facts.append, facts), partial(warehouse.left_out.append, left_out)
     )

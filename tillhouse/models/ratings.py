@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.models import evaluation
 from tillhouse.operators.effects import fit_effects
-from tillhouse.operators.frames import materialize
+from tillhouse.operators.frames import stage
 from tillhouse.operators.lookup import Lookup
 from tillhouse.plans.cleaning import Cleaner, given_rating
 from tillhouse.schemas import PRODUCT_KEY
@@ -63,17 +63,17 @@ def train_rating_model(raw: DataFrame, path: str) -> DataFrame:
     """
     cleaner = Cleaner(raw)
     clean = cleaner.clean(raw.withColumn("given_rating", given_rating()))
-    purchases = materialize(clean.select("row_id", "customer_id", *PRODUCT_KEY, "given_rating"))
+    purchases = stage(clean.select("row_id", "customer_id", *PRODUCT_KEY, "given_rating"))
     purchases = evaluation.with_holdout(purchases, "row_id", F.isnotnull("given_rating"))
     fit_rating_model(purchases.where("given_rating IS NOT NULL AND NOT held_out"), path)
 
     predicted = predict_ratings(purchases, path)
     given = F.col("given_rating")
-    held_out = predicted.where("held_out").withColumnRenamed("category", "unrated_category")
+    held_out = predicted.where("held_out").withColumnRenamed("category", "median_of")
     figures = cleaner.medians.attach(held_out, "row_id").agg(
         F.count("*").alias("ratings"),
         F.sqrt(F.avg((given - F.col("predicted_rating")) ** 2)).alias("rmse"),
-        F.sqrt(F.avg((given - F.col("fill_rating")) ** 2)).alias("rmse_of_category_medians"),
+        F.sqrt(F.avg((given - F.col("median_rating")) ** 2)).alias("rmse_of_category_medians"),
     )
     evaluation.report_quality(raw.sparkSession, path, figures.first().asDict())
     return predicted.select("row_id", given, "held_out", "predicted_rating")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import materialize
+from tillhouse.operators.frames import stage
 from tillhouse.operators.gram import TILE, gram_cells
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.numbering import number_rows
@@ -30,12 +30,12 @@ class Baskets:
     @classmethod
     def of(cls, rows: DataFrame, owner: str, naming: Sequence[str]) -> Baskets:
         """The baskets of rows whose item is named by the columns ``naming``."""
-        named = materialize(rows.select(F.col(owner).alias("owner"), *naming).distinct())
+        named = stage(rows.select(F.col(owner).alias("owner"), *naming).distinct())
         popularity = named.groupBy(*naming).agg(F.count("*").alias("owners"))
         catalog = number_rows(popularity, "item", [F.desc("owners"), *naming], start=0)
         catalog = catalog.withColumn("item", F.col("item").cast("int"))
         numbered = Lookup(catalog, naming).attach(named, "owner", "inner")
-        return cls(materialize(numbered.select("owner", "item")), catalog, catalog.count())
+        return cls(stage(numbered.select("owner", "item")), catalog, catalog.count())
 
     def sizes(self) -> DataFrame:
         """Each ``owner`` with the ``size`` of their basket."""

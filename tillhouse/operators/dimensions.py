@@ -10,18 +10,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conditions import all_present
 from tillhouse.operators.numbering import number_rows
 
-FIRST_ROW = "first_row_id"
-
 
 def first_appearances(rows: DataFrame, natural_key: Sequence[str]) -> DataFrame:
-    """Each complete natural key among the rows, with the lowest ``row_id`` it appears on."""
-    members = rows.groupBy(*natural_key).agg(F.min("row_id").alias(FIRST_ROW))
-    return members.where(all_present(*natural_key))
+    """Each natural key among the rows, with the lowest ``row_id`` it appears on."""
+    return rows.groupBy(*natural_key).agg(F.min("row_id").alias("row_id"))
 
 
 def assign_keys(members: DataFrame, surrogate: str, start: int = 1) -> DataFrame:
-    """Give gapless surrogate keys to members in order of their first appearance."""
-    return number_rows(members, surrogate, [FIRST_ROW], start).drop(FIRST_ROW)
+    """Give gapless surrogate keys to members in order of the ``row_id`` they first appear on."""
+    return number_rows(members, surrogate, ["row_id"], start).drop("row_id")
 
 
 def next_key(table: DataFrame, surrogate: str) -> int:

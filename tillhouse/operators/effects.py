@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import materialize
+from tillhouse.operators.frames import materialize, stage
 from tillhouse.operators.gram import gram_cells
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.numbering import number_rows
@@ -48,7 +48,7 @@ def fit_effects(
     cells = rows.groupBy(F.col(rater).alias("owner"), *subject).agg(
         F.count("*").alias("scores"), F.sum(score).cast("double").alias("total")
     )
-    cells = materialize(cells)
+    cells = stage(cells)
     sums = [F.sum(name).alias(name) for name in ("scores", "total")]
     subjects = number_rows(cells.groupBy(*subject).agg(*sums), "item", start=0)
     count, mean = subjects.agg(F.count("*"), F.try_divide(F.sum("total"), F.sum("scores"))).first()
@@ -64,7 +64,7 @@ def fit_effects(
         (scores / F.sqrt(weight)).alias("value"),
         (excess - scores * F.sum(excess).over(same_rater) / weight).alias("target"),
     )
-    entries = materialize(entries)
+    entries = stage(entries)
     system = entries.groupBy("item").agg(
         (F.sum(scores) + float(penalty)).alias("diagonal"), F.sum("target").alias("target")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.folders import checkpoint_root
+from tillhouse.sources.folders import checkpoint_root, temporary_path
 
 
 class Size(NamedTuple):
@@ -26,6 +26,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but in Parquet, which is far smaller and lets readers prune columns.
+
+    It is the better choice for purchases and facts. The files go when the application ends.
+    """
+    spark = rows.sparkSession
+    path = temporary_path(spark, "staged")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, Size]:
     """Materialize the rows and measure them in the same pass."""
     row_bytes = F.lit(8 * (len(rows.columns) + 1))
@@ -42,6 +53,12 @@ def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, Size]:
     return stored, Size(figures["rows"], figures["bytes"] or 0)
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Shuffle a scan that is too small to split, so that costly work after it uses all cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 4 <= cores else scan
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name."""
     return reduce(DataFrame.unionByName, frames)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import materialize
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """Add each group's aggregates to its rows; null is a key like any other.
 
     Unlike a window, the aggregate is combined on the map side, and adaptive execution broadcasts

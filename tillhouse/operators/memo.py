@@ -1,0 +1,34 @@
+"""Sparing an expensive text function the values that it would see again and again."""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.literals import mapped
+
+_ROWS_TO_LEARN_FROM = 1000
+_VALUES_PER_COLUMN = 48
+_LONGEST_VALUE = 64
+
+
+def memoized(rows: DataFrame, functions: Mapping[str, Column]) -> dict[str, Column]:
+    """Equivalents of ``functions`` that look up their results for the commonest values.
+
+    Each function maps the text column it is named after to text. The results to remember are
+    computed on the first few rows; any other value is still computed in full.
+    """
+    pairs = (
+        F.when(F.length(name) <= _LONGEST_VALUE, F.array(name, function))
+        for name, function in functions.items()
+    )
+    examples = rows.select(*pairs).take(_ROWS_TO_LEARN_FROM)
+    faster = {}
+    for index, (name, function) in enumerate(functions.items()):
+        seen = Counter(tuple(row[index]) for row in examples if row[index])
+        known = dict(pair for pair, _ in seen.most_common(_VALUES_PER_COLUMN))
+        faster[name] = F.coalesce(mapped(F.col(name), known), function)
+    return faster

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import materialize
+from tillhouse.functions.literals import constant_array
+from tillhouse.operators.frames import stage
 
 # monotonically_increasing_id keeps the position within a partition in its low 33 bits.
 _POSITION_BITS = 33
@@ -21,17 +21,17 @@ def number_rows(
     """Add the bigint column ``name``, counting from ``start`` in the given order.
 
     Each partition numbers its own rows and adds the size of the partitions before it. The rows
-    are materialized in between, so a retried task cannot renumber them. Without an order nothing
+    are stored in between, so a retried task cannot renumber them. Without an order nothing
     is shuffled. End the order with a unique column: it keeps the ranges even and the numbers
     repeatable.
     """
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    placed = stage(rows.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
     position = F.col(name).bitwiseAND(2**_POSITION_BITS - 1)
 
     sizes = dict(placed.groupBy(partition).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    offsets = json.dumps(list(accumulate(in_order, initial=start)))
-    return placed.withColumn(name, F.from_json(F.lit(offsets), "array<bigint>")[partition] + position)
+    offsets = constant_array(accumulate(in_order, initial=start), "bigint")
+    return placed.withColumn(name, offsets[partition] + position)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from fractions import Fraction
 from math import ceil, floor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.operators.numbering import number_rows
+from tillhouse.functions.conditions import any_of
 from tillhouse.operators.sequences import SumBefore, Total, scan_aggregates
 
+_BLOCK_BITS = 12
+
 
 def histogram_medians(histogram: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """One row per group with the exact median of ``value`` as the double column ``name``.
@@ -27,46 +28,57 @@ def histogram_medians(histogram: DataFrame, keys: Sequence[str], value: str, nam
     return middle.groupBy(*keys).agg(F.avg(F.col(value).cast("double")).alias(name))
 
 
-@dataclass(frozen=True)
-class Quartiles:
-    """Where an integer measure's quarters end, among n rows ordered by value and then by id.
+def quartile_edges(rows: DataFrame, measures: Sequence[str]) -> dict[str, list[Fraction]]:
+    """Per integer measure, its values at the positions (n - 1) * k / 4 for k = 0..4, interpolated.
 
-    ``edges`` are the five interpolated values at the positions (n - 1) * k / 4. ``cuts`` are the
-    (value, id) pairs of the last rows at or before the three inner positions. Both are empty if
-    there are no rows.
+    A measure has no edges if there are no rows.
     """
-
-    edges: tuple[Fraction, ...]
-    cuts: tuple[tuple[int, int], ...]
-
-
-def exact_quartiles(rows: DataFrame, measures: Sequence[str], row_id: str) -> dict[str, Quartiles]:
-    """The quartiles of several non-null integer measures, from one distributed sort.
-
-    At most ten rows per measure are collected. The unique ``row_id`` spreads equal values over
-    the sort's ranges.
+    histogram = rows.unpivot([], list(measures), "measure", "value").groupBy("measure", "value")
+    bins = _bins_at_quartiles(histogram.count(), ["measure"], ["value"])
+    edges = {}
+    for measure in measures:
+        own = [found for found in bins if found.measure == measure]
+        edges[measure] = []
+        for position in _quartile_positions(own):
+            low, high = (_bin_at(own, nearest(position)).value for nearest in (floor, ceil))
+            edges[measure].append(low + (high - low) * (position % 1))
+    return edges
+
+
+def quartile_rows(rows: DataFrame, measure: str, row_id: str) -> list[tuple[int, int]]:
+    """The (value, id) that ends each of the first three quarters, by ``measure`` and then by id.
+
+    The rows aren't sorted. They are counted per value and block of ids, and only the three blocks
+    that hold the answers are read, which the unique integer ids keep small.
     """
-    n = rows.count()
-    if n == 0:
-        return {measure: Quartiles((), ()) for measure in measures}
-
-    values = F.array(*(F.col(measure).cast("bigint") for measure in measures))
-    stacked = rows.select(F.posexplode(values).alias("measure", "value"), row_id)
-    numbered = number_rows(stacked, "position", ["measure", "value", row_id], start=0)
-    positions = [Fraction((n - 1) * k, 4) for k in range(5)]
-    wanted = {nearest(position) for position in positions for nearest in (floor, ceil)}
-    picked = numbered.withColumn("position", F.col("position") % n).where(
-        F.col("position").isin(wanted)
+    keyed = rows.select(
+        F.col(measure).alias("value"), F.shiftright(row_id, _BLOCK_BITS).alias("block"), row_id
     )
-    found = {measure: {} for measure in measures}
-    for row in picked.collect():
-        found[measures[row.measure]][row.position] = (row.value, row[row_id])
-    return {measure: _interpolate(found[measure], positions) for measure in measures}
-
-
-def _interpolate(at: Mapping[int, tuple[int, int]], positions: Sequence[Fraction]) -> Quartiles:
-    edges = []
-    for position in positions:
-        low, high = at[floor(position)][0], at[ceil(position)][0]
-        edges.append(low + (high - low) * (position % 1))
-    return Quartiles(tuple(edges), tuple(at[floor(position)] for position in positions[1:4]))
+    bins = _bins_at_quartiles(keyed.groupBy("value", "block").count(), [], ["value", "block"])
+    positions = [floor(position) for position in _quartile_positions(bins)[1:4]]
+    wanted = [_bin_at(bins, position) for position in positions]
+    if not wanted:
+        return []
+    in_wanted = any_of((F.col("value") == b.value) & (F.col("block") == b.block) for b in wanted)
+    members = sorted(keyed.where(in_wanted).collect())
+    ends = []
+    for position, found in zip(positions, wanted, strict=True):
+        ids = [at for value, block, at in members if (value, block) == (found.value, found.block)]
+        ends.append((found.value, ids[position - found.below]))
+    return ends
+
+
+def _bins_at_quartiles(histogram: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+    """Per group, the at most eight bins that hold a row next to one of the five positions."""
+    count, below, last = F.col("count"), F.col("below"), F.col("total") - 1
+    placed = scan_aggregates(histogram, keys, order, below=SumBefore(count), total=Total(count))
+    low, high = 4 * below - 3, 4 * (below + count) - 1
+    return placed.where(any_of((last * k).between(low, high) for k in range(5))).collect()
+
+
+def _quartile_positions(bins: Sequence[Row]) -> list[Fraction]:
+    return [Fraction((bins[0].total - 1) * k, 4) for k in range(5)] if bins else []
+
+
+def _bin_at(bins: Sequence[Row], position: int) -> Row:
+    return next(found for found in bins if 0 <= position - found.below < found["count"])

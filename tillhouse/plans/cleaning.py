@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.conditions import any_of, first_match
+from tillhouse.functions.codegen import in_own_method
+from tillhouse.functions.conditions import first_match
 from tillhouse.functions.numbers import nan_to_null
 from tillhouse.functions.text import normalize_text, parse_flag
 from tillhouse.functions.vocabulary import age_group, frequency_ordinal, state_region
 from tillhouse.operators.groups import not_yet_in
 from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.memo import memoized
 from tillhouse.operators.quantiles import histogram_medians
 from tillhouse.schemas import FLAG_COLUMNS, TEXT_COLUMNS
+from tillhouse.session import concurrently
 
 REQUIRED_TEXT_COLUMNS = ("category", "item_purchased", "location")
 
@@ -39,7 +44,7 @@ def given_rating() -> Column:
 
 def bad_flags() -> dict[str, Column]:
     """Per flag column, whether a raw row holds something other than yes or no."""
-    return {name: parse_flag(F.col(name)).isNull() for name in FLAG_COLUMNS}
+    return {name: F.isnull(parse_flag(F.col(name))) for name in FLAG_COLUMNS}
 
 
 def broken_guards() -> dict[str, Column]:
@@ -47,72 +52,72 @@ def broken_guards() -> dict[str, Column]:
     return bad_flags() | {name: F.isnull(name) for name in REQUIRED_TEXT_COLUMNS}
 
 
-def normalize(rows: DataFrame) -> DataFrame:
-    """Parse the flag columns and normalize the text columns, as far as the rows have them."""
-    present = set(rows.columns)
-    flags = {name: parse_flag(F.col(name)) for name in FLAG_COLUMNS if name in present}
-    texts = {name: normalize_text(F.col(name)) for name in TEXT_COLUMNS if name in present}
-    return rows.withColumns(flags | texts)
+def first_broken_guard() -> Column:
+    """The first column that makes a raw row unusable; null if there is none."""
+    return first_match((broken, name) for name, broken in broken_guards().items())
 
 
-def with_derived_columns(rows: DataFrame) -> DataFrame:
-    """Add age group, region and frequency ordinal to normalized purchases."""
-    return rows.withColumns(
-        {
-            "age_group": age_group(F.col("age")),
-            "region": state_region(F.col("location")),
-            "freq_ordinal": frequency_ordinal(F.col("frequency_of_purchases")),
-        }
-    )
+def _text_normalizers(rows: DataFrame) -> dict[str, Column]:
+    return {name: normalize_text(F.col(name)) for name in rows.columns if name in TEXT_COLUMNS}
 
 
-def passing_guards(raw: DataFrame) -> DataFrame:
-    """The raw rows with valid flags and all required text."""
-    return raw.where(~any_of(broken_guards().values()))
+def normalize(rows: DataFrame, texts: Mapping[str, Column] | None = None) -> DataFrame:
+    """Parse the flag columns and normalize the text columns, as far as the rows have them."""
+    flags = {name: parse_flag(F.col(name)) for name in rows.columns if name in FLAG_COLUMNS}
+    values = {**flags, **(texts or _text_normalizers(rows))}
+    return rows.withColumns({name: in_own_method(value) for name, value in values.items()})
 
 
-def rating_histogram(raw: DataFrame) -> DataFrame:
-    """How often (``count``) usable rows give each ``rating`` in each normalized ``category``.
+def rating_histogram(usable: DataFrame) -> DataFrame:
+    """How often (``count``) raw rows give each ``rating``, or none, in each ``category``.
 
-    Spellings are normalized after counting, so a pair can have several rows.
+    Categories are normalized after counting, so a pair can have several rows.
     """
-    rated = passing_guards(raw).select("category", given_rating().alias("rating")).dropna()
-    return normalize(rated.groupBy("category", "rating").count())
+    return normalize(usable.groupBy("category", given_rating().alias("rating")).count())
 
 
 class Cleaner:
     """The cleaning rules, with the category medians of ``history`` to fill missing ratings."""
 
     def __init__(self, history: DataFrame):
-        medians = histogram_medians(rating_histogram(history), ["category"], "rating", "fill_rating")
-        self.medians = Lookup(
-            medians.withColumnRenamed("category", "unrated_category"), ["unrated_category"]
+        self._broken_guard = first_broken_guard()
+        self.medians, self._texts = concurrently(
+            history.sparkSession,
+            lambda: self._category_medians(history.where(F.isnull(self._broken_guard))),
+            lambda: memoized(history, _text_normalizers(history)),
         )
 
     def screen(self, raw: DataFrame) -> DataFrame:
         """The raw rows unchanged, plus ``filled_rating`` and the ``reason`` for rejecting them."""
         rating = given_rating()
-        unrated_category = F.when(rating.isNull(), normalize_text(F.col("category")))
-        rows = self.medians.attach(raw.withColumn("unrated_category", unrated_category), "row_id")
-        filled = F.coalesce(rating, "fill_rating")
-        guards = broken_guards() | {"review_rating": filled.isNull()}
-        reason = first_match((broken, name) for name, broken in guards.items())
-        return rows.select(*raw.columns, filled.alias("filled_rating"), reason.alias("reason"))
+        keyed = raw.withColumn("median_of", F.when(F.isnull(rating), self._texts["category"]))
+        filled = F.coalesce(rating, "median_rating")
+        reason = F.coalesce(self._broken_guard, F.when(F.isnull(filled), "review_rating"))
+        return self.medians.attach(keyed, "row_id").withColumns(
+            {"filled_rating": filled, "reason": reason}
+        ).drop("median_of", "median_rating")
 
     def clean(self, raw: DataFrame) -> DataFrame:
-        """The cleaned rows that pass every guard. Other columns than the purchase's stay."""
-        return kept_rows(self.screen(raw))
-
-
-def kept_rows(screened: DataFrame) -> DataFrame:
-    """Clean the screened rows that have no reason to be rejected."""
-    kept = screened.where(F.isnull("reason")).withColumn("review_rating", F.col("filled_rating"))
-    return with_derived_columns(normalize(kept.drop("filled_rating", "reason")))
+        """The rows that pass every guard, cleaned. Columns beyond the purchase's own stay."""
+        kept = self.screen(raw).where("reason IS NULL")
+        filled = kept.withColumn("review_rating", F.col("filled_rating"))
+        return normalize(filled.drop("filled_rating", "reason"), self._texts).withColumns(
+            {
+                "age_group": age_group(F.col("age")),
+                "region": state_region(F.col("location")),
+                "freq_ordinal": frequency_ordinal(F.col("frequency_of_purchases")),
+            }
+        )
 
+    def rejected(self, raw: DataFrame) -> DataFrame:
+        """The rows that cannot be loaded, as they came, with the first ``reason`` that fits."""
+        return self.screen(raw).where("reason IS NOT NULL").drop("filled_rating")
 
-def rejected_rows(screened: DataFrame) -> DataFrame:
-    """The screened rows that cannot be loaded, as they came, with the first reason that fits."""
-    return screened.where(F.isnotnull("reason")).drop("filled_rating")
+    @staticmethod
+    def _category_medians(usable: DataFrame) -> Lookup:
+        histogram = rating_histogram(usable).where("rating IS NOT NULL")
+        medians = histogram_medians(histogram, ["category"], "rating", "median_rating")
+        return Lookup(medians.withColumnRenamed("category", "median_of"), ["median_of"])
 
 
 def clean_purchases(raw: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import materialize
+from tillhouse.operators.frames import stage
 from tillhouse.operators.sequences import LastBefore, Next, SumBefore, Total, scan_groups
 
 
@@ -16,7 +16,7 @@ def customer_versions(clean: DataFrame) -> DataFrame:
     """
     subscription, frequency = F.col("subscription_status"), F.col("frequency_of_purchases")
     purchases = scan_groups(
-        materialize(clean.select("customer_id", "row_id", subscription, frequency)),
+        stage(clean.select("customer_id", "row_id", subscription, frequency)),
         ["customer_id"],
         ["row_id"],
         earlier_subscription=LastBefore(subscription),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import all_present, any_of
-from tillhouse.operators.dimensions import FIRST_ROW, first_appearances, new_members
+from tillhouse.operators.dimensions import first_appearances, new_members
 from tillhouse.operators.lookup import Lookup
 from tillhouse.plans.cleaning import normalize
 from tillhouse.plans.star import (
@@ -26,7 +26,7 @@ def merged_customers(customers: DataFrame, feed: DataFrame) -> DataFrame:
     Only non-null values overwrite stored ones; an invalid flag counts as null.
     """
     newest = feed.groupBy("customer_id").agg(
-        F.min("row_id").alias(FIRST_ROW),
+        F.min("row_id").alias("row_id"),
         *(F.max_by(name, "row_id").alias(name) for name in CUSTOMER_ATTRIBUTES),
     )
     supplied = {name: f"supplied_{name}" for name in CUSTOMER_ATTRIBUTES}
@@ -47,7 +47,8 @@ def merged_customers(customers: DataFrame, feed: DataFrame) -> DataFrame:
 
 def new_products(products: DataFrame, feed: DataFrame) -> DataFrame:
     """Dimension rows for the feed's products that ``products`` lacks."""
-    members = first_appearances(normalize(feed.select("row_id", *PRODUCT_KEY)), PRODUCT_KEY)
+    spellings = first_appearances(feed.where(all_present(*PRODUCT_KEY)), PRODUCT_KEY)
+    members = first_appearances(normalize(spellings), PRODUCT_KEY)
     return new_members(members, products, PRODUCT_KEY, "product_sk")
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import constant_array
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.text import normalize_text
-from tillhouse.functions.vocabulary import FREQUENCIES, SEASONS, STATES
+from tillhouse.functions.vocabulary import FREQUENCY_ORDINALS, REGION_OF_STATE, SEASONS
 from tillhouse.operators.frames import materialize
 from tillhouse.operators.groups import with_group_totals
 from tillhouse.operators.quantiles import histogram_medians
@@ -35,9 +36,8 @@ def cleaning_gate(raw: DataFrame) -> DataFrame:
 def category_rating_medians(raw: DataFrame) -> DataFrame:
     """Per category, the median that fills missing ratings and how far that moves the mean."""
     rating, count = F.col("rating"), F.col("count")
-    usable = cleaning.passing_guards(raw)
-    counts = usable.groupBy("category", cleaning.given_rating().alias("rating")).count()
-    histogram = materialize(cleaning.normalize(counts))
+    usable = raw.where(F.isnull(cleaning.first_broken_guard()))
+    histogram = materialize(cleaning.rating_histogram(usable))
     medians = histogram_medians(histogram.dropna(), ["category"], "rating", "median_rating")
     totals = histogram.groupBy("category").agg(
         F.sum(count).alias("purchases"),
@@ -84,12 +84,16 @@ def revenue_reconciliation(screened: DataFrame) -> DataFrame:
 
 def unmapped_values(clean: DataFrame) -> DataFrame:
     """The locations, frequencies and seasons that no vocabulary knows, and what they affect."""
-    vocabularies = {"location": STATES, "frequency_of_purchases": FREQUENCIES, "season": SEASONS}
+    vocabularies = {
+        "location": REGION_OF_STATE,
+        "frequency_of_purchases": FREQUENCY_ORDINALS,
+        "season": SEASONS,
+    }
     findings = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.col(name).alias("unknown_value"),
-            F.col(name).isin(*known).alias("known"),
+            F.array_contains(constant_array(known), F.col(name)).alias("known"),
         )
         for name, known in vocabularies.items()
     ]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import floor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from tillhouse.errors import CoincidingQuartilesError
 from tillhouse.functions.conditions import first_match
 from tillhouse.operators.numbering import number_rows
-from tillhouse.operators.quantiles import exact_quartiles
+from tillhouse.operators.quantiles import quartile_edges, quartile_rows
 from tillhouse.plans.scoring import customer_rollup, population
+from tillhouse.session import concurrently
 
 RFM_COLUMNS = ("r_score", "f_score", "m_score", "rfm_segment")
 
@@ -59,18 +61,18 @@ def exact_cuts(
     customers: DataFrame, measures: Measures = PROXY_MEASURES, distinct_edges: bool = True
 ) -> Cuts:
     """Exact cuts. Unless told otherwise, fail where equal values would leave a quarter empty."""
-    names = [measures.recency, measures.frequency, measures.monetary]
-    quartiles = exact_quartiles(customers, names, "customer_id")
-    for name in (measures.recency, measures.monetary):
-        edges = quartiles[name].edges
+    edges_by_measure, frequency = concurrently(
+        customers.sparkSession,
+        lambda: quartile_edges(customers, [measures.recency, measures.monetary]),
+        lambda: quartile_rows(customers, measures.frequency, "customer_id"),
+    )
+    for name, edges in edges_by_measure.items():
         if distinct_edges and len(set(edges)) < len(edges):
             shown = ", ".join(f"{float(edge):g}" for edge in edges)
             raise CoincidingQuartilesError(f"the quartile edges of {name} coincide: {shown}")
-    return Cuts(
-        recency=[value for value, _ in quartiles[measures.recency].cuts],
-        frequency=quartiles[measures.frequency].cuts,
-        monetary=[value for value, _ in quartiles[measures.monetary].cuts],
-    )
+    # An integer is above an edge exactly if it is above the edge rounded down.
+    recency, monetary = ([floor(e) for e in edges[1:4]] for edges in edges_by_measure.values())
+    return Cuts(recency, frequency, monetary)
 
 
 def approximate_cuts(customers: DataFrame, measures: Measures = PROXY_MEASURES) -> Cuts:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.numbers import stored_rating
 from tillhouse.functions.vocabulary import SEASONS, age_group, frequency_ordinal, state_region
-from tillhouse.operators.dimensions import FIRST_ROW, assign_keys, first_appearances, lowest_keys
+from tillhouse.operators.dimensions import assign_keys, first_appearances, lowest_keys
+from tillhouse.operators.frames import materialize
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.numbering import number_rows
 from tillhouse.session import concurrently
@@ -78,7 +79,7 @@ def describe_locations(locations: DataFrame) -> DataFrame:
 def dim_customer(clean: DataFrame) -> DataFrame:
     """Each customer as described on their first purchase, nulls included."""
     firsts = clean.groupBy("customer_id").agg(
-        F.min("row_id").alias(FIRST_ROW),
+        F.min("row_id").alias("row_id"),
         *(F.min_by(name, "row_id").alias(name) for name in CUSTOMER_ATTRIBUTES),
     )
     return describe_customers(assign_keys(firsts, "customer_sk")).select(schemas.DIM_CUSTOMER.names)
@@ -107,16 +108,16 @@ def dim_season(spark: SparkSession) -> DataFrame:
     return spark.sql(f"VALUES {rows} AS seasons(season_sk, season_name, sort_order)")
 
 
-def dimensions(clean: DataFrame, roles: Collection[str] = DIMENSION_ROLES) -> dict[str, DataFrame]:
-    """Build the dimensions in ``roles`` side by side."""
-    builders = {
-        "customers": partial(dim_customer, clean),
-        "products": partial(dim_product, clean),
-        "locations": partial(dim_location, clean),
-        "seasons": partial(dim_season, clean.sparkSession),
-    }
-    built = concurrently(clean.sparkSession, *(builders[role] for role in roles))
-    return dict(zip(roles, built, strict=True))
+def dimensions(clean: DataFrame) -> dict[str, DataFrame]:
+    """All four dimensions by their role. Products and locations share one pass over the rows."""
+    spark = clean.sparkSession
+
+    def small_dimensions() -> list[DataFrame]:
+        firsts = materialize(first_appearances(clean, [*schemas.PRODUCT_KEY, "location"]))
+        return concurrently(spark, partial(dim_product, firsts), partial(dim_location, firsts))
+
+    customers, small = concurrently(spark, partial(dim_customer, clean), small_dimensions)
+    return dict(zip(DIMENSION_ROLES, [customers, *small, dim_season(spark)], strict=True))
 
 
 class KeyResolver:

@@ -5,28 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.quarantine import quarantine_rejects
+from tillhouse.operators.frames import spread
 from tillhouse.plans import quality
-from tillhouse.plans.cleaning import Cleaner, kept_rows
+from tillhouse.plans.cleaning import Cleaner
 from tillhouse.queries.workspace import new_warehouse, read_clean
 from tillhouse.sources.dataset import read_feed, read_raw
 
 
-def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_raw(spark, data_dir)
-    return Cleaner(raw).screen(raw)
-
-
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse flags, normalize text, fill ratings and derive age group, region and frequency."""
-    screened = _screened(spark, data_dir)
-    quarantine_rejects(screened, new_warehouse(spark).rejected)
-    return kept_rows(screened)
+    raw = read_raw(spark, data_dir)
+    cleaner = Cleaner(raw)
+    quarantine_rejects(cleaner, raw, new_warehouse(spark).rejected)
+    return cleaner.clean(spread(raw, "row_id"))
 
 
 def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the purchases that cannot be loaded, and list each with its reason."""
-    quarantine = new_warehouse(spark).rejected
-    quarantine_rejects(_screened(spark, data_dir), quarantine)
+    raw, quarantine = read_raw(spark, data_dir), new_warehouse(spark).rejected
+    quarantine_rejects(Cleaner(raw), raw, quarantine)
     return quarantine.read().select("row_id", "customer_id", "reason")
 
 
@@ -47,7 +44,8 @@ def text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each customer's raw rows and dollars as rejected, dropped or loaded."""
-    return quality.revenue_reconciliation(_screened(spark, data_dir))
+    raw = read_raw(spark, data_dir)
+    return quality.revenue_reconciliation(Cleaner(raw).screen(raw))
 
 
 def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:

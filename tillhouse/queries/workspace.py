@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.setup import adopt_star
-from tillhouse.plans.cleaning import clean_purchases
+from tillhouse.operators.frames import spread
+from tillhouse.plans.cleaning import Cleaner
 from tillhouse.sources.dataset import read_export_archive, read_raw, read_star
 from tillhouse.sources.folders import scratch_path
 from tillhouse.sources.replay import RestoredExports
@@ -14,7 +15,8 @@ from tillhouse.sources.warehouse import Warehouse
 
 def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's raw purchases, cleaned."""
-    return clean_purchases(read_raw(spark, data_dir))
+    raw = read_raw(spark, data_dir)
+    return Cleaner(raw).clean(spread(raw, "row_id"))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

@@ -6,6 +6,7 @@ import tempfile
 import threading
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -38,14 +39,28 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession, label: str) -> str:
+    """A new ``scratch_path`` that is removed when the application ends."""
+    path = scratch_path(spark, label)
+    files, location = _resolve(spark, path)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return f"{path}/rows"
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 class Folder:
     """Listing and moving the entries of one folder. No file content passes through here."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(self.path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._root = _resolve(spark, self.path)
 
     def create(self) -> None:
         """Create the folder and its parents if they are absent."""

@@ -69,6 +69,10 @@ class Table:
         """Make ``rows`` the whole table."""
         self._write(rows, "replace", tag)
 
+    def revise(self, rows: DataFrame) -> None:
+        """Replace the rows by a correction of them, which belongs to the same load as they did."""
+        self.replace(rows, *self.tags()[:1])
+
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows``, unless the table already holds a write with this tag."""
         if tag is None or tag not in self.tags():

@@ -36,11 +36,10 @@ class CleanPurchases(StreamJob):
         return cleaning.once_per_row_id(source)
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        screened = self._cleaner.screen(batch)
         concurrently(
             self.spark,
-            lambda: self.clean.append(cleaning.kept_rows(screened), tag),
-            lambda: self.rejected.append(cleaning.rejected_rows(screened), tag),
+            lambda: self.clean.append(self._cleaner.clean(batch), tag),
+            lambda: self.rejected.append(self._cleaner.rejected(batch), tag),
         )
 
     def result(self) -> DataFrame:
