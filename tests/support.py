@@ -89,6 +89,11 @@ def export_text(*changes: Mapping, headers: Sequence[str] = tuple(schemas.EXPORT
     return text.getvalue()
 
 
+def local_folder(table: Table) -> Path:
+    """Where a table lies on this machine."""
+    return Path(table.path.removeprefix("file:"))
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 
@@ -100,7 +105,7 @@ def stopping_at(table: Table) -> Iterator[None]:
 
     def write_and_stop(*arguments) -> None:
         write(*arguments)
-        (max(Path(table.path).iterdir()) / "_SUCCESS").unlink()
+        (max(local_folder(table).iterdir()) / "_SUCCESS").unlink()
         raise Stopped
 
     with mock.patch.object(table, "_write", write_and_stop):
@@ -144,5 +149,5 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def _same_value(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))
     return a == b

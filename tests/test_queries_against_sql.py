@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pyarrow as pa
 import pytest
+from duckdb import DuckDBPyConnection
 
+from tests.awkward_dataset import awkward_tables, write_dataset
 from tests.support import assert_same_table, duckdb_over
 from tillhouse.queries import sql
 from tillhouse.queries.catalog import QUERIES
@@ -12,27 +16,47 @@ from tillhouse.queries.catalog import QUERIES
 STATED = [name for name in QUERIES if sql.has_statement(name)]
 
 
-def assert_as_stated(actual: pa.Table, expected: pa.Table) -> None:
-    """As ``assert_same_table``, but new facts may get their surrogate keys in any order."""
-    if {"transaction_sk", "row_id"} <= set(expected.column_names):
-        actual, expected = (
-            table.sort_by("row_id").set_column(0, "transaction_sk", table["transaction_sk"].sort())
-            for table in (actual, expected)
-        )
-    assert_same_table(actual, expected)
+def with_keys_in_source_order(facts: pa.Table) -> pa.Table:
+    """New facts may get their surrogate keys in any order."""
+    return facts.sort_by("row_id").set_column(0, "transaction_sk", facts["transaction_sk"].sort())
+
+
+def with_halves_rounded_up(customers: pa.Table, database: DuckDBPyConnection) -> pa.Table:
+    """A loyalty within 1e-9 of half a cent may round either way, as it rests on a mean of doubles."""
+    halves = database.sql(
+        f"""
+        SELECT customer_id, (floor(unrounded_loyalty * 100) / 100)::DECIMAL(5, 2)
+        FROM ({sql.statement("scored_customers")})
+        WHERE abs(unrounded_loyalty * 100 % 1 - 0.5) < 1e-7
+        """
+    ).fetchall()
+    rows = customers.to_pylist()
+    for row in rows:
+        if (row["customer_id"], row["loyalty_score"]) in halves:
+            row["loyalty_score"] += Decimal("0.01")
+    return pa.Table.from_pylist(rows, customers.schema)
+
+
+def assert_as_stated(actual: pa.Table, database: DuckDBPyConnection, statement: str) -> None:
+    tables = [actual, database.sql(statement).to_arrow_table()]
+    if {"transaction_sk", "row_id"} <= set(actual.column_names):
+        tables = [with_keys_in_source_order(table) for table in tables]
+    if "loyalty_score" in actual.column_names:
+        tables = [with_halves_rounded_up(table, database) for table in tables]
+    assert_same_table(*tables)
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    if not (data_root / request.param).is_dir():
-        pytest.skip(f"TEST_DATA_DIR has no {request.param}")
-    return str(data_root / request.param)
+@pytest.fixture(scope="module", params=["ordinary", "awkward"])
+def data_dir(request, tmp_path_factory) -> str:
+    if request.param == "awkward":
+        return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
+    return request.getfixturevalue("dataset")
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, data_dir, name):
-    expected = duckdb_over(data_dir).sql(sql.statement(name)).to_arrow_table()
-    assert_as_stated(QUERIES[name](spark, data_dir).toArrow(), expected)
+    actual = QUERIES[name](spark, data_dir).toArrow()
+    assert_as_stated(actual, duckdb_over(data_dir), sql.statement(name))
 
 
 def test_whole_job_equals_ingest_followed_by_load(spark, data_dir):
@@ -42,14 +66,11 @@ def test_whole_job_equals_ingest_followed_by_load(spark, data_dir):
         "CREATE OR REPLACE VIEW raw_transactions AS"
         " SELECT * EXCLUDE (file_name, record_no) FROM ingested"
     )
-    expected = database.sql(
-        f"""
+    statement = f"""
         SELECT customer_id, customers.customer_sk, age_group, features.* EXCLUDE (customer_id),
             fact_rows, fact_revenue
         FROM ({sql.statement("dim_customer")}) AS customers
         JOIN ({sql.statement("customer_features")}) AS features USING (customer_id)
         JOIN ({sql.statement("resume_warehouse_load")}) USING (customer_id)
-        """
-    )
-    actual = QUERIES["csv_to_warehouse"](spark, data_dir)
-    assert_same_table(actual.toArrow(), expected.to_arrow_table())
+    """
+    assert_as_stated(QUERIES["csv_to_warehouse"](spark, data_dir).toArrow(), database, statement)

@@ -25,18 +25,17 @@ from tillhouse.queries import sql
 from tillhouse.sources.dataset import read_feed, read_raw, read_star
 from tillhouse.streaming.customers import CustomerTotals, EngagementTiers, SubscriptionChanges
 from tillhouse.streaming.exports import ExportIngest
-from tillhouse.streaming.job import watch_exports, watch_feed
 from tillhouse.streaming.monitoring import DailyRevenue, QualityMonitor
 from tillhouse.streaming.purchases import CleanPurchases, FactLoad
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
+def deliver(tmp_path):
     def to(job, rows=None):
         landing = str(tmp_path / "landing")
         if rows is not None:
             rows.write.mode("append").parquet(landing)
-        job.catch_up(watch_feed(spark, landing))
+        job.catch_up(landing)
         return job.result()
 
     return to
@@ -132,7 +131,7 @@ def test_parked_rows_are_kept_as_they_came(spark, dataset, warehouse, deliver):
     assert rows_of(job.parked.read(), *feed.columns) == rows_of(feed)
 
 
-def test_export_stream_loads_each_file_once_and_goes_on_after_a_refusal(spark, warehouse, tmp_path):
+def test_export_stream_loads_each_file_once_and_goes_on_after_a_refusal(warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     (landing / "m.csv").write_text(export_text({}))
@@ -141,9 +140,9 @@ def test_export_stream_loads_each_file_once_and_goes_on_after_a_refusal(spark, w
     (landing / "z.csv").write_text(export_text({}, {"color": "two\nlines"}))
     (landing / "bad.csv").write_text(export_text({"customer_id": "x"}))
     with stopping_at(warehouse.export_verdicts), pytest.raises(StreamingQueryException):
-        ExportIngest(warehouse).catch_up(watch_exports(spark, str(landing)))
+        ExportIngest(warehouse).catch_up(str(landing))
     (landing / "a.csv").write_text(export_text({}))
-    ExportIngest(warehouse).catch_up(watch_exports(spark, str(landing)))
+    ExportIngest(warehouse).catch_up(str(landing))
 
     assert rows_of(warehouse.raw.read(), "row_id", "file_name", "record_no") == [
         (1, "m.csv", 1),

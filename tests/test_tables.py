@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 from pyspark.errors import PySparkException
 
-from tests.support import frame, rows_of
+from tests.support import frame, local_folder, rows_of
 from tillhouse.schemas import BIGINT, STRING, struct
 from tillhouse.sources import folders
 from tillhouse.sources.tables import KeyedTable, Table
@@ -44,7 +44,7 @@ def test_failed_and_half_written_writes_do_not_count(spark, table):
     with pytest.raises((PySparkException, Py4JJavaError)):
         table.replace(spark.range(8).selectExpr("id", "if(id = 7, raise_error('lost'), 'x') AS name"))
     table.append(frame(spark, SCHEMA, [(2, "half")]), "batch-1")
-    (Path(table.path) / "000000003-append-batch-1" / "_SUCCESS").unlink()
+    (local_folder(table) / "000000003-append-batch-1" / "_SUCCESS").unlink()
     assert rows_of(table.read()) == [(1, "kept")]
 
     for _ in range(2):

@@ -240,7 +240,7 @@ def test_repair_keeps_the_lowest_key_and_survives_a_stop(warehouse, stored):
 def test_a_second_extract_replaces_the_first(stored, tmp_path):
     publish.write_extract(stored, str(tmp_path))
     extract = publish.write_extract(replace(stored, facts=stored.facts.where("transaction_sk >= 20")), str(tmp_path))
-    assert rows_of(extract, "transaction_sk", "age_group", "item_purchased", "region") == [
+    assert rows_of(extract.read(), "transaction_sk", "age_group", "item_purchased", "region") == [
         (20, None, None, "Other"),
         (21, "18-25", "Hat", "Midwest"),
     ]

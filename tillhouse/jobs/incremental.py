@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.verify import require_finished_load
+from tillhouse.jobs.ingest import append_feed
+from tillhouse.jobs.verify import require_finished_load, require_loaded, verify_load
 from tillhouse.operators.dimensions import next_key
 from tillhouse.operators.frames import stage
 from tillhouse.operators.groups import not_yet_in
@@ -81,3 +82,12 @@ def refresh_features(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     known = warehouse.features.read().select("customer_id", F.lit(False).alias("is_new"))
     warehouse.features.replace(customer_features(cleaning.clean_purchases(raw)))
     return warehouse.features.read().join(known, "customer_id", "left").fillna({"is_new": True})
+
+
+def apply_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """The nightly job: extend the raw table and the star, rescore, and return the load check."""
+    require_loaded(warehouse)
+    append_feed(warehouse, feed)
+    append_facts(warehouse, feed)
+    refresh_features(warehouse, warehouse.raw.read())
+    return verify_load(warehouse)

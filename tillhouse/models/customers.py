@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.models import evaluation, profiles
 from tillhouse.operators.frames import materialize
 from tillhouse.plans.cleaning import clean_purchases
+from tillhouse.plans.retention import with_outcomes
 from tillhouse.session import concurrently
 
 OUTCOME_FEATURES = (*profiles.BEHAVIOUR_FEATURES, "subscription_status")
@@ -94,9 +95,9 @@ def _labelled(customers: DataFrame) -> DataFrame:
     return evaluation.with_holdout(materialize(customers), "customer_id")
 
 
-def _with_outcomes(raw: DataFrame, feed: DataFrame) -> DataFrame:
+def _labelled_by_feed(raw: DataFrame, feed: DataFrame) -> DataFrame:
     customers = profiles.customer_profiles(clean_purchases(raw))
-    return _labelled(profiles.with_outcomes(customers, raw, feed))
+    return _labelled(with_outcomes(customers, raw, feed))
 
 
 def _train_classifier(
@@ -126,7 +127,7 @@ def _train_classifier(
 
 def train_churn_model(raw: DataFrame, feed: DataFrame, path: str) -> DataFrame:
     """Learn from the history who buys nothing in the feed that followed it."""
-    scored = _train_classifier(_with_outcomes(raw, feed), OUTCOME_FEATURES, "churned", path)
+    scored = _train_classifier(_labelled_by_feed(raw, feed), OUTCOME_FEATURES, "churned", path)
     return scored.withColumnRenamed("prediction", "churn_probability")
 
 
@@ -143,7 +144,7 @@ def train_subscription_model(clean: DataFrame, path: str) -> DataFrame:
 
 def train_spend_model(raw: DataFrame, feed: DataFrame, path: str) -> DataFrame:
     """Learn from the history how many dollars each customer spends in the feed that followed."""
-    spark, customers = raw.sparkSession, _with_outcomes(raw, feed)
+    spark, customers = raw.sparkSession, _labelled_by_feed(raw, feed)
     training = customers.where("NOT held_out")
     pipeline = fit_spend(training)
     spend, predicted = F.col("future_spend"), F.col("prediction").alias("predicted_spend")

@@ -1,4 +1,4 @@
-"""What the customer models learn from: a numeric profile, and what customers did afterwards."""
+"""The numeric profile of each customer that the models learn from."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.plans.cleaning import new_purchases
 from tillhouse.plans.scoring import customer_rollup
 
 # None of these is made from a subscription status.
@@ -51,12 +50,3 @@ def customer_profiles(clean: DataFrame, **extra: Column) -> DataFrame:
             "age_unknown": F.isnull("age"),
         }
     )
-
-
-def with_outcomes(profiles: DataFrame, raw: DataFrame, feed: DataFrame) -> DataFrame:
-    """Add ``churned`` and ``future_spend``, from all feed rows that ``raw`` doesn't have."""
-    later = new_purchases(feed, raw).groupBy("customer_id")
-    spend = later.agg(F.sum("purchase_amount_usd").alias("future_spend"))
-    return profiles.join(spend, "customer_id", "left").withColumns(
-        {"churned": F.isnull("future_spend"), "future_spend": F.coalesce("future_spend", F.lit(0))}
-    )

@@ -18,6 +18,7 @@ from tillhouse.models import profiles
 from tillhouse.models.customers import fit_spend
 from tillhouse.operators.frames import materialize
 from tillhouse.plans.cleaning import clean_purchases
+from tillhouse.plans.retention import with_outcomes
 
 # What the effect on an order may vary with. Order value is left out, as offers change it.
 _MODIFIERS = ("log_purchases", "freq_ordinal", "subscription_status", "plausible_age", "age_unknown")
@@ -91,7 +92,7 @@ def _with_later_spend(customers: DataFrame) -> DataFrame:
 def promo_uplift(raw: DataFrame, feed: DataFrame) -> DataFrame:
     """Per customer, the dollars that one promotion adds to its order, to later spend, and in all."""
     customers = profiles.customer_profiles(clean_purchases(raw), **_order_statistics())
-    customers = materialize(profiles.with_outcomes(customers, raw, feed))
+    customers = materialize(with_outcomes(customers, raw, feed))
 
     ratio = F.exp("order_effect")
     full_price_orders = F.col("plain_orders") + F.col("promoted_orders") * ratio

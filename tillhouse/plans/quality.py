@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.literals import constant_array
@@ -11,10 +11,11 @@ from tillhouse.functions.text import normalize_text
 from tillhouse.functions.vocabulary import FREQUENCY_ORDINALS, REGION_OF_STATE, SEASONS
 from tillhouse.operators.frames import materialize
 from tillhouse.operators.groups import with_group_totals
+from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.quantiles import histogram_medians
 from tillhouse.plans import cleaning
 from tillhouse.plans.star import in_known_season
-from tillhouse.schemas import FLAG_COLUMNS, PURCHASE_COLUMNS, TEXT_COLUMNS
+from tillhouse.schemas import FLAG_COLUMNS, PRODUCT_KEY, PURCHASE_COLUMNS, TEXT_COLUMNS
 
 
 def cleaning_gate(raw: DataFrame) -> DataFrame:
@@ -119,6 +120,17 @@ def repeated_purchases(clean: DataFrame) -> DataFrame:
     )
 
 
+def unusual_amounts(clean: DataFrame, factor: int = 5) -> DataFrame:
+    """Orders and refunds at least ``factor`` times above or below their product's median price."""
+    amount, usual = F.col("purchase_amount_usd"), F.col("usual_amount")
+    purchases = clean.select("row_id", "customer_id", *PRODUCT_KEY, amount)
+    prices = purchases.where(amount > 0).groupBy(*PRODUCT_KEY, amount).count()
+    medians = histogram_medians(prices, PRODUCT_KEY, "purchase_amount_usd", "usual_amount")
+    priced = Lookup(medians, PRODUCT_KEY).attach(purchases, "row_id")
+    far_off = (F.abs(amount) >= usual * factor) | (F.abs(amount) <= usual / factor)
+    return priced.where(far_off).select(*purchases.columns, usual)
+
+
 def attribute_conflicts(clean: DataFrame) -> DataFrame:
     """The attributes on which a customer's purchases disagree."""
     attributes = [
@@ -180,7 +192,7 @@ def heavy_customers(raw: DataFrame, min_share: float = 0.002) -> DataFrame:
 
     The counts are exact: they combine on the map side, where a sketch would save little.
     """
-    total: Column = raw.agg(F.count("*")).scalar()
+    total = raw.agg(F.count("*")).scalar()
     counts = raw.groupBy("customer_id").agg(F.count("*").alias("estimated_rows"))
     shares = counts.withColumn("total_rows", total)
     return shares.where(F.col("estimated_rows") >= F.col("total_rows") * min_share)

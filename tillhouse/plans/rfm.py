@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import CoincidingQuartilesError
 from tillhouse.functions.conditions import first_match
+from tillhouse.functions.times import purchase_time
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.quantiles import quartile_edges, quartile_rows
 from tillhouse.plans.scoring import customer_rollup, population
@@ -141,12 +142,8 @@ def with_frequency_rank(customers: DataFrame) -> DataFrame:
 
 
 def observed_rfm(clean_feed: DataFrame) -> DataFrame:
-    """Segment the feed's customers by their real last purchase and counted purchases.
-
-    A till's time that is missing or lies after the export gives way to the export's time.
-    """
-    last_purchase = F.max(F.least("purchased_at", "exported_at"))
-    rollup = customer_rollup(clean_feed, last_purchase_at=last_purchase)
+    """Segment the feed's customers by their real last purchase and counted purchases."""
+    rollup = customer_rollup(clean_feed, last_purchase_at=F.max(purchase_time()))
     customers = population(rollup).withColumn("recency", F.unix_micros("last_purchase_at"))
     return with_rfm(customers, Measures("recency", "transaction_count")).select(
         "customer_id",

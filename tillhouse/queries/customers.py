@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import cleaning, features, history, rfm, scoring, segments
-from tillhouse.queries.workspace import read_clean
+from tillhouse.plans import cleaning, features, history, retention, rfm, scoring, segments
+from tillhouse.queries.workspace import read_clean, read_clean_feed
 from tillhouse.session import concurrently
 from tillhouse.sources.dataset import read_feed, read_raw
 
@@ -50,8 +50,7 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def true_recency_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment the feed's customers by real recency and counted purchases instead of proxies."""
-    purchases = cleaning.once_per_row_id(read_feed(spark, data_dir))
-    return rfm.observed_rfm(cleaning.clean_purchases(purchases))
+    return rfm.observed_rfm(read_clean_feed(spark, data_dir))
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +99,19 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: features.customer_features(cleaning.clean_purchases(cleaning.with_feed(raw, feed))),
     )
     return segments.segment_migration(before, after)
+
+
+def segment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the rule-based tiers and segments against who really came back, and what they spent."""
+    raw, feed = read_raw(spark, data_dir), read_feed(spark, data_dir)
+    return retention.segment_outcomes(customer_features(spark, data_dir), raw, feed)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the customers first seen in each week of the feed through the weeks after it."""
+    return retention.cohort_retention(read_clean_feed(spark, data_dir))
+
+
+def observed_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare how often customers say they buy with the days between their real visits."""
+    return retention.observed_frequency(read_clean_feed(spark, data_dir))

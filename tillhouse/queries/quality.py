@@ -58,6 +58,11 @@ def repeated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_purchases(read_clean(spark, data_dir))
 
 
+def unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find bulk orders, giveaways and likely keying errors, by each product's median price."""
+    return quality.unusual_amounts(read_clean(spark, data_dir))
+
+
 def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers whose purchases disagree on gender, age group, subscription or frequency."""
     return quality.attribute_conflicts(read_clean(spark, data_dir))

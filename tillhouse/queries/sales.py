@@ -17,7 +17,7 @@ def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the star as one wide table of purchases for a BI tool, and read it back."""
-    return write_extract(read_star(spark, data_dir), scratch_path(spark, "extract"))
+    return write_extract(read_star(spark, data_dir), scratch_path(spark, "extract")).read()
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:

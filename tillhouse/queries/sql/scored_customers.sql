@@ -12,7 +12,8 @@ WITH factors AS (
         coalesce(previous_purchases * p - p0 * p, 0) AS history,
         coalesce(avg_rating * r - r0 * r, 0) AS rating,
         round_even((frequency * 0.4 + history * 0.4 + sub * 0.2) * 100, 0) / 100 AS engagement,
-        round_even((history * 0.6 + sub * 0.2 + rating * 0.2) * 100, 0) / 100 AS loyalty,
+        history * 0.6 + sub * 0.2 + rating * 0.2 AS unrounded_loyalty,
+        round_even(unrounded_loyalty * 100, 0) / 100 AS loyalty,
         (promo_used_count + discount_used_count) / (2 * transaction_count) * 100 AS offers,
         round_even((100 - engagement) * 100, 0) / 100 AS base,
         NOT subscription_status AND freq_ordinal <= 1 AS amplified,
@@ -27,5 +28,5 @@ SELECT source, customer_id, total_spend AS clv_proxy,
     CASE frequency_of_purchases WHEN 'Weekly' THEN 'Weekly' WHEN 'Bi-Weekly' THEN 'Frequent'
         WHEN 'Fortnightly' THEN 'Frequent' WHEN 'Monthly' THEN 'Occasional'
         ELSE 'Infrequent' END AS frequency_bucket,
-    amplified, risk::DECIMAL(5, 2) AS churn_risk_score
+    amplified, risk::DECIMAL(5, 2) AS churn_risk_score, unrounded_loyalty
 FROM scores

@@ -10,7 +10,7 @@ from tillhouse.sources.folders import scratch_path
 from tillhouse.sources.replay import RestoredExports, feed_deliveries
 from tillhouse.streaming.customers import CustomerTotals, EngagementTiers, SubscriptionChanges
 from tillhouse.streaming.exports import ExportIngest
-from tillhouse.streaming.job import StreamJob, watch_exports, watch_feed
+from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.monitoring import DailyRevenue, QualityMonitor
 from tillhouse.streaming.purchases import CleanPurchases, FactLoad
 
@@ -19,7 +19,7 @@ def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:
     landing = scratch_path(job.spark, "landing")
     for delivery in feed_deliveries(read_feed(job.spark, data_dir)):
         delivery.write.mode("append").parquet(landing)
-        job.catch_up(watch_feed(job.spark, landing))
+        job.catch_up(landing)
     return job.result()
 
 
@@ -29,7 +29,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = RestoredExports(read_export_archive(spark, data_dir))
     for arrivals in (exports.names[::2], exports.names[1::2]):
         exports.deliver(landing, arrivals)
-        job.catch_up(watch_exports(spark, landing))
+        job.catch_up(landing)
     return job.result()
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.setup import adopt_star
-from tillhouse.operators.frames import spread
-from tillhouse.plans.cleaning import Cleaner
-from tillhouse.sources.dataset import read_export_archive, read_raw, read_star
+from tillhouse.operators.frames import materialize, spread
+from tillhouse.plans.cleaning import Cleaner, clean_purchases, once_per_row_id
+from tillhouse.sources.dataset import read_export_archive, read_feed, read_raw, read_star
 from tillhouse.sources.folders import scratch_path
 from tillhouse.sources.replay import RestoredExports
 from tillhouse.sources.warehouse import Warehouse
@@ -19,6 +19,11 @@ def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return Cleaner(raw).clean(spread(raw, "row_id"))
 
 
+def read_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset's feed without resent rows, cleaned with its own medians."""
+    return clean_purchases(materialize(once_per_row_id(read_feed(spark, data_dir))))
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse without tables in scratch space."""
     return Warehouse(spark, scratch_path(spark, "warehouse"))

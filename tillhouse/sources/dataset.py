@@ -1,4 +1,7 @@
-"""A folder of Parquet inputs: raw purchases, the feed, archived exports and a stored star."""
+"""A folder of Parquet inputs: raw purchases, the feed, archived exports and a stored star.
+
+A warehouse's folder can stand in for a dataset, as far as raw purchases and the star go.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,8 @@ from pyspark.sql.types import StructType
 from tillhouse import schemas
 from tillhouse.plans.star import Star
 from tillhouse.schemas import BIGINT, BOOLEAN, INT, STRING, struct
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.warehouse import Warehouse
 
 RAW_TRANSACTIONS = struct(struct(row_id=BIGINT), schemas.PURCHASE)
 EXPORT_RECORDS = struct(record_id=BIGINT, file_name=STRING, csv_text=STRING)
@@ -32,12 +37,18 @@ STORED_CUSTOMERS = struct(
 STORED_LOCATIONS = struct(location_sk=BIGINT, state=STRING)
 
 
+def _is_warehouse(spark: SparkSession, data_dir: str) -> bool:
+    return Folder(spark, data_dir).has("raw/transactions")
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases as they came, each with a unique ``row_id`` that gives the source order."""
+    if _is_warehouse(spark, data_dir):
+        return Warehouse(spark, data_dir).raw.read().select(RAW_TRANSACTIONS.names)
     return _read(spark, data_dir, "raw_transactions", RAW_TRANSACTIONS)
 
 
@@ -53,6 +64,8 @@ def read_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """A star schema that was loaded earlier, with no constraint but unique surrogate keys."""
+    if _is_warehouse(spark, data_dir):
+        return Warehouse(spark, data_dir).star()
     return Star(
         facts=_read(spark, data_dir, "stored_facts", STORED_FACTS),
         customers=_read(spark, data_dir, "stored_customers", STORED_CUSTOMERS),

@@ -58,9 +58,9 @@ class Folder:
     """Listing and moving the entries of one folder. No file content passes through here."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files, self._root = _resolve(spark, self.path)
+        self._files, self._root = _resolve(spark, path)
+        self.path = self._files.makeQualified(self._root).toString()
 
     def create(self) -> None:
         """Create the folder and its parents if they are absent."""

@@ -48,14 +48,14 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written. Later writes don't change the result."""
-        paths = self._paths(self._current())
+        paths = self.current_paths()
         if not paths:
             return self._no_rows()
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def stored_schema(self) -> StructType:
         """The columns and types that the stored files themselves declare."""
-        return self.spark.read.parquet(*self._paths(self._current())).schema
+        return self.spark.read.parquet(*self.current_paths()).schema
 
     def version(self) -> int:
         """The number of the latest finished write, or 0 if the table doesn't exist."""
@@ -82,6 +82,10 @@ class Table:
         """Drop the contents and leave an empty table with the declared columns."""
         self.replace(self._no_rows())
 
+    def current_paths(self) -> list[str]:
+        """The Parquet folders that hold the current rows."""
+        return self._paths(self._current())
+
     def obsolete_paths(self) -> list[str]:
         """Folders of replaced or abandoned writes, for a retention job to remove."""
         current, version = self._current(), self.version()

@@ -41,6 +41,15 @@ class Warehouse:
         for namespace in NAMESPACES:
             Folder(self.spark, f"{self.root}/{namespace}").create()
 
+    def register_views(self) -> None:
+        """Show the tables as they are now in the Spark catalog, as ``raw.transactions`` etc."""
+        for namespace, table in self.published_tables():
+            folder = table.path.rpartition("/")[0].replace("'", "\\'")
+            paths = (path.replace("`", "``") for path in table.current_paths())
+            rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in paths)
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{folder}'")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{table.name} AS {rows}")
+
     def star_tables(self) -> dict[str, Table]:
         """The tables of the star by their role, dimensions first."""
         roles = ("customers", "products", "locations", "seasons", "facts")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.operators.dimensions import next_key
 from tillhouse.operators.frames import materialize
 from tillhouse.schemas import PURCHASE_COLUMNS
+from tillhouse.sources.csv_records import TEXT_OPTIONS, with_file_position
 from tillhouse.sources.exports import Exports
 from tillhouse.streaming.job import StreamJob
 
@@ -21,8 +22,12 @@ class ExportIngest(StreamJob):
     name = "export_ingest"
     has_state = False
 
+    def watch(self, landing: str) -> DataFrame:
+        """The lines of the files that arrive in a folder. A batch holds whole files."""
+        return self.spark.readStream.options(**TEXT_OPTIONS).text(landing)
+
     def transform(self, source: DataFrame) -> DataFrame:
-        return source
+        return with_file_position(source)
 
     def store(self, batch: DataFrame, tag: str) -> None:
         raw, ledger = self.warehouse.raw, self.warehouse.export_verdicts

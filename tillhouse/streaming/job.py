@@ -1,4 +1,4 @@
-"""What all streaming jobs share: their sources, and exactly-once writes across restarts."""
+"""What all streaming jobs share: their life cycle, and exactly-once writes across restarts."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.sources.csv_records import TEXT_OPTIONS, with_file_position
 from tillhouse.sources.tables import KeyedTable, Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -20,16 +19,6 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def watch_feed(spark: SparkSession, landing: str, **options: str) -> DataFrame:
-    """A stream of the feed rows in the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(schemas.FEED).options(**options).parquet(landing)
-
-
-def watch_exports(spark: SparkSession, landing: str) -> DataFrame:
-    """A stream of the lines of the CSV exports that arrive in a folder, whole files at a time."""
-    return with_file_position(spark.readStream.options(**TEXT_OPTIONS).text(landing))
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Start queries with RocksDB state, unless the session has chosen a state store itself."""
@@ -63,6 +52,10 @@ class StreamJob(ABC):
         self.spark = warehouse.spark
         self._root = f"{warehouse.root}/streams/{self.name}"
 
+    def watch(self, landing: str) -> DataFrame:
+        """The job's usual source: the feed rows in the Parquet files that arrive in a folder."""
+        return self.spark.readStream.schema(schemas.FEED).parquet(landing)
+
     @abstractmethod
     def transform(self, source: DataFrame) -> DataFrame:
         """The streaming plan."""
@@ -87,9 +80,9 @@ class StreamJob(ABC):
         with _state_on_disk(self.spark):
             return writer.start()
 
-    def catch_up(self, source: DataFrame) -> None:
-        """Process all that has arrived, then stop."""
-        self.start(source, availableNow=True).awaitTermination()
+    def catch_up(self, landing: str) -> None:
+        """Process all that has arrived in a folder, then stop."""
+        self.start(self.watch(landing), availableNow=True).awaitTermination()
 
     def table(self, name: str, schema: StructType) -> Table:
         """One of the job's own tables."""

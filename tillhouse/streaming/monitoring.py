@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.conditions import any_of, first_match
 from tillhouse.functions.text import normalize_text
+from tillhouse.functions.times import utc_date
 from tillhouse.functions.vocabulary import state_region
 from tillhouse.plans import cleaning
 from tillhouse.schemas import BIGINT, BOOLEAN, DATE, STRING, struct
@@ -33,11 +34,6 @@ ALERT_FACTOR = 3
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def _utc_date(moment: str) -> Column:
-    """The date in UTC, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
-
-
 class DailyRevenue(StreamJob):
     """Revenue per purchase day and region, with rows of unusable times set aside.
 
@@ -75,7 +71,7 @@ class DailyRevenue(StreamJob):
         if tag in self.totals.tags():
             return
         sales = purchases.withColumn("state", normalize_text(F.col("location"))).select(
-            _utc_date("purchased_at").alias("purchase_day"),
+            utc_date("purchased_at").alias("purchase_day"),
             state_region(F.col("state")).alias("region"),
             F.lit(1).alias("purchases"),
             F.col("purchase_amount_usd").alias("revenue"),
