@@ -71,7 +71,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     never_rated = ORDINARY_PURCHASE | {"category": "Gift Cards", "review_rating": None}
     times = [None, *(EXPORTED_AT - timedelta(hours=hours) for hours in range(-2, 400))]
     delivery = {"batch_id": [-3, 0, 1, 8], "exported_at": [EXPORTED_AT], "purchased_at": times}
-    feed = draw(_CHOICES | delivery | {"customer_id": [*_CHOICES["customer_id"], 8, 9]}, "row_id", range(990, 1290))
+    feed = draw(
+        _CHOICES | delivery | {
+            "customer_id": [*_CHOICES["customer_id"], 8, 9]
+        }, "row_id", range(990, 1290)
+    )
     keys, nullable_flags = [None, 99, *range(-2, 10)], [True, False, None]
     stored = {
         "age": [None, 20, 60],
@@ -88,12 +92,16 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         **dict.fromkeys(schemas.FACT_KEYS, keys),
     }
     star = {
-        name: draw(_CHOICES | stored, schema.names[0], range(-2, 400 if name == "stored_facts" else 11))
+        name: draw(
+            _CHOICES | stored, schema.names[0], range(-2, 400 if name == "stored_facts" else 11)
+        )
         for name, schema in SCHEMAS.items()
         if name.startswith("stored_")
     }
     return star | {
-        "raw_transactions": [*draw(_CHOICES, "row_id", range(-200, 1000, 2)), never_rated | {"row_id": 2**62}],
+        "raw_transactions": [
+            *draw(_CHOICES, "row_id", range(-200, 1000, 2)), never_rated | {"row_id": 2**62}
+        ],
         "purchase_feed": feed + feed[:20] + feed[:1] * 150,
         "export_records": _export_records(choose, draw(_CHOICES, "row_id", range(300))),
     }
@@ -108,9 +116,13 @@ def _export_records(choose: random.Random, purchases: list[dict]) -> list[dict]:
     files = {"blank.csv": ["", "  "]}
     for index, name in enumerate(["b.csv", "_É 1%.csv", "a", "long.csv"]):
         headers = choose.sample(list(schemas.EXPORT_HEADERS), 18)
-        records = ([row[schemas.EXPORT_HEADERS[h][0]] for h in headers] for row in purchases[index::4])
+        records = (
+            [row[schemas.EXPORT_HEADERS[h][0]] for h in headers] for row in purchases[index::4]
+        )
         files[name] = ["", line([*headers, "Age"]), *map(line, records), " "]
     files["long.csv"].append("," * 19)
     texts = [(name, text) for name, lines in files.items() for text in lines]
-    rows = [{"record_id": at * at - 9, "file_name": n, "csv_text": t} for at, (n, t) in enumerate(texts)]
+    rows = [
+        {"record_id": at * at - 9, "file_name": n, "csv_text": t} for at, (n, t) in enumerate(texts)
+    ]
     return choose.sample(rows, len(rows))

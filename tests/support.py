@@ -45,7 +45,9 @@ EXPORTED_AT = datetime(2025, 3, 2, 2, tzinfo=timezone.utc)
 PURCHASED_AT = datetime(2025, 3, 1, 12, tzinfo=timezone.utc)
 
 
-def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping | tuple]) -> DataFrame:
+def frame(
+    spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping | tuple]
+) -> DataFrame:
     """A DataFrame of rows given as tuples, or as mappings whose absent columns are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [r if isinstance(r, Mapping) else dict(zip(schema.names, r, strict=True)) for r in rows]

@@ -89,14 +89,16 @@ def test_gate_counts_a_row_under_every_guard_it_breaks(faulty):
         ("subscription_status", 2, True),
         ("unfilled_rating", 2, True),
     ]
-    assert rows_of(quality.cleaning_gate(faulty.limit(0)), "violations", "stops_load") == [(0, False)] * 8
+    of_nothing = quality.cleaning_gate(faulty.limit(0))
+    assert rows_of(of_nothing, "violations", "stops_load") == [(0, False)] * 8
 
 
 def test_drift_is_zero_for_equal_mixes_and_one_for_disjoint_ones(spark):
     raw = raw_frame(spark, {"review_rating": 0.0}, {"review_rating": None})
     new = {"color": "Ink", "size": " m "}
     feed = feed_frame(spark, new | {"review_rating": -0.0}, new | {"review_rating": math.nan})
-    drift = {name: figures for name, *figures in rows_of(quality.upstream_drift(raw, feed.union(feed.limit(1))))}
+    resent = feed.union(feed.limit(1))
+    drift = {name: figures for name, *figures in rows_of(quality.upstream_drift(raw, resent))}
     assert drift["color"] == [0.0, 0.0, 1, 1, 1.0]
     assert drift["size"] == [0.0, 0.0, 0, 0, 0.0]
     assert drift["review_rating"] == [0.5, 0.5, 0, 0, 0.0]
@@ -104,6 +106,7 @@ def test_drift_is_zero_for_equal_mixes_and_one_for_disjoint_ones(spark):
 
 def test_drift_against_an_empty_side_has_no_distance(spark):
     raw, feed = raw_frame(spark, {}), feed_frame(spark)
-    assert rows_of(quality.upstream_drift(raw, feed).drop("column_name")) == [(0.0, None, 0, 1, None)] * 14
+    one_sided = quality.upstream_drift(raw, feed).drop("column_name")
+    assert rows_of(one_sided) == [(0.0, None, 0, 1, None)] * 14
     nothing = quality.upstream_drift(raw.limit(0), feed).drop("column_name")
     assert rows_of(nothing) == [(None, None, 0, 0, None)] * 14

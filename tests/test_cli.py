@@ -26,7 +26,9 @@ def result_of(spark, tmp_path_factory):
     return run
 
 
-def test_a_day_in_the_warehouse(spark, warehouse, exports, result_of, tmp_path, capsys, monkeypatch):
+def test_a_day_in_the_warehouse(
+    spark, warehouse, exports, result_of, tmp_path, capsys, monkeypatch
+):
     root, feed = warehouse.root, str(tmp_path / "feed")
     feed_frame(spark, {"customer_id": 9, "purchase_amount_usd": 40}).write.parquet(feed)
 

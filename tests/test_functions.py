@@ -48,19 +48,19 @@ def test_text_is_stripped_and_title_cased(spark):
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.text(TRICKY_CHARACTERS, max_size=8), min_size=50, max_size=200))
 def test_normalization_agrees_with_python(spark, values):
-    assert apply(spark, text.normalize_text, "string", values) == [v.strip().title() for v in values]
+    assert_maps(spark, text.normalize_text, "string", {v: v.strip().title() for v in values})
 
 
 def test_normalization_agrees_with_python_on_latin_greek_and_cyrillic(spark):
     # Two of these letters got a capital in Unicode 16, which Spark knows and older Pythons don't.
     letters = [chr(point) for point in range(0x20, 0x530) if chr(point) not in "ƛɤ"]
     values = [pattern.format(letter) for letter in letters for pattern in ("{}ab", "A{}b")]
-    assert apply(spark, text.normalize_text, "string", values) == [v.strip().title() for v in values]
+    assert_maps(spark, text.normalize_text, "string", {v: v.strip().title() for v in values})
 
 
 def test_long_text_is_normalized_whole(spark):
     values = ["Long Words " * 30_000 + "end", "a" + " " * 200_000 + "b "]
-    assert apply(spark, text.normalize_text, "string", values) == [v.strip().title() for v in values]
+    assert_maps(spark, text.normalize_text, "string", {v: v.strip().title() for v in values})
 
 
 def test_only_yes_and_no_are_flags(spark):
@@ -87,10 +87,13 @@ def test_scores_round_like_numpy(spark):
 
 
 @pytest.mark.parametrize(
-    ("low", "high", "expected"), [(10, 30, [0, 25, 100]), (5, 5, [0, 0, 0]), (None, None, [0, 0, 0])]
+    ("low", "high", "expected"), [
+        (10, 30, [0, 25, 100]), (5, 5, [0, 0, 0]), (None, None, [0, 0, 0])
+    ]
 )
 def test_scaling(spark, low, high, expected):
-    assert apply(spark, lambda v: numbers.scale_to_100(v, low, high), "int", [10, 15, 30]) == expected
+    scaled = apply(spark, lambda v: numbers.scale_to_100(v, low, high), "int", [10, 15, 30])
+    assert scaled == expected
 
 
 def test_stored_ratings_round_half_away_from_zero_without_binary_noise(spark):
@@ -129,7 +132,9 @@ def test_age_groups(spark):
 def test_regions(spark):
     sizes = {region: len(states) for region, states in vocabulary.STATES_BY_REGION.items()}
     assert sizes == {"Northeast": 9, "Midwest": 12, "South": 16, "West": 13}
-    expected = {"Maine": "Northeast", "Utah": "West", "District Of Columbia": "Other", None: "Other"}
+    expected = {
+        "Maine": "Northeast", "Utah": "West", "District Of Columbia": "Other", None: "Other"
+    }
     assert_maps(spark, vocabulary.state_region, "string", expected)
 
 

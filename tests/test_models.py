@@ -123,7 +123,9 @@ def test_rating_model_beats_the_medians_and_ignores_held_out_ratings(spark, raw,
     )
     assert error <= 0.87 * baseline
     figures = reported(spark, tmp_path / "a")
-    assert (figures["rmse"], figures["rmse_of_category_medians"]) == pytest.approx((error, baseline))
+    assert (figures["rmse"], figures["rmse_of_category_medians"]) == pytest.approx(
+        (error, baseline)
+    )
 
     marked = raw.join(result.select("row_id", "held_out"), "row_id", "left")
     spoilt = marked.withColumn("review_rating", F.expr("if(held_out, 1D, review_rating)"))
@@ -145,7 +147,9 @@ def test_adjusted_ratings_are_the_fixed_point_of_alternating_fits(spark, dataset
     assert found.ratings.tolist() == by_product.size().tolist()
 
 
-def test_recommendations_are_new_products_and_beat_the_most_bought(spark, raw, feed, stated, tmp_path):
+def test_recommendations_are_new_products_and_beat_the_most_bought(
+    spark, raw, feed, stated, tmp_path
+):
     result = recommendations.recommend_products(clean_purchases(raw), feed, str(tmp_path))
     lists = table_of(result, ["customer_id", "place"]).reset_index()
     owned = stated("clean_transactions")[PURCHASE].drop_duplicates()
@@ -153,7 +157,9 @@ def test_recommendations_are_new_products_and_beat_the_most_bought(spark, raw, f
     assert lists.merge(owned).empty and not lists.duplicated(PURCHASE).any()
     assert not (lists.groupby("customer_id").score.diff() > 0).any()
 
-    later = set(stated("normalized_purchases").query("source == 'feed'")[PURCHASE].itertuples(False))
+    later = set(
+        stated("normalized_purchases").query("source == 'feed'")[PURCHASE].itertuples(False)
+    )
     by_buyers = owned.groupby(PURCHASE[1:]).size().sort_values(ascending=False, kind="stable").index
     baseline = 0
     for customer, rows in owned.groupby("customer_id"):
@@ -198,7 +204,9 @@ def test_clusters_are_tight_and_do_not_depend_on_partitioning(spark, dataset):
 @pytest.mark.parametrize("distinct_points", [1, 4, 6, 9])
 def test_few_and_close_points_still_give_non_empty_clusters(spark, distinct_points):
     schema = struct(customer_id=BIGINT, **dict.fromkeys(SCORE_COLUMNS, SCORE))
-    rows = [(n, Decimal(n % distinct_points) / 100, Decimal("33.33"), Decimal(50)) for n in range(30)]
+    rows = [
+        (n, Decimal(n % distinct_points) / 100, Decimal("33.33"), Decimal(50)) for n in range(30)
+    ]
     assert_valid_clusters(table_of(cluster_customers(frame(spark, schema, rows))))
 
 
@@ -222,7 +230,9 @@ def test_uplift_recovers_a_planted_effect_that_a_plain_comparison_reverses(spark
     assert plain["Yes"] < plain["No"]
 
     uplift = table_of(promo_uplift(raw_frame(spark, *rows), feed_frame(spark)))
-    assert uplift.uplift_usd.groupby(uplift.index % 4).mean().tolist() == pytest.approx([0, 10, 0, 50], abs=3)
+    assert uplift.uplift_usd.groupby(uplift.index % 4).mean().tolist() == pytest.approx(
+        [0, 10, 0, 50], abs=3
+    )
 
 
 def test_estimated_distinct_customers_are_near_the_exact_counts(spark, dataset):
@@ -235,7 +245,9 @@ def test_estimated_distinct_customers_are_near_the_exact_counts(spark, dataset):
         """
     )
     expected = {row[:3]: row[3] for row in exact.fetchall()}
-    found = {row[:3]: row[3] for row in QUERIES["approx_distinct_customers"](spark, dataset).collect()}
+    found = {
+        row[:3]: row[3] for row in QUERIES["approx_distinct_customers"](spark, dataset).collect()
+    }
     assert found == pytest.approx(expected, rel=0.05)
 
 
@@ -244,7 +256,9 @@ def test_estimates_beyond_the_sketch_size_are_close_and_ignore_repeats(spark, da
     facts = star.facts.withColumn("copy", F.explode(F.expr("sequence(1, 20)")))
     facts = facts.withColumn("customer_sk", F.expr("transaction_sk * 20 + copy"))
     once, twice = (
-        approx_distinct_customers(replace(star, facts=rows)) for rows in (facts, facts.union(facts).repartition(5))
+        approx_distinct_customers(replace(star, facts=rows)) for rows in (
+            facts, facts.union(facts).repartition(5)
+        )
     )
     assert rows_of(once.drop("purchases")) == rows_of(twice.drop("purchases"))
     assert once.where("abs(customers / purchases - 1) > 0.03").isEmpty()
@@ -259,4 +273,5 @@ def test_estimated_percentiles_are_amounts_of_nearly_the_right_rank(spark, datas
         amounts, slack = groups.get_group(row[:2]), 0.002 * row.orders + 1
         for share, value in zip((0.5, 0.9, 0.99), row[3:], strict=True):
             assert (amounts == value).any()
-            assert (amounts < value).sum() + 1 - slack <= share * row.orders <= (amounts <= value).sum() + slack
+            first_rank, last_rank = (amounts < value).sum() + 1, (amounts <= value).sum()
+            assert first_rank - slack <= share * row.orders <= last_rank + slack

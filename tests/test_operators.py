@@ -29,7 +29,11 @@ def skewed_rows(count=600):
     """Rows of (key, id, value): one key holds most of them, and keys and values can be null."""
     choose = random.Random(count)
     return [
-        (choose.choice([7, 7, 7, None, choose.randrange(40)]), at, choose.choice([None, None, at % 11]))
+        (
+            choose.choice([7, 7, 7, None, choose.randrange(40)]), at, choose.choice(
+                [None, None, at % 11]
+            )
+        )
         for at in choose.sample(range(10**12), count)
     ]
 
@@ -82,14 +86,18 @@ def test_scans_equal_a_walk_through_each_group(skewed, keys):
 @pytest.mark.usefixtures("either_path")
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_equals_a_plain_join(spark, skewed, how):
-    table = frame(spark, "key int, name string", [(7, "a"), (7, "b"), (3, None), (None, "c"), (99, "d")])
+    table = frame(
+        spark, "key int, name string", [(7, "a"), (7, "b"), (3, None), (None, "c"), (99, "d")]
+    )
     joined = Lookup(table, ["key"]).attach(skewed, "id", how)
     assert rows_of(joined) == rows_of(skewed.join(table, "key", how))
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_lookup_spreads_hot_and_null_keys_over_tasks(spark):
-    rows = spark.range(90_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    rows = spark.range(90_000).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    )
     lookup = Lookup(spark.range(90_000).selectExpr("id AS key", "-id AS value"), ["key"])
     assert not lookup.is_small
     per_task = lookup.attach(rows, "id").groupBy(F.spark_partition_id()).count()
@@ -97,13 +105,16 @@ def test_lookup_spreads_hot_and_null_keys_over_tasks(spark):
 
 
 def test_size_counts_text_and_nested_values(spark):
-    rows = spark.range(10).selectExpr("repeat('x', 1000) AS text", "array(repeat('y', 500)) AS list")
+    rows = spark.range(10).selectExpr(
+        "repeat('x', 1000) AS text", "array(repeat('y', 500)) AS list"
+    )
     assert materialize_with_size(rows)[1].bytes >= 15_000
     assert materialize_with_size(rows.limit(0))[1] == (0, 0)
 
 
 def test_conform_picks_by_name_and_fills_only_optional_columns(spark):
-    rows, schema = frame(spark, "b int, c int, a string", [(1, 2, "x")]), struct(a=STRING, b=BIGINT, z=STRING)
+    rows = frame(spark, "b int, c int, a string", [(1, 2, "x")])
+    schema = struct(a=STRING, b=BIGINT, z=STRING)
     conformed = conform(rows, schema, optional=["z"])
     assert conformed.dtypes == [("a", "string"), ("b", "bigint"), ("z", "string")]
     assert rows_of(conformed) == [("x", 1, None)]
@@ -150,7 +161,9 @@ def test_quartiles_equal_those_of_a_sorted_list(spark, count):
         ordered = sorted((row[index], row[0]) for row in rows)
         edges = np.quantile([value for value, _ in ordered], [0, 0.25, 0.5, 0.75, 1])
         assert [float(edge) for edge in found[name]] == edges.tolist()
-        assert quartile_rows(table, name, "id") == [ordered[(count - 1) * k // 4] for k in (1, 2, 3)]
+        assert quartile_rows(table, name, "id") == [
+            ordered[(count - 1) * k // 4] for k in (1, 2, 3)
+        ]
 
 
 def random_baskets():
@@ -158,12 +171,16 @@ def random_baskets():
     choose = random.Random(5)
     items = [f"item {n}" for n in range(12)]
     weights = [1 / (n + 1) for n in range(12)]
-    return [set(choose.choices(items, weights, k=choose.randint(1, 9))) for _ in range(300)] + [set(items)] * 3
+    ordinary = [set(choose.choices(items, weights, k=choose.randint(1, 9))) for _ in range(300)]
+    return ordinary + [set(items)] * 3
 
 
 def shared_sets(sizes, min_owners):
     counts = Counter(
-        items for basket in random_baskets() for size in sizes for items in combinations(sorted(basket), size)
+        items
+        for basket in random_baskets()
+        for size in sizes
+        for items in combinations(sorted(basket), size)
     )
     return {items: owners for items, owners in counts.items() if owners >= min_owners}
 
@@ -194,11 +211,15 @@ def test_frequent_itemsets_are_exact(baskets, min_owners, candidates_per_task):
 @pytest.mark.parametrize("direct_solve_subjects", [0, 2048])
 def test_effects_minimize_the_penalized_error(spark, direct_solve_subjects):
     choose = random.Random(3)
-    rows = [(choose.choice([0, n % 30]), n % 7 // 2, choose.randint(10, 50) / 10) for n in range(900)]
+    rows = [
+        (choose.choice([0, n % 30]), n % 7 // 2, choose.randint(10, 50) / 10) for n in range(900)
+    ]
     rows += [(30, 4, 5.0)] * 40
     design = np.array([[*np.eye(31)[rater], *np.eye(5)[subject]] for rater, subject, _ in rows])
     scores = np.array([score for *_, score in rows])
-    expected = np.linalg.solve(design.T @ design + 5 * np.eye(36), design.T @ (scores - scores.mean()))
+    expected = np.linalg.solve(
+        design.T @ design + 5 * np.eye(36), design.T @ (scores - scores.mean())
+    )
 
     ratings = frame(spark, "rater bigint, subject int, score double", rows)
     effects = fit_effects(ratings, "rater", ["subject"], "score", 5, direct_solve_subjects)

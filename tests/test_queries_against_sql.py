@@ -22,7 +22,7 @@ def with_keys_in_source_order(facts: pa.Table) -> pa.Table:
 
 
 def with_halves_rounded_up(customers: pa.Table, database: DuckDBPyConnection) -> pa.Table:
-    """A loyalty within 1e-9 of half a cent may round either way, as it rests on a mean of doubles."""
+    """A loyalty within 1e-9 of a half rests on a mean of doubles and may round either way."""
     halves = database.sql(
         f"""
         SELECT customer_id, (floor(unrounded_loyalty * 100) / 100)::DECIMAL(5, 2)

@@ -53,7 +53,9 @@ def test_rollup_skips_a_null_frequency_where_the_dimension_keeps_it(spark):
 
 def test_constant_columns_scale_to_zero_and_halves_round_to_even(spark):
     same = {"review_rating": 3.3}
-    customers = customers_of(spark, same | {"discount_applied": "Yes"}, *[same] * 15, same | {"customer_id": 2})
+    customers = customers_of(
+        spark, same | {"discount_applied": "Yes"}, *[same] * 15, same | {"customer_id": 2}
+    )
     assert rows_of(scoring.with_scores(customers), "customer_id", *scoring.SCORE_COLUMNS) == [
         (1, 0, 0, Decimal("3.12")),
         (2, 0, 0, 0),
@@ -68,7 +70,9 @@ def test_tiers_include_their_upper_edge(spark):
 
 def test_churn_risk_is_raised_and_capped_for_rare_buyers_without_subscription(spark):
     cases = [(1, False, 1, 100.0), (2, False, 1, 10.0), (3, False, 2, 100.0), (4, True, 1, 100.0)]
-    customers = frame(spark, "row_id int, subscription_status boolean, freq_ordinal int, x double", cases)
+    customers = frame(
+        spark, "row_id int, subscription_status boolean, freq_ordinal int, x double", cases
+    )
     scored = customers.withColumns(scoring.engagement_columns(F.lit(0.0), F.col("x")))
     assert column_of(scored, "churn_risk_score") == [75, 100, 60, 40]
 
@@ -85,7 +89,9 @@ def test_segments_by_score_sum_and_subscription(spark):
         (10, False, "Champions"),
     ]
     cases = frame(spark, "points int, subscriber boolean, segment string", expected)
-    assert rows_of(cases.withColumn("segment", rfm.segment(cases.points, cases.subscriber))) == expected
+    assert rows_of(
+        cases.withColumn("segment", rfm.segment(cases.points, cases.subscriber))
+    ) == expected
 
 
 def test_equal_frequencies_are_cut_by_customer_id(spark):
@@ -95,7 +101,9 @@ def test_equal_frequencies_are_cut_by_customer_id(spark):
 
 @pytest.mark.parametrize("amounts", [[1, 2, 2, 2, 3, 10], [1, 1, 1, 4, 5, 6], [1, 2, 3, 9, 9, 9]])
 def test_coinciding_edges_fail(spark, amounts):
-    rows = (row | {"purchase_amount_usd": usd} for row, usd in zip(shoppers(6), amounts, strict=True))
+    rows = (
+        row | {"purchase_amount_usd": usd} for row, usd in zip(shoppers(6), amounts, strict=True)
+    )
     with pytest.raises(CoincidingQuartilesError, match="total_spend"):
         rfm.exact_cuts(customers_of(spark, *rows))
 
@@ -134,7 +142,9 @@ def test_observed_recency_falls_back_on_the_export_time(spark):
 
 @pytest.mark.usefixtures("either_path")
 def test_history_starts_a_version_at_each_change(spark):
-    stated = [("No", None), ("No", None), ("No", "Weekly"), ("No", None), ("Yes", None), ("No", "weekly")]
+    stated = [
+        ("No", None), ("No", None), ("No", "Weekly"), ("No", None), ("Yes", None), ("No", "weekly")
+    ]
     rows = [{"subscription_status": s, "frequency_of_purchases": f} for s, f in stated]
     clean = clean_purchases(raw_frame(spark, *rows, {"customer_id": 2}))
     assert rows_of(history.customer_versions(clean)) == [
@@ -152,6 +162,8 @@ def test_history_starts_a_version_at_each_change(spark):
     [([80, 15, 5, 0, -7], [0.8, 0.95, 1, 1, 1], "ABCCC"), ([0, -1], [None, None], "CC")],
 )
 def test_value_classes_end_exactly_at_their_share(spark, spends, shares, classes):
-    ranked = segments.spend_concentration(frame(spark, "customer_id bigint, total_spend bigint", enumerate(spends)))
+    ranked = segments.spend_concentration(
+        frame(spark, "customer_id bigint, total_spend bigint", enumerate(spends))
+    )
     assert column_of(ranked, "cumulative_share", "spend_rank") == shares
     assert column_of(ranked, "value_class", "spend_rank") == list(classes)

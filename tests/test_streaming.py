@@ -95,18 +95,26 @@ def test_late_rows_add_alter_and_withdraw_subscription_changes(spark, warehouse,
     assert changes_after((40, "Yes")) == [(10, 5, "cancelled"), (40, 20, "subscribed")]
 
 
-def test_daily_revenue_uses_utc_days_and_sets_unusable_times_aside(spark, configure, warehouse, deliver):
+def test_daily_revenue_uses_utc_days_and_sets_unusable_times_aside(
+    spark, configure, warehouse, deliver
+):
     configure("spark.sql.session.timeZone", "America/Los_Angeles")
     limit, tick = timedelta(hours=72), timedelta(microseconds=1)
     times = [EXPORTED_AT, EXPORTED_AT - limit, EXPORTED_AT - limit - tick, EXPORTED_AT + tick, None]
     job = DailyRevenue(warehouse)
-    totals = deliver(job, feed_frame(spark, *({"purchased_at": t, "location": None} for t in times)))
-    assert rows_of(totals) == [(date(2025, 2, 27), "Other", 1, 20), (date(2025, 3, 2), "Other", 1, 20)]
+    totals = deliver(
+        job, feed_frame(spark, *({"purchased_at": t, "location": None} for t in times))
+    )
+    assert rows_of(totals) == [
+        (date(2025, 2, 27), "Other", 1, 20), (date(2025, 3, 2), "Other", 1, 20)
+    ]
     assert column_of(job.set_aside.read(), "reason") == ["too_late", "after_export", "no_time"]
 
 
 @pytest.mark.parametrize(("usual_rows", "alerts"), [(6, [False, True]), (0, [True, True])])
-def test_an_alert_needs_more_than_three_times_the_usual_share(spark, warehouse, deliver, usual_rows, alerts):
+def test_an_alert_needs_more_than_three_times_the_usual_share(
+    spark, warehouse, deliver, usual_rows, alerts
+):
     unrated = {"review_rating": None}
     job = QualityMonitor(warehouse, raw_frame(spark, unrated, *[{}] * 5).limit(usual_rows))
     figures = deliver(job, feed_frame(spark, unrated, {}, unrated | {"batch_id": 2}))
@@ -115,7 +123,9 @@ def test_an_alert_needs_more_than_three_times_the_usual_share(spark, warehouse,
 
 
 @pytest.mark.parametrize(("history", "scores"), [([10, 20], [0, 20, 40]), ([], [0, 0, 0])])
-def test_streamed_scores_stay_within_the_last_loads_bounds(spark, warehouse, deliver, history, scores):
+def test_streamed_scores_stay_within_the_last_loads_bounds(
+    spark, warehouse, deliver, history, scores
+):
     def customers(counts):
         return ({"customer_id": count, "previous_purchases": count} for count in counts)
 

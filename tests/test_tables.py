@@ -42,7 +42,9 @@ def test_a_table_can_be_replaced_from_itself(spark, table):
 def test_failed_and_half_written_writes_do_not_count(spark, table):
     table.replace(frame(spark, SCHEMA, [(1, "kept")]))
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.replace(spark.range(8).selectExpr("id", "if(id = 7, raise_error('lost'), 'x') AS name"))
+        table.replace(
+            spark.range(8).selectExpr("id", "if(id = 7, raise_error('lost'), 'x') AS name")
+        )
     table.append(frame(spark, SCHEMA, [(2, "half")]), "batch-1")
     (local_folder(table) / "000000003-append-batch-1" / "_SUCCESS").unlink()
     assert rows_of(table.read()) == [(1, "kept")]

@@ -48,8 +48,14 @@ def raw(spark):
 def stored(spark):
     """A star with gaps in its keys, repeated and null natural keys, and broken references."""
     facts = [(10, 5, 4, 2, 1), (11, 2, 1, 1, 2), (20, None, 99, 3, None), (21, 9, 7, 1, 4)]
-    customers = [(2, 1, 40, "Male"), (5, 1, 41, None), (6, 3, 30, "Female"), (8, None, 1, None), (9, None, 2, None)]
-    products = [(1, "Scarf", "Accessories"), (4, "Scarf", "Accessories"), (6, "Hat", None), (7, "Hat", None)]
+    customers = [
+        (2, 1, 40, "Male"), (5, 1, 41, None), (6, 3, 30, "Female"), (8, None, 1, None), (
+            9, None, 2, None
+        )
+    ]
+    products = [
+        (1, "Scarf", "Accessories"), (4, "Scarf", "Accessories"), (6, "Hat", None), (7, "Hat", None)
+    ]
 
     def leading_columns(schema, rows):
         return frame(spark, schema, [dict(zip(schema.names, row, strict=False)) for row in rows])
@@ -165,7 +171,7 @@ def test_merging_customers_keeps_keys_and_unsupplied_values(spark, warehouse, st
         {"customer_id": 50, "age": 60},
     )
     merged = incremental.merge_customers(warehouse, feed)
-    assert rows_of(merged, "customer_sk", "customer_id", "age", "gender", "subscription_status", "outcome") == [
+    assert rows_of(merged.drop("previous_purchases", "frequency_of_purchases")) == [
         (2, 1, 40, "Non-Binary", False, "updated"),
         (5, 1, 41, "Non-Binary", False, "updated"),
         (6, 3, 30, "Female", None, "unchanged"),
@@ -180,7 +186,9 @@ def test_merging_customers_keeps_keys_and_unsupplied_values(spark, warehouse, st
 
 
 def test_keys_of_an_empty_dimension_start_at_one(spark, warehouse):
-    feed = feed_frame(spark, {"item_purchased": "tie"}, {"category": None}, {}, {"item_purchased": "TIE"})
+    feed = feed_frame(
+        spark, {"item_purchased": "tie"}, {"category": None}, {}, {"item_purchased": "TIE"}
+    )
     assert rows_of(incremental.merge_products(warehouse, feed)) == [
         (1, "Tie", "Accessories", True),
         (2, "Scarf", "Accessories", True),
@@ -203,7 +211,8 @@ def test_appending_facts_again_after_a_stop_adds_nothing_twice(spark, warehouse,
         incremental.append_facts(warehouse, feed)
         facts = warehouse.facts.read()
         assert sorted(column_of(facts, "transaction_sk")) == [10, 11, 20, 21, 22, 23]
-        assert rows_of(facts.where("row_id > 0"), "row_id", *schemas.FACT_KEYS, "review_rating") == [
+        appended = facts.where("row_id IS NOT NULL")
+        assert rows_of(appended, "row_id", *schemas.FACT_KEYS, "review_rating") == [
             (101, 2, 1, 1, 4, 4),
             (105, 10, 8, 5, 4, 4),
         ]
@@ -239,7 +248,9 @@ def test_repair_keeps_the_lowest_key_and_survives_a_stop(warehouse, stored):
 
 def test_a_second_extract_replaces_the_first(stored, tmp_path):
     publish.write_extract(stored, str(tmp_path))
-    extract = publish.write_extract(replace(stored, facts=stored.facts.where("transaction_sk >= 20")), str(tmp_path))
+    extract = publish.write_extract(
+        replace(stored, facts=stored.facts.where("transaction_sk >= 20")), str(tmp_path)
+    )
     assert rows_of(extract.read(), "transaction_sk", "age_group", "item_purchased", "region") == [
         (20, None, None, "Other"),
         (21, "18-25", "Hat", "Midwest"),
@@ -254,7 +265,9 @@ def test_published_values_come_back_unchanged_and_once(spark, warehouse, raw):
             read_back = publish.publish_raw(warehouse.raw.read(), database)
             totals = publish.publish_analytics(warehouse, database)
         assert rows_of(read_back, *raw.columns) == rows_of(raw)
-    assert rows_of(totals) == [("Accessories", "Midwest", "Fall", 10, 8, 400, Decimal("38.8"), 6130)]
+    assert rows_of(totals) == [
+        ("Accessories", "Midwest", "Fall", 10, 8, 400, Decimal("38.8"), 6130)
+    ]
 
 
 def test_a_table_doubled_by_a_retried_task_is_published_again(spark, monkeypatch):
@@ -272,7 +285,9 @@ def test_connection_settings_come_from_the_environment_and_stay_out_of_logs(monk
     monkeypatch.delenv("TILLHOUSE_JDBC_URL", raising=False)
     assert Database.from_environment() is None
     # The address and the password are made up for this test.
-    settings = {"URL": "jdbc:postgresql://db.invalid/shop", "PASSWORD": "made-up", "CONNECTIONS": "3"}
+    settings = {
+        "URL": "jdbc:postgresql://db.invalid/shop", "PASSWORD": "made-up", "CONNECTIONS": "3"
+    }
     for name, value in settings.items():
         monkeypatch.setenv(f"TILLHOUSE_JDBC_{name}", value)
     database = Database.from_environment()

@@ -68,7 +68,8 @@ def _load(warehouse: Warehouse, strict: bool, resume: bool) -> DataFrame:
 
 def _update(warehouse: Warehouse, feed: str) -> DataFrame:
     """Add a feed to the raw table and to the star schema, and rescore all customers."""
-    return incremental.apply_feed(warehouse, warehouse.spark.read.schema(schemas.FEED).parquet(feed))
+    rows = warehouse.spark.read.schema(schemas.FEED).parquet(feed)
+    return incremental.apply_feed(warehouse, rows)
 
 
 def _repair(warehouse: Warehouse) -> DataFrame:

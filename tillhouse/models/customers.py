@@ -47,7 +47,8 @@ class CustomerModel:
 
     def score(self, clean: DataFrame) -> DataFrame:
         """The ``prediction`` for each customer of the clean purchases."""
-        customers = profiles.customer_profiles(clean, **profiles.shipping_shares(self.shipping_types))
+        shares = profiles.shipping_shares(self.shipping_types)
+        customers = profiles.customer_profiles(clean, **shares)
         return self.pipeline.transform(customers).select("customer_id", "prediction")
 
 
@@ -75,7 +76,9 @@ def fit_spend(training: DataFrame) -> PipelineModel:
     Most customers spend nothing and a few spend very much, which one regression fits badly.
     """
     spend = F.col("future_spend")
-    training = training.withColumns({"spends": (spend > 0).cast("double"), "log_spend": F.log(spend)})
+    training = training.withColumns(
+        {"spends": (spend > 0).cast("double"), "log_spend": F.log(spend)}
+    )
     if training.where(spend > 0).isEmpty():
         return PipelineModel([_derive_prediction("0.0D")])
 
@@ -109,7 +112,8 @@ def _train_classifier(
 ) -> DataFrame:
     spark = customers.sparkSession
     pipeline = fit_probability(customers.where("NOT held_out"), features, label)
-    scored = materialize(pipeline.transform(customers).select("customer_id", label, "held_out", "prediction"))
+    predictions = pipeline.transform(customers)
+    scored = materialize(predictions.select("customer_id", label, "held_out", "prediction"))
 
     def report() -> None:
         held_out = scored.where("held_out")
@@ -148,7 +152,8 @@ def train_spend_model(raw: DataFrame, feed: DataFrame, path: str) -> DataFrame:
     training = customers.where("NOT held_out")
     pipeline = fit_spend(training)
     spend, predicted = F.col("future_spend"), F.col("prediction").alias("predicted_spend")
-    scored = materialize(pipeline.transform(customers).select("customer_id", spend, "held_out", predicted))
+    predictions = pipeline.transform(customers)
+    scored = materialize(predictions.select("customer_id", spend, "held_out", predicted))
 
     def report() -> None:
         held_out, mean_spend = scored.where("held_out"), training.agg(F.avg(spend)).first()[0]
@@ -157,7 +162,9 @@ def train_spend_model(raw: DataFrame, feed: DataFrame, path: str) -> DataFrame:
             F.percentile_approx(F.abs(spend - F.col("predicted_spend")), 0.5).alias("median_error"),
             F.percentile_approx(F.abs(spend - mean_spend), 0.5).alias("median_error_of_mean"),
         ).first()
-        agreement = evaluation.rank_correlation(held_out, "future_spend", "predicted_spend", "customer_id")
+        agreement = evaluation.rank_correlation(
+            held_out, "future_spend", "predicted_spend", "customer_id"
+        )
         evaluation.report_quality(spark, path, figures.asDict() | {"rank_correlation": agreement})
 
     concurrently(spark, report, lambda: CustomerModel(pipeline).save(spark, path))

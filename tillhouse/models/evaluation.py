@@ -23,7 +23,7 @@ _BUCKETS = 1000
 
 
 def with_holdout(rows: DataFrame, key: str, eligible: Column | None = None) -> DataFrame:
-    """Mark a fifth of the rows, or of the ``eligible`` ones, ``held_out``, by their key's hash alone.
+    """Mark a fifth of the rows, or of the ``eligible`` ones, ``held_out`` by their key's hash.
 
     The cut between hash buckets is put where it comes closest to a fifth. That keeps the share
     right for small inputs, and for large ones is always the same cut.
@@ -51,7 +51,8 @@ def rank_correlation(rows: DataFrame, first: str, second: str, row_key: str) ->
     """Spearman's correlation, with mean ranks for ties; none if a column is constant."""
     ranked = rows
     for name, rank in ((first, "x"), (second, "y")):
-        levels = scan_aggregates(rows.groupBy(name).count(), [], [name], below=SumBefore(F.col("count")))
+        histogram = rows.groupBy(name).count()
+        levels = scan_aggregates(histogram, [], [name], below=SumBefore(F.col("count")))
         ranks = levels.select(name, (F.col("below") + F.col("count") / 2).alias(rank))
         ranked = Lookup(ranks, [name]).attach(ranked, row_key)
     correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
@@ -63,7 +64,9 @@ def quality_table(spark: SparkSession, model_path: str) -> Table:
     return Table(spark, f"{model_path}/quality", QUALITY)
 
 
-def report_quality(spark: SparkSession, model_path: str, figures: Mapping[str, float | None]) -> None:
+def report_quality(
+    spark: SparkSession, model_path: str, figures: Mapping[str, float | None]
+) -> None:
     """Log a model's held-out figures and store them beside it."""
     log.info("held-out quality of %s: %s", model_path, dict(figures))
     values = [F.lit(value).cast("double").alias(measure) for measure, value in figures.items()]

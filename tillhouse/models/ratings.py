@@ -33,11 +33,13 @@ def fit_rating_model(rated: DataFrame, path: str, penalty: float = 2.0) -> None:
     spark = rated.sparkSession
     effects = fit_effects(rated, "customer_id", PRODUCT_KEY, "given_rating", penalty)
     mean = (LOWEST_RATING + HIGHEST_RATING) / 2 if effects.mean is None else effects.mean
+    products = effects.subjects.select(*PRODUCT_KEY, "subject_effect")
+    overall = spark.range(1, numPartitions=1).select(F.lit(mean).alias("mean"))
     concurrently(
         spark,
         lambda: effects.raters.write.parquet(f"{path}/customers"),
-        lambda: effects.subjects.select(*PRODUCT_KEY, "subject_effect").write.parquet(f"{path}/products"),
-        lambda: spark.range(1, numPartitions=1).select(F.lit(mean).alias("mean")).write.parquet(f"{path}/mean"),
+        lambda: products.write.parquet(f"{path}/products"),
+        lambda: overall.write.parquet(f"{path}/mean"),
     )
 
 

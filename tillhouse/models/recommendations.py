@@ -7,12 +7,14 @@ number of buyers, so each customer's list is the exact top of the whole catalog.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.evaluation import report_quality
 from tillhouse.operators.baskets import Baskets, both_directions
-from tillhouse.operators.frames import materialize, union_all
+from tillhouse.operators.frames import stage, union_all
 from tillhouse.operators.groups import top_per_group
 from tillhouse.operators.lookup import Lookup
 from tillhouse.plans.cleaning import normalize
@@ -31,56 +33,53 @@ def nearest_neighbours(baskets: Baskets) -> DataFrame:
     buyers = baskets.catalog.select(F.col("item").alias("a"), F.col("owners").alias("buyers"))
     pairs = both_directions(baskets.pairs(_MIN_SHARED_BUYERS))
     nearest = top_per_group(pairs, ["a"], [F.desc("owners"), "b"], NEIGHBOURS).join(buyers, "a")
-    return nearest.select("a", "b", (F.col("owners") / (F.col("buyers") + _SHRINKAGE)).alias("score"))
-
-
-def _popular_candidates(baskets: Baskets, count: int) -> DataFrame:
-    """Per owner, enough of the most popular items to leave ``count`` once their own are gone."""
-    last = F.least(F.col("size") + count, F.lit(baskets.item_count)).cast("int") - 1
-    items = F.explode(F.sequence(F.lit(0), last))
-    return baskets.sizes().select("owner", items.alias("item"), F.lit(0.0).alias("score"))
-
-
-def _best_unowned(baskets: Baskets, candidates: DataFrame, count: int) -> DataFrame:
-    """Sum each owner's candidate scores and keep the best items that they don't have."""
-    owned = baskets.holdings.withColumn("score", F.lit(float("-inf")))
-    # An owner has a bounded number of rows per catalog item, however many purchases they made.
-    together = candidates.unionByName(owned).repartition("owner")
-    totals = together.groupBy("owner", "item").agg(F.sum("score").alias("score"))
-    return top_per_group(totals.where("score >= 0"), ["owner"], [F.desc("score"), "item"], count)
+    share = F.col("owners") / (F.col("buyers") + _SHRINKAGE)
+    # Multiples of 2**-20 add up exactly, so ties don't depend on the order of the votes.
+    return nearest.select("a", "b", (F.ceil(share * 2**20) / 2**20).alias("score"))
 
 
 def most_bought(baskets: Baskets, count: int) -> DataFrame:
-    """The baseline: each owner's most popular items among those that they don't have."""
-    return _best_unowned(baskets, _popular_candidates(baskets, count), count)
+    """Each ``owner``'s most popular items among those that they don't have."""
+    # Items are numbered by popularity, and a basket is no longer than the catalog.
+    owned = baskets.holdings.groupBy("owner").agg(F.collect_list("item").alias("items"))
+    enough = F.sequence(F.lit(0), F.least(F.size("items") + count, F.lit(baskets.item_count)) - 1)
+    unowned = F.slice(F.sort_array(F.array_except(enough, "items")), 1, count)
+    return owned.select("owner", F.explode(unowned).alias("item"))
 
 
-def recommend(baskets: Baskets, count: int) -> DataFrame:
-    """Each ``owner``'s best items with ``score`` and ``place``; fewer only if none remain."""
-    # Multiples of 2**-20 add up exactly, so ties don't depend on the order of the votes.
-    exact = nearest_neighbours(baskets).withColumn("score", F.ceil(F.col("score") * 2**20) / 2**20)
+def recommend(baskets: Baskets, popular: DataFrame, count: int) -> DataFrame:
+    """Each ``owner``'s best items with ``score`` and ``place``, filled up from ``popular``."""
     held = baskets.holdings.withColumnRenamed("item", "a")
-    votes = Lookup(exact, ["a"]).attach(held, "owner", "inner")
-    votes = votes.select("owner", F.col("b").alias("item"), "score")
-    return _best_unowned(baskets, votes.unionByName(_popular_candidates(baskets, count)), count)
+    votes = Lookup(nearest_neighbours(baskets), ["a"]).attach(held, "owner", "inner")
+    ballots = [
+        votes.select("owner", F.col("b").alias("item"), "score"),
+        popular.withColumn("score", F.lit(0.0)),
+        baskets.holdings.withColumn("score", F.lit(-math.inf)),
+    ]
+    # An owner's ballots are bounded by the catalog, however many purchases they made.
+    by_owner = union_all(ballots).repartition("owner")
+    totals = by_owner.groupBy("owner", "item").agg(F.sum("score").alias("score"))
+    return top_per_group(totals.where("score >= 0"), ["owner"], [F.desc("score"), "item"], count)
 
 
-def count_hits(catalog: DataFrame, feed: DataFrame, **lists: DataFrame) -> dict[str, int]:
+def count_hits(catalog: Lookup, feed: DataFrame, **lists: DataFrame) -> dict[str, int]:
     """Per named list of (``owner``, ``item``), how many of its entries the feed shows bought."""
     later = normalize(feed.select("row_id", F.col("customer_id").alias("owner"), *PRODUCT_KEY))
-    bought = Lookup(catalog, PRODUCT_KEY).attach(later, "row_id", "inner").select("owner", "item")
+    bought = catalog.attach(later, "row_id").select("owner", "item").distinct()
     entries = union_all(
         rows.select("owner", "item", F.lit(name).alias("list")) for name, rows in lists.items()
     )
-    hits = entries.join(bought.distinct(), ["owner", "item"], "left_semi").groupBy("list").count()
+    hits = entries.join(bought, ["owner", "item"], "left_semi").groupBy("list").count()
     return dict.fromkeys(lists, 0) | dict(hits.collect())
 
 
 def recommend_products(clean: DataFrame, feed: DataFrame, path: str, count: int = 5) -> DataFrame:
-    """Recommend from ``clean`` alone; report at ``path`` the hits in ``feed`` and the baseline's."""
+    """Recommend from ``clean`` alone; report at ``path`` how ``feed`` bears the lists out."""
     baskets = product_baskets(clean)
-    lists = materialize(recommend(baskets, count))
-    hits = count_hits(baskets.catalog, feed, hits=lists, hits_of_most_bought=most_bought(baskets, count))
+    popular = most_bought(baskets, count)
+    lists = stage(recommend(baskets, popular, count))
+    by_name = Lookup(baskets.catalog, PRODUCT_KEY)
+    hits = count_hits(by_name, feed, hits=lists, hits_of_most_bought=popular)
     report_quality(clean.sparkSession, path, hits)
     named = Lookup(baskets.catalog, ["item"]).attach(lists, "owner")
     return named.select(F.col("owner").alias("customer_id"), "place", *PRODUCT_KEY, "score")

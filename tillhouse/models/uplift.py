@@ -21,7 +21,9 @@ from tillhouse.plans.cleaning import clean_purchases
 from tillhouse.plans.retention import with_outcomes
 
 # What the effect on an order may vary with. Order value is left out, as offers change it.
-_MODIFIERS = ("log_purchases", "freq_ordinal", "subscription_status", "plausible_age", "age_unknown")
+_MODIFIERS = (
+    "log_purchases", "freq_ordinal", "subscription_status", "plausible_age", "age_unknown"
+)
 
 
 def _order_statistics() -> dict[str, Column]:
@@ -73,14 +75,16 @@ def _with_order_effect(customers: DataFrame) -> DataFrame:
         order_variance, F.greatest(unexplained / F.sum(precision), F.lit(0.0))
     ).first()
     own_part = F.try_divide(surprise * precision * spread, precision * spread + noise)
-    return customers.withColumn("order_effect", F.col("expected") + F.coalesce(own_part, F.lit(0.0)))
+    effect = F.col("expected") + F.coalesce(own_part, F.lit(0.0))
+    return customers.withColumn("order_effect", effect)
 
 
 def _with_later_spend(customers: DataFrame) -> DataFrame:
     """Add the later spend to expect had ``all_promoted`` or ``none_promoted`` been their past."""
     model = fit_spend(customers)
     usual_offer = customers.agg(
-        *(F.try_divide(F.sum(f"{kind}_used_count"), F.sum("offers")) for kind in ("discount", "promo"))
+        F.try_divide(F.sum("discount_used_count"), F.sum("offers")),
+        F.try_divide(F.sum("promo_used_count"), F.sum("offers")),
     ).first()
     for name, (discount, promo) in {"all_promoted": usual_offer, "none_promoted": (0, 0)}.items():
         shares = {"discount_share": F.lit(discount or 0.0), "promo_share": F.lit(promo or 0.0)}
@@ -90,7 +94,7 @@ def _with_later_spend(customers: DataFrame) -> DataFrame:
 
 
 def promo_uplift(raw: DataFrame, feed: DataFrame) -> DataFrame:
-    """Per customer, the dollars that one promotion adds to its order, to later spend, and in all."""
+    """Per customer, the dollars that one promotion adds to its order, later and in all."""
     customers = profiles.customer_profiles(clean_purchases(raw), **_order_statistics())
     customers = materialize(with_outcomes(customers, raw, feed))
 

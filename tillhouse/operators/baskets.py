@@ -60,8 +60,9 @@ class Baskets:
             largest = common.sizes().where(F.col("size") > tile).orderBy(F.desc("size"))
             huge = [row.owner for row in largest.take(min(min_owners - 1, _MASK_BITS))]
 
-        ordinary = common.holdings.where(~F.col("owner").isin(huge)).withColumn("value", F.lit(1))
-        cells = gram_cells(ordinary, common.item_count, tile).where("a < b")
+        ordinary = common.holdings.where(~F.col("owner").isin(huge))
+        ones = ordinary.withColumn("value", F.lit(1).cast("float"))
+        cells = gram_cells(ones, common.item_count, tile).where("a < b")
         if huge:
             cells = common._add_baskets(cells, huge)
         pairs = cells.select("a", "b", F.col("value").cast("bigint").alias("owners"))

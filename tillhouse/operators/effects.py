@@ -104,7 +104,8 @@ def _solve_by_conjugate_gradients(system: DataFrame, entries: DataFrame) -> Data
         return rows.agg(F.sum(term)).first()[0]
 
     start = system.select("item", diagonal, F.col("target").alias("residual"))
-    state = materialize(start.withColumns({"subject_effect": F.lit(0.0), "direction": residual / diagonal}))
+    first_guess = {"subject_effect": F.lit(0.0), "direction": residual / diagonal}
+    state = materialize(start.withColumns(first_guess))
     energy = total(state, residual * residual / diagonal)
     for _ in range(_MAX_STEPS):
         if energy <= _RESIDUAL_ENERGY:

@@ -47,16 +47,21 @@ def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, Size]:
             # Offsets and padding take at most eight times the room of their JSON.
             row_bytes += 8 * F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
     observation = Observation()
-    measured = rows.observe(observation, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
-    stored = materialize(measured)
+    measures = F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")
+    stored = materialize(rows.observe(observation, *measures))
     figures = observation.get
     return stored, Size(figures["rows"], figures["bytes"] or 0)
 
 
+def task_count(scan: DataFrame) -> int:
+    """How many tasks read a scan. Nothing is run to find out."""
+    return scan.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Shuffle a scan that is too small to split, so that costly work after it uses all cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 4 <= cores else scan
+    return scan.repartition(cores, key) if task_count(scan) * 4 <= cores else scan
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 TILE = 1024
 
 _ENTRIES_PER_STRIPE = 2_000_000
-_OWNERS_PER_STEP = 1024
+_OWNERS_PER_STEP = 2048
 
 
 def stripe_count(entries: DataFrame) -> int:
@@ -26,10 +26,17 @@ def stripe_count(entries: DataFrame) -> int:
     return max(cores, math.ceil(entries.count() / _ENTRIES_PER_STRIPE))
 
 
+def in_stripes(entries: DataFrame, stripes: int) -> DataFrame:
+    """Add each owner's ``stripe``, and give every stripe a task of its own."""
+    stripe = F.pmod(F.xxhash64("owner"), F.lit(stripes)).cast("int")
+    return entries.withColumn("stripe", stripe).repartitionById(stripes, "stripe")
+
+
 def gram_cells(entries: DataFrame, item_count: int, tile: int = TILE) -> DataFrame:
     """The non-zero sums over owners of value(a) * value(b), for items ``a`` <= ``b``.
 
-    ``entries`` has one ``value`` per ``owner`` and ``item``; items count from 0.
+    ``entries`` has one ``value`` per ``owner`` and ``item``; items count from 0. Values are
+    multiplied in their own precision, and floats are exact for counting.
     """
 
     def multiply(key: tuple, table: pa.Table) -> pa.Table:
@@ -43,7 +50,7 @@ def gram_cells(entries: DataFrame, item_count: int, tile: int = TILE) -> DataFra
         step_starts = np.flatnonzero(np.diff(owners[by_owner] // _OWNERS_PER_STEP)) + 1
         for step in np.split(by_owner, step_starts):
             rows = owners[step] % _OWNERS_PER_STEP
-            dense = np.zeros((rows.max() + 1, len(items)))
+            dense = np.zeros((rows.max() + 1, len(items)), values.dtype)
             dense[rows, columns[step]] = values[step]
             sums += dense[:, : len(left)].T @ dense[:, -len(right) :]
         a, b = np.nonzero((sums != 0) & (left[:, None] <= right))
@@ -53,14 +60,14 @@ def gram_cells(entries: DataFrame, item_count: int, tile: int = TILE) -> DataFra
     partner_tiles = F.array(own_tile)
     if item_count > tile:
         partner_tiles = F.collect_set(own_tile).over(Window.partitionBy("owner"))
-    copies = entries.withColumn("partner", partner_tiles).withColumn("partner", F.explode("partner"))
-    blocks = copies.select(
-        F.pmod(F.xxhash64("owner"), F.lit(stripe_count(entries))).alias("stripe"),
+    partnered = entries.withColumn("partners", partner_tiles)
+    copies = partnered.withColumn("partner", F.explode("partners")).select(
         F.least(own_tile, "partner").alias("left"),
         F.greatest(own_tile, "partner").alias("right"),
         "owner",
         F.col("item").cast("int"),
-        F.col("value").cast("double"),
-    ).groupBy("stripe", "left", "right")
+        "value",
+    )
+    blocks = in_stripes(copies, stripe_count(entries)).groupBy("stripe", "left", "right")
     partial_sums = blocks.applyInArrow(multiply, "a int, b int, value double")
     return partial_sums.groupBy("a", "b").agg(F.sum("value").alias("value"))

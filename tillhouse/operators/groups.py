@@ -8,17 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import materialize
+from tillhouse.operators.lookup import Lookup
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """Add each group's aggregates to its rows; null is a key like any other.
 
-    Unlike a window, the aggregate is combined on the map side, and adaptive execution broadcasts
-    the totals if they are small or splits the large groups if not.
+    Unlike a window, the aggregates combine on the map side and are then looked up.
     """
-    keyed = materialize(rows).withColumn("_group", F.struct(*keys))
+    keyed = materialize(rows).withColumns({"_group": F.struct(*keys), "_row": F.xxhash64("*")})
     totals = keyed.groupBy("_group").agg(*(agg.alias(name) for name, agg in aggregates.items()))
-    return keyed.join(totals, "_group").drop("_group")
+    return Lookup(totals, ["_group"]).attach(keyed, "_row").drop("_group", "_row")
 
 
 def top_per_group(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import materialize, materialize_with_size, union_all
-from tillhouse.operators.gram import stripe_count
+from tillhouse.operators.gram import in_stripes, stripe_count
 from tillhouse.operators.lookup import Lookup
 
 CANDIDATES_PER_TASK = 500_000
@@ -43,9 +43,9 @@ def frequent_itemsets(
 
 def _candidates(frequent: DataFrame, pairs: DataFrame) -> DataFrame:
     """Sets that are frequent without their first item, without their last, and as these two."""
-    overlap = F.size("items") - 1
-    heads = frequent.select(F.col("items")[0].alias("a"), F.slice("items", 2, overlap).alias("core"))
-    tails = frequent.select(F.slice("items", 1, overlap).alias("core"), F.col("items")[overlap].alias("b"))
+    items, overlap = F.col("items"), F.size("items") - 1
+    heads = frequent.select(items[0].alias("a"), F.slice(items, 2, overlap).alias("core"))
+    tails = frequent.select(F.slice(items, 1, overlap).alias("core"), items[overlap].alias("b"))
     extended = Lookup(tails, ["core"]).attach(heads, "a", "inner")
     plausible = extended.join(pairs, ["a", "b"], "left_semi")
     return plausible.select(F.concat(F.array("a"), "core", F.array("b")).alias("items"))
@@ -62,7 +62,7 @@ def _bitmaps(holdings: DataFrame, stripes: int) -> DataFrame:
         bits = [row.tobytes() for row in words]
         return pa.table({"stripe": pa.repeat(key[0], len(items)), "item": items, "bits": bits})
 
-    striped = holdings.withColumn("stripe", F.pmod(F.xxhash64("owner"), F.lit(stripes)).cast("int"))
+    striped = in_stripes(holdings, stripes)
     return striped.groupBy("stripe").applyInArrow(pack, "stripe int, item int, bits binary")
 
 

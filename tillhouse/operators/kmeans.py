@@ -6,6 +6,7 @@ they are picked on a coarse grid of the points, and Lloyd's steps then run on ex
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,12 +20,15 @@ _STEPS_ON_GRID = 25
 _MAX_STEPS = 200
 
 
-def fit_centres(points: DataFrame, axes: Sequence[str], k: int, tolerance: float = 0.05) -> np.ndarray:
+def fit_centres(
+    points: DataFrame, axes: Sequence[str], k: int, tolerance: float = 0.05
+) -> np.ndarray:
     """Centres of ``k`` non-empty clusters, or of one per distinct point if there are fewer.
 
     Each centre lies within ``tolerance`` of the mean of the points that are nearest to it.
     """
-    weights, cells = _means(points, axes, F.struct(*(F.floor(F.col(a) / _CELL_WIDTH) for a in axes)))
+    cell = F.struct(*(F.floor(F.col(axis).cast("int") / _CELL_WIDTH) for axis in axes))
+    weights, cells = _means(points, axes, cell)
     if len(cells) == 0:
         return cells
     centres = cells if len(cells) <= k else _best_start(cells, weights, k)
@@ -32,7 +36,7 @@ def fit_centres(points: DataFrame, axes: Sequence[str], k: int, tolerance: float
         means = _means(points, axes, nearest_centre(axes, centres))[1]
         if len(means) < k and (outlier := _farthest_point(points, axes, means)) is not None:
             means = np.vstack([means, outlier])
-        elif means.shape == centres.shape and np.linalg.norm(means - centres, axis=1).max() <= tolerance:
+        elif len(means) == len(centres) and max(map(math.dist, means, centres)) <= tolerance:
             return centres
         centres = means
     raise RuntimeError(f"the clusters did not settle in {_MAX_STEPS} steps")
@@ -46,7 +50,7 @@ def nearest_centre(axes: Sequence[str], centres: np.ndarray) -> Column:
 
 def _squared_distances(axes: Sequence[str], centres: np.ndarray) -> Column:
     sums = (
-        " + ".join(f"pow(double({axis}) - {at!r}D, 2)" for axis, at in zip(axes, centre, strict=True))
+        " + ".join(f"pow(double({a}) - {at!r}D, 2)" for a, at in zip(axes, centre, strict=True))
         for centre in centres.tolist()
     )
     return F.expr(f"CAST(array({', '.join(sums)}) AS array<double>)")
@@ -59,7 +63,9 @@ def _means(points: DataFrame, axes: Sequence[str], group: Column) -> tuple[np.nd
     return table[:, 0], table[:, 1:] / table[:, :1]
 
 
-def _farthest_point(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> np.ndarray | None:
+def _farthest_point(
+    points: DataFrame, axes: Sequence[str], centres: np.ndarray
+) -> np.ndarray | None:
     """The point farthest from every centre; none if each point is a centre."""
     gap = F.array_min(_squared_distances(axes, centres))
     squared_gap, *point = points.agg(F.max(F.struct(gap, *axes))).first()[0]
@@ -84,4 +90,5 @@ def _best_start(cells: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
             centres = np.divide(members @ cells, sizes, out=centres, where=sizes > 0)
         return centres
 
-    return min((run() for _ in range(_STARTS)), key=lambda centres: weights @ gaps(centres).min(axis=1))
+    starts = [run() for _ in range(_STARTS)]
+    return min(starts, key=lambda centres: weights @ gaps(centres).min(axis=1))

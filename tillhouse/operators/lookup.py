@@ -16,6 +16,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # A key outside the most frequent thousand holds less than a thousandth of the rows.
 _HOT_KEYS = 1000
 _SAMPLE_ONE_IN = 100
+# Salts reach tasks by hash, which is uneven unless there are several for each.
+_SALTS_PER_TASK = 8
 
 
 class Lookup:
@@ -59,5 +61,6 @@ class Lookup:
         sample = rows.where(F.pmod(F.xxhash64(spread_by), F.lit(_SAMPLE_ONE_IN)) == 0)
         counts = materialize(sample.groupBy(*self.keys).agg(F.count("*").alias("_rows")))
         share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+        ways = F.ceil(share * tasks * _SALTS_PER_TASK).cast("int").alias("_ways")
         top = counts.orderBy(F.desc("_rows")).limit(_HOT_KEYS)
-        return materialize(top.select(*self.keys, F.ceil(share * tasks * 4).cast("int").alias("_ways")))
+        return materialize(top.select(*self.keys, ways))

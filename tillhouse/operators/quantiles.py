@@ -15,7 +15,9 @@ from tillhouse.operators.sequences import SumBefore, Total, scan_aggregates
 _BLOCK_BITS = 12
 
 
-def histogram_medians(histogram: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def histogram_medians(
+    histogram: DataFrame, keys: Sequence[str], value: str, name: str
+) -> DataFrame:
     """One row per group with the exact median of ``value`` as the double column ``name``.
 
     Each row of ``histogram`` stands for ``count`` occurrences of a non-null value. An even number
@@ -68,7 +70,9 @@ def quartile_rows(rows: DataFrame, measure: str, row_id: str) -> list[tuple[int,
     return ends
 
 
-def _bins_at_quartiles(histogram: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+def _bins_at_quartiles(
+    histogram: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> list[Row]:
     """Per group, the at most eight bins that hold a row next to one of the five positions."""
     count, below, last = F.col("count"), F.col("below"), F.col("total") - 1
     placed = scan_aggregates(histogram, keys, order, below=SumBefore(count), total=Total(count))

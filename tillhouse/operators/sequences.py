@@ -97,7 +97,8 @@ def scan_groups(
 ) -> DataFrame:
     """Add one column per measure, taken along ascending ``order`` within each group of ``keys``.
 
-    With no keys the whole table is one group.
+    With no keys the whole table is one group. Spark then warns of a window without partitions,
+    but that window holds only the summary rows.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
     ranged = materialize(ranged)

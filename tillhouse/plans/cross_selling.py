@@ -25,7 +25,8 @@ def product_affinity(clean: DataFrame, min_customers: int = 10) -> DataFrame:
     pairs = both_directions(baskets.pairs(min_customers))
     for side in "ab":
         product = baskets.catalog.select("item", *PRODUCT_KEY, "owners")
-        pairs = pairs.join(product.toDF(side, f"item_{side}", f"category_{side}", f"of_{side}"), side)
+        product = product.toDF(side, f"item_{side}", f"category_{side}", f"of_{side}")
+        pairs = pairs.join(product, side)
     confidence = F.col("owners") / F.col("of_a")
     return pairs.select(
         "item_a",
@@ -46,7 +47,8 @@ def frequent_product_sets(
     baskets = Baskets.of(named, "customer_id", ["product"])
     customers = baskets.sizes().count()
     sets = frequent_itemsets(baskets, max(min_customers, math.ceil(customers * min_support)))
-    members = sets.withColumn("item", F.explode("items")).join(baskets.catalog.drop("owners"), "item")
+    names = baskets.catalog.select("item", "product")
+    members = sets.withColumn("item", F.explode("items")).join(names, "item")
     products = F.array_join(F.sort_array(F.collect_list("product")), "|")
     return members.groupBy("items", "owners").agg(products.alias("products")).select(
         "products",

@@ -78,7 +78,8 @@ def revenue_reconciliation(screened: DataFrame) -> DataFrame:
     totals = []
     for name, applies in fates.items():
         amount = F.when(applies, F.col("purchase_amount_usd"))
-        totals += [F.count_if(applies).alias(f"{name}_rows"), sum_or_zero(amount).alias(f"{name}_usd")]
+        totals.append(F.count_if(applies).alias(f"{name}_rows"))
+        totals.append(sum_or_zero(amount).alias(f"{name}_usd"))
     rows = screened.select("customer_id", "purchase_amount_usd", "season", "reason")
     return cleaning.normalize(rows).groupBy("customer_id").agg(*totals)
 
@@ -98,7 +99,9 @@ def unmapped_values(clean: DataFrame) -> DataFrame:
         )
         for name, known in vocabularies.items()
     ]
-    values = clean.select("row_id", "customer_id", "purchase_amount_usd", F.inline(F.array(findings)))
+    values = clean.select(
+        "row_id", "customer_id", "purchase_amount_usd", F.inline(F.array(findings))
+    )
     return values.where("known IS NOT TRUE").groupBy("column_name", "unknown_value").agg(
         F.count("*").alias("purchases"),
         F.count_distinct("customer_id").alias("customers"),
@@ -162,8 +165,8 @@ def upstream_drift(raw: DataFrame, feed: DataFrame) -> DataFrame:
     both = raw.select(*columns, rating, F.lit(False).alias("is_feed")).unionByName(
         cleaning.once_per_row_id(feed).select(*columns, rating, F.lit(True).alias("is_feed"))
     )
-    spellings = both.unpivot("is_feed", None, "column_name", "value").groupBy("column_name", "value")
-    counts = spellings.agg(
+    spellings = both.unpivot("is_feed", None, "column_name", "value")
+    counts = spellings.groupBy("column_name", "value").agg(
         F.count_if(~F.col("is_feed")).alias("in_raw"), F.count_if("is_feed").alias("in_feed")
     )
     values = counts.groupBy("column_name", normalize_text(F.col("value")).alias("value")).agg(

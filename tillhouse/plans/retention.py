@@ -40,7 +40,9 @@ def segment_outcomes(features: DataFrame, raw: DataFrame, feed: DataFrame) -> Da
 def cohort_retention(clean_feed: DataFrame) -> DataFrame:
     """Per week in which customers first appear: how many buy again in each later week."""
     monday = F.trunc(utc_date(purchase_time()), "week").alias("week")
-    active = clean_feed.groupBy("customer_id", monday).agg(F.sum("purchase_amount_usd").alias("usd"))
+    active = clean_feed.groupBy("customer_id", monday).agg(
+        F.sum("purchase_amount_usd").alias("usd")
+    )
     # Both windows hold one row per week.
     active = active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
     weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
@@ -60,7 +62,8 @@ def observed_frequency(clean_feed: DataFrame) -> DataFrame:
     gaps = days.withColumn("gap", F.datediff("day", day_before))
     bucket = frequency_bucket(F.col("freq_ordinal")).alias("frequency_bucket")
     stated = customer_rollup(clean_feed).select("customer_id", bucket)
-    histogram = materialize(gaps.join(stated, "customer_id").groupBy("frequency_bucket", "gap").count())
+    visits = gaps.join(stated, "customer_id")
+    histogram = materialize(visits.groupBy("frequency_bucket", "gap").count())
 
     count, gap = F.col("count"), F.col("gap")
     returns = sum_or_zero(F.when(gap.isNotNull(), count))

@@ -162,7 +162,8 @@ def shipping_payment_mix(star: Star) -> DataFrame:
     facts = Lookup(subscriptions, ["customer_sk"]).attach(star.facts, "transaction_sk")
     mix = _sales_by(facts, "subscription_status", *choices).drop("priced")
     mix = with_group_totals(mix, ["subscription_status"], of_status=F.sum("purchases"))
-    return mix.withColumn("purchase_share", F.col("purchases") / F.col("of_status")).drop("of_status")
+    share = F.col("purchases") / F.col("of_status")
+    return mix.withColumn("purchase_share", share).drop("of_status")
 
 
 def top_products_per_state(star: Star, count: int = 5) -> DataFrame:
@@ -251,7 +252,8 @@ def approx_distinct_customers(star: Star) -> DataFrame:
 def approx_order_percentiles(star: Star) -> DataFrame:
     """Typical and extreme order values per category and season, to 0.01% of the orders' ranks."""
     percents = (50, 90, 99)
-    facts = _priced_facts(star).join(_categories(star), "product_sk").join(star.seasons, "season_sk")
+    facts = _priced_facts(star).join(_categories(star), "product_sk")
+    facts = facts.join(star.seasons, "season_sk")
     values = F.percentile_approx(F.col(AMOUNT).cast("bigint"), [p / 100 for p in percents], 10_000)
     return facts.groupBy("category", "season_name").agg(
         F.count("*").alias("orders"),

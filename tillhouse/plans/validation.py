@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,14 +57,17 @@ def data_dictionary(warehouse: Warehouse) -> DataFrame:
     tables = warehouse.published_tables()
     stored = concurrently(warehouse.spark, *(table.stored_schema for _, table in tables))
     columns = [
-        (layer, table.name, field.name, field.dataType.simpleString())
+        {
+            "layer": layer,
+            "table_name": table.name,
+            "column_name": field.name,
+            "data_type": field.dataType.simpleString(),
+        }
         for (layer, table), schema in zip(tables, stored, strict=True)
         for field in schema
         if field.name not in ("row_id", *ORIGIN.names)
     ]
-    listed = warehouse.spark.createDataFrame(
-        columns, "layer string, table_name string, column_name string, data_type string"
-    )
+    listed = warehouse.spark.createDataFrame(pa.Table.from_pylist(columns))
     return listed.join(table_row_counts(warehouse), ["layer", "table_name"])
 
 

@@ -36,7 +36,8 @@ def subscription_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each purchase's rating from its customer and product, to fill missing ones."""
-    return ratings.train_rating_model(read_raw(spark, data_dir), scratch_path(spark, "rating-model"))
+    raw = read_raw(spark, data_dir)
+    return ratings.train_rating_model(raw, scratch_path(spark, "rating-model"))
 
 
 def promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT customer_id, nullif(day - lag(day) OVER (PARTITION BY customer_id ORDER BY day), 0) AS gap
+    SELECT customer_id,
+        nullif(day - lag(day) OVER (PARTITION BY customer_id ORDER BY day), 0) AS gap
     FROM dated_purchases
 )
 SELECT frequency_bucket, count(DISTINCT customer_id) AS customers, count(gap) AS return_visits,

@@ -1,10 +1,12 @@
 -- Scores and tiers within each source of purchases.
 WITH factors AS (
     SELECT *, if(subscription_status, 100, 0)::DOUBLE AS sub,
-        min(freq_ordinal) OVER everyone AS f0, 100 / nullif(max(freq_ordinal) OVER everyone - f0, 0) AS f,
+        min(freq_ordinal) OVER everyone AS f0,
+        100 / nullif(max(freq_ordinal) OVER everyone - f0, 0) AS f,
         min(previous_purchases) OVER everyone AS p0,
         100 / nullif(max(previous_purchases) OVER everyone - p0, 0) AS p,
-        min(avg_rating) OVER everyone AS r0, 100 / nullif(max(avg_rating) OVER everyone - r0, 0) AS r
+        min(avg_rating) OVER everyone AS r0,
+        100 / nullif(max(avg_rating) OVER everyone - r0, 0) AS r
     FROM customer_totals
     WINDOW everyone AS (PARTITION BY source)
 ), scores AS (

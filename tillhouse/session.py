@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load runs a few hundred short stages; the default cache of 100 recompiles most of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, so operator-by-operator code is faster then.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of each expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,11 +12,13 @@ from tillhouse.sources.folders import Folder, scratch_path
 # A larger export is written by several tasks, as a folder of numbered parts.
 RECORDS_PER_FILE = 5_000_000
 
+_ESCAPES = {r"\+": "%20", r"\*": "%2A", r"\A_": "%5F", r"\A\.|\.(?!csv\z)": "%2E"}
+
 
 def _name_on_disk(file_name: Column) -> Column:
     """Percent-encode what would make a path of a name, hide the file or suggest compression."""
     encoded = F.url_encode(file_name)
-    for pattern, escape in ((r"\+", "%20"), (r"\*", "%2A"), (r"\A_", "%5F"), (r"\A\.|\.(?!csv\z)", "%2E")):
+    for pattern, escape in _ESCAPES.items():
         encoded = F.regexp_replace(encoded, pattern, escape)
     return encoded
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.dimensions import next_key
 from tillhouse.operators.frames import materialize
 from tillhouse.schemas import PURCHASE_COLUMNS
 from tillhouse.sources.csv_records import TEXT_OPTIONS, with_file_position
-from tillhouse.sources.exports import Exports
+from tillhouse.sources.exports import ACCEPTED, Exports
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 
 
@@ -22,6 +25,15 @@ class ExportIngest(StreamJob):
     name = "export_ingest"
     has_state = False
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._next_row_id = 1
+
+    def start(self, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Look up the highest row id once, so that no micro-batch has to scan the raw table."""
+        self._next_row_id = next_key(self.warehouse.raw.read(), "row_id")
+        return super().start(source, **trigger)
+
     def watch(self, landing: str) -> DataFrame:
         """The lines of the files that arrive in a folder. A batch holds whole files."""
         return self.spark.readStream.options(**TEXT_OPTIONS).text(landing)
@@ -33,8 +45,10 @@ class ExportIngest(StreamJob):
         raw, ledger = self.warehouse.raw, self.warehouse.export_verdicts
         exports = Exports(batch)
         verdicts = materialize(exports.verdicts().join(ledger.read(), "file_name", "left_anti"))
-        raw.append(exports.purchases(verdicts, next_key(raw.read(), "row_id")), tag)
+        raw.append(exports.purchases(verdicts, self._next_row_id), tag)
         ledger.append(verdicts, tag)
+        accepted = verdicts.where(verdicts.verdict == ACCEPTED)
+        self._next_row_id += accepted.agg(sum_or_zero("data_records")).first()[0]
 
     def result(self) -> DataFrame:
         return self.warehouse.raw.read().select("file_name", "record_no", *PURCHASE_COLUMNS)

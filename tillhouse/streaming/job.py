@@ -12,24 +12,30 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.sources.folders import is_local
 from tillhouse.sources.tables import KeyedTable, Table
 from tillhouse.sources.warehouse import Warehouse
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, unless the session has chosen a state store itself."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Start queries with state in RocksDB, and on one machine with one state store per core.
+
+    What the session has set itself is left alone.
+    """
+    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 class StreamJob(ABC):
@@ -77,7 +83,7 @@ class StreamJob(ABC):
             .foreachBatch(self._store_batch)
             .trigger(**trigger)
         )
-        with _state_on_disk(self.spark):
+        with _state_defaults(self.spark):
             return writer.start()
 
     def catch_up(self, landing: str) -> None:

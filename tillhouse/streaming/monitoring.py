@@ -102,7 +102,7 @@ class QualityMonitor(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         defects = _defects()
-        marked = source.select("row_id", "batch_id", *(c.alias(name) for name, c in defects.items()))
+        marked = source.withColumns(defects).select("row_id", "batch_id", *defects)
         firsts = cleaning.once_per_row_id(marked)
         # Every delivery comes once without its row id, and the first delivery once more with it.
         rows = firsts.unionByName(source.select("batch_id"), allowMissingColumns=True)

@@ -71,7 +71,9 @@ class FactLoad(StreamJob):
         facts = resolved.where(complete).withColumn("review_rating", rating)
         parked = resolved.where(~complete).select("sent.*", *FACT_KEYS)
         concurrently(
-            self.spark, lambda: self.facts.append(facts, tag), lambda: self.parked.append(parked, tag)
+            self.spark,
+            lambda: self.facts.append(facts, tag),
+            lambda: self.parked.append(parked, tag),
         )
 
     def result(self) -> DataFrame:
