@@ -1,4 +1,4 @@
-"""Models and estimates, judged by held-out accuracy or against the exact answer."""
+"""Models and estimates, tested by held-out accuracy or against the exact answer."""
 
 from __future__ import annotations
 

@@ -46,7 +46,7 @@ def raw(spark):
 
 @pytest.fixture
 def stored(spark):
-    """A star with gaps in its keys, repeated and null natural keys, and broken references."""
+    """A star with gaps in its keys, repeated and null natural keys, and an orphaned fact."""
     facts = [(10, 5, 4, 2, 1), (11, 2, 1, 1, 2), (20, None, 99, 3, None), (21, 9, 7, 1, 4)]
     customers = [
         (2, 1, 40, "Male"), (5, 1, 41, None), (6, 3, 30, "Female"), (8, None, 1, None), (

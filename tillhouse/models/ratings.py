@@ -1,4 +1,4 @@
-"""Ratings as a product's quality plus a reviewer's leniency."""
+"""Ratings as a product's quality plus a customer's leniency."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 
 
 def adjusted_product_ratings(facts: DataFrame, penalty: float = 5.0) -> DataFrame:
-    """Each product's rating as an average reviewer would give it, beside its plain mean."""
+    """Each product's rating as an average customer would give it, beside its plain mean."""
     rated = facts.select("customer_sk", "product_sk", "review_rating").dropna()
     effects = fit_effects(rated, "customer_sk", ["product_sk"], "review_rating", penalty)
     return effects.subjects.select(

@@ -15,7 +15,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # A key outside the most frequent thousand holds less than a thousandth of the rows.
 _HOT_KEYS = 1000
-_SAMPLE_ONE_IN = 100
+_SAMPLED_SHARE = 0.01
 # Salts reach tasks by hash, which is uneven unless there are several for each.
 _SALTS_PER_TASK = 8
 
@@ -43,7 +43,7 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
 
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot_keys = F.broadcast(self._hot_keys(rows, spread_by, tasks))
+        hot_keys = F.broadcast(self._hot_keys(rows, tasks))
         ways = F.coalesce("_ways", F.lit(1))
         # Null keys match nothing, so they can go to any task.
         row_ways = F.when(all_present(*self.keys), ways).otherwise(tasks)
@@ -56,9 +56,9 @@ class Lookup:
         joined = salted.drop("_ways").join(copies.drop("_ways"), [*self.keys, "_salt"], how)
         return joined.drop("_salt")
 
-    def _hot_keys(self, rows: DataFrame, spread_by: str, tasks: int) -> DataFrame:
+    def _hot_keys(self, rows: DataFrame, tasks: int) -> DataFrame:
         """The most frequent keys with their number of salts. The sample affects balance only."""
-        sample = rows.where(F.pmod(F.xxhash64(spread_by), F.lit(_SAMPLE_ONE_IN)) == 0)
+        sample = rows.select(self.keys).sample(_SAMPLED_SHARE, seed=0)
         counts = materialize(sample.groupBy(*self.keys).agg(F.count("*").alias("_rows")))
         share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
         ways = F.ceil(share * tasks * _SALTS_PER_TASK).cast("int").alias("_ways")

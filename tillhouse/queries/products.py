@@ -23,11 +23,11 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend five unbought products to each customer, and judge them by the feed."""
+    """Recommend five unbought products to each customer, and count the feed's hits."""
     clean, feed = read_clean(spark, data_dir), read_feed(spark, data_dir)
     return recommend_products(clean, feed, scratch_path(spark, "recommendations"))
 
 
 def adjusted_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate products fairly, by taking out how strict or lenient their reviewers are."""
+    """Rate products fairly, by taking out how strict or lenient their raters are."""
     return ratings.adjusted_product_ratings(read_star(spark, data_dir).facts)

@@ -51,7 +51,8 @@ def temporary_path(spark: SparkSession, label: str) -> str:
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(location)
 
 
 class Folder:
@@ -60,12 +61,17 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files, self._root = _resolve(spark, path)
-        self.path = self._files.makeQualified(self._root).toString()
+        self.path = self._root.toString()
 
     def create(self) -> None:
         """Create the folder and its parents if they are absent."""
         self._files.mkdirs(self._root)
 
+    def uri_prefix(self) -> str:
+        """The path that the URIs of the entries start with; for a file, that of its folder."""
+        folder = self._root.getParent() if self._files.isFile(self._root) else self._root
+        return folder.toUri().getRawPath().rstrip("/") + "/"
+
     def has(self, name: str) -> bool:
         """Whether the relative path ``name`` exists."""
         return self._files.exists(self._hadoop_path(f"{self.path}/{name}"))
@@ -75,9 +81,9 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._entries())
 
     def empty_files(self) -> list[str]:
-        """The URIs of the files of zero bytes, which Spark's readers pass over."""
+        """The names of the files of zero bytes, which Spark's readers pass over."""
         empty = (entry for entry in self._entries() if entry.getLen() == 0 and entry.isFile())
-        return [entry.getPath().toUri().toString() for entry in empty]
+        return [entry.getPath().getName() for entry in empty]
 
     def move(self, name: str, target: str) -> None:
         """Rename the relative path ``name`` to the full path ``target``, which must be free."""

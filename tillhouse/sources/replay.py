@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.sources.folders import Folder, scratch_path
 
 # A larger export is written by several tasks, as a folder of numbered parts.
-RECORDS_PER_FILE = 5_000_000
+RECORDS_PER_FILE = 1_000_000
 
 _ESCAPES = {r"\+": "%20", r"\*": "%2A", r"\A_": "%5F", r"\A\.|\.(?!csv\z)": "%2E"}
 
@@ -34,11 +35,11 @@ class RestoredExports:
             spread = archive.repartition("file_name")
         else:
             spread = archive.repartitionByRange("file_name", "record_id")
-        named = spread.withColumn("name", F.hex(_name_on_disk(F.col("file_name"))))
+        named = spread.withColumn("name", _name_on_disk(F.col("file_name")))
         lines = named.sortWithinPartitions("name", "record_id").select("name", "csv_text")
         lines.write.partitionBy("name").text(self._staging.path, compression="none", lineSep="\n")
         self._staged = {
-            bytes.fromhex(folder.removeprefix("name=")).decode(): folder
+            unquote(folder.removeprefix("name=")): folder
             for folder in self._staging.names()
             if folder.startswith("name=")
         }
@@ -58,6 +59,8 @@ class RestoredExports:
             self._staging.move(source, f"{landing}/{name}")
 
 
-def feed_deliveries(feed: DataFrame, count: int = 2) -> list[DataFrame]:
-    """Share out a feed's batches over ``count`` deliveries, which together hold every row."""
-    return [feed.where(F.pmod("batch_id", F.lit(count)) == turn) for turn in range(count)]
+def feed_deliveries(feed: DataFrame) -> list[DataFrame]:
+    """The whole feed in two deliveries: its earlier batches and its later ones."""
+    first, last = feed.agg(F.min("batch_id"), F.max("batch_id")).first()
+    is_early = F.col("batch_id") <= ((first or 0) + (last or 0)) // 2
+    return [feed.where(is_early), feed.where(~is_early)]

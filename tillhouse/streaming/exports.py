@@ -36,19 +36,21 @@ class ExportIngest(StreamJob):
 
     def watch(self, landing: str) -> DataFrame:
         """The lines of the files that arrive in a folder. A batch holds whole files."""
-        return self.spark.readStream.options(**TEXT_OPTIONS).text(landing)
+        text = self.spark.readStream.options(**TEXT_OPTIONS).text(landing)
+        return with_file_position(text, landing)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return with_file_position(source)
+        return source
 
     def store(self, batch: DataFrame, tag: str) -> None:
         raw, ledger = self.warehouse.raw, self.warehouse.export_verdicts
         exports = Exports(batch)
         verdicts = materialize(exports.verdicts().join(ledger.read(), "file_name", "left_anti"))
-        raw.append(exports.purchases(verdicts, self._next_row_id), tag)
+        if tag not in raw.tags():
+            raw.append(exports.purchases(verdicts, self._next_row_id), tag)
+            accepted = verdicts.where(verdicts.verdict == ACCEPTED)
+            self._next_row_id += accepted.agg(sum_or_zero("data_records")).first()[0]
         ledger.append(verdicts, tag)
-        accepted = verdicts.where(verdicts.verdict == ACCEPTED)
-        self._next_row_id += accepted.agg(sum_or_zero("data_records")).first()[0]
 
     def result(self) -> DataFrame:
         return self.warehouse.raw.read().select("file_name", "record_no", *PURCHASE_COLUMNS)
