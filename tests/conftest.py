@@ -65,7 +65,7 @@ def as_if_large(configure, monkeypatch):
     configure("spark.tillhouse.broadcastBytes", -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr("tillhouse.operators.sequences.ONE_TASK_ROWS", -1)
+    monkeypatch.setattr("tillhouse.operators.sequences.ONE_TASK_ROWS", 1)
 
 
 @pytest.fixture(params=["small", "large"])

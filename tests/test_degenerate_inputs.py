@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.awkward_dataset import awkward_tables, write_dataset
+from tests.support import purchases, shoppers
 from tillhouse.queries import sql
 from tillhouse.queries.catalog import QUERIES
 
@@ -34,3 +35,12 @@ def test_awkward_rows_give_finite_numbers(spark, tmp_path, name):
     rows = result.drop("given_rating").toArrow().to_pandas()
     assert len(rows) > 0
     assert np.isfinite(rows.select_dtypes("float")).all(axis=None)
+
+
+@pytest.mark.parametrize("name", ["churn_model", "future_spend_model", "promo_uplift"])
+@pytest.mark.parametrize("count", [1, 12])
+def test_models_fit_a_few_alike_customers_of_whom_nobody_returns(spark, tmp_path, name, count):
+    data_dir = write_dataset(tmp_path, {"raw_transactions": purchases(*shoppers(count))})
+    rows = QUERIES[name](spark, data_dir).toArrow().to_pandas()
+    assert len(rows) == count
+    assert np.isfinite(rows.select_dtypes("float")).all(axis=None)

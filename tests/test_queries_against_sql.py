@@ -74,3 +74,14 @@ def test_whole_job_equals_ingest_followed_by_load(spark, data_dir):
         JOIN ({sql.statement("resume_warehouse_load")}) USING (customer_id)
     """
     assert_as_stated(QUERIES["csv_to_warehouse"](spark, data_dir).toArrow(), database, statement)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name",
+    ["customer_history", "segment_value", "rfm_scores", "unique_key_check", "shipping_payment_mix"],
+)
+def test_paths_for_large_data_give_the_same_rows(spark, tmp_path, name):
+    data_dir = write_dataset(tmp_path, awkward_tables(seed=1))
+    actual = QUERIES[name](spark, data_dir).toArrow()
+    assert_as_stated(actual, duckdb_over(data_dir), sql.statement(name))

@@ -29,6 +29,11 @@ def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
+def clamp(value: Column | str, low: float, high: float) -> Column:
+    """Hold a value within ``low`` and ``high``; null becomes ``low``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def round_score(value: Column) -> Column:
     """Round to hundredths: times 100, to the nearest integer with halves to even, and back.
 

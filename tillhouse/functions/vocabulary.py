@@ -48,6 +48,9 @@ FREQUENCY_ORDINALS = {
 # Reporting buckets by frequency ordinal; lower ordinals are infrequent.
 FREQUENCY_BUCKETS = {4: "Weekly", 3: "Frequent", 2: "Occasional"}
 
+# The lowest and the highest rating that a customer can give.
+RATING_SCALE = (1.0, 5.0)
+
 # Age groups by their highest age.
 AGE_GROUPS = {25: "18-25", 35: "26-35", 50: "36-50"}
 

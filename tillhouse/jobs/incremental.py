@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.ingest import append_feed
-from tillhouse.jobs.verify import require_finished_load, require_loaded, verify_load
+from tillhouse.jobs.verify import require_loaded, verify_load
 from tillhouse.operators.dimensions import next_key
 from tillhouse.operators.frames import stage
 from tillhouse.operators.groups import not_yet_in
@@ -44,7 +44,6 @@ def append_facts(warehouse: Warehouse, feed: DataFrame) -> None:
     Rejected rows and rows of an unknown season go to ``left_out`` with their reason. Every step
     adds only what is missing, so the job can be repeated or restarted at any point.
     """
-    require_finished_load(warehouse)
     spark = warehouse.spark
     purchases = stage(cleaning.once_per_row_id(feed))
 

@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs.verify import require_finished_load
 from tillhouse.plans.merges import repointed_facts, surplus_keys
 from tillhouse.plans.star import CUSTOMERS, LOCATIONS, PRODUCTS
 from tillhouse.session import concurrently
@@ -19,7 +18,6 @@ def repair_repeated_keys(warehouse: Warehouse) -> DataFrame:
     The fact is stored first. It is then valid against both the old and the trimmed dimensions,
     and a restart still finds the surplus rows that are left to remove.
     """
-    require_finished_load(warehouse)
     spark, tables, rows = warehouse.spark, warehouse.star_tables(), warehouse.star().tables()
     dimensions = (CUSTOMERS, PRODUCTS, LOCATIONS)
     found = concurrently(spark, *(partial(surplus_keys, d, rows[d.role]) for d in dimensions))

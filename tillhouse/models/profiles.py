@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import clamp
+from tillhouse.functions.vocabulary import RATING_SCALE
 from tillhouse.plans.scoring import customer_rollup
 
 # None of these is made from a subscription status.
@@ -46,6 +48,7 @@ def customer_profiles(clean: DataFrame, **extra: Column) -> DataFrame:
             "log_previous_purchases": F.log1p(F.greatest("previous_purchases", F.lit(0))),
             "discount_share": F.col("discount_used_count") / purchases,
             "promo_share": F.col("promo_used_count") / purchases,
+            "avg_rating": clamp("avg_rating", *RATING_SCALE),
             "plausible_age": F.coalesce("age", F.lit(0.0)),
             "age_unknown": F.isnull("age"),
         }

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import clamp
+from tillhouse.functions.vocabulary import RATING_SCALE
 from tillhouse.models import evaluation
 from tillhouse.operators.effects import fit_effects
 from tillhouse.operators.frames import stage
@@ -13,8 +15,6 @@ from tillhouse.plans.cleaning import Cleaner, given_rating
 from tillhouse.schemas import PRODUCT_KEY
 from tillhouse.session import concurrently
 
-LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
-
 
 def adjusted_product_ratings(facts: DataFrame, penalty: float = 5.0) -> DataFrame:
     """Each product's rating as an average customer would give it, beside its plain mean."""
@@ -32,7 +32,7 @@ def fit_rating_model(rated: DataFrame, path: str, penalty: float = 2.0) -> None:
     """Fit customer and product effects to ``given_rating``, and store them at a new ``path``."""
     spark = rated.sparkSession
     effects = fit_effects(rated, "customer_id", PRODUCT_KEY, "given_rating", penalty)
-    mean = (LOWEST_RATING + HIGHEST_RATING) / 2 if effects.mean is None else effects.mean
+    mean = sum(RATING_SCALE) / 2 if effects.mean is None else effects.mean
     products = effects.subjects.select(*PRODUCT_KEY, "subject_effect")
     overall = spark.range(1, numPartitions=1).select(F.lit(mean).alias("mean"))
     concurrently(
@@ -53,7 +53,7 @@ def predict_ratings(purchases: DataFrame, path: str) -> DataFrame:
         lambda: spark.read.parquet(f"{path}/mean").first().mean,
     )
     effects = (F.coalesce(name, F.lit(0.0)) for name in ("rater_effect", "subject_effect"))
-    rating = F.least(F.greatest(sum(effects, mean), F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+    rating = clamp(sum(effects, mean), *RATING_SCALE)
     matched = customers.attach(products.attach(purchases, "row_id"), "row_id")
     return matched.select(*purchases.columns, rating.alias("predicted_rating"))
 

@@ -75,10 +75,8 @@ def conform(rows: DataFrame, schema: StructType, optional: Iterable[str] = ()) -
     An ``optional`` column that the rows lack becomes null; any other missing column is an error.
     """
     absent = set(optional) - set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({'NULL' if field.name in absent else f'`{field.name}`'}"
-            f" AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in schema
-        )
-    )
+    casts = []
+    for field in schema:
+        value = "NULL" if field.name in absent else f"`{field.name}`"
+        casts.append(f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`")
+    return rows.selectExpr(*casts)

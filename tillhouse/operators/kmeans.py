@@ -13,10 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Three scores give at most 21 ** 3 cells of this width.
-_CELL_WIDTH = 5
+# Three scores give at most 41 ** 3 cells of this width.
+_CELL_WIDTH = 2.5
 _STARTS = 8
-_STEPS_ON_GRID = 25
+_STEPS_ON_GRID = 50
 _MAX_STEPS = 200
 
 
@@ -27,7 +27,7 @@ def fit_centres(
 
     Each centre lies within ``tolerance`` of the mean of the points that are nearest to it.
     """
-    cell = F.struct(*(F.floor(F.col(axis).cast("int") / _CELL_WIDTH) for axis in axes))
+    cell = F.struct(*(F.floor(F.col(axis) / _CELL_WIDTH) for axis in axes))
     weights, cells = _means(points, axes, cell)
     if len(cells) == 0:
         return cells

@@ -29,9 +29,9 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table, size = materialize_with_size(table)
+        self.table, self.size = materialize_with_size(table)
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        self.is_small = size.bytes <= int(limit)
+        self.is_small = self.size.bytes <= int(limit)
 
     def attach(self, rows: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
         """Add the table's columns to the rows, by a ``left`` or ``inner`` join.

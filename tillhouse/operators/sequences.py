@@ -8,14 +8,17 @@ spans ranges gets the rest of its answer from one summary row per range.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import materialize, materialize_with_size
+from tillhouse.operators.lookup import Lookup
 
-ONE_TASK_ROWS = 100_000
+ONE_TASK_ROWS = 50_000
+
+Scan = Callable[..., DataFrame]
 
 _RANGE = "_range"
 _PIECE = "_piece"
@@ -42,7 +45,7 @@ class Measure(ABC):
 
     @abstractmethod
     def combine(self, own: Column, carried: Column) -> Column:
-        """A row's answer from its own piece and from the others; null if there are no others."""
+        """A row's answer from its own piece and what the others ``carried``, which may be null."""
 
 
 class SumBefore(Measure):
@@ -122,6 +125,15 @@ def scan_groups(
     )
 
 
+def scan_small_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """``scan_groups`` as one plain window, for groups that are known to fit into a task."""
+    return rows.withColumns(
+        {name: m.combine(m.over(m.value, keys, order), F.lit(None)) for name, m in measures.items()}
+    )
+
+
 def scan_aggregates(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
@@ -129,6 +141,20 @@ def scan_aggregates(
     rows, size = materialize_with_size(rows)
     if size.rows > ONE_TASK_ROWS:
         return scan_groups(rows, keys, order, **measures)
-    return rows.coalesce(1).withColumns(
-        {name: m.combine(m.over(m.value, keys, order), F.lit(None)) for name, m in measures.items()}
-    )
+    return scan_small_groups(rows.coalesce(1), keys, order, **measures)
+
+
+def by_group_size(
+    rows: DataFrame, key: str, row_key: str, plan: Callable[[DataFrame, Scan], DataFrame]
+) -> DataFrame:
+    """Apply a per-group ``plan`` to small and to large groups, each with the scan that suits it.
+
+    Most rows then take a single shuffle, and only the large groups are cut into ranges.
+    """
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
+    large = Lookup(sizes.where(F.col("_size") > ONE_TASK_ROWS), [key])
+    if large.size.rows == 0:
+        return plan(rows, scan_small_groups)
+    marked = large.attach(rows, row_key)
+    of_small = plan(marked.where("_size IS NULL").drop("_size"), scan_small_groups)
+    return of_small.unionByName(plan(marked.where("_size > 0").drop("_size"), scan_groups))

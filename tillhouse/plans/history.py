@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import stage
-from tillhouse.operators.sequences import LastBefore, Next, SumBefore, Total, scan_groups
+from tillhouse.operators.frames import materialize, stage
+from tillhouse.operators.sequences import LastBefore, Next, Scan, SumBefore, Total, by_group_size
 
 
 def customer_versions(clean: DataFrame) -> DataFrame:
@@ -14,9 +14,14 @@ def customer_versions(clean: DataFrame) -> DataFrame:
 
     A purchase that states no frequency keeps the one stated before it.
     """
+    stated = clean.select("customer_id", "row_id", "subscription_status", "frequency_of_purchases")
+    return by_group_size(stage(stated), "customer_id", "row_id", _versions)
+
+
+def _versions(stated: DataFrame, scan: Scan) -> DataFrame:
     subscription, frequency = F.col("subscription_status"), F.col("frequency_of_purchases")
-    purchases = scan_groups(
-        stage(clean.select("customer_id", "row_id", subscription, frequency)),
+    purchases = scan(
+        stated,
         ["customer_id"],
         ["row_id"],
         earlier_subscription=LastBefore(subscription),
@@ -28,7 +33,7 @@ def customer_versions(clean: DataFrame) -> DataFrame:
     same_subscription = subscription.eqNullSafe(F.col("earlier_subscription"))
     same_frequency = frequency.eqNullSafe(F.col("earlier_frequency"))
     starts = purchases.where(~(same_subscription & same_frequency))
-    versions = scan_groups(
+    versions = scan(
         starts.select("customer_id", "row_id", subscription, frequency, "position", "end"),
         ["customer_id"],
         ["row_id"],
@@ -49,8 +54,12 @@ def customer_versions(clean: DataFrame) -> DataFrame:
 
 def subscription_events(statuses: DataFrame) -> DataFrame:
     """Add ``previous_row_id`` and, where the boolean ``subscriber`` flips, the ``event``."""
+    return by_group_size(materialize(statuses), "customer_id", "row_id", _events)
+
+
+def _events(statuses: DataFrame, scan: Scan) -> DataFrame:
     subscriber, was_subscriber = F.col("subscriber"), F.col("was_subscriber")
-    linked = scan_groups(
+    linked = scan(
         statuses,
         ["customer_id"],
         ["row_id"],

@@ -7,9 +7,12 @@ Products, locations and seasons don't grow with sales; Spark broadcasts them by
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.bits import bits_of, word_of
 from tillhouse.functions.numbers import mean_in_cents, sum_or_zero
 from tillhouse.operators.frames import materialize
 from tillhouse.operators.groups import top_per_group, with_group_totals
@@ -106,11 +109,17 @@ def revenue_cube(star: Star) -> DataFrame:
         .join(_categories(star), "product_sk", "left")
         .join(star.seasons, "season_sk", "left")
         .fillna(UNKNOWN, axes)
+        .withColumn("word", word_of("customer_sk"))
+    )
+    words = _sales_by(labelled, *axes, "word", buyers=bits_of("customer_sk"))
+    groupings = [[*kept, "word"] for size in range(4) for kept in combinations(axes, size)]
+    subtotals = words.groupingSets(groupings, *axes, "word").agg(
+        *_sums("purchases", "priced", "revenue"), F.bit_count(F.bit_or("buyers")).alias("customers")
     )
-    return _sales_by(labelled, *axes, "customer_sk").cube(*axes).agg(
+    return subtotals.groupBy(*axes).agg(
         *_sums("purchases", "revenue"),
         F.try_divide(F.sum("revenue"), F.sum("priced")).alias("avg_order_value"),
-        F.count_distinct("customer_sk").alias("customers"),
+        *_sums("customers"),
     )
 
 

@@ -55,7 +55,8 @@ def unmapped_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find purchases that may have been recorded twice, and the revenue at stake."""
-    return quality.repeated_purchases(read_clean(spark, data_dir))
+    raw = read_raw(spark, data_dir)
+    return quality.repeated_purchases(Cleaner(raw).clean(spread(raw, "row_id")))
 
 
 def unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

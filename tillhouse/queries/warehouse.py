@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs import incremental, ingest, publish, repair, setup, verify
 from tillhouse.jobs.load import FullLoad
+from tillhouse.operators.frames import spread
 from tillhouse.plans import star, validation
-from tillhouse.plans.cleaning import with_feed
+from tillhouse.plans.cleaning import Cleaner, with_feed
 from tillhouse.queries.workspace import copy_of_star, new_warehouse, read_clean
 from tillhouse.schemas import FACT_KEYS, PURCHASE_COLUMNS
 from tillhouse.session import concurrently
@@ -37,8 +38,10 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the purchase fact, with four dimension keys and measures in their stored types."""
-    clean = read_clean(spark, data_dir)
-    return star.fact_transactions(clean, star.dimensions(clean))
+    raw = read_raw(spark, data_dir)
+    cleaner = Cleaner(raw)
+    dimensions = star.dimensions(cleaner.clean(raw))
+    return star.fact_transactions(cleaner.clean(spread(raw, "row_id")), dimensions)
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

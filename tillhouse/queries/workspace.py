@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.setup import adopt_star
-from tillhouse.operators.frames import materialize, spread
-from tillhouse.plans.cleaning import Cleaner, clean_purchases, once_per_row_id
+from tillhouse.operators.frames import materialize
+from tillhouse.plans.cleaning import clean_purchases, once_per_row_id
 from tillhouse.sources.dataset import read_export_archive, read_feed, read_raw, read_star
 from tillhouse.sources.folders import scratch_path
 from tillhouse.sources.replay import RestoredExports
@@ -15,8 +15,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's raw purchases, cleaned."""
-    raw = read_raw(spark, data_dir)
-    return Cleaner(raw).clean(spread(raw, "row_id"))
+    return clean_purchases(read_raw(spark, data_dir))
 
 
 def read_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:

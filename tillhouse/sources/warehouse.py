@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.errors import DataError
 from tillhouse.plans.star import Star
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import Table
@@ -64,6 +65,13 @@ class Warehouse:
         """The tables that say why files and rows were not loaded."""
         return [self.export_verdicts, self.rejected, self.left_out]
 
+    def require_finished_load(self) -> None:
+        """Fail if a full load stopped half way, leaving facts that point at renumbered rows."""
+        loads = {tuple(table.tags()[:1]) for table in self.star_tables().values()}
+        if len(loads) > 1:
+            raise DataError(f"a load of {self.root} stopped before the fact was stored; resume it")
+
     def star(self) -> Star:
         """The star schema as it is stored now."""
+        self.require_finished_load()
         return Star(**{role: table.read() for role, table in self.star_tables().items()})

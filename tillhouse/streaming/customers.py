@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import scale_to_100, stable_mean
+from tillhouse.functions.numbers import clamp, scale_to_100, stable_mean
 from tillhouse.functions.text import normalize_text, parse_flag
 from tillhouse.functions.vocabulary import frequency_ordinal
 from tillhouse.operators.lookup import Lookup
@@ -95,15 +95,16 @@ class EngagementTiers(StreamJob):
         )
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        scores = scoring.engagement_columns(*map(self._scaled, self._bounds))
+        scores = scoring.engagement_columns(
+            self._scaled("freq_ordinal"), self._scaled("previous_purchases")
+        )
         self.tiers.upsert(batch.withColumns(scores), tag)
 
     def result(self) -> DataFrame:
         return self.tiers.read()
 
     def _scaled(self, measure: str) -> Column:
-        scaled = scale_to_100(F.col(measure), *self._bounds[measure])
-        return F.least(F.greatest(scaled, F.lit(0.0)), F.lit(100.0))
+        return clamp(scale_to_100(F.col(measure), *self._bounds[measure]), 0.0, 100.0)
 
 
 class SubscriptionChanges(StreamJob):
