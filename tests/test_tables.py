@@ -70,11 +70,13 @@ def test_upserts_keep_the_latest_row_per_key_across_compactions(spark, tmp_path)
         assert len(table.tags()) <= 3
 
 
-def test_scratch_space_lies_in_the_checkpoint_folder(spark):
+def test_scratch_space_lies_in_the_checkpoint_folder_of_the_session(spark, configure, tmp_path):
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    configure("spark.checkpoint.dir", tmp_path)
     first, second = (folders.scratch_path(spark, "work") for _ in range(2))
     assert first != second
-    assert first.startswith(spark.sparkContext.getCheckpointDir())
-    assert spark.conf.get("spark.checkpoint.dir", "") in first
+    assert first.startswith(f"file:{tmp_path}/")
+    assert Path(first).parent == Path(second).parent
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):

@@ -24,13 +24,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local session may fall back on a temporary folder: on a cluster, the other machines
     could not read it.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(_CHECKPOINT_SETTING, None)
     with _checkpoint_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(_CHECKPOINT_SETTING, None)
-            if folder is None and not is_local(spark):
+        in_use = context.getCheckpointDir() or ""
+        if configured and not in_use.startswith(f"{Folder(spark, configured).path}/"):
+            context.setCheckpointDir(configured)
+        elif not in_use:
+            if not is_local(spark):
                 raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillhouse-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         return context.getCheckpointDir()
 
 
