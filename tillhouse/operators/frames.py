@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from typing import NamedTuple
 
@@ -10,7 +12,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.folders import checkpoint_root, temporary_path
+from tillhouse.sources.folders import TemporaryFolder, checkpoint_root
+
+# The open ``released_staging`` blocks, outermost first.
+_staging_blocks: ContextVar[tuple[ExitStack, ...]] = ContextVar("staging_blocks", default=())
 
 
 class Size(NamedTuple):
@@ -26,15 +31,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, is_result: bool = False) -> DataFrame:
     """As ``materialize``, but in Parquet, which is far smaller and lets readers prune columns.
 
-    It is the better choice for purchases and facts. The files go when the application ends.
+    The files go at the end of the innermost ``released_staging`` block, or with the application
+    if there is none. A block's result is left to the block around it.
     """
     spark = rows.sparkSession
-    path = temporary_path(spark, "staged")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, "staged")
+    blocks = _staging_blocks.get()[:-1] if is_result else _staging_blocks.get()
+    if blocks:
+        blocks[-1].callback(folder.remove)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def released_staging() -> Iterator[None]:
+    """Remove what is staged inside the block as soon as the block ends, even by an error."""
+    with ExitStack() as removals:
+        token = _staging_blocks.set((*_staging_blocks.get(), removals))
+        removals.callback(_staging_blocks.reset, token)
+        yield
 
 
 def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, Size]:

@@ -16,51 +16,69 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # A key outside the most frequent thousand holds less than a thousandth of the rows.
 _HOT_KEYS = 1000
 _SAMPLED_SHARE = 0.01
+_LEAST_ROWS_PER_SALT = 64
 # Salts reach tasks by hash, which is uneven unless there are several for each.
 _SALTS_PER_TASK = 8
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    counts: DataFrame,
+    how: str = "left",
+) -> DataFrame:
+    """Join by shuffle, with the rows of each frequent key dealt over many tasks.
+
+    ``counts`` has the keys and, as ``count``, about how many of the rows carry each. It affects
+    balance only, but must give the same answer whenever it is read. ``spread_by`` names a column
+    that differs between rows of one key. The salt is its hash, so a retried task sends each row to
+    the same place again. Only the thousand most frequent keys are broadcast.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = counts.where(F.col("count") > _LEAST_ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.col("count") / _LEAST_ROWS_PER_SALT), F.lit(tasks * _SALTS_PER_TASK))
+    top = frequent.orderBy(F.desc("count"), *keys).limit(_HOT_KEYS)
+    hot_keys = F.broadcast(top.select(*keys, salts.cast("int").alias("_ways")))
+
+    ways = F.coalesce("_ways", F.lit(1))
+    # Null keys match nothing, so they can go to any task.
+    row_ways = F.when(all_present(*keys), ways).otherwise(tasks)
+    salted = rows.join(hot_keys, list(keys), "left").withColumn(
+        "_salt", F.pmod(F.hash(spread_by), row_ways)
+    )
+    copies = table.join(hot_keys, list(keys), "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
+    )
+    return salted.drop("_ways").join(copies.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+
+
 class Lookup:
     """A table that is computed and measured once, and then joined to rows by ``keys``.
 
-    It is broadcast if its measured size allows. Otherwise the join shuffles, and the rows of each
-    frequent key are salted over as many tasks as its share of the data calls for.
+    It is broadcast if its measured size allows, and otherwise meets the rows in a ``salted_join``.
+    Pass that join's ``counts`` where they are at hand; without them it has to sample the rows.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], counts: DataFrame | None = None):
         self.keys = list(keys)
         self.table, self.size = materialize_with_size(table)
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         self.is_small = self.size.bytes <= int(limit)
+        self._counts = counts
 
     def attach(self, rows: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
         """Add the table's columns to the rows, by a ``left`` or ``inner`` join.
 
-        ``spread_by`` names a column that differs between rows of one key, such as a row id. The
-        salt is its hash, so a retried task sends each row to the same place again.
+        ``spread_by`` names a column that differs between rows of one key, such as a row id.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        counts = self._estimated_counts(rows) if self._counts is None else self._counts
+        return salted_join(rows, self.table, self.keys, spread_by, counts, how)
 
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot_keys = F.broadcast(self._hot_keys(rows, tasks))
-        ways = F.coalesce("_ways", F.lit(1))
-        # Null keys match nothing, so they can go to any task.
-        row_ways = F.when(all_present(*self.keys), ways).otherwise(tasks)
-        salted = rows.join(hot_keys, self.keys, "left").withColumn(
-            "_salt", F.pmod(F.hash(spread_by), row_ways)
-        )
-        copies = self.table.join(hot_keys, self.keys, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
-        )
-        joined = salted.drop("_ways").join(copies.drop("_ways"), [*self.keys, "_salt"], how)
-        return joined.drop("_salt")
-
-    def _hot_keys(self, rows: DataFrame, tasks: int) -> DataFrame:
-        """The most frequent keys with their number of salts. The sample affects balance only."""
+    def _estimated_counts(self, rows: DataFrame) -> DataFrame:
         sample = rows.select(self.keys).sample(_SAMPLED_SHARE, seed=0)
-        counts = materialize(sample.groupBy(*self.keys).agg(F.count("*").alias("_rows")))
-        share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-        ways = F.ceil(share * tasks * _SALTS_PER_TASK).cast("int").alias("_ways")
-        top = counts.orderBy(F.desc("_rows")).limit(_HOT_KEYS)
-        return materialize(top.select(*self.keys, ways))
+        counts = sample.groupBy(*self.keys).agg((F.count("*") / _SAMPLED_SHARE).alias("count"))
+        return materialize(counts.orderBy(F.desc("count")).limit(_HOT_KEYS))

@@ -41,13 +41,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def temporary_path(spark: SparkSession, label: str) -> str:
-    """A new ``scratch_path`` that is removed when the application ends."""
-    path = scratch_path(spark, label)
-    files, location = _resolve(spark, path)
-    files.mkdirs(location)
-    files.deleteOnExit(location)
-    return f"{path}/rows"
+class TemporaryFolder:
+    """A new ``scratch_path``. It goes when ``remove`` is called, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.path = scratch_path(spark, label)
+        self._files, self._location = _resolve(spark, self.path)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
