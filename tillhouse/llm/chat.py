@@ -22,6 +22,20 @@ MARKER_TOKENS = 4
 # A conversation is packed in independent blocks of so many budgets, so that none must fit a task.
 BUDGETS_PER_BLOCK = 64
 
+CONVERSATION_DIGESTS_SQL = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS said,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS answers
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(answers) AS loss_chars,
+       sha256(answers) AS loss_sha256
+FROM joined
+"""
+
 
 def escape(text: Column) -> Column:
     """Double each backslash, and put one after the first character of each control string."""
