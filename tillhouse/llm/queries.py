@@ -16,7 +16,7 @@ from tillhouse.llm.quality import GOOD_FROM, train_quality_model
 from tillhouse.llm.text_statistics import COUNTS, with_text_statistics
 from tillhouse.llm.token_files import TokenFiles
 from tillhouse.llm.toxicity import TOXIC_FROM, train_toxicity_model
-from tillhouse.sources.folders import TemporaryFolder
+from tillhouse.sources.folders import scratch_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,7 +39,7 @@ def line_frequency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grammar_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents as compressed token files; read back each one's place and checksum."""
-    files = TokenFiles(spark, TemporaryFolder(spark, "tokens").path)
+    files = TokenFiles(spark, scratch_path(spark, "tokens"))
     files.write(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return files.documents(with_ids=False)
 
