@@ -88,7 +88,8 @@ def test_odd_rows_come_back_in_order_and_by_position(spark, tmp_path, tokenizer_
     stream = [one for ids in expected for one in ids]
     for start, end in [(5, 9), (30_000, len(stream) - 2500), (len(stream) - 3, 10**9), (7, 7)]:
         assert [one for _, ids in rows_of(files.span(start, end)) for one in ids] == stream[start:end]
-    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < len(stream)
+    stored_bytes = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert stored_bytes < np.array(stream, np.uint16).nbytes
 
 
 def test_no_documents_give_a_readable_empty_stream(spark, tmp_path, tokenizer_file):

@@ -6,15 +6,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillhouse.llm.arrays import number_values, offsets_of
+from tillhouse.llm.arrays import mix, offsets_of
 
 # A rule is stored as three numbers, so it pays from its fourth use on.
 MIN_USES = 4
 # Compression ends with the first pass that shortens the sequence by no more than this share.
 MIN_GAIN = 0.005
 
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-
 
 class Grammar(NamedTuple):
     """A ``sequence`` of symbols that expands to the ids.
@@ -59,48 +57,53 @@ def compress(ids: np.ndarray) -> Grammar:
     sequence = ids.astype(np.int32)
     first_rule = int(sequence.max(initial=0)) + 1
     sizes, rules = np.ones(first_rule, np.int32), []
-    # A pair that is rare stays rare, so only the places of frequent and new pairs stay open.
-    places = np.arange(len(sequence) - 1)
     while True:
-        pairs = sequence[places].astype(np.int64) << 32 | sequence[1:][places]
-        priorities = _priorities(pairs)
-        frequent = np.flatnonzero(priorities >= MIN_USES << 32)
-        winners = frequent[_without_overlaps(places[frequent], priorities[frequent])]
-        candidates, which = number_values(pairs[winners])
-        adopted = np.bincount(which, minlength=len(candidates)) >= MIN_USES
-        replaced = np.flatnonzero(adopted[which])
-        starts = places[winners[replaced]]
-
-        sequence[starts] = (len(sizes) + np.cumsum(adopted) - 1)[which[replaced]]
-        rules.append(np.stack(np.divmod(candidates[adopted], 2**32)).astype(np.int32))
-        sizes = np.concatenate([sizes, sizes[rules[-1]].sum(axis=0, dtype=np.int32)])
-        is_open, remains = np.zeros(len(sequence), bool), np.ones(len(sequence), bool)
-        is_open[places[frequent]] = is_open[starts - 1] = True
+        starts, which, pairs = _choose_pairs(sequence, seed=len(rules))
+        sequence[starts] = len(sizes) + which
+        rules.append(pairs)
+        sizes = np.concatenate([sizes, sizes[pairs].sum(axis=0, dtype=np.int32)])
+        remains = np.ones(len(sequence), bool)
         remains[starts + 1] = False
-        remaining = np.flatnonzero(remains)
-        sequence, places = sequence[remaining], np.flatnonzero(is_open[remaining[:-1]])
+        sequence = sequence.take(np.flatnonzero(remains))
         if len(starts) <= MIN_GAIN * len(sequence):
             left, right = np.concatenate(rules, axis=1)
             return Grammar(first_rule, left, right, sizes[first_rule:], sequence)
 
 
-def _priorities(pairs: np.ndarray) -> np.ndarray:
-    """Each pair's count in the high 32 bits, above a hash that breaks ties at random.
+def _choose_pairs(sequence: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where pairs are replaced, the number of each one's rule, and the two sides of the rules.
 
-    Pairs are counted by that hash, which is fast and at worst too generous.
+    Pairs are counted in the slots of a hash table. Of pairs that share a slot only one is taken,
+    and the others get a slot of their own under the next pass's seed.
     """
-    unused_bits = 63 - len(pairs).bit_length()
-    slots = (pairs.view(np.uint64) * _GOLDEN_RATIO >> unused_bits).view(np.int64)
-    return np.bincount(slots)[slots] << 32 | slots
-
-
-def _without_overlaps(places: np.ndarray, priorities: np.ndarray) -> np.ndarray:
+    lefts, rights = sequence[:-1], sequence[1:]
+    bits = min(max(len(sequence).bit_length() - 1, 12), 18)
+    one, other = mix(np.arange(2) + 2 * seed).astype(np.uint32) | 1
+    hashes = (lefts.view(np.uint32) * one + rights.view(np.uint32) * other) >> 32 - bits
+    slots = hashes.astype(np.intp)
+    counts = np.bincount(slots, minlength=2**bits).clip(max=2 ** (32 - bits) - 1).astype(np.uint32)
+    priorities = counts.take(slots) << bits | hashes
+    starts = np.flatnonzero(_beats_overlaps(priorities) & (priorities >= MIN_USES << bits))
+
+    slots, examples = slots.take(starts), np.empty(2**bits, np.int64)
+    pairs = lefts.take(starts).astype(np.int64) << 32 | rights.take(starts)
+    examples[slots] = pairs
+    is_example = pairs == examples.take(slots)
+    adopted = np.flatnonzero(np.bincount(slots[is_example]) >= MIN_USES)
+    numbers = np.full(2**bits, -1, np.int32)
+    numbers[adopted] = np.arange(len(adopted))
+    which = numbers.take(slots)
+    replaced = np.flatnonzero(is_example & (which >= 0))
+    sides = np.stack([examples[adopted] >> 32, examples[adopted] & 0xFFFFFFFF]).astype(np.int32)
+    return starts.take(replaced), which.take(replaced), sides
+
+
+def _beats_overlaps(priorities: np.ndarray) -> np.ndarray:
     """Which occurrences beat both overlapping ones. In a run of one symbol, every second does."""
-    touching = places[1:] == places[:-1] + 1
-    wins = np.ones(len(places), bool)
-    wins[1:] = ~(touching & (priorities[1:] < priorities[:-1]))
-    wins[:-1] &= ~(touching & (priorities[:-1] < priorities[1:]))
-    in_run = np.flatnonzero(touching & (priorities[1:] == priorities[:-1])) + 1
+    wins = np.ones(len(priorities), bool)
+    wins[1:] = priorities[1:] >= priorities[:-1]
+    wins[:-1] &= priorities[:-1] >= priorities[1:]
+    in_run = np.flatnonzero(priorities[1:] == priorities[:-1]) + 1
     run_second = np.maximum.accumulate(np.where(np.diff(in_run, prepend=-1) > 1, in_run, 0))
     wins[in_run[(in_run - run_second) % 2 == 0]] = False
-    return np.flatnonzero(wins)
+    return wins

@@ -37,7 +37,8 @@ _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 # Spark reads a row group's shards at once, so row groups are kept small.
 _ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 # A task's tokenizer gets faster the more words it has seen, so parts are larger than input splits.
-_SPLITS_PER_PART = 2
+_SPLITS_PER_PART = 4
+_BYTES_ENCODED_AT_ONCE = 10 * 2**20
 
 
 class TokenFiles:
@@ -110,7 +111,7 @@ def _encode_part(
     tokenizer_json: str, end_id: int, shard_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder, written = None, 0
-    for docs in batches:
+    for docs in _gathered(batches):
         encoder = encoder or WordEncoder(tokenizer_json)
         ids, lengths = encoder.encode(docs["text"])
         ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
@@ -132,6 +133,17 @@ def _encode_part(
         written += len(ids)
 
 
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(one.nbytes for one in waiting) >= _BYTES_ENCODED_AT_ONCE:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _pack(values: np.ndarray) -> bytes:
     planes = values.astype("<i4").view(np.uint8).reshape(-1, 4).T
     return zstandard.compress(planes.tobytes(), 1)
