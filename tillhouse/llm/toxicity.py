@@ -26,12 +26,13 @@ from tillhouse.operators.frames import released_staging, stage
 
 TOXIC_FROM = 0.7
 SUBWORD_LENGTHS = range(3, 7)
-# The G statistic from which a subword gets its own vector. By chance, one in 100,000 reaches it.
-MIN_EVIDENCE = 19.5
+# The G statistic from which a subword gets its own vector. By chance, one in a thousand reaches it.
+MIN_EVIDENCE = 10.83
 
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS = 20
-_WEIGHT_DECAY = 1e-7
+_WEIGHT_DECAY = 1e-9
+_DILUTION = 0.5
 
 
 class Bags(NamedTuple):
@@ -196,6 +197,9 @@ def _fit(vocabulary: np.ndarray, bags: Bags, labels: np.ndarray, dimensions: int
     weights = np.random.default_rng(0).normal(size=(dimensions, 2))
     biases = np.log(np.bincount(labels, minlength=2) + 1.0)
     owners = owners_of(bags.lengths)
+    # A toxic text is learned as if it went on harmlessly, so that fewer insults are enough too.
+    thinned = _DILUTION * bags.shares + (1 - _DILUTION) * (bags.entries == len(vocabulary))
+    bags = bags._replace(shares=np.where(labels[owners] == 1, thinned, bags.shares))
     # With two classes the softmax depends on the difference of the logits alone.
     difference = np.array([-1.0, 1.0])
 
@@ -212,5 +216,5 @@ def _fit(vocabulary: np.ndarray, bags: Bags, labels: np.ndarray, dimensions: int
         ]
 
     if len(set(labels)) == 2:
-        adam([embeddings, weights, biases], gradients, steps=600, rate=0.2)
+        adam([embeddings, weights, biases], gradients, steps=600, rate=0.5)
     return ToxicityModel(vocabulary, embeddings, weights, biases)
