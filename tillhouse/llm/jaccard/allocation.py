@@ -22,17 +22,19 @@ from tillhouse.llm.jaccard.segments import Similarity, segment
 from tillhouse.operators.frames import stage
 from tillhouse.operators.lookup import salted_join
 
-_POSTINGS = "key bigint, is_whole boolean, doc_id bigint, oddness float, segment int, slack int"
+_POSTINGS = """key bigint, is_whole boolean, doc_id bigint, oddness float, segment int,
+    max_depth tinyint, slack int"""
 
 
 def candidate_cells(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Candidates as *cells*, without listing pairs: ``leader``, ``doc_id`` and ``is_probe``.
 
-    ``suspects`` has ``doc_id``, ``text``, ``bands`` and ``oddness``. Each list is led by its least
+    ``suspects`` are those of the screening, with their ``text``. Each list is led by its least
     odd set, and the lists of one leader form a cell. Of any two similar sets, the larger is a probe
     in a cell that holds or is led by the other, or leads a cell that holds the other.
     """
-    postings = stage(suspects.mapInArrow(partial(_postings, similarity), _POSTINGS))
+    sparse_bands = suspects.agg(F.collect_set("sparse_band")).first()[0]
+    postings = stage(suspects.mapInArrow(partial(_postings, similarity, sparse_bands), _POSTINGS))
     lists = postings.groupBy("key").agg(
         F.count("*").alias("count"),
         F.count_if("is_whole").alias("wholes"),
@@ -43,7 +45,8 @@ def candidate_cells(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 
     probes = stage(_cheapest_steps(shared))
     read = probes.select("key", F.col("reads_wholes").alias("is_whole")).distinct()
-    lengths = lists.selectExpr("key", "stack(2, true, wholes, false, count - wholes) AS (is_whole, count)")
+    halves = "stack(2, true, wholes, false, count - wholes) AS (is_whole, count)"
+    lengths = lists.selectExpr("key", halves)
     members = salted_join(shared, read, ["key", "is_whole"], "doc_id", lengths, "left_semi")
     roles = probes.select("leader", "doc_id", F.lit(True).alias("is_probe")).unionByName(
         members.select("leader", "doc_id", F.lit(False).alias("is_probe"))
@@ -55,42 +58,51 @@ def candidate_cells(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 def _cheapest_steps(shared: DataFrame) -> DataFrame:
     """The lists that each set reads: a ``key``, and whether its whole or its shortened segments.
 
-    Steps that find nothing have no row here and are always taken. A set may leave out ``slack``
-    steps, and leaves out its dearest. A second step is priced with the first, which it needs.
+    A second step is priced together with the first, which it needs. Steps that cost nothing are
+    always taken. Of the others a set may leave out ``slack``, and leaves out its dearest.
     """
     reads = shared.where("slack IS NOT NULL").selectExpr(
         "key",
+        "is_whole",
         "leader",
         "doc_id",
         "segment",
         "slack",
+        "max_depth",
         """stack(2, if(is_whole, 1, 2), true, wholes - int(is_whole),
                     2, false, if(is_whole, count - wholes, 0)) AS (depth, reads_wholes, found)""",
     )
     of_set = Window.partitionBy("doc_id")
     up_to_depth = Window.partitionBy("doc_id", "segment").orderBy("depth")
-    priced = reads.where("found > 0").repartition("doc_id").withColumn(
-        "cost", F.sum("found").over(up_to_depth)
-    )
+    steps = reads.where("depth <= max_depth AND (reads_wholes OR is_whole)").repartition("doc_id")
+    priced = steps.withColumn("cost", F.sum("found").over(up_to_depth)).where("cost > 0")
     dearness = F.dense_rank().over(of_set.orderBy(F.desc("cost"), F.desc("depth"), "segment"))
-    taken = priced.withColumn("dearness", dearness).where("dearness > slack")
+    taken = priced.withColumn("dearness", dearness).where("dearness > slack AND found > 0")
     return taken.select("key", "reads_wholes", "leader", "doc_id")
 
 
 def _postings(
-    similarity: Similarity, batches: Iterable[pa.RecordBatch]
+    similarity: Similarity, sparse_bands: list[int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Every segment whole, and once without each of its shingles. Sets probe their own band only."""
+    """Every segment whole, and once without each of its shingles. Sets probe their own band only.
+
+    The lists of empty segments are the longest. They, and the steps that read them, exist only in
+    the sparse bands, where some set has too few other steps.
+    """
     for block in text_blocks(batches):
         sets = segment(block["text"], similarity)
         bands, per_text = flat_values(block["bands"])
         is_suspect = np.isin(sets.text << 32 | sets.band, owners_of(per_text) << 32 | bands)
-        slack = 2 * sets.segments - similarity.max_difference(2 * sets.size) - 1
+        placement = owners_of(sets.segments)
+        depths = np.where(np.isin(sets.band, sparse_bands)[placement], 2, sets.fill.clip(max=2))
+        steps = np.bincount(placement, depths).astype(np.int64)
+        slack = steps - similarity.max_difference(2 * sets.size) - 1
 
         of_segment = np.concatenate([np.arange(len(sets.keys)), sets.shingle_segment])
         keys = np.concatenate([sets.keys, sets.keys[sets.shingle_segment] - sets.shingles])
-        placement = owners_of(sets.segments)[of_segment]
-        kept = np.flatnonzero(is_suspect[placement])
+        is_indexed = np.concatenate([depths >= 1, depths[sets.shingle_segment] == 2])
+        placement = placement[of_segment]
+        kept = np.flatnonzero(is_suspect[placement] & is_indexed)
         placement = placement[kept]
         yield pa.record_batch(
             {
@@ -99,6 +111,7 @@ def _postings(
                 "doc_id": block["doc_id"].take(sets.text[placement]),
                 "oddness": block["oddness"].cast(pa.float32()).take(sets.text[placement]),
                 "segment": ranges(0, sets.segments)[of_segment[kept]].astype(np.int32),
+                "max_depth": depths[of_segment[kept]].astype(np.int8),
                 "slack": pa.array(slack[placement], pa.int32(), mask=~sets.is_own_band[placement]),
             }
         )

@@ -12,17 +12,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import list_array, mix, number_values, owners_of, run_starts
+from tillhouse.llm.arrays import list_array, mix, number_values, offsets_of
 from tillhouse.llm.batches import per_text, text_blocks
-from tillhouse.llm.jaccard.segments import BAND_TOPS, Similarity, segment
+from tillhouse.llm.jaccard.segments import BAND_TOPS, Segmented, Similarity, segment
 
 _ENTRIES_PER_BUCKET = 2**20
-_BAND_BITS = 6
-# Sent in place of a key that its task already knows to be shared.
-_KNOWN_SHARED = 0
+# A holder is a text's hash, then the band, and last a bit that is set if the band is its own.
+_PLACEMENT_BITS = 7
+# Sent in place of a key, and of its holders, that a task already knows to be shared.
+_KNOWN_SHARED, _SEVERAL_HOLDERS = 0, -1
 
 
 def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -39,35 +41,39 @@ def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def suspects(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
     """Those of the ``originals``, one described set per digest, that may have a similar set.
 
-    Each ``doc_id`` comes with the ``bands`` in which it may, and its ``oddness``: the share of its
-    filled segments that no other text has.
+    Each ``doc_id`` comes with the ``bands`` in which it may, the ``sparse_band`` if it fills too few
+    segments of one for its allowance, and its ``oddness``: the share of them that are its alone.
     """
-    placements = originals.select("doc_id", "digest", F.inline("bands"))
+    placements = originals.select("doc_id", "digest", F.posexplode("bands")).select("*", "col.*")
     entries = placements.agg(F.sum("filled")).first()[0] or 0
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(math.ceil(entries / _ENTRIES_PER_BUCKET), tasks)
 
     # Copies of a text are one holder, so they don't make each other's segments shared.
-    holder = F.shiftleft(F.xxhash64("digest"), _BAND_BITS)
+    holder = F.shiftleft(F.xxhash64("digest"), _PLACEMENT_BITS)
     parcels = texts.select(holder.alias("holder"), "text").mapInArrow(
         partial(_parcels, similarity, buckets), "bucket int, keys binary, holders binary"
     )
-    by_bucket = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
-    counts = by_bucket.applyInArrow(_count_shared, "holder bigint, shared bigint")
-    shared = counts.groupBy("holder").agg(F.sum("shared").alias("shared"))
-
-    known = placements.withColumn("holder", holder + F.col("band")).join(shared, "holder", "left")
-    return (
-        known.fillna({"shared": 0})
-        .where("shared > spare")
-        .groupBy("doc_id")
-        .agg(F.collect_list("band").alias("bands"), F.expr("1 - max(shared / filled) AS oddness"))
+
+    def find_shared(bucket: pa.Table) -> pa.Table:
+        return _find_shared(bucket, buckets)
+
+    by_key = parcels.repartitionById(buckets, "bucket").groupBy("bucket")
+    credits = by_key.applyInArrow(find_shared, "bucket int, holders binary")
+    shared = credits.groupBy("bucket").applyInArrow(_count, "holder bigint, shared bigint")
+
+    placed = holder + 2 * F.col("band") + (F.col("pos") == 0).cast("int")
+    known = placements.withColumn("holder", placed).join(shared, "holder", "left")
+    return known.fillna({"shared": 0}).where("shared > spare").groupBy("doc_id").agg(
+        F.collect_list("band").alias("bands"),
+        F.expr("min(if(spare < 0, band, NULL))").alias("sparse_band"),
+        F.expr("1 - max(shared / filled)").alias("oddness"),
     )
 
 
 def _describe(similarity: Similarity, texts: pa.Array) -> pa.Array:
     sets = segment(texts, similarity)
-    filled = np.bincount(owners_of(sets.segments)[sets.fill > 0], minlength=len(sets.text))
+    filled = _filled(sets)
     largest_partner = np.minimum(sets.size * 100 // similarity.percent, BAND_TOPS[sets.band])
     spare = filled - similarity.max_difference(sets.size + largest_partner) - 1
     bands = pa.StructArray.from_arrays([sets.band, filled, spare], ["band", "filled", "spare"])
@@ -80,12 +86,15 @@ def _describe(similarity: Similarity, texts: pa.Array) -> pa.Array:
 def _parcels(
     similarity: Similarity, buckets: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    keys, holders = [], []
+    keys, holders, seen = [], [], set()
     for block in text_blocks(batches):
+        firsts = {one: row for row, one in enumerate(block["holder"].to_pylist()) if one not in seen}
+        seen.update(firsts)
+        block = block.take(pa.array(firsts.values(), pa.int32()))
         sets = segment(block["text"], similarity)
-        placed = block["holder"].to_numpy()[sets.text] + sets.band
+        placed = block["holder"].to_numpy()[sets.text] + 2 * sets.band + sets.is_own_band
         keys.append(sets.keys[sets.fill > 0])
-        holders.append(np.repeat(placed, sets.segments)[sets.fill > 0])
+        holders.append(np.repeat(placed, _filled(sets)))
         if sum(map(len, keys)) >= _ENTRIES_PER_BUCKET:
             yield _deal(np.concatenate(keys), np.concatenate(holders), buckets)
             keys, holders = [], []
@@ -93,46 +102,57 @@ def _parcels(
         yield _deal(np.concatenate(keys), np.concatenate(holders), buckets)
 
 
-def _compare_holders(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which entries have a key that several holders share; and one entry of each key."""
-    distinct, which = number_values(keys)
-    examples = np.empty(len(distinct), np.int64)
-    examples[which] = np.arange(len(keys))
-    is_shared = np.zeros(len(distinct), bool)
-    is_shared[which[holders != holders[examples][which]]] = True
-    return is_shared[which], examples
+def _filled(sets: Segmented) -> np.ndarray:
+    return np.diff(offsets_of(sets.fill > 0)[offsets_of(sets.segments)])
 
 
 def _deal(keys: np.ndarray, holders: np.ndarray, buckets: int) -> pa.RecordBatch:
     """One parcel per bucket. A key's bucket gets it once, however many texts here hold it.
 
-    If several do, it goes there without a holder, and theirs are credited in buckets of their own.
+    If several do, it goes there without them, and they are credited in buckets of their own.
     """
-    is_shared, examples = _compare_holders(keys, holders)
-    credited = holders[is_shared]
-    routes = np.concatenate([keys[examples], mix(credited)])
-    bucket = ((routes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
+    ordered = np.sort(keys)
+    repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    is_shared = pc.is_in(keys, pa.array(repeated)).to_numpy(zero_copy_only=False)
+    keys[is_shared] = mix(holders[is_shared]) << 32 | _KNOWN_SHARED
+    keys = np.concatenate([keys, repeated])
+    holders = np.concatenate([holders, np.full(len(repeated), _SEVERAL_HOLDERS)])
     # Within a bucket 32 bits tell keys apart well enough: a collision only leaves a set in.
-    short_keys = np.concatenate(
-        [keys[examples].astype(np.uint32), np.full(len(credited), _KNOWN_SHARED, np.uint32)]
-    )
-    holders = np.concatenate([np.where(is_shared[examples], -1, holders[examples]), credited])
-
-    order = np.argsort(bucket, kind="stable")
-    starts = np.flatnonzero(run_starts(bucket[order]))
-    keys, holders = (np.split(values[order], starts[1:]) for values in (short_keys, holders))
-    return pa.record_batch(
-        {
-            "bucket": bucket[order[starts]].astype(np.int32),
-            "keys": [parcel.tobytes() for parcel in keys],
-            "holders": [parcel.tobytes() for parcel in holders],
-        }
-    )
+    return _by_bucket(keys, buckets, keys=keys.astype(np.uint32), holders=holders)
+
+
+def _by_bucket(routes: np.ndarray, buckets: int, /, **columns: np.ndarray) -> pa.RecordBatch:
+    """Pack the columns' values into one row for each bucket, chosen by the routes' high bits."""
+    bucket = ((routes >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
+    order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
+    used, offsets = np.flatnonzero(sizes).astype(np.int32), offsets_of(sizes)
+
+    def parcels(values: np.ndarray) -> pa.Array:
+        return pa.array([values[offsets[n] : offsets[n + 1]].tobytes() for n in used], pa.binary())
+
+    return pa.record_batch({"bucket": used, **{n: parcels(c[order]) for n, c in columns.items()}})
+
+
+def _unpacked(parcels: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parcels.to_pylist()), kind)
+
+
+def _find_shared(parcels: pa.Table, buckets: int) -> pa.Table:
+    """The holder of each shared entry of a bucket. Copies can only add to them.
+
+    Two sets that both visit a band meet in their own, so here they don't count for each other.
+    """
+    keys, holders = _unpacked(parcels["keys"], np.uint32), _unpacked(parcels["holders"], np.int64)
+    distinct, which = number_values(keys)
+    examples = np.empty(len(distinct), np.int64)
+    examples[which] = holders
+    has_several, has_native = np.zeros((2, len(distinct)), bool)
+    has_several[which[holders != examples[which]]] = True
+    has_native[which[holders & 1 == 1]] = True
+    shared = holders[(has_several & has_native)[which] | (keys == _KNOWN_SHARED)]
+    return pa.table(_by_bucket(mix(shared), buckets, holders=shared))
 
 
-def _count_shared(parcels: pa.Table) -> pa.Table:
-    """Per holder, its entries in this bucket that are shared. Copies can only raise the count."""
-    keys = np.frombuffer(b"".join(parcels["keys"].to_pylist()), np.uint32)
-    holders = np.frombuffer(b"".join(parcels["holders"].to_pylist()), np.int64)
-    is_shared = _compare_holders(keys, holders)[0] | (keys == _KNOWN_SHARED)
-    return pa.table(np.unique(holders[is_shared], return_counts=True), ["holder", "shared"])
+def _count(parcels: pa.Table) -> pa.Table:
+    counts = np.unique(_unpacked(parcels["holders"], np.int64), return_counts=True)
+    return pa.table(list(counts), ["holder", "shared"])
