@@ -55,15 +55,16 @@ def mix_sources(
     rated = tables.attach(packed, "draw", "inner")
 
     passed = let(_uniform(F.col("draw")), lambda u: F.size(F.filter("cdf", lambda p: p <= u)))
-    drawn = rated.select("row", "rate", "draw", (F.col("least") + passed).alias("copies"))
-    lists = F.when(F.expr("copies > 0"), F.expr(f"sequence(0, copies - 1, {_COPIES_PER_LIST})"))
-    in_list = F.expr(f"sequence(first, least(first + {_COPIES_PER_LIST}, copies) - 1)")
-    copies = drawn.withColumn("first", F.explode(lists)).withColumn("copy", F.explode(in_list))
-    mixed = unpack(
-        copies,
-        repetition_rate=F.col("rate"),
-        copy=F.col("copy"),
-        shuffle_key=_uniform(F.xxhash64("draw", "copy")),
+    # Until the rows are multiplied, ``copy`` holds their number and ``shuffle_key`` the draw.
+    drawn = unpack(
+        rated, repetition_rate=F.col("rate"), copy=F.col("least") + passed, shuffle_key=F.col("draw")
+    )
+    starts = F.when(F.expr("copy > 0"), F.expr(f"sequence(0, copy - 1, {_COPIES_PER_LIST})"))
+    lists = F.transform(starts, lambda first: F.array(first, F.least(first + _COPIES_PER_LIST, "copy")))
+    mixed = (
+        drawn.withColumn("copy", F.explode(lists))
+        .withColumn("copy", F.explode(F.expr("sequence(copy[0], copy[1] - 1)")))
+        .withColumn("shuffle_key", _uniform(F.xxhash64("shuffle_key", "copy")))
     )
     # The keys are uniform, so even ranges are known without sampling the rows first.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
