@@ -54,12 +54,13 @@ def remove_frequent_lines(
     """
     body = whole_text(text)
     identity = F.struct(F.xxhash64(doc_id).alias("id"), F.xxhash64(host, body).alias("content"))
-    packed = pack(docs, document=identity, host=F.xxhash64(host), text=body)
+    keyed = docs.select(identity, F.xxhash64(host), body).toDF("document", "host", "text")
     with released_staging(), released_shuffles(docs.sparkSession):
-        removals = stage(_lines_to_remove(packed, limits), is_result=True)
+        removals = stage(_lines_to_remove(keyed, limits), is_result=True)
 
     # Only identical rows share a key here, and adaptive execution splits such a join.
-    joined = packed.join(removals, "document", "left")
+    joined = pack(docs, document=identity).join(removals, "document", "left")
+    joined = joined.withColumn("text", whole_text(f"row.{text}"))
     shortened = let(F.split("text", "\n"), lambda lines: _without(lines, F.col("numbers")))
     cleaned = joined.withColumn("clean", F.nvl2("numbers", shortened, "text"))
     enough_words = F.col("clean").rlike(rf"^(?:\s*+\S++){{{limits.min_words}}}")
