@@ -9,14 +9,27 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.errors import DataError
-from tillhouse.jobs import incremental, ingest, load, publish, repair, setup, verify
+from tillhouse.errors import DataError, NotAcceptedError
+from tillhouse.jobs import (
+    erasure,
+    incremental,
+    ingest,
+    load,
+    nightly,
+    publish,
+    repair,
+    scoring,
+    setup,
+    verify,
+)
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.session import build_session
 from tillhouse.sources.database import ENVIRONMENT_PREFIX, Database
 from tillhouse.sources.dataset import read_raw, read_star
+from tillhouse.sources.export_folder import ExportFolder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.customers import CustomerTotals, EngagementTiers, SubscriptionChanges
 from tillhouse.streaming.exports import ExportIngest
@@ -45,19 +58,21 @@ def _setup(warehouse: Warehouse) -> None:
 
 def _adopt(warehouse: Warehouse, dataset: str) -> None:
     """Copy a dataset's raw purchases and stored star into the warehouse, and score them."""
+    entry = warehouse.journal.begin("adopt")
     warehouse.raw.replace(read_raw(warehouse.spark, dataset))
     setup.adopt_star(warehouse, read_star(warehouse.spark, dataset))
-    incremental.refresh_features(warehouse, warehouse.raw.read())
+    incremental.refresh_features(warehouse)
+    warehouse.journal.finish(entry, warehouse.raw.version())
 
 
 def _run(warehouse: Warehouse, exports: str, strict: bool) -> DataFrame:
     """Ingest CSV exports, clean them, score customers, load the star schema and verify it."""
-    return load.csv_to_warehouse(warehouse, exports, strict)
+    return load.csv_to_warehouse(warehouse, ExportFolder(warehouse.spark, exports), strict)
 
 
 def _ingest(warehouse: Warehouse, exports: str, strict: bool) -> DataFrame:
     """Replace the raw table with the accepted CSV exports."""
-    ingest.ingest_exports(warehouse, exports, strict)
+    ingest.ingest_exports(warehouse, ExportFolder(warehouse.spark, exports), strict)
     return warehouse.export_verdicts.read()
 
 
@@ -66,10 +81,44 @@ def _load(warehouse: Warehouse, strict: bool, resume: bool) -> DataFrame:
     return load.FullLoad.from_raw_table(warehouse, strict, resume).run()
 
 
+def _read(warehouse: Warehouse, path: str, schema: StructType) -> DataFrame:
+    return warehouse.spark.read.schema(schema).parquet(path)
+
+
+def _nightly(warehouse: Warehouse, feed: str) -> DataFrame:
+    """Load a feed so that all tables equal a full load, while existing keys stay."""
+    return nightly.nightly_load(warehouse, _read(warehouse, feed, schemas.FEED))
+
+
 def _update(warehouse: Warehouse, feed: str) -> DataFrame:
-    """Add a feed to the raw table and to the star schema, and rescore all customers."""
-    rows = warehouse.spark.read.schema(schemas.FEED).parquet(feed)
-    return incremental.apply_feed(warehouse, rows)
+    """Add a feed to an adopted star, with customers' newest attributes, and rescore them."""
+    return incremental.apply_feed(warehouse, _read(warehouse, feed, schemas.FEED))
+
+
+def _release(warehouse: Warehouse, corrections: str) -> DataFrame:
+    """Correct quarantined purchases and load those that now pass."""
+    return nightly.release_rejected(warehouse, _read(warehouse, corrections, schemas.CORRECTIONS))
+
+
+def _settle(warehouse: Warehouse) -> DataFrame:
+    """Move the fact stream's rows into the star, and the parked ones whose keys now exist."""
+    FactLoad(warehouse, warehouse.star()).settle()
+    return verify.verify_load(warehouse)
+
+
+def _erase(warehouse: Warehouse, requests: str) -> DataFrame:
+    """Remove the listed customers from all tables, and account for their rows and dollars."""
+    return erasure.erase_customers(warehouse, _read(warehouse, requests, schemas.ERASURE_REQUESTS))
+
+
+def _train(warehouse: Warehouse, feed: str, models: str) -> None:
+    """Fit the churn, spend and subscription models, from the raw table and a feed it lacks."""
+    scoring.train_models(warehouse.purchases(), _read(warehouse, feed, schemas.FEED), models)
+
+
+def _score(warehouse: Warehouse, models: str) -> DataFrame:
+    """Score all customers with the stored models, and store the predictions."""
+    return scoring.store_predictions(warehouse, warehouse.purchases(), models)
 
 
 def _repair(warehouse: Warehouse) -> DataFrame:
@@ -84,25 +133,32 @@ def _validate(warehouse: Warehouse) -> DataFrame:
     return verify.validate_warehouse(warehouse)
 
 
+def _accept(warehouse: Warehouse) -> None:
+    """Show the acceptance checks and the ordered reports, and fail if a check does."""
+    checks, report = verify.accept_warehouse(warehouse), verify.validate_warehouse(warehouse)
+    checks.show()
+    report.show(report.count(), truncate=False)
+    if failed := [check.check_name for check in checks.where("NOT passed").collect()]:
+        raise NotAcceptedError(f"failed checks: {', '.join(failed)}")
+
+
 def _publish(warehouse: Warehouse) -> DataFrame:
     """Copy the seven tables to the database that TILLHOUSE_JDBC_URL names."""
     database = Database.from_environment()
     if database is None:
         raise SystemExit(f"error: {ENVIRONMENT_PREFIX}URL is not set")
-    verify.require_loaded(warehouse)
-    publish.publish_raw(warehouse.raw.read(), database)
-    return publish.publish_analytics(warehouse, database)
+    return publish.publish_warehouse(warehouse, database)
 
 
 def _extract(warehouse: Warehouse, target: str) -> None:
-    """Write the star as one flat table for a BI tool, and print the folder that holds it."""
+    """Write the star as one flat Parquet table for a BI tool, in place of the earlier one."""
     verify.require_loaded(warehouse)
-    print(*publish.write_extract(warehouse.star(), target).current_paths())
+    publish.write_extract(warehouse.star(), target)
 
 
 def _obsolete(warehouse: Warehouse) -> None:
-    """Print the folders of replaced and abandoned writes, which are safe to delete."""
-    for table in [*(table for _, table in warehouse.published_tables()), *warehouse.audit_tables()]:
+    """Print the folders of replaced and abandoned writes. Delete them while no job runs."""
+    for table in warehouse.data_tables():
         for path in table.obsolete_paths():
             print(path)
 
@@ -131,6 +187,9 @@ _ARGUMENTS = {
     "dataset": {"help": "a folder of Parquet tables, as described in the README"},
     "exports": {"help": "a CSV file or a folder of them"},
     "feed": {"help": "a Parquet file or folder of feed rows"},
+    "corrections": {"help": "a Parquet file or folder of corrections to raw rows"},
+    "requests": {"help": "a Parquet file or folder with a customer_id column"},
+    "models": {"help": "the folder of the stored models"},
     "target": {"help": "the folder for the extract"},
     "statement": {"help": "one SQL statement"},
     "job": {"choices": STREAMS},
@@ -146,9 +205,16 @@ _COMMANDS = {
     "run": (_run, "exports", "--strict"),
     "ingest": (_ingest, "exports", "--strict"),
     "load": (_load, "--strict", "--resume"),
+    "nightly": (_nightly, "feed"),
     "update": (_update, "feed"),
+    "release": (_release, "corrections"),
+    "settle": (_settle,),
+    "erase": (_erase, "requests"),
+    "train": (_train, "feed", "models"),
+    "score": (_score, "models"),
     "repair": (_repair,),
     "validate": (_validate,),
+    "accept": (_accept,),
     "publish": (_publish,),
     "extract": (_extract, "target"),
     "obsolete": (_obsolete,),

@@ -9,6 +9,18 @@ class RefusedExportsError(DataError):
     """A strict ingest met CSV exports that break the input contract."""
 
 
+class NothingUsableError(DataError):
+    """A delivery would replace the warehouse's contents with nothing."""
+
+
+class IncompleteErasureError(DataError):
+    """Erased rows are gone from the tables, but remain in folders that earlier runs left."""
+
+
+class NotAcceptedError(DataError):
+    """A loaded warehouse falls short of an expectation."""
+
+
 class RejectedRowsError(DataError):
     """A strict load met purchases that break a cleaning guard."""
 

@@ -83,11 +83,17 @@ def mean_in_cents(value: Column | str) -> Column:
     return F.try_divide(total, count).cast("decimal(38,2)")
 
 
-def stable_mean(value: Column) -> Column:
-    """Aggregate: a mean of small doubles that doesn't depend on the order of the rows.
+def coarse_and_fine(value: Column) -> tuple[Column, Column]:
+    """Split a small double into two parts whose sums don't depend on the order of the rows.
 
-    Each value is split into a multiple of 2**-16, whose sum is exact, and a remainder so small
-    that its rounding errors vanish in the result.
+    One is a multiple of 2**-16, whose sum is exact. The other is so small that its rounding errors
+    vanish in the result.
     """
     coarse = F.rint(value * 2**16) / 2**16
-    return F.avg(coarse) + F.avg(value - coarse)
+    return coarse, value - coarse
+
+
+def stable_mean(value: Column) -> Column:
+    """Aggregate: a mean of small doubles that doesn't depend on the order of the rows."""
+    coarse, fine = coarse_and_fine(value)
+    return F.avg(coarse) + F.avg(fine)

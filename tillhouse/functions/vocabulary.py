@@ -45,6 +45,20 @@ FREQUENCY_ORDINALS = {
     "Annually": 0,
 }
 
+# The days between purchases that each stated frequency means.
+FREQUENCY_DAYS = {
+    "Weekly": 7,
+    "Bi-Weekly": 14,
+    "Fortnightly": 14,
+    "Monthly": 30,
+    "Every 3 Months": 91,
+    "Quarterly": 91,
+    "Annually": 365,
+}
+
+# The categories of the regular range.
+CATEGORIES = ("Accessories", "Clothing", "Footwear", "Outerwear")
+
 # Reporting buckets by frequency ordinal; lower ordinals are infrequent.
 FREQUENCY_BUCKETS = {4: "Weekly", 3: "Frequent", 2: "Occasional"}
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.ingest import append_feed
-from tillhouse.jobs.verify import require_loaded, verify_load
+from tillhouse.jobs.rescoring import Rescoring
+from tillhouse.jobs.verify import require_tables, verify_load
 from tillhouse.operators.dimensions import next_key
-from tillhouse.operators.frames import stage
+from tillhouse.operators.frames import released_staging, stage
 from tillhouse.operators.groups import not_yet_in
 from tillhouse.plans import cleaning, merges, star
-from tillhouse.plans.features import customer_features
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
 
@@ -38,12 +38,29 @@ def merge_locations(warehouse: Warehouse, clean: DataFrame) -> None:
     warehouse.locations.append(merges.new_locations(warehouse.locations.read(), clean))
 
 
+def merge_dimensions(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Merge all the feed's customers, products and locations, whatever its flags and ratings."""
+    located = cleaning.normalize(feed.select("row_id", "location").dropna())
+    concurrently(
+        warehouse.spark,
+        partial(merge_customers, warehouse, feed),
+        partial(merge_products, warehouse, feed),
+        partial(merge_locations, warehouse, located),
+    )
+
+
 def append_facts(warehouse: Warehouse, feed: DataFrame) -> None:
     """Extend the dimensions from the feed, then append the facts that aren't stored yet.
 
     Rejected rows and rows of an unknown season go to ``left_out`` with their reason. Every step
     adds only what is missing, so the job can be repeated or restarted at any point.
     """
+    warehouse.require_finished_load()
+    _append_facts(warehouse, feed)
+
+
+@released_staging()
+def _append_facts(warehouse: Warehouse, feed: DataFrame) -> None:
     spark = warehouse.spark
     purchases = stage(cleaning.once_per_row_id(feed))
 
@@ -58,7 +75,7 @@ def append_facts(warehouse: Warehouse, feed: DataFrame) -> None:
         partial(merge_customers, warehouse, purchases),
         partial(merge_products, warehouse, purchases),
     )
-    stored = warehouse.star()
+    stored = warehouse.unchecked_star()
     unloaded = not_yet_in(purchases, stored.facts, "row_id")
     resolved = star.KeyResolver(stored.tables()).resolve(cleaner.clean(unloaded))
     first_key = next_key(stored.facts, "transaction_sk")
@@ -72,21 +89,25 @@ def append_facts(warehouse: Warehouse, feed: DataFrame) -> None:
     )
 
 
-def refresh_features(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Rescore the customers of ``raw``; return the stored table with newcomers marked ``is_new``.
-
-    One new purchase can move a median, a bound or a quartile, and with it anybody's score, so
-    known customers are all updated along with the inserts, in one write.
-    """
+def refresh_features(warehouse: Warehouse) -> DataFrame:
+    """Rescore the raw table's customers; return the features with newcomers marked ``is_new``."""
     known = warehouse.features.read().select("customer_id", F.lit(False).alias("is_new"))
-    warehouse.features.replace(customer_features(cleaning.clean_purchases(raw)))
+    with released_staging():
+        Rescoring(warehouse).store_features()
     return warehouse.features.read().join(known, "customer_id", "left").fillna({"is_new": True})
 
 
 def apply_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """The nightly job: extend the raw table and the star, rescore, and return the load check."""
-    require_loaded(warehouse)
+    """Extend the raw table and the star, rescore, and return the load check.
+
+    Customers take their newest attributes, and the fact need not come from the raw table, which
+    suits an adopted star. ``nightly_load`` keeps a warehouse equal to its full load instead.
+    """
+    require_tables(warehouse)
     append_feed(warehouse, feed)
-    append_facts(warehouse, feed)
-    refresh_features(warehouse, warehouse.raw.read())
+    entry = warehouse.begin("update")
+    _append_facts(warehouse, feed)
+    refresh_features(warehouse)
+    warehouse.journal.finish(entry, warehouse.raw.version())
+    warehouse.purge()
     return verify_load(warehouse)

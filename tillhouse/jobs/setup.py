@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -11,15 +12,25 @@ from tillhouse.plans.star import Star, describe_customers, describe_locations, d
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def reset_warehouse(warehouse: Warehouse) -> None:
-    """Create the namespaces, drop and recreate all tables, and store the four seasons."""
+    """Create the namespaces, drop and recreate all tables, and store the four seasons.
+
+    Streaming jobs start afresh afterwards. Dropped rows that earlier runs wrote stay on disk, and
+    their folders are logged.
+    """
     warehouse.create_namespaces()
+    entry = warehouse.journal.begin("setup")
     published = [table for _, table in warehouse.published_tables()]
-    leftovers = [table for table in warehouse.audit_tables() if table.version()]
+    leftovers = [table for table in warehouse.working_tables() if table.version()]
     steps = [table.recreate for table in published + leftovers if table is not warehouse.seasons]
     seed_seasons = partial(warehouse.seasons.replace, dim_season(warehouse.spark))
     concurrently(warehouse.spark, *steps, seed_seasons)
+    warehouse.journal.finish(entry, warehouse.raw.version())
+    for path in warehouse.purge():
+        log.warning("%s is dropped and can be deleted", path)
 
 
 def adopt_star(warehouse: Warehouse, star: Star, roles: Sequence[str] | None = None) -> None:

@@ -7,12 +7,13 @@ held-out quality at a new ``path``, and returns all customers scored.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import partial
+from itertools import compress
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models import evaluation, profiles
@@ -26,30 +27,17 @@ OUTCOME_FEATURES = (*profiles.BEHAVIOUR_FEATURES, "subscription_status")
 _RIDGE = 0.01
 
 
-@dataclass(frozen=True)
-class CustomerModel:
-    """A pipeline from customer profiles to a ``prediction``, and the shipping types it knows."""
+def score_customers(clean: DataFrame, **models: str) -> DataFrame:
+    """Each customer of the clean purchases, scored by the models stored at the given paths.
 
-    pipeline: PipelineModel
-    shipping_types: Sequence[str] = ()
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in a folder that holds no model yet."""
-        known = F.lit(list(self.shipping_types)).cast("array<string>").alias("names")
-        spark.range(1, numPartitions=1).select(known).write.parquet(f"{path}/shipping_types")
-        self.pipeline.save(f"{path}/stages")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> CustomerModel:
-        """Read a stored model."""
-        shipping_types = spark.read.parquet(f"{path}/shipping_types").first().names
-        return cls(PipelineModel.load(f"{path}/stages"), shipping_types)
-
-    def score(self, clean: DataFrame) -> DataFrame:
-        """The ``prediction`` for each customer of the clean purchases."""
-        shares = profiles.shipping_shares(self.shipping_types)
-        customers = profiles.customer_profiles(clean, **shares)
-        return self.pipeline.transform(customers).select("customer_id", "prediction")
+    Each prediction is named by its keyword. The models are only read, and share one pass.
+    """
+    customers = profiles.customer_profiles(clean, **profiles.shipping_shares())
+    loads = (partial(PipelineModel.load, f"{path}/stages") for path in models.values())
+    for name, model in zip(models, concurrently(clean.sparkSession, *loads), strict=True):
+        prediction = F.col("prediction").alias(name)
+        customers = model.transform(customers).select(*customers.columns, prediction)
+    return customers.selectExpr("customer_id", "subscription_status AS subscriber", *models)
 
 
 def _logistic(label: str, prediction: str = "prediction") -> GeneralizedLinearRegression:
@@ -104,11 +92,7 @@ def _labelled_by_feed(raw: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def _train_classifier(
-    customers: DataFrame,
-    features: Sequence[str],
-    label: str,
-    path: str,
-    shipping_types: Sequence[str] = (),
+    customers: DataFrame, features: Sequence[str], label: str, path: str
 ) -> DataFrame:
     spark = customers.sparkSession
     pipeline = fit_probability(customers.where("NOT held_out"), features, label)
@@ -125,7 +109,7 @@ def _train_classifier(
         area = evaluation.area_under_roc(held_out, label, "prediction")
         evaluation.report_quality(spark, path, figures.asDict() | {"area_under_roc": area})
 
-    concurrently(spark, report, lambda: CustomerModel(pipeline, shipping_types).save(spark, path))
+    concurrently(spark, report, partial(pipeline.save, f"{path}/stages"))
     return scored
 
 
@@ -137,12 +121,13 @@ def train_churn_model(raw: DataFrame, feed: DataFrame, path: str) -> DataFrame:
 
 def train_subscription_model(clean: DataFrame, path: str) -> DataFrame:
     """Learn who subscribes from how they shop, never from a subscription status itself."""
-    shipping_types = profiles.common_shipping_types(clean)
-    shares = profiles.shipping_shares(shipping_types)
+    shares = profiles.shipping_shares()
     customers = profiles.customer_profiles(clean, **shares)
     customers = _labelled(customers.withColumnRenamed("subscription_status", "subscriber"))
-    features = [*profiles.BEHAVIOUR_FEATURES, *shares]
-    scored = _train_classifier(customers, features, "subscriber", path, shipping_types)
+    # A slot that no purchase fell into has nothing to teach, and would make the fit singular.
+    highest = customers.where("NOT held_out").agg(*map(F.max, shares)).first()
+    features = [*profiles.BEHAVIOUR_FEATURES, *compress(shares, highest)]
+    scored = _train_classifier(customers, features, "subscriber", path)
     return scored.withColumnRenamed("prediction", "propensity")
 
 
@@ -167,5 +152,5 @@ def train_spend_model(raw: DataFrame, feed: DataFrame, path: str) -> DataFrame:
         )
         evaluation.report_quality(spark, path, figures.asDict() | {"rank_correlation": agreement})
 
-    concurrently(spark, report, lambda: CustomerModel(pipeline).save(spark, path))
+    concurrently(spark, report, partial(pipeline.save, f"{path}/stages"))
     return scored

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +15,20 @@ BEHAVIOUR_FEATURES = (
     "discount_share", "promo_share", "plausible_age", "age_unknown",
 )
 
-_PLAUSIBLE_AGES = (10, 100)
+SHIPPING_SLOTS = 32
 
+_PLAUSIBLE_AGES = (10, 100)
 
-def common_shipping_types(clean: DataFrame, count: int = 8) -> list[str]:
-    """The most used shipping types, which each get a feature of their own."""
-    uses = clean.where(F.isnotnull("shipping_type")).groupBy("shipping_type").count()
-    return [row.shipping_type for row in uses.orderBy(F.desc("count"), "shipping_type").take(count)]
 
+def shipping_shares() -> dict[str, Column]:
+    """Aggregates for ``customer_profiles``: the share of purchases in each slot of shipping types.
 
-def shipping_shares(shipping_types: Sequence[str]) -> dict[str, Column]:
-    """Aggregates for ``customer_profiles``: the share of purchases sent in each of these ways."""
+    Every type is hashed into one of the slots, so rare and new ones count like any other.
+    """
+    slot = F.pmod(F.hash("shipping_type"), F.lit(SHIPPING_SLOTS))
     return {
-        f"shipping_share_{index}": F.count_if(F.col("shipping_type") == name) / F.count("*")
-        for index, name in enumerate(shipping_types)
+        f"shipping_share_{index}": F.count_if(slot == index) / F.count("*")
+        for index in range(SHIPPING_SLOTS)
     }
 
 

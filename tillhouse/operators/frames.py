@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import reduce
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.folders import TemporaryFolder, checkpoint_root
+from tillhouse.sources.folders import checkpoint_root, scratch_folder, unique_name
 
 # The open ``released_staging`` blocks, outermost first.
 _staging_blocks: ContextVar[tuple[ExitStack, ...]] = ContextVar("staging_blocks", default=())
@@ -25,36 +25,49 @@ class Size(NamedTuple):
     bytes: int
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared checkpoint folder, where they outlive any executor."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, is_result: bool = False) -> DataFrame:
+    """Compute the rows once into the shared checkpoint folder, where they outlive any executor.
+
+    The files go at the end of the innermost ``released_staging`` block, if there is one. A block's
+    result is left to the block around it.
+    """
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    stored = rows.checkpoint()
+    # Spark itself removes the checkpoint that it has just written, given the number of its RDD.
+    checkpoints = getattr(spark._jvm, "org.apache.spark.rdd.ReliableRDDCheckpointData")
+    number = stored._jdf.logicalPlan().rdd().id()
+    _on_release(lambda: checkpoints.cleanCheckpoint(spark._jsc.sc(), number), is_result)
+    return stored
 
 
-def stage(rows: DataFrame, is_result: bool = False) -> DataFrame:
+def stage(rows: DataFrame, is_result: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """As ``materialize``, but in Parquet, which is far smaller and lets readers prune columns.
 
-    The files go at the end of the innermost ``released_staging`` block, or with the application
-    if there is none. A block's result is left to the block around it.
+    The files are partitioned ``by`` the given columns, and go with the application at the latest.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(spark, "staged")
-    blocks = _staging_blocks.get()[:-1] if is_result else _staging_blocks.get()
-    if blocks:
-        blocks[-1].callback(folder.remove)
-    rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    scratch, name = scratch_folder(rows.sparkSession), unique_name("staged")
+    path = scratch.claim(name)
+    _on_release(lambda: scratch.remove_own(name), is_result)
+    rows.write.partitionBy(*by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def released_staging() -> Iterator[None]:
-    """Remove what is staged inside the block as soon as the block ends, even by an error."""
+    """Remove what is staged or materialized inside the block when it ends, even by an error."""
     with ExitStack() as removals:
         token = _staging_blocks.set((*_staging_blocks.get(), removals))
         removals.callback(_staging_blocks.reset, token)
         yield
 
 
+def _on_release(remove: Callable[[], object], is_result: bool) -> None:
+    blocks = _staging_blocks.get()[:-1] if is_result else _staging_blocks.get()
+    if blocks:
+        blocks[-1].callback(remove)
+
+
 def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, Size]:
     """Materialize the rows and measure them in the same pass."""
     row_bytes = F.lit(8 * (len(rows.columns) + 1))

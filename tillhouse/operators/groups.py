@@ -32,11 +32,15 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def not_yet_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose unique ``key`` is absent from ``stored``.
+def within_range_of(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` lies within the rows' own range.
 
-    Only the stored keys within the rows' own range are read. Where keys rise with time, Parquet
-    statistics then skip nearly all of the history.
+    Where keys rise with time, Parquet statistics then skip nearly all of the history.
     """
     low, high = rows.agg(F.min(key), F.max(key)).first()
-    return rows.join(stored.select(key).where(F.col(key).between(low, high)), key, "left_anti")
+    return stored.where(F.col(key).between(low, high))
+
+
+def not_yet_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose unique ``key`` is absent from ``stored``."""
+    return rows.join(within_range_of(rows, stored.select(key), key), key, "left_anti")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.literals import constant_array
 from tillhouse.operators.frames import stage
+from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.sequences import SumBefore, scan_aggregates
 
 # monotonically_increasing_id keeps the position within a partition in its low 33 bits.
 _POSITION_BITS = 33
@@ -35,3 +37,14 @@ def number_rows(
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     offsets = constant_array(accumulate(in_order, initial=start), "bigint")
     return placed.withColumn(name, offsets[partition] + position)
+
+
+def number_stored_rows(stored: DataFrame, name: str) -> DataFrame:
+    """Number the rows of whole Parquet files from 1, by file and position, without writing them."""
+    placed = stored.withColumns(
+        {"_file": F.xxhash64("_metadata.file_path"), name: F.col("_metadata.row_index")}
+    )
+    sizes = placed.groupBy("_file").count()
+    files = scan_aggregates(sizes, [], ["_file"], _before=SumBefore(F.col("count"))).drop("count")
+    numbered = Lookup(files, ["_file"]).attach(placed, name)
+    return numbered.withColumn(name, F.col("_before") + F.col(name) + 1).drop("_file", "_before")

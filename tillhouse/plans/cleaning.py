@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +12,14 @@ from tillhouse.functions.text import normalize_text, parse_flag
 from tillhouse.functions.vocabulary import age_group, frequency_ordinal, state_region
 from tillhouse.operators.groups import not_yet_in
 from tillhouse.operators.lookup import Lookup
-from tillhouse.operators.memo import memoized
 from tillhouse.operators.quantiles import histogram_medians
 from tillhouse.schemas import FLAG_COLUMNS, TEXT_COLUMNS
-from tillhouse.session import concurrently
 
 REQUIRED_TEXT_COLUMNS = ("category", "item_purchased", "location")
 
 
 def once_per_row_id(feed: DataFrame) -> DataFrame:
-    """Drop resent copies from a feed or a stream. Equal purchases under other ids all stay."""
+    """Drop resent copies from a feed. Equal purchases under other ids all stay."""
     return feed.dropDuplicates(["row_id"])
 
 
@@ -57,15 +53,16 @@ def first_broken_guard() -> Column:
     return first_match((broken, name) for name, broken in broken_guards().items())
 
 
-def _text_normalizers(rows: DataFrame) -> dict[str, Column]:
-    return {name: normalize_text(F.col(name)) for name in rows.columns if name in TEXT_COLUMNS}
-
-
-def normalize(rows: DataFrame, texts: Mapping[str, Column] | None = None) -> DataFrame:
+def normalize(rows: DataFrame) -> DataFrame:
     """Parse the flag columns and normalize the text columns, as far as the rows have them."""
     flags = {name: parse_flag(F.col(name)) for name in rows.columns if name in FLAG_COLUMNS}
-    values = {**flags, **(texts or _text_normalizers(rows))}
-    return rows.withColumns({name: in_own_method(value) for name, value in values.items()})
+    texts = {name: normalize_text(F.col(name)) for name in rows.columns if name in TEXT_COLUMNS}
+    return rows.withColumns({name: in_own_method(value) for name, value in (flags | texts).items()})
+
+
+def unrated_category() -> Column:
+    """The normalized category of a raw row that lacks a rating; null for the others."""
+    return F.when(F.isnull(given_rating()), normalize_text(F.col("category")))
 
 
 def rating_histogram(usable: DataFrame) -> DataFrame:
@@ -76,21 +73,40 @@ def rating_histogram(usable: DataFrame) -> DataFrame:
     return normalize(usable.groupBy("category", given_rating().alias("rating")).count())
 
 
+def category_medians(histogram: DataFrame) -> DataFrame:
+    """The ``median_rating`` of each rated category of a histogram, which is named ``median_of``."""
+    rated = histogram.where("rating IS NOT NULL").withColumnRenamed("category", "median_of")
+    return histogram_medians(rated, ["median_of"], "rating", "median_rating")
+
+
+def cleaned(screened: DataFrame) -> DataFrame:
+    """Screened rows with filled ratings, parsed flags, normalized text and the derived columns."""
+    filled = screened.withColumn("review_rating", F.col("filled_rating")).drop("filled_rating")
+    return normalize(filled).withColumns(
+        {
+            "age_group": age_group(F.col("age")),
+            "region": state_region(F.col("location")),
+            "freq_ordinal": frequency_ordinal(F.col("frequency_of_purchases")),
+        }
+    )
+
+
 class Cleaner:
-    """The cleaning rules, with the category medians of ``history`` to fill missing ratings."""
+    """The cleaning rules, with category medians to fill missing ratings.
 
-    def __init__(self, history: DataFrame):
+    The medians are those of the raw rows in ``history``, or else of a stored rating ``histogram``.
+    """
+
+    def __init__(self, history: DataFrame | None = None, histogram: DataFrame | None = None):
         self._broken_guard = first_broken_guard()
-        self.medians, self._texts = concurrently(
-            history.sparkSession,
-            lambda: self._category_medians(history.where(F.isnull(self._broken_guard))),
-            lambda: memoized(history, _text_normalizers(history)),
-        )
+        if histogram is None:
+            histogram = rating_histogram(history.where(F.isnull(self._broken_guard)))
+        self.medians = Lookup(category_medians(histogram), ["median_of"])
 
     def screen(self, raw: DataFrame) -> DataFrame:
         """The raw rows unchanged, plus ``filled_rating`` and the ``reason`` for rejecting them."""
         rating = given_rating()
-        keyed = raw.withColumn("median_of", F.when(F.isnull(rating), self._texts["category"]))
+        keyed = raw.withColumn("median_of", unrated_category())
         filled = F.coalesce(rating, "median_rating")
         reason = F.coalesce(self._broken_guard, F.when(F.isnull(filled), "review_rating"))
         return self.medians.attach(keyed, "row_id").withColumns(
@@ -99,26 +115,12 @@ class Cleaner:
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The rows that pass every guard, cleaned. Columns beyond the purchase's own stay."""
-        kept = self.screen(raw).where("reason IS NULL")
-        filled = kept.withColumn("review_rating", F.col("filled_rating"))
-        return normalize(filled.drop("filled_rating", "reason"), self._texts).withColumns(
-            {
-                "age_group": age_group(F.col("age")),
-                "region": state_region(F.col("location")),
-                "freq_ordinal": frequency_ordinal(F.col("frequency_of_purchases")),
-            }
-        )
+        return cleaned(self.screen(raw).where("reason IS NULL").drop("reason"))
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """The rows that cannot be loaded, as they came, with the first ``reason`` that fits."""
         return self.screen(raw).where("reason IS NOT NULL").drop("filled_rating")
 
-    @staticmethod
-    def _category_medians(usable: DataFrame) -> Lookup:
-        histogram = rating_histogram(usable).where("rating IS NOT NULL")
-        medians = histogram_medians(histogram, ["category"], "rating", "median_rating")
-        return Lookup(medians.withColumnRenamed("category", "median_of"), ["median_of"])
-
 
 def clean_purchases(raw: DataFrame) -> DataFrame:
     """Clean raw purchases with their own category medians."""

@@ -14,9 +14,13 @@ from tillhouse.session import concurrently
 
 def customer_features(clean: DataFrame) -> DataFrame:
     """Score and segment every customer against all others. Total spend is the lifetime value."""
-    customers = population(customer_rollup(clean))
+    return features_of(population(customer_rollup(clean)))
+
+
+def features_of(customers: DataFrame) -> DataFrame:
+    """The feature table of a population."""
     scored, cuts = concurrently(
-        clean.sparkSession, lambda: with_scores(customers), lambda: exact_cuts(customers)
+        customers.sparkSession, lambda: with_scores(customers), lambda: exact_cuts(customers)
     )
     renamed = {
         "clv_proxy": F.col("total_spend"),

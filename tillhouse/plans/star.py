@@ -16,11 +16,13 @@ from tillhouse.operators.dimensions import assign_keys, first_appearances, lowes
 from tillhouse.operators.frames import materialize
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.numbering import number_rows
+from tillhouse.plans.scoring import customer_rollup
 from tillhouse.session import concurrently
 
 CUSTOMER_ATTRIBUTES = (
     "age", "gender", "subscription_status", "previous_purchases", "frequency_of_purchases",
 )
+_WORDED = ("gender", "frequency_of_purchases")
 
 
 @dataclass(frozen=True)
@@ -76,13 +78,36 @@ def describe_locations(locations: DataFrame) -> DataFrame:
     return locations.withColumn("region", state_region(F.col("state")))
 
 
-def dim_customer(clean: DataFrame) -> DataFrame:
-    """Each customer as described on their first purchase, nulls included."""
-    firsts = clean.groupBy("customer_id").agg(
-        F.min("row_id").alias("row_id"),
-        *(F.min_by(name, "row_id").alias(name) for name in CUSTOMER_ATTRIBUTES),
+def _wording() -> Column:
+    """A hash of what a purchase says of its customer in words."""
+    return F.xxhash64(*(part for name in _WORDED for part in (F.col(name), F.isnull(name))))
+
+
+def first_purchase() -> dict[str, Column]:
+    """Aggregates that, added to a customer rollup, give all that ``dim_customer`` needs.
+
+    Text would turn the aggregation into a sort of all purchases, so a hash stands in for it.
+    """
+    firsts = {"age": F.min_by("age", "row_id"), "wording": F.min_by(_wording(), "row_id")}
+    return {"row_id": F.min("row_id"), **firsts}
+
+
+def dim_customer(clean: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Each customer as described on their first purchase, nulls included.
+
+    ``customers`` is the rollup with the ``first_purchase``, where the caller has it already.
+    """
+    if customers is None:
+        customers = customer_rollup(clean, **first_purchase())
+    numbers = (name for name in CUSTOMER_ATTRIBUTES if name not in _WORDED)
+    firsts = customers.select("customer_id", "row_id", "wording", *numbers)
+    wordings = clean.select(*_WORDED).distinct().withColumn("wording", _wording())
+    keyed, texts = concurrently(
+        clean.sparkSession,
+        partial(assign_keys, firsts, "customer_sk"),
+        partial(Lookup, wordings, ["wording"]),
     )
-    return describe_customers(assign_keys(firsts, "customer_sk")).select(schemas.DIM_CUSTOMER.names)
+    return describe_customers(texts.attach(keyed, "customer_sk")).select(schemas.DIM_CUSTOMER.names)
 
 
 def dim_product(clean: DataFrame) -> DataFrame:
@@ -108,7 +133,7 @@ def dim_season(spark: SparkSession) -> DataFrame:
     return spark.sql(f"VALUES {rows} AS seasons(season_sk, season_name, sort_order)")
 
 
-def dimensions(clean: DataFrame) -> dict[str, DataFrame]:
+def dimensions(clean: DataFrame, customers: DataFrame | None = None) -> dict[str, DataFrame]:
     """All four dimensions by their role. Products and locations share one pass over the rows."""
     spark = clean.sparkSession
 
@@ -116,43 +141,43 @@ def dimensions(clean: DataFrame) -> dict[str, DataFrame]:
         firsts = materialize(first_appearances(clean, [*schemas.PRODUCT_KEY, "location"]))
         return concurrently(spark, partial(dim_product, firsts), partial(dim_location, firsts))
 
-    customers, small = concurrently(spark, partial(dim_customer, clean), small_dimensions)
-    return dict(zip(DIMENSION_ROLES, [customers, *small, dim_season(spark)], strict=True))
+    large, small = concurrently(spark, partial(dim_customer, clean, customers), small_dimensions)
+    return dict(zip(DIMENSION_ROLES, [large, *small, dim_season(spark)], strict=True))
 
 
 class KeyResolver:
-    """Looks up the surrogate keys of normalized purchases. Of repeated rows the lowest wins."""
+    """Looks up the surrogate keys of normalized purchases. Of repeated rows the lowest wins.
+
+    ``customer_counts`` may give each ``customer_id``'s ``count`` of purchases, for salting.
+    """
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
-        steps = (partial(self._lookup, d, tables[d.role]) for d in DIMENSIONS)
-        self._lookups: list[Lookup] = concurrently(tables["customers"].sparkSession, *steps)
+    def __init__(self, tables: Mapping[str, DataFrame], customer_counts: DataFrame | None = None):
+        def lookup(dimension: Dimension) -> Lookup:
+            keys = lowest_keys(tables[dimension.role], dimension.natural_key, dimension.surrogate)
+            keys = keys.toDF(*dimension.purchase_columns, dimension.surrogate)
+            counts = customer_counts if dimension is CUSTOMERS else None
+            return Lookup(keys, dimension.purchase_columns, counts)
 
-    @staticmethod
-    def _lookup(dimension: Dimension, rows: DataFrame) -> Lookup:
-        keys = lowest_keys(rows, dimension.natural_key, dimension.surrogate)
-        keys = keys.toDF(*dimension.purchase_columns, dimension.surrogate)
-        return Lookup(keys, dimension.purchase_columns)
+        steps = (partial(lookup, dimension) for dimension in DIMENSIONS)
+        self._customers, *self._small = concurrently(tables["customers"].sparkSession, *steps)
 
     def resolve(self, purchases: DataFrame) -> DataFrame:
-        """Add one key column per dimension, null where the dimension has no matching row."""
-        for lookup in self._lookups:
-            purchases = lookup.attach(purchases, "row_id")
-        return purchases
+        """Add one key column per dimension, null where the dimension has no matching row.
+
+        Customers come last. Their join may have to shuffle, and by then the names are dropped.
+        """
+        for lookup in self._small:
+            purchases = lookup.attach(purchases, "row_id").drop(*lookup.keys)
+        return self._customers.attach(purchases, "row_id")
 
 
 def fact_columns(resolved: DataFrame) -> DataFrame:
-    """The fact's columns in their stored types, but for ``transaction_sk``."""
+    """The fact's columns in their stored types; ``transaction_sk`` only if the rows have it."""
     rounded = resolved.withColumn("review_rating", stored_rating(F.col("review_rating")))
-    return rounded.select([name for name in schemas.FACT.names if name != "transaction_sk"])
+    return rounded.select([name for name in schemas.FACT.names if name in resolved.columns])
 
 
 def number_facts(resolved: DataFrame, start: int = 1) -> DataFrame:
     """Turn purchases with resolved keys into fact rows, numbered from ``start`` in no set order."""
     facts = number_rows(fact_columns(resolved), "transaction_sk", start=start)
     return facts.select(schemas.FACT.names)
-
-
-def fact_transactions(clean: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """One fact per clean purchase in a season that the season dimension has."""
-    resolved = KeyResolver(dimensions).resolve(clean)
-    return number_facts(resolved.where(F.isnotnull("season_sk")))

@@ -7,15 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import sum_or_zero
-from tillhouse.operators.frames import union_all
+from tillhouse.functions.vocabulary import CATEGORIES, REGION_OF_STATE, SEASONS
+from tillhouse.operators.frames import materialize, union_all
+from tillhouse.operators.lookup import Lookup
 from tillhouse.plans.integrity import fact_null_profile
 from tillhouse.plans.sales import AMOUNT, revenue_summary
 from tillhouse.plans.segments import SEGMENT_AXES
-from tillhouse.schemas import FACT_KEYS, ORIGIN
+from tillhouse.schemas import FACT_KEYS, ORIGIN, PRODUCT_KEY
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
 
 _FIGURE = "decimal(38,2)"
+_STANDING = ("clv_proxy", "rfm_segment")
 
 
 def post_load_check(warehouse: Warehouse) -> DataFrame:
@@ -52,6 +55,47 @@ def table_row_counts(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def stored_totals(warehouse: Warehouse) -> DataFrame:
+    """One row: the rows of the raw table, the fact and the features, and the fact's revenue."""
+    facts = warehouse.facts.read().agg(F.count("*"), sum_or_zero(AMOUNT))
+    return facts.toDF("fact_rows", "fact_revenue").select(
+        "*",
+        _rows(warehouse.raw.read()).alias("raw_rows"),
+        _rows(warehouse.features.read()).alias("feature_rows"),
+    )
+
+
+def _rows(table: DataFrame, distinct: str | None = None) -> Column:
+    """The number of a table's rows, or of one column's distinct values."""
+    return table.agg(F.count_distinct(distinct) if distinct else F.count("*")).scalar()
+
+
+def acceptance_checks(warehouse: Warehouse) -> DataFrame:
+    """What a load of flawless exports would give, beside what is stored: one row per check."""
+    star, raw = warehouse.star(), warehouse.raw.read()
+    nulls = sum(F.count_if(F.isnull(name)) for name in (AMOUNT, "review_rating", *FACT_KEYS))
+    is_known = F.col("category").isin(*CATEGORIES)
+    unmatched = F.count_if(~is_known) + len(CATEGORIES) - F.count_if(is_known)
+    checks = {
+        "dim_customer": (_rows(raw, "customer_id"), _rows(star.customers)),
+        "dim_product": (_rows(star.products, "item_purchased"), _rows(star.products)),
+        "dim_location": (len(REGION_OF_STATE), _rows(star.locations)),
+        "dim_season": (len(SEASONS), _rows(star.seasons)),
+        "fact_transactions": (_rows(raw), _rows(star.facts)),
+        "customer_features": (_rows(star.customers), _rows(warehouse.features.read())),
+        "fact_nulls": (0, star.facts.agg(nulls).scalar()),
+        "categories": (0, star.products.select("category").distinct().agg(unmatched).scalar()),
+    }
+    rows = (
+        F.struct(F.lit(number), F.lit(name), F.lit(expected).cast("bigint"), actual)
+        for number, (name, (expected, actual)) in enumerate(checks.items(), start=1)
+    )
+    figures = warehouse.spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    figures = materialize(figures.toDF("check_no", "check_name", "expected", "actual"))
+    passed = "if(check_name = 'dim_location', actual <= expected, actual = expected)"
+    return figures.withColumn("passed", F.expr(passed))
+
+
 def data_dictionary(warehouse: Warehouse) -> DataFrame:
     """The stored type of each business column, with its table's number of rows."""
     tables = warehouse.published_tables()
@@ -82,6 +126,40 @@ def customer_ledger(warehouse: Warehouse) -> DataFrame:
     return ledger.select(*described.columns, "fact_rows", "fact_revenue")
 
 
+def fact_ledger(warehouse: Warehouse) -> DataFrame:
+    """Each stored fact with the names behind its keys, and its customer's value and segment."""
+    star = warehouse.star()
+    customers = star.customers.join(warehouse.features.read(), "customer_id")
+    described = {
+        "customer_sk": customers.select("customer_sk", "customer_id", "age_group", *_STANDING),
+        "product_sk": star.products,
+        "location_sk": star.locations,
+        "season_sk": star.seasons,
+    }
+    facts = star.facts
+    for key, rows in described.items():
+        facts = Lookup(rows, [key]).attach(facts, "transaction_sk")
+    return facts.select(
+        *("row_id", "transaction_sk", "customer_sk", "product_sk", "location_sk"),
+        *(AMOUNT, "review_rating", "customer_id", "age_group", *PRODUCT_KEY),
+        *("state", "season_name", *_STANDING),
+    )
+
+
+def release_outcomes(warehouse: Warehouse, quarantined: DataFrame) -> DataFrame:
+    """What has become of formerly quarantined rows, given by ``row_id`` and ``customer_id``."""
+    measures = ["transaction_sk", *FACT_KEYS, AMOUNT, "review_rating"]
+    standings = Lookup(warehouse.features.read().select("customer_id", *_STANDING), ["customer_id"])
+    rows = (
+        standings.attach(quarantined, "row_id")
+        .join(warehouse.rejected.read().select("row_id", "reason"), "row_id", "left")
+        .join(warehouse.facts.read().select("row_id", *measures), "row_id", "left")
+    )
+    passed = F.nvl2("transaction_sk", F.lit("loaded"), F.lit("unknown_season"))
+    outcome = F.nvl2("reason", F.lit("rejected"), passed).alias("outcome")
+    return rows.select("row_id", outcome, "reason", *measures, *_STANDING)
+
+
 def _figures_of_row(row: DataFrame) -> DataFrame:
     figures = [F.col(name).cast(_FIGURE).alias(name) for name in row.columns]
     return row.unpivot([], figures, "label", "figure")
@@ -92,7 +170,10 @@ def _group_sizes(rows: DataFrame, label: Column) -> DataFrame:
 
 
 def validation_report(warehouse: Warehouse) -> DataFrame:
-    """The figures to look over after a load, one per ``section`` and ``label``."""
+    """The figures to look over after a load, one per ``section`` and ``label``.
+
+    Each section is in the order of its labels, except that the largest segments come first.
+    """
     star = warehouse.star()
     table_label = F.concat_ws(".", F.nullif("layer", F.lit("analytics")), "table_name")
     sections = {
@@ -105,7 +186,10 @@ def validation_report(warehouse: Warehouse) -> DataFrame:
         "states_per_region": _group_sizes(star.locations, F.col("region")),
         "segments": _group_sizes(warehouse.features.read(), F.concat_ws("|", *SEGMENT_AXES)),
     }
-    return union_all(
+    report = union_all(
         figures.select(F.lit(name).alias("section"), "label", F.col("figure").cast(_FIGURE))
         for name, figures in sections.items()
     )
+    section_no = F.array_position(F.lit(list(sections)), F.col("section"))
+    size = F.when(F.col("section") == "segments", F.col("figure"))
+    return report.orderBy(section_no, size.desc(), "label")

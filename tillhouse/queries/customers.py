@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans import cleaning, features, history, retention, rfm, scoring, segments
 from tillhouse.queries.workspace import read_clean, read_clean_feed
 from tillhouse.session import concurrently
-from tillhouse.sources.dataset import read_feed, read_raw
+from tillhouse.sources.dataset import read_feed, read_raw, read_stored_features
 
 
 def _population(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.population(customer_rollup(spark, data_dir))
 
 
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A loaded warehouse's stored features; for a dataset they have to be computed."""
+    stored = read_stored_features(spark, data_dir)
+    return customer_features(spark, data_dir) if stored is None else stored
+
+
 def customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each customer's purchases, with their first stated history and habits."""
     return scoring.customer_rollup(read_clean(spark, data_dir))
@@ -65,24 +71,22 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count customers per engagement tier, churn tier and segment, largest groups first."""
-    return segments.segment_distribution(customer_features(spark, data_dir))
+    return segments.segment_distribution(_features(spark, data_dir))
 
 
 def segment_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the customers and the spend that each tier, frequency bucket and segment holds."""
-    return segments.segment_value(customer_features(spark, data_dir))
+    return segments.segment_value(_features(spark, data_dir))
 
 
 def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which categories each segment favours, and how much of that rests on promotions."""
-    clean = read_clean(spark, data_dir)
-    return segments.segment_category_mix(clean, features.customer_features(clean))
+    return segments.segment_category_mix(read_clean(spark, data_dir), _features(spark, data_dir))
 
 
 def retention_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each region's hundred most valuable customers at high churn risk."""
-    clean = read_clean(spark, data_dir)
-    return segments.retention_targets(clean, features.customer_features(clean))
+    return segments.retention_targets(read_clean(spark, data_dir), _features(spark, data_dir))
 
 
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +108,7 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the rule-based tiers and segments against who really came back, and what they spent."""
     raw, feed = read_raw(spark, data_dir), read_feed(spark, data_dir)
-    return retention.segment_outcomes(customer_features(spark, data_dir), raw, feed)
+    return retention.segment_outcomes(_features(spark, data_dir), raw, feed)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,5 +117,5 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observed_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how often customers say they buy with the days between their real visits."""
+    """Compare how often customers say they buy with how often they really came back."""
     return retention.observed_frequency(read_clean_feed(spark, data_dir))

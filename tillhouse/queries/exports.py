@@ -2,36 +2,59 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.jobs import ingest, load
+from tillhouse.errors import NothingUsableError
+from tillhouse.jobs import ingest, load, setup
+from tillhouse.operators.lookup import Lookup
 from tillhouse.plans.validation import customer_ledger
-from tillhouse.queries.workspace import exports_folder, new_warehouse
+from tillhouse.queries.workspace import new_warehouse, restored
 from tillhouse.schemas import PURCHASE_COLUMNS
-from tillhouse.sources.csv_records import read_lines
-from tillhouse.sources.exports import Exports
+from tillhouse.sources.dataset import read_export_archive
+from tillhouse.sources.exports import ACCEPTED, Exports
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each export's columns, records, overlong records and missing values."""
-    return Exports(read_lines(spark, exports_folder(spark, data_dir))).profile()
+    return Exports(restored(read_export_archive(spark, data_dir))).profile()
 
 
 def export_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or refuse each export, by its headers, its shape and its required integers."""
-    exports = Exports(read_lines(spark, exports_folder(spark, data_dir)))
-    return exports.verdicts().drop("data_records")
+    return Exports(restored(read_export_archive(spark, data_dir))).verdicts().drop("data_records")
 
 
 def ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the accepted exports into the raw table, with values as they came, and return it."""
     warehouse = new_warehouse(spark)
-    ingest.ingest_exports(warehouse, exports_folder(spark, data_dir))
+    with suppress(NothingUsableError):
+        ingest.ingest_exports(warehouse, restored(read_export_archive(spark, data_dir)))
     return warehouse.raw.read().select("file_name", "record_no", "row_id", *PURCHASE_COLUMNS)
 
 
 def csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job from exports to star schema, and sum up each stored customer."""
     warehouse = new_warehouse(spark)
-    load.csv_to_warehouse(warehouse, exports_folder(spark, data_dir))
+    with suppress(NothingUsableError):
+        load.csv_to_warehouse(warehouse, restored(read_export_archive(spark, data_dir)))
     return customer_ledger(warehouse)
+
+
+def guarded_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh from all exports, from the refused ones and from none, and return the run log."""
+    warehouse, archive = new_warehouse(spark), read_export_archive(spark, data_dir)
+
+    def refresh(records: DataFrame) -> None:
+        with suppress(NothingUsableError):
+            load.csv_to_warehouse(warehouse, restored(records))
+
+    setup.reset_warehouse(warehouse)
+    refresh(archive)
+    verdicts = warehouse.export_verdicts.read()
+    refused = Lookup(verdicts.where(F.col("verdict") != ACCEPTED), ["file_name"])
+    refresh(refused.attach(archive, "record_id", "inner"))
+    refresh(archive.limit(0))
+    return warehouse.run_log.read()

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs import scoring
 from tillhouse.models import clusters, customers, ratings, uplift
+from tillhouse.plans.cleaning import with_feed
 from tillhouse.queries.customers import customer_scores
-from tillhouse.queries.workspace import read_clean
+from tillhouse.queries.workspace import new_warehouse, read_clean
 from tillhouse.sources.dataset import read_feed, read_raw
 from tillhouse.sources.folders import scratch_path
 
@@ -34,6 +36,16 @@ def subscription_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.train_subscription_model(clean, scratch_path(spark, "subscription-model"))
 
 
+def score_with_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three customer models, then score everyone, newcomers too, without training."""
+    raw, feed = read_raw(spark, data_dir), read_feed(spark, data_dir)
+    path = scratch_path(spark, "models")
+    scoring.train_models(raw, feed, path)
+    scores = scoring.store_predictions(new_warehouse(spark), with_feed(raw, feed), path)
+    known = read_clean(spark, data_dir).selectExpr("customer_id", "false AS is_new").distinct()
+    return known.join(scores, "customer_id", "right").fillna({"is_new": True})
+
+
 def rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each purchase's rating from its customer and product, to fill missing ones."""
     raw = read_raw(spark, data_dir)

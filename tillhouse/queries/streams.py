@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.queries.workspace import new_warehouse
+from tillhouse.jobs.incremental import merge_dimensions
+from tillhouse.queries.workspace import copy_of_star, new_warehouse
+from tillhouse.schemas import FACT_KEYS
 from tillhouse.sources.dataset import read_export_archive, read_feed, read_raw, read_star
 from tillhouse.sources.folders import scratch_path
-from tillhouse.sources.replay import RestoredExports, feed_deliveries
+from tillhouse.sources.replay import RestoredExports, export_deliveries, feed_deliveries
 from tillhouse.streaming.customers import CustomerTotals, EngagementTiers, SubscriptionChanges
 from tillhouse.streaming.exports import ExportIngest
 from tillhouse.streaming.job import StreamJob
@@ -25,11 +27,11 @@ def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder for CSV exports and append the accepted ones to the raw table."""
-    job, landing = ExportIngest(new_warehouse(spark)), scratch_path(spark, "landing")
-    exports = RestoredExports(read_export_archive(spark, data_dir))
-    for arrivals in (exports.names[::2], exports.names[1::2]):
-        exports.deliver(landing, arrivals)
-        job.catch_up(landing)
+    landing = RestoredExports(spark, scratch_path(spark, "landing"))
+    job = ExportIngest(new_warehouse(spark), RestoredExports)
+    for delivery in export_deliveries(read_export_archive(spark, data_dir)):
+        landing.deliver(delivery)
+        job.catch_up(landing.path)
     return job.result()
 
 
@@ -43,6 +45,21 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_feed(FactLoad(new_warehouse(spark), read_star(spark, data_dir)), data_dir)
 
 
+def load_parked_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed, add its dimension rows, and bring streamed and parked rows into the star."""
+    warehouse = copy_of_star(spark, data_dir)
+    streamed = _replay_feed(FactLoad(warehouse, warehouse.star()), data_dir)
+    merge_dimensions(warehouse, read_feed(spark, data_dir))
+    job = FactLoad(warehouse, warehouse.star())
+    job.settle()
+
+    values, outcome = [*FACT_KEYS, "purchase_amount_usd"], "if(was_loaded, 'streamed', 'released')"
+    before = streamed.selectExpr("row_id", "outcome = 'loaded' AS was_loaded")
+    facts = warehouse.facts.read().join(before, "row_id")
+    parked = job.parked.read().selectExpr("row_id", "NULL", *values, "'parked'")
+    return facts.selectExpr("row_id", "transaction_sk", *values, f"{outcome} outcome").union(parked)
+
+
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's running spend, counts and mean rating."""
     return _replay_feed(CustomerTotals(new_warehouse(spark)), data_dir)

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.jobs import incremental, ingest, publish, repair, setup, verify
+from tillhouse.jobs import erasure, incremental, ingest, nightly, publish, repair, setup, verify
 from tillhouse.jobs.load import FullLoad
-from tillhouse.operators.frames import spread
+from tillhouse.operators.frames import materialize
 from tillhouse.plans import star, validation
-from tillhouse.plans.cleaning import Cleaner, with_feed
-from tillhouse.queries.workspace import copy_of_star, new_warehouse, read_clean
+from tillhouse.plans.screening import Screening
+from tillhouse.queries.workspace import copy_of_star, loaded_warehouse, new_warehouse, read_clean
 from tillhouse.schemas import FACT_KEYS, PURCHASE_COLUMNS
-from tillhouse.session import concurrently
 from tillhouse.sources.database import configured_or_embedded
-from tillhouse.sources.dataset import read_feed, read_raw
+from tillhouse.sources.dataset import read_corrections, read_erasure_requests, read_feed, read_raw
 from tillhouse.sources.replay import feed_deliveries
 from tillhouse.sources.warehouse import Warehouse
 
@@ -38,10 +37,8 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the purchase fact, with four dimension keys and measures in their stored types."""
-    raw = read_raw(spark, data_dir)
-    cleaner = Cleaner(raw)
-    dimensions = star.dimensions(cleaner.clean(raw))
-    return star.fact_transactions(cleaner.clean(spread(raw, "row_id")), dimensions)
+    screening = Screening(read_raw(spark, data_dir))
+    return screening.facts(screening.dimensions())
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,22 +67,50 @@ def resume_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse and report its row counts, nulls, revenue, dimensions and segments."""
-    warehouse, raw = new_warehouse(spark), read_raw(spark, data_dir)
-    load = FullLoad(warehouse, raw, _RAW_VERSION)
-    concurrently(spark, lambda: warehouse.raw.replace(raw), load.run)
-    return verify.validate_warehouse(warehouse)
+    return verify.validate_warehouse(loaded_warehouse(spark, data_dir))
+
+
+def warehouse_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse and hold its stored tables against what a flawless load would give."""
+    return verify.accept_warehouse(loaded_warehouse(spark, data_dir))
 
 
 def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a loaded warehouse over JDBC, and return control totals read back from there."""
-    warehouse, raw = new_warehouse(spark), read_raw(spark, data_dir)
     with configured_or_embedded(spark) as database:
+        return publish.publish_warehouse(loaded_warehouse(spark, data_dir), database)
 
-        def load_and_publish() -> DataFrame:
-            FullLoad(warehouse, raw, _RAW_VERSION).run()
-            return publish.publish_analytics(warehouse, database)
 
-        return concurrently(spark, load_and_publish, lambda: publish.publish_raw(raw, database))[0]
+def provision_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a loaded warehouse twice, and list the keys and rows that the database reports."""
+    warehouse = loaded_warehouse(spark, data_dir)
+    with configured_or_embedded(spark) as database:
+        for _ in range(2):
+            publish.publish_warehouse(warehouse, database)
+        return publish.describe_database(warehouse, database)
+
+
+def nightly_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the feed into a loaded warehouse in two nights, repeat the last, and list the facts."""
+    warehouse = loaded_warehouse(spark, data_dir)
+    deliveries = feed_deliveries(read_feed(spark, data_dir))
+    for delivery in [*deliveries, deliveries[-1]]:
+        nightly.nightly_load(warehouse, delivery)
+    return validation.fact_ledger(warehouse)
+
+
+def release_rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct a loaded warehouse's quarantined purchases, and say what became of each."""
+    warehouse = loaded_warehouse(spark, data_dir)
+    quarantined = materialize(warehouse.rejected.read().select("row_id", "customer_id"))
+    nightly.release_rejected(warehouse, read_corrections(spark, data_dir))
+    return validation.release_outcomes(warehouse, quarantined)
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the customers who asked for it from a loaded warehouse, and account for their rows."""
+    requests = read_erasure_requests(spark, data_dir)
+    return erasure.erase_customers(loaded_warehouse(spark, data_dir), requests)
 
 
 def append_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +146,11 @@ def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's features, then rescore everyone with the feed and mark newcomers."""
-    warehouse, raw = new_warehouse(spark), read_raw(spark, data_dir)
-    incremental.refresh_features(warehouse, raw)
-    return incremental.refresh_features(warehouse, with_feed(raw, read_feed(spark, data_dir)))
+    warehouse = new_warehouse(spark)
+    warehouse.raw.replace(read_raw(spark, data_dir))
+    incremental.refresh_features(warehouse)
+    ingest.append_feed(warehouse, read_feed(spark, data_dir))
+    return incremental.refresh_features(warehouse)
 
 
 def repair_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.load import FullLoad
 from tillhouse.jobs.setup import adopt_star
-from tillhouse.operators.frames import materialize
+from tillhouse.operators.frames import materialize, spread
 from tillhouse.plans.cleaning import clean_purchases, once_per_row_id
-from tillhouse.sources.dataset import read_export_archive, read_feed, read_raw, read_star
+from tillhouse.sources.dataset import read_feed, read_raw, read_star
 from tillhouse.sources.folders import scratch_path
 from tillhouse.sources.replay import RestoredExports
 from tillhouse.sources.warehouse import Warehouse
@@ -35,8 +36,16 @@ def copy_of_star(spark: SparkSession, data_dir: str, *roles: str) -> Warehouse:
     return warehouse
 
 
-def exports_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with the dataset's archived exports restored as CSV files."""
-    folder = scratch_path(spark, "exports")
-    RestoredExports(read_export_archive(spark, data_dir)).deliver(folder)
+def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with a copy of the dataset's raw purchases, loaded in full."""
+    warehouse = new_warehouse(spark)
+    warehouse.raw.replace(spread(read_raw(spark, data_dir), "row_id"))
+    FullLoad.from_raw_table(warehouse).run()
+    return warehouse
+
+
+def restored(archive: DataFrame) -> RestoredExports:
+    """A new folder with the archived exports restored as CSV text."""
+    folder = RestoredExports(archive.sparkSession, scratch_path(archive.sparkSession, "exports"))
+    folder.deliver(archive)
     return folder

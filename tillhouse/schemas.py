@@ -74,6 +74,40 @@ EXPORT_VERDICTS = struct(
     verdict=STRING,
     data_records=BIGINT,
 )
+RUN_LOG = struct(
+    run_no=INT,
+    outcome=STRING,
+    accepted_files=BIGINT,
+    refused_files=BIGINT,
+    raw_rows=BIGINT,
+    fact_rows=BIGINT,
+    feature_rows=BIGINT,
+    fact_revenue=BIGINT,
+)
+
+CORRECTABLE_COLUMNS = ("item_purchased", "category", "location", *FLAG_COLUMNS)
+CORRECTIONS = struct(
+    correction_id=BIGINT, row_id=BIGINT, **dict.fromkeys(CORRECTABLE_COLUMNS, STRING)
+)
+ERASURE_REQUESTS = struct(request_id=BIGINT, customer_id=BIGINT, requested_at=TIMESTAMP)
+
+# Running sums from which customers are rescored; see ``plans/running_sums.py``.
+RATING_COUNTS = struct(category=STRING, rating=DOUBLE, count=BIGINT)
+CUSTOMER_SUMS = struct(
+    customer_id=BIGINT,
+    median_of=STRING,
+    transaction_count=BIGINT,
+    total_spend=BIGINT,
+    promo_used_count=BIGINT,
+    discount_used_count=BIGINT,
+    coarse_ratings=DOUBLE,
+    fine_ratings=DOUBLE,
+    row_id=BIGINT,
+    previous_purchases=BIGINT,
+    subscription_status=BOOLEAN,
+    frequency_row_id=BIGINT,
+    freq_ordinal=INT,
+)
 
 DIM_CUSTOMER = struct(
     customer_sk=BIGINT,
@@ -116,6 +150,13 @@ FEATURES = struct(
     frequency_bucket=STRING,
     rfm_segment=STRING,
 )
+PREDICTIONS = struct(
+    customer_id=BIGINT,
+    subscriber=BOOLEAN,
+    churn_probability=DOUBLE,
+    predicted_spend=DOUBLE,
+    propensity=DOUBLE,
+)
 
 PRODUCT_KEY = ("item_purchased", "category")
 FACT_KEYS = ("customer_sk", "product_sk", "location_sk", "season_sk")

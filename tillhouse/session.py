@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -31,20 +31,24 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def released_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each action's shuffle files at once, not at some later garbage collection.
-
-    For jobs that store every step's result: disks then hold one step's shuffles at a time.
-    """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+def using(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change one of Spark's SQL settings for the length of a block."""
     before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
         spark.conf.set(setting, before)
 
 
+def released_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free each action's shuffle files at once, not at some later garbage collection.
+
+    For jobs that store every step's result: disks then hold one step's shuffles at a time.
+    """
+    return using(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that one's last tasks don't idle the cluster.
 

@@ -57,6 +57,25 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "purchase_feed", schemas.FEED)
 
 
+def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixes entered by hand for raw rows. A higher ``correction_id`` was entered later."""
+    return _read(spark, data_dir, "purchase_corrections", schemas.CORRECTIONS)
+
+
+def read_erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers' requests to be removed."""
+    return _read(spark, data_dir, "erasure_requests", schemas.ERASURE_REQUESTS)
+
+
+def read_stored_features(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The feature table, if the folder is a loaded warehouse."""
+    if not _is_warehouse(spark, data_dir):
+        return None
+    warehouse = Warehouse(spark, data_dir)
+    warehouse.require_finished_load()
+    return warehouse.features.read() if warehouse.features.version() else None
+
+
 def read_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV exports, archived with one row per record."""
     return _read(spark, data_dir, "export_records", EXPORT_RECORDS)

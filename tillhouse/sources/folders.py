@@ -1,10 +1,14 @@
-"""Folders on whichever file system Spark is configured for, and the shared scratch space."""
+"""Folders on whichever file system Spark is configured for, and the shared scratch space.
+
+Nothing is ever removed unless this very run made it.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -12,6 +16,9 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _checkpoint_lock = threading.Lock()
 
+_SCRATCH = f"scratch-{uuid.uuid4().hex}"
+_made_in_this_run: set[str] = set()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
@@ -36,45 +43,70 @@ def checkpoint_root(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared checkpoint folder that nothing has used before."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-class TemporaryFolder:
-    """A new ``scratch_path``. It goes when ``remove`` is called, or when the application ends."""
+def scratch_folder(spark: SparkSession) -> Folder:
+    """This run's folder in the shared checkpoint folder. It goes when the application ends."""
+    root = Folder(spark, checkpoint_root(spark))
+    scratch = root.child(_SCRATCH)
+    with _checkpoint_lock:
+        if not root.is_own(_SCRATCH):
+            root.claim(_SCRATCH)
+            scratch.create()
+            scratch._files.deleteOnExit(scratch._root)
+    return scratch
 
-    def __init__(self, spark: SparkSession, label: str):
-        self.path = scratch_path(spark, label)
-        self._files, self._location = _resolve(spark, self.path)
-        self._files.mkdirs(self._location)
-        self._files.deleteOnExit(self._location)
 
-    def remove(self) -> None:
-        """Remove the folder with all that was written into it."""
-        self._files.delete(self._location, True)
-        self._files.cancelDeleteOnExit(self._location)
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path in the ``scratch_folder`` that nothing has used before."""
+    return scratch_folder(spark).claim(unique_name(label))
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system of a path, and the path in it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files, files.makeQualified(location)
+def unique_name(label: str) -> str:
+    """The label with a random ending."""
+    return f"{label}-{uuid.uuid4().hex}"
 
 
 class Folder:
-    """Listing and moving the entries of one folder. No file content passes through here."""
+    """Listing, making and moving the entries of one folder. No file content passes through here."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files, self._root = _resolve(spark, path)
+        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._hadoop_path(path)
+        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._files.makeQualified(location)
         self.path = self._root.toString()
 
+    def child(self, name: str) -> Folder:
+        """The folder at the relative path ``name``."""
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def create(self) -> None:
         """Create the folder and its parents if they are absent."""
         self._files.mkdirs(self._root)
 
+    def touch(self, name: str) -> None:
+        """Create an empty file, which must not exist yet."""
+        self._files.create(self._at(name), False).close()
+
+    def claim(self, name: str) -> str:
+        """The full path of an entry that doesn't exist yet, and that this run is going to make."""
+        if self.has(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        _made_in_this_run.add(f"{self.path}/{name}")
+        return f"{self.path}/{name}"
+
+    def is_own(self, name: str) -> bool:
+        """Whether this run has claimed the entry that the relative path ``name`` starts with."""
+        return f"{self.path}/{name.partition('/')[0]}" in _made_in_this_run
+
+    def remove_own(self, name: str) -> bool:
+        """Remove the relative path ``name`` if it ``is_own``, and say whether it was."""
+        if not self.is_own(name):
+            return False
+        self._files.delete(self._at(name), True)
+        _made_in_this_run.discard(f"{self.path}/{name}")
+        return True
+
     def uri_prefix(self) -> str:
         """The path that the URIs of the entries start with; for a file, that of its folder."""
         folder = self._root.getParent() if self._files.isFile(self._root) else self._root
@@ -82,24 +114,36 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether the relative path ``name`` exists."""
-        return self._files.exists(self._hadoop_path(f"{self.path}/{name}"))
+        return self._files.exists(self._at(name))
 
     def names(self) -> list[str]:
-        """The sorted names of all entries; none if the folder is absent."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
-
-    def empty_files(self) -> list[str]:
-        """The names of the files of zero bytes, which Spark's readers pass over."""
-        empty = (entry for entry in self._entries() if entry.getLen() == 0 and entry.isFile())
-        return [entry.getPath().getName() for entry in empty]
+        """The sorted names of all entries, fetched in one piece; none if the folder is absent."""
+        if not self._files.exists(self._root):
+            return []
+        java, entries = self._spark._jvm, self._files.listStatus(self._root)
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(java, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The relative path and the size of each file at any depth, hidden ones included."""
+        pending = [("", self._root)]
+        while pending:
+            prefix, folder = pending.pop()
+            for entry in self._files.listStatus(folder):
+                location = entry.getPath()
+                if entry.isDirectory():
+                    pending.append((f"{prefix}{location.getName()}/", location))
+                else:
+                    yield prefix + location.getName(), entry.getLen()
 
     def move(self, name: str, target: str) -> None:
         """Rename the relative path ``name`` to the full path ``target``, which must be free."""
-        source, destination = self._hadoop_path(f"{self.path}/{name}"), self._hadoop_path(target)
+        destination = self._hadoop_path(target)
         if self._files.exists(destination):
             raise FileExistsError(target)
-        if not self._files.rename(source, destination):
+        if not self._files.rename(self._at(name), destination):
             raise OSError(f"cannot move {self.path}/{name} to {target}")
 
-    def _entries(self) -> list:
-        return list(self._files.listStatus(self._root)) if self._files.exists(self._root) else []
+    def _at(self, name: str) -> JavaObject:
+        return self._hadoop_path(f"{self.path}/{name}")

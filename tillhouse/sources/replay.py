@@ -2,61 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.folders import Folder, scratch_path
+from tillhouse.sources.export_folder import ExportFolder
+from tillhouse.sources.folders import Folder, scratch_folder, unique_name
 
-# A larger export is written by several tasks, as a folder of numbered parts.
-RECORDS_PER_FILE = 1_000_000
 
-_ESCAPES = {r"\+": "%20", r"\*": "%2A", r"\A_": "%5F", r"\A\.|\.(?!csv\z)": "%2E"}
+class RestoredExports(ExportFolder):
+    """Exports written back from their archive, each as a folder of ordered parts.
 
+    One file would need one task, however large the export. A folder is named by its export's name
+    in URL-safe Base64, because that name may be one that a file system or Spark can't take.
+    """
 
-def _name_on_disk(file_name: Column) -> Column:
-    """Percent-encode what would make a path of a name, hide the file or suggest compression."""
-    encoded = F.url_encode(file_name)
-    for pattern, escape in _ESCAPES.items():
-        encoded = F.regexp_replace(encoded, pattern, escape)
-    return encoded
+    has_whole_files = False
 
+    def deliver(self, archive: DataFrame) -> None:
+        """Restore the exports among the archived records. They appear complete and all at once."""
+        name = F.translate(F.base64(F.concat(F.lit("/"), "file_name")), "+/=\r\n", "-_")
+        spread = archive.repartitionByRange("file_name", "record_id").withColumn("name", name)
+        lines = spread.sortWithinPartitions("name", "record_id").select("name", "csv_text")
+        scratch, delivery = scratch_folder(self.spark), unique_name("delivery")
+        writer = lines.write.partitionBy("name")
+        writer.text(scratch.claim(delivery), compression="none", lineSep="\n")
+        Folder(self.spark, self.path).create()
+        scratch.move(delivery, f"{self.path}/{delivery}")
 
-class RestoredExports:
-    """The CSV files of an export archive, written to scratch space and ready to be delivered."""
+    def unread_files(self) -> list[tuple[str, bool]]:
+        """None: what Spark passes over here are only its own markers."""
+        return []
 
-    def __init__(self, archive: DataFrame, records_per_file: int = RECORDS_PER_FILE):
-        self._spark = archive.sparkSession
-        self._staging = Folder(self._spark, scratch_path(self._spark, "restored"))
-        largest = archive.groupBy("file_name").count().agg(F.max("count")).first()[0] or 0
-        if largest <= records_per_file:
-            spread = archive.repartition("file_name")
-        else:
-            spread = archive.repartitionByRange("file_name", "record_id")
-        named = spread.withColumn("name", _name_on_disk(F.col("file_name")))
-        lines = named.sortWithinPartitions("name", "record_id").select("name", "csv_text")
-        lines.write.partitionBy("name").text(self._staging.path, compression="none", lineSep="\n")
-        self._staged = {
-            unquote(folder.removeprefix("name=")): folder
-            for folder in self._staging.names()
-            if folder.startswith("name=")
-        }
+    def place(self, path: Column) -> tuple[Column, Column]:
+        """The export's name from its folder, and the part's number from the file."""
+        encoded = F.translate(F.regexp_extract(path, "/name=([^/]+)/", 1), "-_", "+/")
+        name = F.substr(F.unbase64(encoded).cast("string"), F.lit(2))
+        return name, F.regexp_extract(path, r"/part-(\d+)[^/]*\z", 1).cast("bigint")
 
-    @property
-    def names(self) -> list[str]:
-        """The names that the files get in a landing folder."""
-        return sorted(self._staged)
 
-    def deliver(self, landing: str, names: Iterable[str] | None = None) -> None:
-        """Move the named files, or all, into ``landing``. Each appears complete at once."""
-        Folder(self._spark, landing).create()
-        for name in self.names if names is None else names:
-            folder = self._staged[name]
-            parts = Folder(self._spark, f"{self._staging.path}/{folder}").names()
-            source = f"{folder}/{parts[0]}" if len(parts) == 1 else folder
-            self._staging.move(source, f"{landing}/{name}")
+def export_deliveries(archive: DataFrame) -> list[DataFrame]:
+    """The whole archive in two deliveries of whole exports, in no order of their names."""
+    is_early = F.pmod(F.hash("file_name"), F.lit(2)) == 0
+    return [archive.where(is_early), archive.where(~is_early)]
 
 
 def feed_deliveries(feed: DataFrame) -> list[DataFrame]:

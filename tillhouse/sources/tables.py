@@ -1,9 +1,9 @@
 """Parquet tables whose writes take effect whole or not at all.
 
-Every write goes to a new numbered folder and counts once Spark has marked it with ``_SUCCESS``.
-A table is its latest finished replacement plus the finished appends after it. Nothing is changed
-in place or deleted, so a job may read the table it is replacing, and a job that stops leaves the
-earlier contents readable. A table has one writer at a time.
+Every write goes to a new numbered folder and counts once it is marked with ``_SUCCESS``. A table
+is its latest finished replacement plus the finished appends after it. Nothing is changed in place,
+so a job may read the table it is replacing, and a job that stops leaves the earlier contents
+readable. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +22,9 @@ from tillhouse.sources.folders import Folder
 _FOLDER_NAME = re.compile(r"(\d{9})-(replace|append)(?:-([\w.-]+))?")
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
+    """One write to a table. Its ``kind`` is ``replace`` or ``append``."""
+
     folder: str
     number: int
     kind: str
@@ -43,31 +45,52 @@ class Table:
         self.schema = schema
         self._optional = optional
         self._folder = Folder(spark, path)
+        self._finished: set[Write] = set()
         self.path = self._folder.path
         self.name = self.path.rpartition("/")[2]
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written. Later writes don't change the result."""
-        paths = self.current_paths()
-        if not paths:
-            return self._no_rows()
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read_paths(self.current_paths())
+
+    def read_writes(self, writes: Sequence[Write]) -> DataFrame:
+        """The rows of some writes, which may be drafts."""
+        return self._read_paths([f"{self.path}/{write.folder}" for write in writes])
 
     def stored_schema(self) -> StructType:
         """The columns and types that the stored files themselves declare."""
         return self.spark.read.parquet(*self.current_paths()).schema
 
+    def writes(self) -> list[Write]:
+        """The writes that make up the current rows, oldest first."""
+        current = []
+        for write in reversed(self._started()):
+            if write in self._finished or self._folder.has(f"{write.folder}/_SUCCESS"):
+                self._finished.add(write)
+                current.append(write)
+                if write.kind == "replace":
+                    break
+        return current[::-1]
+
     def version(self) -> int:
         """The number of the latest finished write, or 0 if the table doesn't exist."""
-        return max((write.number for write in self._current()), default=0)
+        return max((write.number for write in self.writes()), default=0)
 
     def tags(self) -> list[str | None]:
-        """The tags of the writes that make up the current rows, oldest first."""
-        return [write.tag for write in self._current()]
+        """The tags of the current ``writes``."""
+        return [write.tag for write in self.writes()]
+
+    def draft(self, rows: DataFrame, tag: str | None = None, kind: str = "replace") -> Write:
+        """Write rows that don't count yet, so that they can be checked before their ``commit``."""
+        return self._draft(conform(rows, self.schema, self._optional).write, kind, tag)
+
+    def commit(self, draft: Write) -> None:
+        """Make a draft count."""
+        self._folder.touch(f"{draft.folder}/_SUCCESS")
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "replace", tag)
+        self.commit(self.draft(rows, tag))
 
     def revise(self, rows: DataFrame) -> None:
         """Replace the rows by a correction of them, which belongs to the same load as they did."""
@@ -76,88 +99,94 @@ class Table:
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows``, unless the table already holds a write with this tag."""
         if tag is None or tag not in self.tags():
-            self._write(rows, "append", tag)
+            self.commit(self.draft(rows, tag, "append"))
 
     def recreate(self) -> None:
         """Drop the contents and leave an empty table with the declared columns."""
-        self.replace(self._no_rows())
+        self.replace(self._read_paths([]))
 
     def current_paths(self) -> list[str]:
         """The Parquet folders that hold the current rows."""
-        return self._paths(self._current())
+        return [f"{self.path}/{write.folder}" for write in self.writes()]
 
     def obsolete_paths(self) -> list[str]:
-        """Folders of replaced or abandoned writes, for a retention job to remove."""
-        current, version = self._current(), self.version()
-        earlier = (write for write in self._started() if write.number < version)
-        return self._paths([write for write in earlier if write not in current])
-
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
+        """Folders of replaced or abandoned writes. Ask only while nothing is being written."""
+        current = set(self.writes())
+        return [f"{self.path}/{write.folder}" for write in self._started() if write not in current]
+
+    def purge(self) -> list[str]:
+        """Remove the obsolete folders that this run wrote, and return those of earlier runs.
+
+        DataFrames that were read before the latest replacement stop working.
+        """
+        return [
+            path
+            for path in self.obsolete_paths()
+            if not self._folder.remove_own(path.removeprefix(f"{self.path}/"))
+        ]
+
+    def _draft(self, writer: DataFrameWriter, kind: str, tag: str | None) -> Write:
         number = max((write.number for write in self._started()), default=0) + 1
         folder = f"{number:09d}-{kind}" + (f"-{tag}" if tag else "")
         if not _FOLDER_NAME.fullmatch(folder):
             raise ValueError(f"a tag may hold letters, digits, '_', '.' and '-', not {tag!r}")
-        writer = conform(rows, self.schema, self._optional).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{folder}")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(self._folder.claim(folder))
+        return Write(folder, number, kind, tag)
 
-    def _started(self) -> list[_Write]:
+    def _started(self) -> list[Write]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
-        return [_Write(match[0], int(match[1]), match[2], match[3]) for match in matches]
+        return [Write(match[0], int(match[1]), match[2], match[3]) for match in matches]
+
+    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return conform(self.spark.range(0).select(), self.schema, self.schema.names).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _current(self) -> list[_Write]:
-        current = []
-        for write in reversed(self._started()):
-            if self._folder.has(f"{write.folder}/_SUCCESS"):
-                current.append(write)
-                if write.kind == "replace":
-                    break
-        return current[::-1]
 
-    def _paths(self, writes: Sequence[_Write]) -> list[str]:
-        return [f"{self.path}/{write.folder}" for write in writes]
+class BucketedTable(Table):
+    """A table partitioned by buckets of its first column, an integer key.
 
-    def _no_rows(self) -> DataFrame:
-        return conform(self.spark.range(0).select(), self.schema, self.schema.names).limit(0)
+    An upsert rewrites the buckets that it touches and no others. Each bucket is one plain Parquet
+    folder, the newest of its name, so readers merge nothing. Neighbouring keys share a bucket, and
+    there are as many buckets as the session that first used it had shuffle partitions.
+    """
 
+    _NEIGHBOUR_BITS = 12
+    _COUNT_MARKER = "_buckets-"
 
-class KeyedTable(Table):
-    """A table with one row per key, where an upsert writes only the changed rows.
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the buckets that the keys of ``rows`` fall into."""
+        touched = {f"bucket={n}" for (n,) in rows.select(self._bucket()).distinct().collect()}
+        return self._read_paths([p for p in self.current_paths() if p.split("/")[-1] in touched])
 
-    Readers take each key's latest row. Every ``compact_after`` writes, the table is rewritten in
-    one piece, which bounds both the folders to read and the rows per key.
-    """
+    def overwrite(self, rows: DataFrame, tag: str) -> None:
+        """Make ``rows`` the contents of the buckets they fall into, unless ``tag`` is written."""
+        if tag not in self.tags():
+            placed = conform(rows, self.schema).withColumn("bucket", self._bucket())
+            writer = placed.hint("rebalance", "bucket").write.partitionBy("bucket")
+            self.commit(self._draft(writer, "append", tag))
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str],
-        compact_after: int = 16,
-    ):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-        self._compact_after = compact_after
+    def current_paths(self) -> list[str]:
+        """The newest folder of each bucket."""
+        return list({path.split("/")[-1]: path for path in self._bucket_paths()}.values())
 
-    def read(self) -> DataFrame:
-        """The latest row of each key."""
-        rows = super().read()
-        if len(self.tags()) <= 1:
-            return rows
-        latest_first = Window.partitionBy(*self.key).orderBy(F.desc("_write"))
-        write_number = F.substring_index("_metadata.file_path", "/", -2).substr(1, 9).cast("int")
-        ranked = rows.withColumn("_write", write_number)
-        ranked = ranked.withColumn("_age", F.row_number().over(latest_first))
-        return ranked.where("_age = 1").select(*self.schema.names)
-
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Insert or overwrite rows by key, unless the table already holds this tag."""
-        tags = self.tags()
-        if tag is not None and tag in tags:
-            return
-        if len(tags) < self._compact_after:
-            self.append(rows, tag)
-        else:
-            untouched = self.read().join(rows, self.key, "left_anti")
-            self.replace(untouched.unionByName(conform(rows, self.schema)), tag)
+    def obsolete_paths(self) -> list[str]:
+        """Rewritten buckets, and whole writes of which none is left, except for the last write."""
+        current = set(self.current_paths())
+        in_use = {path.split("/")[-2] for path in current} | {w.folder for w in self.writes()[-1:]}
+        spent = [f"{self.path}/{w.folder}" for w in self._started() if w.folder not in in_use]
+        rewritten = (path for path in self._bucket_paths() if path not in current)
+        return spent + [path for path in rewritten if path.split("/")[-2] in in_use]
+
+    def _bucket_paths(self) -> list[str]:
+        folders = (self._folder.child(write.folder) for write in self.writes())
+        return [f"{f.path}/{name}" for f in folders for name in f.names() if "bucket=" in name]
+
+    def _bucket(self) -> Column:
+        markers = [name for name in self._folder.names() if name.startswith(self._COUNT_MARKER)]
+        if not markers:
+            markers = [self._COUNT_MARKER + self.spark.conf.get("spark.sql.shuffle.partitions")]
+            self._folder.touch(*markers)
+        block = F.shiftright(F.col(self.schema.names[0]).cast("bigint"), self._NEIGHBOUR_BITS)
+        return F.pmod(F.hash(block), F.lit(int(markers[0].removeprefix(self._COUNT_MARKER))))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.errors import DataError
+from tillhouse.operators.lookup import Lookup
 from tillhouse.plans.star import Star
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.tables import Table
+from tillhouse.sources.journal import Entry, Journal
+from tillhouse.sources.tables import Table, Write
 
 NAMESPACES = ("raw", "analytics")
 
@@ -20,11 +24,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.journal = Journal(Folder(spark, f"{self.root}/journal"))
 
         self.raw = self.table("raw", "transactions", schemas.RAW)
         self.rejected = self.table("raw", "rejected_transactions", schemas.REJECTED)
         self.export_verdicts = self.table("raw", "export_verdicts", schemas.EXPORT_VERDICTS)
         self.left_out = self.table("raw", "left_out_of_fact", schemas.REJECTED)
+        self.corrected = self.table("raw", "corrected_transactions", schemas.RAW)
+        self.run_log = self.table("raw", "run_log", schemas.RUN_LOG)
 
         self.customers = self.table("analytics", "dim_customer", schemas.DIM_CUSTOMER)
         self.products = self.table("analytics", "dim_product", schemas.DIM_PRODUCT)
@@ -32,6 +39,9 @@ class Warehouse:
         self.seasons = self.table("analytics", "dim_season", schemas.DIM_SEASON)
         self.facts = self.table("analytics", "fact_transactions", schemas.FACT)
         self.features = self.table("analytics", "customer_features", schemas.FEATURES)
+        self.predictions = self.table("analytics", "customer_predictions", schemas.PREDICTIONS)
+        self.customer_sums = self.table("analytics", "customer_sums", schemas.CUSTOMER_SUMS)
+        self.rating_counts = self.table("analytics", "rating_counts", schemas.RATING_COUNTS)
 
     def table(self, namespace: str, name: str, schema: StructType) -> Table:
         """A table of this warehouse. Columns on a row's origin may be left out when writing."""
@@ -61,17 +71,48 @@ class Warehouse:
         analytics = [*self.star_tables().values(), self.features]
         return [("raw", self.raw), *(("analytics", table) for table in analytics)]
 
-    def audit_tables(self) -> list[Table]:
-        """The tables that say why files and rows were not loaded."""
-        return [self.export_verdicts, self.rejected, self.left_out]
+    def working_tables(self) -> list[Table]:
+        """The tables that say why files and rows were not loaded, running sums and predictions."""
+        audit = [self.export_verdicts, self.rejected, self.left_out, self.corrected]
+        return [*audit, self.customer_sums, self.rating_counts, self.predictions]
+
+    def data_tables(self) -> list[Table]:
+        """The published and the working tables."""
+        return [*(table for _, table in self.published_tables()), *self.working_tables()]
+
+    def purge(self) -> list[str]:
+        """Remove the obsolete folders that this run wrote, and return those of earlier runs."""
+        return [path for table in self.data_tables() for path in table.purge()]
+
+    def purchases(self, writes: Sequence[Write] | None = None) -> DataFrame:
+        """The raw rows, or those of some writes, with corrected rows in place of the originals."""
+        rows = self.raw.read() if writes is None else self.raw.read_writes(writes)
+        if not self.corrected.version():
+            return rows
+        fixes = Lookup(self.corrected.read().selectExpr("row_id", "struct(*) AS fixed"), ["row_id"])
+        paired = fixes.attach(rows.selectExpr("row_id", "struct(*) AS sent"), "row_id")
+        return paired.selectExpr("coalesce(fixed, sent) AS row").select("row.*")
 
     def require_finished_load(self) -> None:
-        """Fail if a full load stopped half way, leaving facts that point at renumbered rows."""
-        loads = {tuple(table.tags()[:1]) for table in self.star_tables().values()}
-        if len(loads) > 1:
-            raise DataError(f"a load of {self.root} stopped before the fact was stored; resume it")
+        """Fail if a job stopped half way, leaving tables that don't fit together."""
+        if stopped := self.journal.unfinished():
+            raise DataError(
+                f"the {stopped.job} job on {self.root} stopped before the fact and the features"
+                " were complete; run it again"
+            )
+
+    def begin(self, job: str) -> Entry:
+        """Enter a job that builds on the stored tables. Only its own run may be unfinished."""
+        stopped = self.journal.unfinished()
+        if stopped and stopped.job != job:
+            self.require_finished_load()
+        return self.journal.begin(job)
 
     def star(self) -> Star:
         """The star schema as it is stored now."""
         self.require_finished_load()
+        return self.unchecked_star()
+
+    def unchecked_star(self) -> Star:
+        """The stored star, for the job that is in the middle of changing it."""
         return Star(**{role: table.read() for role, table in self.star_tables().items()})

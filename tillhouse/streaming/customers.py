@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import clamp, scale_to_100, stable_mean
+from tillhouse.functions.numbers import clamp, coarse_and_fine, scale_to_100
 from tillhouse.functions.text import normalize_text, parse_flag
 from tillhouse.functions.vocabulary import frequency_ordinal
+from tillhouse.operators.frames import materialize, union_all
 from tillhouse.operators.lookup import Lookup
 from tillhouse.plans import cleaning, scoring
 from tillhouse.plans.history import subscription_events
 from tillhouse.schemas import BIGINT, BOOLEAN, DOUBLE, SCORE, STRING, TIMESTAMP, struct
+from tillhouse.sources.tables import BucketedTable
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import RowLog, StreamJob
 
 TOTALS = struct(
     customer_id=BIGINT,
@@ -25,6 +27,10 @@ TOTALS = struct(
     previous_purchases=BIGINT,
     last_purchase_at=TIMESTAMP,
 )
+# The totals, and what else it takes to add a batch to them.
+RUNNING_TOTALS = struct(
+    TOTALS, first_row_id=BIGINT, ratings=BIGINT, coarse_ratings=DOUBLE, fine_ratings=DOUBLE
+)
 TIERS = struct(
     customer_id=BIGINT,
     row_id=BIGINT,
@@ -35,51 +41,67 @@ TIERS = struct(
 )
 STATUSES = struct(customer_id=BIGINT, row_id=BIGINT, subscriber=BOOLEAN)
 CHANGES = struct(row_id=BIGINT, customer_id=BIGINT, previous_row_id=BIGINT, event=STRING)
+LINKED_STATUSES = struct(CHANGES, subscriber=BOOLEAN)
 
 
 class CustomerTotals(StreamJob):
     """Each customer's running spend, counts and mean rating. Only changed customers are written."""
 
     name = "customer_totals"
-    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.totals = self.keyed_table("totals", TOTALS)
+        self.totals = self.table("totals", RUNNING_TOTALS, BucketedTable)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        purchases = source.select(
-            "row_id", "customer_id", "purchase_amount_usd", "review_rating", "promo_code_used",
-            "discount_applied", "previous_purchases", "purchased_at",
-        )
-        return cleaning.once_per_row_id(cleaning.normalize(purchases)).groupBy("customer_id").agg(
-            F.count("*").alias("transaction_count"),
-            F.sum("purchase_amount_usd").alias("total_spend"),
-            stable_mean(cleaning.given_rating()).alias("avg_rating"),
-            F.count_if("promo_code_used").alias("promo_used_count"),
-            F.count_if("discount_applied").alias("discount_used_count"),
-            F.min_by("previous_purchases", "row_id").alias("previous_purchases"),
-            F.max("purchased_at").alias("last_purchase_at"),
+        rating = cleaning.given_rating()
+        coarse, fine = coarse_and_fine(rating)
+        return source.select(
+            "row_id",
+            "customer_id",
+            "previous_purchases",
+            F.col("purchased_at").alias("last_purchase_at"),
+            F.lit(1).alias("transaction_count"),
+            F.col("purchase_amount_usd").alias("total_spend"),
+            _one_if_yes("promo_code_used").alias("promo_used_count"),
+            _one_if_yes("discount_applied").alias("discount_used_count"),
+            rating.isNotNull().cast("int").alias("ratings"),
+            coarse.alias("coarse_ratings"),
+            fine.alias("fine_ratings"),
         )
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        self.totals.upsert(batch, tag)
+        purchases = self.first_deliveries(batch, tag).withColumnRenamed("row_id", "first_row_id")
+        parts = self.totals.around(purchases).drop("avg_rating").unionByName(purchases)
+        picked = {
+            "first_row_id": F.min("first_row_id"),
+            "previous_purchases": F.min_by("previous_purchases", "first_row_id"),
+            "last_purchase_at": F.max("last_purchase_at"),
+        }
+        totals = parts.groupBy("customer_id").agg(
+            *(picked.get(name, F.sum(name)).alias(name) for name in parts.columns[1:])
+        )
+        mean = F.try_divide("coarse_ratings", "ratings") + F.try_divide("fine_ratings", "ratings")
+        self.totals.overwrite(totals.withColumn("avg_rating", mean), tag)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().select(TOTALS.names)
+
+
+def _one_if_yes(flag: str) -> Column:
+    return F.when(parse_flag(F.col(flag)), 1).otherwise(0)
 
 
 class EngagementTiers(StreamJob):
     """Engagement and churn risk from each customer's newest purchase, on ``history``'s scales."""
 
     name = "engagement_tiers"
-    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, history: DataFrame):
         super().__init__(warehouse)
         customers = scoring.customer_rollup(cleaning.clean_purchases(history))
         self._bounds = scoring.scaling_bounds(customers, "freq_ordinal", "previous_purchases")
-        self.tiers = self.keyed_table("tiers", TIERS)
+        self.tiers = self.table("tiers", TIERS, BucketedTable)
 
     def transform(self, source: DataFrame) -> DataFrame:
         stated = {
@@ -89,16 +111,14 @@ class EngagementTiers(StreamJob):
         }
         purchases = source.withColumn("frequency", normalize_text(F.col("frequency_of_purchases")))
         usable = purchases.withColumns(stated).where(F.isnotnull("subscription_status"))
-        return usable.groupBy("customer_id").agg(
-            F.max("row_id").alias("row_id"),
-            *(F.max_by(name, "row_id").alias(name) for name in stated),
-        )
+        return usable.select("customer_id", "row_id", *stated)
 
     def store(self, batch: DataFrame, tag: str) -> None:
         scores = scoring.engagement_columns(
             self._scaled("freq_ordinal"), self._scaled("previous_purchases")
         )
-        self.tiers.upsert(batch.withColumns(scores), tag)
+        scored = materialize(_newest(batch).withColumns(scores).select(TIERS.names))
+        self.tiers.overwrite(_newest(self.tiers.around(scored).union(scored)), tag)
 
     def result(self) -> DataFrame:
         return self.tiers.read()
@@ -107,38 +127,59 @@ class EngagementTiers(StreamJob):
         return clamp(scale_to_100(F.col(measure), *self._bounds[measure]), 0.0, 100.0)
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    """Each customer's row with the highest ``row_id``."""
+    values = (name for name in rows.columns if name != "customer_id")
+    return rows.groupBy("customer_id").agg(*(F.max_by(n, "row_id").alias(n) for n in values))
+
+
 class SubscriptionChanges(StreamJob):
     """Who subscribes or cancels, in source order, whatever order the purchases arrive in.
 
-    A late purchase can add, alter or withdraw a change, so all statuses are kept. They are kept
-    in a table, because per-customer state would put a shared account's history in one task.
+    A purchase in order needs only its customer's ``latest`` status. A late one can add, alter or
+    withdraw a change, so every status is also logged with the one before it. A batch reads that
+    ``history`` only as far back as its own oldest row.
     """
 
     name = "subscription_changes"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.statuses = self.table("statuses", STATUSES)
-        self.changes = self.keyed_table("changes", CHANGES)
+        self.latest = self.table("latest", STATUSES, BucketedTable)
+        self.history = self.table("history", LINKED_STATUSES, RowLog)
+        self.changes = self.table("changes", CHANGES, BucketedTable)
 
     def transform(self, source: DataFrame) -> DataFrame:
         subscriber = parse_flag(F.col("subscription_status")).alias("subscriber")
-        return cleaning.once_per_row_id(source.select("customer_id", "row_id", subscriber).dropna())
+        return source.select("customer_id", "row_id", subscriber).dropna()
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        self.statuses.append(batch, tag)
-        events = subscription_events(self._affected_by(batch)).where("row_id >= since")
-        withdrawn = events.where("event IS NULL").join(self.result(), "row_id", "left_semi")
-        self.changes.upsert(events.where("event IS NOT NULL").unionByName(withdrawn), tag)
+        statuses = materialize(batch)
+        latest, logged = self.latest.around(statuses), self.history.since(statuses, tag)
+        linked = subscription_events(_affected(statuses, latest, logged)).where("row_id >= since")
+        news = materialize(linked.select(logged.columns).subtract(logged))
+
+        # A replayed batch needs the old latest statuses until the other tables have it.
+        stored = self.changes.around(news)
+        withdrawn = news.where("event IS NULL").join(stored, "row_id", "left_semi")
+        rows = stored.join(news, "row_id", "left_anti"), news.where("event IS NOT NULL"), withdrawn
+        self.changes.overwrite(union_all(part.select(CHANGES.names) for part in rows), tag)
+        self.history.add(news, tag)
+        self.latest.overwrite(_newest(latest.union(statuses)), tag)
 
     def result(self) -> DataFrame:
         return self.changes.read().where("event IS NOT NULL")
 
-    def _affected_by(self, batch: DataFrame) -> DataFrame:
-        """The statuses ``since`` each customer's earliest row in the batch, and the one before."""
-        earliest = batch.groupBy("customer_id").agg(F.min("row_id").alias("since"))
-        history = Lookup(earliest, ["customer_id"]).attach(self.statuses.read(), "row_id", "inner")
-        before = history.where("row_id < since").groupBy("customer_id", "since").agg(
-            F.max("row_id").alias("row_id"), F.max_by("subscriber", "row_id").alias("subscriber")
-        )
-        return history.where("row_id >= since").unionByName(before)
+
+def _affected(statuses: DataFrame, latest: DataFrame, logged: DataFrame) -> DataFrame:
+    """The statuses ``since`` each customer's earliest row in the batch, and the one before."""
+    predecessors = logged.where("previous_row_id IS NOT NULL").selectExpr(
+        "customer_id", "previous_row_id AS row_id", "subscriber = (event IS NULL) AS subscriber"
+    )
+    known = union_all([statuses, latest, logged.select(STATUSES.names), predecessors]).distinct()
+    earliest = statuses.groupBy("customer_id").agg(F.min("row_id").alias("since"))
+    history = Lookup(earliest, ["customer_id"]).attach(known, "row_id", "inner")
+    before = history.where("row_id < since").groupBy("customer_id", "since").agg(
+        F.max("row_id").alias("row_id"), F.max_by("subscriber", "row_id").alias("subscriber")
+    )
+    return history.where("row_id >= since").unionByName(before)

@@ -3,54 +3,69 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.dimensions import next_key
-from tillhouse.operators.frames import materialize
+from tillhouse.operators.frames import materialize, released_staging
 from tillhouse.schemas import PURCHASE_COLUMNS
-from tillhouse.sources.csv_records import TEXT_OPTIONS, with_file_position
+from tillhouse.sources.export_folder import ExportFolder
 from tillhouse.sources.exports import ACCEPTED, Exports
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.job import StreamJob
 
+# The feed counts on from the raw table's ids, so streamed exports are numbered far above them.
+FIRST_STREAMED_ROW_ID = 2**62
+
 
 class ExportIngest(StreamJob):
     """Appends each acceptable export to the raw table, and records every file's verdict.
 
-    Row ids count on from the highest stored. A file that has a verdict already is passed over, so
-    the job may watch the folder that a batch ingest has read.
+    A file that has a verdict already is passed over, so the job may watch the folder that a batch
+    ingest has read. ``layout`` is the kind of folder that is watched.
     """
 
     name = "export_ingest"
-    has_state = False
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, layout: type[ExportFolder] = ExportFolder):
         super().__init__(warehouse)
-        self._next_row_id = 1
+        self._layout = layout
+        self._folder: ExportFolder | None = None
+        self._next_row_id = FIRST_STREAMED_ROW_ID
 
     def start(self, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Look up the highest row id once, so that no micro-batch has to scan the raw table."""
-        self._next_row_id = next_key(self.warehouse.raw.read(), "row_id")
+        streamed = self.warehouse.raw.read().where(F.col("row_id") >= FIRST_STREAMED_ROW_ID)
+        self._next_row_id = max(next_key(streamed, "row_id"), FIRST_STREAMED_ROW_ID)
         return super().start(source, **trigger)
 
     def watch(self, landing: str) -> DataFrame:
-        """The lines of the files that arrive in a folder. A batch holds whole files."""
-        text = self.spark.readStream.options(**TEXT_OPTIONS).text(landing)
-        return with_file_position(text, landing)
+        """The lines of the files that arrive in a folder. A batch holds whole exports."""
+        self._folder = self._layout(self.spark, landing)
+        return self._folder.lines(self.reader(limited=self._folder.has_whole_files))
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        return source
+    def catch_up(self, landing: str) -> None:
+        """Files with hidden names start no batch, so those that came last are judged here."""
+        super().catch_up(landing)
+        if self._folder.unread_files():
+            with released_staging():
+                exports = Exports(self._folder, self._folder.lines().limit(0))
+                if not (verdicts := self._new_verdicts(exports)).isEmpty():
+                    self.warehouse.export_verdicts.append(verdicts)
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        raw, ledger = self.warehouse.raw, self.warehouse.export_verdicts
-        exports = Exports(batch)
-        verdicts = materialize(exports.verdicts().join(ledger.read(), "file_name", "left_anti"))
+        raw, exports = self.warehouse.raw, Exports(self._folder, batch)
+        verdicts = self._new_verdicts(exports)
         if tag not in raw.tags():
             raw.append(exports.purchases(verdicts, self._next_row_id), tag)
             accepted = verdicts.where(verdicts.verdict == ACCEPTED)
             self._next_row_id += accepted.agg(sum_or_zero("data_records")).first()[0]
-        ledger.append(verdicts, tag)
+        self.warehouse.export_verdicts.append(verdicts, tag)
 
     def result(self) -> DataFrame:
         return self.warehouse.raw.read().select("file_name", "record_no", *PURCHASE_COLUMNS)
+
+    def _new_verdicts(self, exports: Exports) -> DataFrame:
+        known = self.warehouse.export_verdicts.read()
+        return materialize(exports.verdicts().join(known, "file_name", "left_anti"))

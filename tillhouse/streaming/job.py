@@ -3,106 +3,113 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import ClassVar
+from typing import ClassVar, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.sources.folders import is_local
-from tillhouse.sources.tables import KeyedTable, Table
+from tillhouse.operators.frames import materialize, released_staging
+from tillhouse.plans.cleaning import once_per_row_id
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BATCH_BYTES_SETTING = "spark.tillhouse.bytesPerMicroBatch"
+DEFAULT_BATCH_BYTES_PER_CORE = 2**29
 
+AnyTable = TypeVar("AnyTable", bound=Table)
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Start queries with state in RocksDB, and on one machine with one state store per core.
 
-    What the session has set itself is left alone.
+class RowLog(Table):
+    """An append-only table whose tags end in each write's highest ``row_id``.
+
+    Row ids rise with time, so looking up recent ones opens only recent folders.
     """
-    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+
+    def add(self, rows: DataFrame, tag: str) -> None:
+        """Append materialized rows, unless there are none or the micro-batch has added its own."""
+        highest = rows.agg(F.max("row_id")).first()[0]
+        if highest is not None and not any(own.startswith(f"{tag}.") for own in self.tags()):
+            self.append(rows, f"{tag}.{highest}")
+
+    def since(self, rows: DataFrame, tag: str) -> DataFrame:
+        """What other micro-batches than ``tag`` added, from the lowest id among ``rows`` on."""
+        first = rows.agg(F.min("row_id")).first()[0]
+        spans = ((write, *write.tag.split(".")) for write in self.writes() if first is not None)
+        recent = [write for write, batch, high in spans if batch != tag and int(high) >= first]
+        return self.read_writes(recent).where(F.col("row_id") >= first)
 
 
 class StreamJob(ABC):
-    """A streaming query that keeps tables under ``streams/<name>`` of a warehouse.
+    """A streaming query that keeps tables under ``streams`` in a warehouse, until its next setup.
 
     After a stop, Spark replays the unfinished micro-batch with the same rows and number. Each
     write is tagged with that number, and a table ignores a tag it has. So a batch lands once in
     every table, wherever the stop fell. The checkpoint lies beside the tables and belongs to them.
 
-    Rows may be resent or come late without limit, so no job uses a watermark. State therefore
-    grows with the feed and is kept on disk rather than on the heap.
+    Rows may be resent or come late without limit, so no watermark could ever expire Spark's own
+    state. The jobs keep none: a batch looks up the ids in its range and the buckets it touches.
     """
 
     name: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
-    has_state: ClassVar[bool] = True
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self._root = f"{warehouse.root}/streams/{self.name}"
+        self._life = f"{self.name}-{warehouse.journal.latest('setup')}"
+        self._root = f"{warehouse.root}/streams/{self._life}"
+        self._tables: list[Table] = []
+        self.seen = self.table("seen", schemas.struct(row_id=schemas.BIGINT), RowLog)
 
     def watch(self, landing: str) -> DataFrame:
         """The job's usual source: the feed rows in the Parquet files that arrive in a folder."""
-        return self.spark.readStream.schema(schemas.FEED).parquet(landing)
+        return self.reader().schema(schemas.FEED).parquet(landing)
+
+    def reader(self, limited: bool = True) -> DataStreamReader:
+        """A file reader that takes files of any age, and a backlog in ``limited`` batches."""
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        usual = DEFAULT_BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        limit = self.spark.conf.get(BATCH_BYTES_SETTING, str(usual))
+        return reader.option("maxBytesPerTrigger", limit) if limited else reader
 
-    @abstractmethod
     def transform(self, source: DataFrame) -> DataFrame:
-        """The streaming plan."""
+        """What is done to each row on its own, before the batch is stored."""
+        return source
 
     @abstractmethod
     def store(self, batch: DataFrame, tag: str) -> None:
-        """Write one micro-batch of the plan's output, passing ``tag`` to every write."""
+        """Write one micro-batch, passing ``tag`` to every write."""
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """What the job has stored so far."""
+        """What the job has stored so far. Read it before the job goes on."""
 
     def start(self, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start, or go on from the checkpoint. ``trigger`` is as for ``writeStream.trigger``."""
-        writer = (
-            self.transform(source)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self._root}/checkpoint")
-            .foreachBatch(self._store_batch)
-            .trigger(**trigger)
-        )
-        with _state_defaults(self.spark):
-            return writer.start()
+        writer = self.transform(source).writeStream.foreachBatch(self._store_batch)
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self._root}/checkpoint")
 
     def catch_up(self, landing: str) -> None:
         """Process all that has arrived in a folder, then stop."""
         self.start(self.watch(landing), availableNow=True).awaitTermination()
 
-    def table(self, name: str, schema: StructType) -> Table:
-        """One of the job's own tables."""
-        return Table(self.spark, f"{self._root}/{name}", schema)
+    def table(self, name: str, schema: StructType, kind: type[AnyTable] = Table) -> AnyTable:
+        """One of the job's own tables. What a batch replaces in it is purged after the batch."""
+        table = kind(self.spark, f"{self._root}/{name}", schema)
+        self._tables.append(table)
+        return table
 
-    def keyed_table(self, name: str, schema: StructType) -> KeyedTable:
-        """One of the job's own tables, keyed by its first column."""
-        return KeyedTable(self.spark, f"{self._root}/{name}", schema, schema.names[:1])
+    def first_deliveries(self, batch: DataFrame, tag: str) -> DataFrame:
+        """The batch's rows whose ``row_id`` no earlier batch had, each once."""
+        earlier = self.seen.since(batch, tag)
+        fresh = materialize(once_per_row_id(batch).join(earlier, "row_id", "left_anti"))
+        self.seen.add(fresh, tag)
+        return fresh
 
     def _store_batch(self, batch: DataFrame, number: int) -> None:
-        if self.has_state:
-            # State must be updated exactly once, be the batch written twice or skipped as a replay.
-            batch.persist().count()
-        try:
-            self.store(batch, f"{self.name}-{number}")
-        finally:
-            batch.unpersist()
+        with released_staging():
+            self.store(batch, f"{self._life}-{number}")
+        for table in self._tables:
+            table.purge()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.conditions import any_of, first_match
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.text import normalize_text
 from tillhouse.functions.times import utc_date
 from tillhouse.functions.vocabulary import state_region
@@ -55,9 +56,10 @@ class DailyRevenue(StreamJob):
             (delay < 0, "after_export"),
             (delay > ALLOWED_DELAY_HOURS * _MICROS_PER_HOUR, "too_late"),
         )
-        return cleaning.once_per_row_id(source).withColumn("reason", first_match(reasons))
+        return source.withColumn("reason", first_match(reasons))
 
     def store(self, batch: DataFrame, tag: str) -> None:
+        batch = self.first_deliveries(batch, tag)
         concurrently(
             self.spark,
             lambda: self._add_to_totals(batch.where("reason IS NULL"), tag),
@@ -92,32 +94,31 @@ class QualityMonitor(StreamJob):
     """Resent rows and defects per feed batch, with alerts at three times ``history``'s share."""
 
     name = "quality_monitor"
-    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, history: DataFrame):
         super().__init__(warehouse)
         counts = (F.count_if(defect).alias(name) for name, defect in _defects().items())
         self._usual = history.agg(F.count("*").alias("rows"), *counts).first()
-        self.figures = self.keyed_table("figures", BATCH_FIGURES)
+        self.figures = self.table("figures", BATCH_FIGURES)
 
     def transform(self, source: DataFrame) -> DataFrame:
         defects = _defects()
-        marked = source.withColumns(defects).select("row_id", "batch_id", *defects)
-        firsts = cleaning.once_per_row_id(marked)
-        # Every delivery comes once without its row id, and the first delivery once more with it.
-        rows = firsts.unionByName(source.select("batch_id"), allowMissingColumns=True)
-        return rows.groupBy("batch_id").agg(
-            F.count_if(F.isnull("row_id")).alias("delivered_rows"),
-            F.count("row_id").alias("distinct_rows"),
-            *(F.count_if(name).alias(name) for name in defects),
-        )
+        counted = {name: defect.cast("int") for name, defect in defects.items()}
+        return source.withColumns(counted).select("row_id", "batch_id", *defects)
 
     def store(self, batch: DataFrame, tag: str) -> None:
+        if tag in self.figures.tags():
+            return
+        firsts = self.first_deliveries(batch, tag).withColumn("distinct_rows", F.lit(1))
+        deliveries = batch.select("batch_id", F.lit(1).alias("delivered_rows"))
+        parts = self.figures.read().unionByName(firsts, True).unionByName(deliveries, True)
+        counts = ("delivered_rows", "distinct_rows", *_defects())
+        figures = parts.groupBy("batch_id").agg(*(sum_or_zero(name).alias(name) for name in counts))
         alerts = {
             "flag_alert": self._is_unusual("bad_flag_rows"),
             "rating_alert": self._is_unusual("missing_ratings"),
         }
-        self.figures.upsert(batch.withColumns(alerts), tag)
+        self.figures.replace(figures.withColumns(alerts), tag)
 
     def result(self) -> DataFrame:
         return self.figures.read()

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.conditions import all_present
 from tillhouse.functions.numbers import try_stored_rating
+from tillhouse.operators.dimensions import next_key
+from tillhouse.operators.frames import released_staging, stage
+from tillhouse.operators.groups import not_yet_in
+from tillhouse.operators.numbering import number_rows
 from tillhouse.plans import cleaning
 from tillhouse.plans.star import KeyResolver, Star
 from tillhouse.schemas import BIGINT, FACT_KEYS, STRING, struct
@@ -32,10 +36,8 @@ class CleanPurchases(StreamJob):
         self.clean = self.table("clean", CLEAN)
         self.rejected = self.table("rejected", REJECTED)
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        return cleaning.once_per_row_id(source)
-
     def store(self, batch: DataFrame, tag: str) -> None:
+        batch = self.first_deliveries(batch, tag)
         concurrently(
             self.spark,
             lambda: self.clean.append(self._cleaner.clean(batch), tag),
@@ -49,8 +51,8 @@ class CleanPurchases(StreamJob):
 class FactLoad(StreamJob):
     """Loads each feed row whose four keys ``star`` knows, and parks the others as they came.
 
-    Only keys decide: an invalid flag or rating is stored as null. Parked rows have the feed's
-    columns, so ``append_facts`` takes them once new dimension rows are welcome.
+    Only keys decide: an invalid flag or rating is stored as null. The fact has one writer at a
+    time, so loaded rows wait in the job's own table until ``settle`` moves them there.
     """
 
     name = "fact_load"
@@ -61,15 +63,8 @@ class FactLoad(StreamJob):
         self.facts = self.table("facts", FACTS)
         self.parked = self.table("parked", PARKED)
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        return cleaning.once_per_row_id(source)
-
     def store(self, batch: DataFrame, tag: str) -> None:
-        resolved = self._keys.resolve(cleaning.normalize(batch.withColumn("sent", F.struct("*"))))
-        complete = all_present(*FACT_KEYS)
-        rating = try_stored_rating(F.col("review_rating"))
-        facts = resolved.where(complete).withColumn("review_rating", rating)
-        parked = resolved.where(~complete).select("sent.*", *FACT_KEYS)
+        facts, parked = self._resolve(self.first_deliveries(batch, tag))
         concurrently(
             self.spark,
             lambda: self.facts.append(facts, tag),
@@ -80,3 +75,27 @@ class FactLoad(StreamJob):
         columns = ["row_id", *FACT_KEYS, "purchase_amount_usd"]
         loaded = self.facts.read().select(*columns, F.lit("loaded").alias("outcome"))
         return loaded.union(self.parked.read().select(*columns, F.lit("parked")))
+
+    def settle(self) -> None:
+        """Look the parked rows up again, and append all complete rows to the warehouse's fact.
+
+        Call it while the stream is stopped, on a job made with the dimensions as they are now. Rows
+        that the fact has are passed over, so it can be repeated after a stop at any point.
+        """
+        stored = self.warehouse.star().facts
+        waiting = cleaning.once_per_row_id(self.parked.read().select(schemas.FEED.names))
+        released, parked = self._resolve(waiting)
+        with released_staging():
+            complete = stage(cleaning.once_per_row_id(self.facts.read().unionByName(released)))
+            first_key = next_key(stored, "transaction_sk")
+            unloaded = not_yet_in(complete, stored, "row_id")
+            self.warehouse.facts.append(number_rows(unloaded, "transaction_sk", start=first_key))
+        concurrently(self.spark, self.facts.recreate, lambda: self.parked.replace(parked))
+
+    def _resolve(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The facts of the rows whose keys are all known, and the other rows as they came."""
+        resolved = self._keys.resolve(cleaning.normalize(rows.withColumn("sent", F.struct("*"))))
+        complete = all_present(*FACT_KEYS)
+        rating = try_stored_rating(F.col("review_rating"))
+        facts = resolved.where(complete).withColumn("review_rating", rating).select(FACTS.names)
+        return facts, resolved.where(~complete).select("sent.*", *FACT_KEYS)
