@@ -1,41 +1,45 @@
 """Item-to-item recommendations: customers who bought this also bought that.
 
-Each product that a customer has votes for its nearest neighbours with the share of its buyers who
-have them too (Deshpande and Karypis, 2004). Every other product scores zero and ranks by its
-number of buyers, so each customer's list is the exact top of the whole catalog.
+Each product that a customer has votes for every other with the share of its buyers who have that
+one too (Deshpande and Karypis, 2004). Ties go to the product with more buyers, so each customer's
+list is the exact top of the whole catalog.
+
+The votes are a matrix product, of holdings and shares. Each task multiplies a stripe of customers
+by a tile of columns and returns only its best, so no vote is ever a row.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.evaluation import report_quality
 from tillhouse.operators.baskets import Baskets, both_directions
 from tillhouse.operators.frames import stage, union_all
+from tillhouse.operators.gram import stripe_count
 from tillhouse.operators.groups import top_per_group
 from tillhouse.operators.lookup import Lookup
 from tillhouse.plans.cleaning import normalize
 from tillhouse.plans.cross_selling import product_baskets
 from tillhouse.schemas import PRODUCT_KEY
 
-NEIGHBOURS = 10
+TILE_CELLS = 2**23
 
-_MIN_SHARED_BUYERS = 3
 # Added to a product's buyers, so that the few buyers of a rare product don't cast full votes.
 _SHRINKAGE = 10
 
 
-def nearest_neighbours(baskets: Baskets) -> DataFrame:
-    """Per product ``a``, the products ``b`` that it votes for, with the ``score`` of the vote."""
+def vote_shares(baskets: Baskets) -> DataFrame:
+    """Per product ``a``, each product ``b`` that shares a buyer, with the ``score`` of its vote."""
     buyers = baskets.catalog.select(F.col("item").alias("a"), F.col("owners").alias("buyers"))
-    pairs = both_directions(baskets.pairs(_MIN_SHARED_BUYERS))
-    nearest = top_per_group(pairs, ["a"], [F.desc("owners"), "b"], NEIGHBOURS).join(buyers, "a")
+    pairs = Lookup(buyers, ["a"]).attach(both_directions(baskets.pairs(1)), "b")
     share = F.col("owners") / (F.col("buyers") + _SHRINKAGE)
     # Multiples of 2**-20 add up exactly, so ties don't depend on the order of the votes.
-    return nearest.select("a", "b", (F.ceil(share * 2**20) / 2**20).alias("score"))
+    return pairs.select("a", "b", (F.ceil(share * 2**20) / 2**20).alias("score"))
 
 
 def most_bought(baskets: Baskets, count: int) -> DataFrame:
@@ -47,19 +51,40 @@ def most_bought(baskets: Baskets, count: int) -> DataFrame:
     return owned.select("owner", F.explode(unowned).alias("item"))
 
 
-def recommend(baskets: Baskets, popular: DataFrame, count: int) -> DataFrame:
-    """Each ``owner``'s best items with ``score`` and ``place``, filled up from ``popular``."""
-    held = baskets.holdings.withColumnRenamed("item", "a")
-    votes = Lookup(nearest_neighbours(baskets), ["a"]).attach(held, "owner", "inner")
-    ballots = [
-        votes.select("owner", F.col("b").alias("item"), "score"),
-        popular.withColumn("score", F.lit(0.0)),
-        baskets.holdings.withColumn("score", F.lit(-math.inf)),
-    ]
-    # An owner's ballots are bounded by the catalog, however many purchases they made.
-    by_owner = union_all(ballots).repartition("owner")
-    totals = by_owner.groupBy("owner", "item").agg(F.sum("score").alias("score"))
-    return top_per_group(totals.where("score >= 0"), ["owner"], [F.desc("score"), "item"], count)
+def recommend(baskets: Baskets, count: int, tile_cells: int = TILE_CELLS) -> DataFrame:
+    """Each ``owner``'s best items of those that they don't have, with ``score`` and ``place``."""
+    items = max(baskets.item_count, 1)
+    width = min(max(tile_cells // items, 1), items)
+
+    def best_of_tile(key: tuple, holdings: pa.Table, shares: pa.Table) -> pa.Table:
+        first = key[1].as_py() * width
+        columns = np.arange(first, min(first + width, items))
+        votes = np.zeros((items, len(columns)))
+        votes[shares["a"].to_numpy(), shares["b"].to_numpy() - first] = shares["score"].to_numpy()
+        votes[columns, columns - first] = -np.inf
+
+        holdings = holdings.sort_by("owner")
+        owners, starts = np.unique(holdings["owner"].to_numpy(), return_index=True)
+        best = np.zeros((len(owners), min(count, len(columns))), int)
+        scores = np.zeros(best.shape)
+        for row, held in enumerate(np.split(holdings["item"].to_numpy(), starts)[1:]):
+            totals = votes[held].sum(axis=0)
+            best[row] = np.argsort(-totals, kind="stable")[:count]
+            scores[row] = totals[best[row]]
+        rows, places = np.nonzero(scores >= 0)
+        found = [owners[rows], columns[best[rows, places]].astype(np.int32), scores[rows, places]]
+        return pa.table(found, ["owner", "item", "score"])
+
+    def numbers(below: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(below - 1)))
+
+    stripes = stripe_count(baskets.holdings)
+    held = baskets.holdings.withColumn("stripe", F.pmod(F.hash("owner"), F.lit(stripes)))
+    shares = vote_shares(baskets).withColumn("tile", F.floor(F.col("b") / width).cast("int"))
+    left = held.withColumn("tile", numbers(math.ceil(items / width))).groupBy("stripe", "tile")
+    right = shares.withColumn("stripe", numbers(stripes)).groupBy("stripe", "tile")
+    found = left.cogroup(right).applyInArrow(best_of_tile, "owner bigint, item int, score double")
+    return top_per_group(found, ["owner"], [F.desc("score"), "item"], count)
 
 
 def count_hits(catalog: Lookup, feed: DataFrame, **lists: DataFrame) -> dict[str, int]:
@@ -77,7 +102,7 @@ def recommend_products(clean: DataFrame, feed: DataFrame, path: str, count: int
     """Recommend from ``clean`` alone; report at ``path`` how ``feed`` bears the lists out."""
     baskets = product_baskets(clean)
     popular = most_bought(baskets, count)
-    lists = stage(recommend(baskets, popular, count))
+    lists = stage(recommend(baskets, count))
     by_name = Lookup(baskets.catalog, PRODUCT_KEY)
     hits = count_hits(by_name, feed, hits=lists, hits_of_most_bought=popular)
     report_quality(clean.sparkSession, path, hits)

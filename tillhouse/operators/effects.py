@@ -10,21 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import materialize, stage
-from tillhouse.operators.gram import gram_cells
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.numbering import number_rows
 
-# Up to this many subjects, the system is summed up in one pass and solved as a 32 MiB matrix.
-DIRECT_SOLVE_SUBJECTS = 2048
-
 _MAX_STEPS = 500
-_RESIDUAL_ENERGY = 1e-20
+# The solver stops when the squared residual has fallen to this share of the first one.
+_RELATIVE_ENERGY = 1e-22
 
 
 @dataclass(frozen=True)
@@ -37,12 +32,7 @@ class Effects:
 
 
 def fit_effects(
-    rows: DataFrame,
-    rater: str,
-    subject: Sequence[str],
-    score: str,
-    penalty: float,
-    direct_solve_subjects: int = DIRECT_SOLVE_SUBJECTS,
+    rows: DataFrame, rater: str, subject: Sequence[str], score: str, penalty: float
 ) -> Effects:
     """Fit the effects to rows without nulls. Subjects also get their ``scores`` and ``total``."""
     cells = rows.groupBy(F.col(rater).alias("owner"), *subject).agg(
@@ -51,7 +41,7 @@ def fit_effects(
     cells = stage(cells)
     sums = [F.sum(name).alias(name) for name in ("scores", "total")]
     subjects = number_rows(cells.groupBy(*subject).agg(*sums), "item", start=0)
-    count, mean = subjects.agg(F.count("*"), F.try_divide(F.sum("total"), F.sum("scores"))).first()
+    mean = subjects.agg(F.try_divide(F.sum("total"), F.sum("scores"))).first()[0]
 
     scores, excess = F.col("scores"), F.col("total") - F.col("scores") * F.lit(mean)
     # A rater has one cell per subject at most, however many rows they gave.
@@ -68,10 +58,7 @@ def fit_effects(
     system = entries.groupBy("item").agg(
         (F.sum(scores) + float(penalty)).alias("diagonal"), F.sum("target").alias("target")
     )
-    if count <= direct_solve_subjects:
-        solution = _solve_directly(system, entries, count)
-    else:
-        solution = _solve_by_conjugate_gradients(system, entries)
+    solution = _solve_by_conjugate_gradients(system, entries)
 
     fitted = Lookup(subjects.join(solution, "item").select(*subject, "subject_effect"), subject)
     left_over = F.sum(excess - scores * F.col("subject_effect"))
@@ -81,34 +68,21 @@ def fit_effects(
     return Effects(mean, raters, subjects.drop("item").join(fitted.table, list(subject)))
 
 
-def _solve_directly(system: DataFrame, entries: DataFrame, count: int) -> DataFrame:
-    """Solve (diagonal - Gram matrix of the entries) * effect = target, for few subjects."""
-    cells = gram_cells(entries, count).toArrow()
-    equations = system.toArrow().sort_by("item")
-    a, b = cells["a"].to_numpy(), cells["b"].to_numpy()
-    gram = np.zeros((count, count))
-    gram[a, b] = gram[b, a] = cells["value"].to_numpy()
-    matrix = np.diag(equations["diagonal"].to_numpy()) - gram
-    effects = np.linalg.solve(matrix, equations["target"].to_numpy())
-    solution = pa.table({"item": equations["item"], "subject_effect": effects})
-    return system.sparkSession.createDataFrame(solution)
-
-
 def _solve_by_conjugate_gradients(system: DataFrame, entries: DataFrame) -> DataFrame:
-    """Solve the same system for any number of subjects, with one pass over the entries a step."""
+    """Solve (diagonal - Gram matrix of the entries) * effect = target, one pass to a step."""
     effect, residual, direction, diagonal, value = map(
         F.col, ("subject_effect", "residual", "direction", "diagonal", "value")
     )
 
     def total(rows: DataFrame, term: Column) -> float:
-        return rows.agg(F.sum(term)).first()[0]
+        return rows.agg(F.sum(term)).first()[0] or 0.0
 
     start = system.select("item", diagonal, F.col("target").alias("residual"))
     first_guess = {"subject_effect": F.lit(0.0), "direction": residual / diagonal}
     state = materialize(start.withColumns(first_guess))
-    energy = total(state, residual * residual / diagonal)
+    energy = first_energy = total(state, residual * residual / diagonal)
     for _ in range(_MAX_STEPS):
-        if energy <= _RESIDUAL_ENERGY:
+        if energy <= _RELATIVE_ENERGY * first_energy:
             return state.select("item", effect)
         directed = Lookup(state.select("item", direction), ["item"]).attach(entries, "owner")
         pull = value * F.sum(value * direction).over(Window.partitionBy("owner"))

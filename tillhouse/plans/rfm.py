@@ -34,7 +34,7 @@ SEGMENTS = (
 LAST_SEGMENT = "Hibernating"
 
 _SKETCH_STEPS = 1000
-_EXACT_IN_DOUBLE = 2**53
+_SKETCH_SIZE = 8000
 
 
 @dataclass(frozen=True)
@@ -77,31 +77,30 @@ def exact_cuts(
 
 
 def approximate_cuts(customers: DataFrame, measures: Measures = PROXY_MEASURES) -> Cuts:
-    """Cuts within about a thousandth of the customers, from mergeable sketches and no sort.
+    """Cuts within about a thousandth of the customers, from KLL sketches of 64-bit integers.
 
     The frequency measure must have few values, as one sketch of ids is collected for each.
-    Sketches hold doubles, so values beyond 2**53 are cut exactly instead.
     """
-    sketched = (measures.recency, measures.monetary, "customer_id")
-    customer_count, largest, recency, monetary = customers.agg(
-        F.count("*"),
-        F.max(F.greatest(*(F.abs(F.col(name).cast("double")) for name in sketched))),
-        F.percentile_approx(measures.recency, [0.25, 0.5, 0.75]),
-        F.percentile_approx(measures.monetary, [0.25, 0.5, 0.75]),
-    ).first()
-    if customer_count == 0 or largest >= _EXACT_IN_DOUBLE:
-        return exact_cuts(customers, measures, distinct_edges=False)
 
-    steps = ", ".join(f"{step / _SKETCH_STEPS}D" for step in range(_SKETCH_STEPS + 1))
+    def quantiles(name: str, steps: int) -> Column:
+        ranks = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
+        sketch = F.kll_sketch_agg_bigint(name, _SKETCH_SIZE)
+        return F.when(F.count(name) > 0, F.kll_sketch_get_quantile_bigint(sketch, ranks))
+
+    customer_count, recency, monetary = customers.agg(
+        F.count("*"), quantiles(measures.recency, 4), quantiles(measures.monetary, 4)
+    ).first()
+    if customer_count == 0:
+        return Cuts([], [], [])
     groups = customers.groupBy(measures.frequency).agg(
-        F.count("*"), F.percentile_approx("customer_id", F.expr(f"array({steps})"))
+        F.count("*"), quantiles("customer_id", _SKETCH_STEPS)
     )
     frequency, passed = [], 0
     for value, size, ids in sorted(groups.collect()):
         shares = ((customer_count * k / 4 - passed) / size for k in (1, 2, 3))
         frequency += [(value, ids[round(s * _SKETCH_STEPS)]) for s in shares if 0 < s <= 1]
         passed += size
-    return Cuts(recency, frequency, monetary)
+    return Cuts(recency[1:4], frequency, monetary[1:4])
 
 
 def segment(score_sum: Column, subscriber: Column) -> Column:
