@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import sum_or_zero
+from tillhouse.functions.literals import mapped
 from tillhouse.functions.times import purchase_time, utc_date
-from tillhouse.functions.vocabulary import frequency_bucket
+from tillhouse.functions.vocabulary import FREQUENCY_DAYS, frequency_bucket
 from tillhouse.operators.frames import materialize
-from tillhouse.operators.quantiles import histogram_medians
 from tillhouse.plans.cleaning import new_purchases
 from tillhouse.plans.scoring import customer_rollup
 from tillhouse.plans.segments import SCHEMES
@@ -54,23 +53,32 @@ def cohort_retention(clean_feed: DataFrame) -> DataFrame:
 
 
 def observed_frequency(clean_feed: DataFrame) -> DataFrame:
-    """Per stated frequency bucket: how many days really pass between customers' shopping days."""
-    day = utc_date(purchase_time()).alias("day")
-    days = clean_feed.select("customer_id", day).distinct()
-    # A customer has one row per calendar day, however many purchases they made.
-    day_before = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
-    gaps = days.withColumn("gap", F.datediff("day", day_before))
-    bucket = frequency_bucket(F.col("freq_ordinal")).alias("frequency_bucket")
-    stated = customer_rollup(clean_feed).select("customer_id", bucket)
-    visits = gaps.join(stated, "customer_id")
-    histogram = materialize(visits.groupBy("frequency_bucket", "gap").count())
+    """Per stated interval between purchases: how often its customers really came back.
 
-    count, gap = F.col("count"), F.col("gap")
-    returns = sum_or_zero(F.when(gap.isNotNull(), count))
-    totals = histogram.groupBy("frequency_bucket").agg(
-        (F.sum(count) - returns).alias("customers"),
+    A customer is observed from their first shopping day to the feed's last, whether or not they
+    return. Averaging only the gaps that closed would make every rare buyer look frequent. Those
+    who state no known frequency have a null interval.
+    """
+    day = utc_date(purchase_time()).alias("day")
+    days = clean_feed.select("customer_id", day).distinct().groupBy("customer_id").agg(
+        F.min("day").alias("first"), F.max("day").alias("last"), (F.count("*") - 1).alias("returns")
+    )
+    days = materialize(days)
+    frequency = F.col("frequency_of_purchases")
+    interval = F.min_by(
+        mapped(frequency, FREQUENCY_DAYS, "int"), F.when(frequency.isNotNull(), F.col("row_id"))
+    )
+    stated = customer_rollup(clean_feed, stated_interval_days=interval).withColumn(
+        "frequency_bucket", frequency_bucket(F.col("freq_ordinal"))
+    )
+    observed = F.datediff(days.agg(F.max("last")).scalar(), "first")
+    customers = days.withColumn("observed", observed).join(stated, "customer_id")
+    returns, exposure = F.sum("returns"), F.sum("observed")
+    return customers.groupBy("frequency_bucket", "stated_interval_days").agg(
+        F.count("*").alias("customers"),
+        (F.count_if(F.col("returns") == 0) / F.count("*")).alias("never_returned_share"),
         returns.alias("return_visits"),
-        F.try_divide(F.sum(gap * count), returns).alias("mean_gap_days"),
+        exposure.alias("days_observed"),
+        F.try_divide(returns, exposure).alias("visits_per_day"),
+        F.try_divide(exposure, returns).alias("observed_interval_days"),
     )
-    medians = histogram_medians(histogram.dropna(), ["frequency_bucket"], "gap", "median_gap_days")
-    return totals.join(medians, "frequency_bucket", "left")
