@@ -23,6 +23,8 @@ SCHEMAS = {
     "raw_transactions": dataset.RAW_TRANSACTIONS,
     "purchase_feed": schemas.FEED,
     "export_records": dataset.EXPORT_RECORDS,
+    "purchase_corrections": schemas.CORRECTIONS,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
     "stored_facts": dataset.STORED_FACTS,
     "stored_customers": dataset.STORED_CUSTOMERS,
     "stored_products": schemas.DIM_PRODUCT,
@@ -98,12 +100,16 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         for name, schema in SCHEMAS.items()
         if name.startswith("stored_")
     }
+    fixes = {name: _CHOICES[name] + [None] * 40 for name in schemas.CORRECTABLE_COLUMNS}
+    fixes["row_id"] = [None, 2**62, *range(-200, 1000, 2)]
     return star | {
         "raw_transactions": [
             *draw(_CHOICES, "row_id", range(-200, 1000, 2)), never_rated | {"row_id": 2**62}
         ],
         "purchase_feed": feed + feed[:20] + feed[:1] * 150,
         "export_records": _export_records(choose, draw(_CHOICES, "row_id", range(300))),
+        "purchase_corrections": draw(fixes, "correction_id", range(1500)),
+        "erasure_requests": draw({"customer_id": [None, 5, 7, 0, 2**62]}, "request_id", range(30)),
     }
 
 

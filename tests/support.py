@@ -6,18 +6,20 @@ import csv
 import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.sources import folders
 from tillhouse.sources.dataset import RAW_TRANSACTIONS
 from tillhouse.sources.tables import Table
 
@@ -100,18 +102,41 @@ class Stopped(Exception):
     """Stands in for a job being killed."""
 
 
-@contextmanager
-def stopping_at(table: Table) -> Iterator[None]:
+def stopping_at(table: Table) -> AbstractContextManager:
     """Let writes to the table leave their files behind, unfinished, and stop the job."""
-    write = table._write
+    return mock.patch.object(table, "commit", side_effect=Stopped)
+
+
+def as_a_later_run() -> AbstractContextManager:
+    """Forget which folders this process has made."""
+    return mock.patch("tillhouse.sources.folders._made_in_this_run", _scratch_only())
+
 
-    def write_and_stop(*arguments) -> None:
-        write(*arguments)
-        (max(local_folder(table).iterdir()) / "_SUCCESS").unlink()
-        raise Stopped
+def _scratch_only() -> set[str]:
+    return {path for path in folders._made_in_this_run if "/scratch-" in path}
 
-    with mock.patch.object(table, "_write", write_and_stop):
-        yield
+
+def rows_on_disk(folder: Path | str) -> list[dict]:
+    """The rows of every Parquet file below a folder, whether or not a table still counts it."""
+    paths = Path(str(folder).removeprefix("file:")).rglob("*.parquet")
+    return [row for path in paths for row in pq.ParquetFile(path).read().to_pylist()]
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Collect the physical plan of every query that runs inside the block."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def latest() -> int:
+        spark.range(1).collect()
+        bus.waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    plans, before = [], latest()
+    yield plans
+    found = (store.execution(number) for number in range(before + 1, latest()))
+    ran = (one.get() for one in found if one.isDefined() and one.get().jobs().nonEmpty())
+    plans.extend(one.physicalPlanDescription() for one in ran)
 
 
 def _order(row: Sequence) -> list:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import export_text, feed_frame, rows_of, shoppers
+from tests.support import as_a_later_run, export_text, feed_frame, rows_of, shoppers
 from tillhouse.cli import main
 from tillhouse.sources.database import embedded
 
@@ -51,12 +51,18 @@ def test_a_day_in_the_warehouse(
         monkeypatch.setenv("TILLHOUSE_JDBC_URL", database.options["url"])
         assert rows_of(result_of("publish", root), "revenue") == [(400,)]
 
-    capsys.readouterr()
     assert main(["extract", root, str(tmp_path / "extract")]) == 0
-    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 9
-    assert main(["obsolete", root]) == 0
+    assert spark.read.parquet(str(tmp_path / "extract")).count() == 9
+
+    assert main(["accept", root]) == 1
+    shown = capsys.readouterr()
+    assert "failed checks: fact_transactions, categories" in shown.err and "Midwest" in shown.out
+
+    dropped = warehouse.facts.current_paths()
+    with as_a_later_run():
+        assert main(["setup", root]) == main(["obsolete", root]) == 0
     obsolete = capsys.readouterr().out.split()
-    assert f"{warehouse.facts.path}/000000001-replace" in obsolete
+    assert set(dropped) <= set(obsolete)
     assert set(obsolete).isdisjoint(warehouse.facts.current_paths())
 
 
@@ -64,7 +70,7 @@ def test_bad_data_ends_with_a_message_and_status_1(warehouse, exports, capsys):
     assert main(["run", warehouse.root, exports, "--strict"]) == 1
     assert "1 for promo_code_used" in capsys.readouterr().err
     assert main(["validate", warehouse.root]) == 1
-    assert "lacks the tables dim_customer" in capsys.readouterr().err
+    assert "lacks the tables transactions, dim_customer" in capsys.readouterr().err
 
 
 def test_help_lists_the_queries_with_their_purpose(capsys):

@@ -12,14 +12,18 @@ from tillhouse.queries.catalog import QUERIES
 
 ROWS_WITHOUT_DATA = {
     "cleaning_gate": 8,
+    "erase_customers": 5,
     "fact_null_profile": 1,
+    "guarded_refresh": 3,
     "load_warehouse": 5,
     "not_null_check": 6,
+    "provision_database": 7,
     "reset_warehouse": 58,
     "revenue_summary": 1,
     "unique_key_check": 9,
     "upstream_drift": 14,
     "validation_report": 18,
+    "warehouse_acceptance": 8,
 }
 
 

@@ -12,11 +12,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import duckdb_over, feed_frame, frame, raw_frame, rows_of
+from tests.support import column_of, duckdb_over, feed_frame, frame, raw_frame, rows_of
 from tillhouse.models import customers, ratings, recommendations
 from tillhouse.models.clusters import CENTRE_COLUMNS, cluster_customers
 from tillhouse.models.evaluation import quality_table, with_holdout
 from tillhouse.models.uplift import promo_uplift
+from tillhouse.operators.baskets import Baskets
 from tillhouse.plans.cleaning import clean_purchases
 from tillhouse.plans.sales import approx_distinct_customers
 from tillhouse.plans.scoring import SCORE_COLUMNS
@@ -77,7 +78,7 @@ def test_churn_model(spark, raw, feed, stated, tmp_path):
     assert held_out.churn_probability.mean() == pytest.approx(held_out.churned.mean(), abs=0.07)
     assert reported(spark, tmp_path)["area_under_roc"] == pytest.approx(area)
 
-    rescored = customers.CustomerModel.load(spark, str(tmp_path)).score(clean_purchases(raw))
+    rescored = customers.score_customers(clean_purchases(raw), prediction=str(tmp_path))
     np.testing.assert_allclose(table_of(rescored).prediction, scored.churn_probability)
 
 
@@ -103,11 +104,19 @@ def test_subscription_model_never_sees_a_subscription(spark, raw, tmp_path):
     held_out = scored[scored.held_out]
     assert area_under_roc(held_out.subscriber, held_out.propensity) >= 0.8
 
-    model = customers.CustomerModel.load(spark, str(tmp_path))
-    flipped = model.score(clean.withColumn("subscription_status", ~clean.subscription_status))
+    opposite = clean.withColumn("subscription_status", ~clean.subscription_status)
+    flipped = customers.score_customers(opposite, prediction=str(tmp_path))
     np.testing.assert_allclose(table_of(flipped).prediction, scored.propensity)
 
 
+def test_stored_models_score_newcomers(spark, dataset, stated):
+    scored = table_of(QUERIES["score_with_stored_models"](spark, dataset))
+    everyone = stated("refresh_customer_features").set_index("customer_id")
+    assert scored.is_new.to_dict() == everyone.is_new.to_dict()
+    newcomers = scored[scored.is_new]
+    assert area_under_roc(newcomers.subscriber, newcomers.propensity) >= 0.65
+
+
 def test_rating_model_beats_the_medians_and_ignores_held_out_ratings(spark, raw, stated, tmp_path):
     result = ratings.train_rating_model(raw, str(tmp_path / "a"))
     scored = table_of(result, "row_id")
@@ -179,6 +188,19 @@ def test_customers_with_nearly_everything_get_what_remains(spark, tmp_path):
     assert offered.to_dict() == {2: "GF", 3: "ABCDE"}
 
 
+@pytest.mark.parametrize("tile_cells", [100, recommendations.TILE_CELLS])
+def test_every_pair_of_products_votes_however_the_product_is_tiled(spark, tile_cells):
+    held = np.random.default_rng(0).random((60, 25)) < np.linspace(0.4, 0.05, 25)
+    rows = frame(spark, "owner bigint, name int", np.argwhere(held).tolist())
+    baskets = Baskets.of(rows, "owner", ["name"])
+    held = held[:, column_of(baskets.catalog, "name", "item")].astype(float)
+    votes = held @ (np.ceil(held.T @ held / (held.sum(axis=0)[:, None] + 10) * 2**20) / 2**20)
+    best = np.argsort(np.where(held, np.inf, -votes), axis=1, kind="stable")[:, :5]
+    expected = [(o, p + 1, best[o, p]) for o in np.flatnonzero(held.any(axis=1)) for p in range(5)]
+    lists = recommendations.recommend(baskets, 5, tile_cells)
+    assert rows_of(lists, "owner", "place", "item") == expected
+
+
 def assert_valid_clusters(clusters: pd.DataFrame) -> float:
     """Check that the clusters are a k-means solution; return their share of the total scatter."""
     points = clusters[list(SCORE_COLUMNS)].astype(float)
@@ -235,6 +257,21 @@ def test_uplift_recovers_a_planted_effect_that_a_plain_comparison_reverses(spark
     )
 
 
+def test_uplift_recovers_a_planted_effect_on_later_spend(spark):
+    # Offers leave orders as they are, but five of five double the later spend of 100 dollars.
+    choose, history, later = random.Random(0), [], []
+    for customer in range(600):
+        offers, who = customer % 6, {"customer_id": customer}
+        for flag in ["Yes"] * offers + ["No"] * (5 - offers):
+            amount = choose.randint(38, 42)
+            history.append(who | {"discount_applied": flag, "purchase_amount_usd": amount})
+        spend = round(100 * 2 ** (offers / 5) * choose.lognormvariate(0, 0.05))
+        later.append(who | {"row_id": 10_000 + customer, "purchase_amount_usd": spend})
+    uplift = table_of(promo_uplift(raw_frame(spark, *history), feed_frame(spark, *later)))
+    assert uplift.later_uplift_usd.mean() == pytest.approx(100 / 5, rel=0.12)
+    assert uplift.order_uplift_usd.mean() == pytest.approx(0, abs=0.5)
+
+
 def test_estimated_distinct_customers_are_near_the_exact_counts(spark, dataset):
     exact = duckdb_over(dataset).sql(
         f"""

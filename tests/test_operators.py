@@ -208,8 +208,8 @@ def test_frequent_itemsets_are_exact(baskets, min_owners, candidates_per_task):
     assert named(baskets, sets) == shared_sets(range(2, 13), min_owners)
 
 
-@pytest.mark.parametrize("direct_solve_subjects", [0, 2048])
-def test_effects_minimize_the_penalized_error(spark, direct_solve_subjects):
+@pytest.mark.parametrize("scale", [1, 1e9])
+def test_effects_minimize_the_penalized_error(spark, scale):
     choose = random.Random(3)
     rows = [
         (choose.choice([0, n % 30]), n % 7 // 2, choose.randint(10, 50) / 10) for n in range(900)
@@ -222,7 +222,8 @@ def test_effects_minimize_the_penalized_error(spark, direct_solve_subjects):
     )
 
     ratings = frame(spark, "rater bigint, subject int, score double", rows)
-    effects = fit_effects(ratings, "rater", ["subject"], "score", 5, direct_solve_subjects)
+    scaled = ratings.withColumn("score", ratings.score * scale)
+    effects = fit_effects(scaled, "rater", ["subject"], "score", 5)
     found = rows_of(effects.raters) + rows_of(effects.subjects, "subject", "subject_effect")
-    assert [effect for _, effect in found] == pytest.approx(expected, abs=1e-9)
-    assert effects.mean == pytest.approx(scores.mean())
+    assert [effect / scale for _, effect in found] == pytest.approx(expected, abs=1e-9)
+    assert effects.mean == pytest.approx(scale * scores.mean())

@@ -12,13 +12,15 @@ from tests.awkward_dataset import awkward_tables, write_dataset
 from tests.support import assert_same_table, duckdb_over
 from tillhouse.queries import sql
 from tillhouse.queries.catalog import QUERIES
+from tillhouse.schemas import CORRECTABLE_COLUMNS
 
 STATED = [name for name in QUERIES if sql.has_statement(name)]
 
 
 def with_keys_in_source_order(facts: pa.Table) -> pa.Table:
     """New facts may get their surrogate keys in any order."""
-    return facts.sort_by("row_id").set_column(0, "transaction_sk", facts["transaction_sk"].sort())
+    at = facts.column_names.index("transaction_sk")
+    return facts.sort_by("row_id").set_column(at, "transaction_sk", facts["transaction_sk"].sort())
 
 
 def with_halves_rounded_up(customers: pa.Table, database: DuckDBPyConnection) -> pa.Table:
@@ -76,6 +78,66 @@ def test_whole_job_equals_ingest_followed_by_load(spark, data_dir):
     assert_as_stated(QUERIES["csv_to_warehouse"](spark, data_dir).toArrow(), database, statement)
 
 
+def with_raw_rows(data_dir: str, statement: str) -> DuckDBPyConnection:
+    """The dataset with the statement's result in place of its raw purchases."""
+    database = duckdb_over(data_dir)
+    database.sql(f"CREATE TABLE other_rows AS {statement}")
+    database.sql("CREATE OR REPLACE VIEW raw_transactions AS FROM other_rows")
+    for name in ("fact_transactions", "dim_customer", "dim_product", "dim_location"):
+        database.sql(f"CREATE TABLE {name} AS {sql.statement(name)}")
+    for name in ("customer_features", "rejected_transactions"):
+        database.sql(f"CREATE TABLE {name} AS {sql.statement(name)}")
+    return database
+
+
+def test_nightly_loads_equal_a_full_load_and_keep_the_keys(spark, data_dir):
+    actual = QUERIES["nightly_warehouse_load"](spark, data_dir).toArrow()
+    everything = f"SELECT * EXCLUDE (batch_id) FROM ({sql.statement('append_raw_batches')})"
+    statement = """
+        SELECT row_id, purchase_amount_usd, review_rating, customer_id, age_group, item_purchased,
+            category, state, ['Winter', 'Spring', 'Summer', 'Fall'][season_sk] AS season_name,
+            clv_proxy, rfm_segment
+        FROM fact_transactions JOIN dim_customer USING (customer_sk)
+        JOIN dim_product USING (product_sk) JOIN dim_location USING (location_sk)
+        JOIN customer_features USING (customer_id)
+    """
+    expected = with_raw_rows(data_dir, everything).sql(statement).to_arrow_table()
+    assert_same_table(actual.select(expected.column_names), expected)
+
+    facts = actual.to_pandas()
+    earlier = duckdb_over(data_dir).sql(sql.statement("dim_customer")).to_arrow_table().to_pandas()
+    known = facts.merge(earlier, on="customer_id")
+    assert facts.transaction_sk.is_unique and known.customer_sk_x.equals(known.customer_sk_y)
+
+
+def test_released_rows_end_as_in_a_load_of_the_corrected_table(spark, data_dir):
+    actual = QUERIES["release_rejected_transactions"](spark, data_dir).toArrow()
+    latest = ", ".join(f"arg_max({name}, correction_id) AS {name}" for name in CORRECTABLE_COLUMNS)
+    values = ", ".join(f"coalesce(fix.{n}, raw.{n}) AS {n}" for n in CORRECTABLE_COLUMNS)
+    quarantined = f"SELECT row_id FROM ({sql.statement('rejected_transactions')})"
+    corrected = f"""
+        SELECT raw.* REPLACE ({values}) FROM raw_transactions AS raw LEFT JOIN (
+            SELECT row_id, {latest} FROM purchase_corrections
+            WHERE row_id IN ({quarantined}) GROUP BY row_id
+        ) AS fix USING (row_id)
+    """
+    database = with_raw_rows(data_dir, corrected)
+    database.register("quarantined", duckdb_over(data_dir).sql(quarantined).to_arrow_table())
+    statement = """
+        SELECT row_id, CASE WHEN reason IS NOT NULL THEN 'rejected'
+                WHEN season_sk IS NULL THEN 'unknown_season' ELSE 'loaded' END AS outcome,
+            reason, season_sk, facts.purchase_amount_usd, facts.review_rating,
+            clv_proxy, rfm_segment
+        FROM quarantined JOIN raw_transactions USING (row_id)
+        LEFT JOIN customer_features USING (customer_id)
+        LEFT JOIN rejected_transactions USING (row_id)
+        LEFT JOIN fact_transactions AS facts USING (row_id)
+    """
+    expected = database.sql(statement).to_arrow_table()
+    assert_same_table(actual.select(expected.column_names), expected)
+    assert {"loaded", "rejected"} <= set(actual["outcome"].to_pylist())
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name",

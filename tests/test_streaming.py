@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import re
+import time
 from datetime import date, timedelta
 
 import pytest
@@ -14,28 +17,44 @@ from tests.support import (
     assert_same_table,
     column_of,
     duckdb_over,
+    executed_plans,
     export_text,
     feed_frame,
     raw_frame,
     rows_of,
     stopping_at,
 )
-from tillhouse.jobs.ingest import ingest_exports
+from tillhouse.jobs.incremental import merge_dimensions
+from tillhouse.jobs.ingest import append_feed, ingest_exports
+from tillhouse.jobs.setup import adopt_star, reset_warehouse
 from tillhouse.queries import sql
 from tillhouse.sources.dataset import read_feed, read_raw, read_star
+from tillhouse.sources.export_folder import ExportFolder
 from tillhouse.streaming.customers import CustomerTotals, EngagementTiers, SubscriptionChanges
 from tillhouse.streaming.exports import ExportIngest
+from tillhouse.streaming.job import BATCH_BYTES_SETTING
 from tillhouse.streaming.monitoring import DailyRevenue, QualityMonitor
 from tillhouse.streaming.purchases import CleanPurchases, FactLoad
 
 
+def hold_up(*files):
+    """Date files a month back, as if they had been moved in long after they were written."""
+    for path in files:
+        os.utime(path, (time.time() - timedelta(days=30).total_seconds(),) * 2)
+
+
 @pytest.fixture
 def deliver(tmp_path):
+    """Run a job on one more delivery. All but the first have been held up."""
+
     def to(job, rows=None):
-        landing = str(tmp_path / "landing")
+        landing = tmp_path / "landing"
         if rows is not None:
-            rows.write.mode("append").parquet(landing)
-        job.catch_up(landing)
+            earlier = set(landing.glob("*.parquet"))
+            rows.write.mode("append").parquet(str(landing))
+            if earlier:
+                hold_up(*set(landing.glob("*.parquet")) - earlier)
+        job.catch_up(str(landing))
         return job.result()
 
     return to
@@ -146,7 +165,7 @@ def test_export_stream_loads_each_file_once_and_goes_on_after_a_refusal(warehous
     landing = tmp_path / "landing"
     landing.mkdir()
     (landing / "m.csv").write_text(export_text({}))
-    ingest_exports(warehouse, str(landing))
+    ingest_exports(warehouse, ExportFolder(warehouse.spark, str(landing)))
 
     (landing / "z.csv").write_text(export_text({}, {"color": "two\nlines"}))
     (landing / "bad.csv").write_text(export_text({"customer_id": "x"}))
@@ -157,9 +176,71 @@ def test_export_stream_loads_each_file_once_and_goes_on_after_a_refusal(warehous
 
     assert rows_of(warehouse.raw.read(), "row_id", "file_name", "record_no") == [
         (1, "m.csv", 1),
-        (2, "z.csv", 1),
-        (3, "z.csv", 2),
-        (4, "a.csv", 1),
+        (2**62, "z.csv", 1),
+        (2**62 + 1, "z.csv", 2),
+        (2**62 + 2, "a.csv", 1),
     ]
     verdicts = column_of(warehouse.export_verdicts.read(), "verdict", "file_name")
     assert verdicts == ["accepted", "bad_integers", "accepted", "accepted"]
+
+
+def test_old_empty_and_hidden_exports_are_judged_and_the_feed_loses_no_row(
+    spark, warehouse, tmp_path
+):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    warehouse.raw.replace(raw_frame(spark, {}))
+    (landing / "new.csv").write_text(export_text({"customer_id": 2}))
+    ExportIngest(warehouse).catch_up(str(landing))
+    (landing / "old.csv").write_text(export_text({"customer_id": 3}))
+    (landing / "void.csv").touch()
+    hold_up(landing / "old.csv")
+    ExportIngest(warehouse).catch_up(str(landing))
+    (landing / "_till.csv").write_text(export_text({}))
+    ExportIngest(warehouse).catch_up(str(landing))
+    verdicts = column_of(warehouse.export_verdicts.read(), "verdict", "file_name")
+    assert verdicts == ["hidden_name", "accepted", "accepted", "missing_headers"]
+
+    append_feed(warehouse, feed_frame(spark, {"row_id": 2, "customer_id": 4}))
+    assert sorted(column_of(warehouse.raw.read(), "customer_id")) == [1, 2, 3, 4]
+
+    reset_warehouse(warehouse)
+    ExportIngest(warehouse).catch_up(str(landing))
+    assert column_of(warehouse.raw.read(), "customer_id") == [2, 3]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "log"), [(CustomerTotals, "seen"), (SubscriptionChanges, "history")]
+)
+def test_a_backlog_comes_in_batches_that_read_no_old_history(
+    spark, configure, warehouse, tmp_path, job_type, log
+):
+    configure(BATCH_BYTES_SETTING, 1)
+    landing = str(tmp_path / "landing")
+    for night in range(5):
+        # Each night resends the last row of the night before.
+        rows = feed_frame(spark, *({"row_id": 10 * night + n} for n in range(11)))
+        rows.coalesce(1).write.mode("append").parquet(landing)
+    job = job_type(warehouse)
+    with executed_plans(spark) as plans:
+        job.catch_up(landing)
+    assert len(getattr(job, log).writes()) == 5 and getattr(job, log).read().count() == 51
+    scans = [found for plan in plans for found in re.findall(rf"Location: .*/{log}/.*", plan)]
+    assert scans and not any("entries" in scan or scan.count(f"/{log}/") > 1 for scan in scans)
+    assert not list(tmp_path.rglob("checkpoint/state"))
+
+
+def test_streamed_and_parked_rows_reach_the_star_once_despite_a_stop(
+    spark, dataset, warehouse, deliver
+):
+    adopt_star(warehouse, read_star(spark, dataset))
+    feed = feed_frame(spark, {}, {"season": "Autumn"}, {"customer_id": 2, "location": "Peru"})
+    merge_dimensions(warehouse, feed.limit(1))
+    deliver(FactLoad(warehouse, warehouse.star()), feed)
+    merge_dimensions(warehouse, feed)
+    job = FactLoad(warehouse, warehouse.star())
+    with stopping_at(job.parked), pytest.raises(Stopped):
+        job.settle()
+    job.settle()
+    assert rows_of(warehouse.facts.read().where("row_id > 0"), "row_id") == [(101,), (103,)]
+    assert rows_of(job.parked.read(), "row_id", "season") == [(102, "Autumn")]

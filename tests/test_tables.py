@@ -9,10 +9,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 from pyspark.errors import PySparkException
 
-from tests.support import frame, local_folder, rows_of
+from tests.support import as_a_later_run, frame, local_folder, rows_of, rows_on_disk
 from tillhouse.schemas import BIGINT, STRING, struct
 from tillhouse.sources import folders
-from tillhouse.sources.tables import KeyedTable, Table
+from tillhouse.sources.tables import BucketedTable, Table
 
 SCHEMA = struct(id=BIGINT, name=STRING)
 
@@ -59,15 +59,27 @@ def test_a_tag_cannot_lead_out_of_the_table(spark, table):
         table.replace(frame(spark, SCHEMA, []), "../elsewhere")
 
 
-def test_upserts_keep_the_latest_row_per_key_across_compactions(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], compact_after=3), {}
-    for batch in range(8):
-        changes = {batch % 3: f"v{batch}", 10 + batch: None}
-        table.upsert(frame(spark, SCHEMA, changes.items()), f"batch-{batch}")
-        table.upsert(frame(spark, SCHEMA, [(0, "replayed")]), f"batch-{batch}")
-        expected |= changes
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    table, expected = BucketedTable(spark, str(tmp_path), SCHEMA), {}
+    for batch, keys in enumerate([range(0, 10**6, 10**4), [0, 5], [], [10**4]]):
+        changes = frame(spark, SCHEMA, [(key, f"v{batch}") for key in keys])
+        untouched = table.around(changes).join(changes, "id", "left_anti")
+        table.overwrite(untouched.union(changes), f"batch-{batch}")
+        table.purge()
+        table.overwrite(frame(spark, SCHEMA, [(0, "replayed")]), f"batch-{batch}")
+        expected |= dict.fromkeys(keys, f"v{batch}")
         assert rows_of(table.read()) == sorted(expected.items())
-        assert len(table.tags()) <= 3
+        assert len(rows_on_disk(tmp_path)) == len(expected)
+    assert sum("batch-0" in path for path in table.current_paths()) >= 6
+
+
+def test_only_folders_of_this_run_are_ever_removed(spark, table):
+    table.replace(frame(spark, SCHEMA, [(1, "earlier run")]))
+    with as_a_later_run():
+        for name in ("this run", "current"):
+            table.replace(frame(spark, SCHEMA, [(1, name)]))
+        assert [Path(path).name for path in table.purge()] == ["000000001-replace"]
+    assert sorted(row["name"] for row in rows_on_disk(table.path)) == ["current", "earlier run"]
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder_of_the_session(spark, configure, tmp_path):

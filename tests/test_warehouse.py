@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import re
 from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,24 +14,29 @@ from pyspark.errors import PySparkException
 
 from tests.support import (
     Stopped,
+    as_a_later_run,
     column_of,
+    executed_plans,
     feed_frame,
     frame,
     raw_frame,
     rows_of,
+    rows_on_disk,
     shoppers,
     stopping_at,
 )
 from tillhouse import schemas
 from tillhouse.errors import ConstraintError, DataError, RejectedRowsError
 from tillhouse.jobs import incremental, publish, verify
+from tillhouse.jobs.ingest import append_feed
 from tillhouse.jobs.load import FullLoad
 from tillhouse.jobs.repair import repair_repeated_keys
 from tillhouse.jobs.setup import adopt_star, reset_warehouse
 from tillhouse.plans import integrity, validation
-from tillhouse.plans.cleaning import with_feed
+from tillhouse.plans.cleaning import clean_purchases
+from tillhouse.plans.features import customer_features
 from tillhouse.plans.star import Star, dim_season
-from tillhouse.sources import dataset
+from tillhouse.sources import dataset, folders
 from tillhouse.sources.database import Database, embedded
 from tillhouse.sources.warehouse import Warehouse
 
@@ -89,6 +97,7 @@ def test_reset_leaves_typed_empty_tables_and_the_seasons(spark, warehouse, raw,
     assert {(table, rows) for _, table, _, _, rows in columns if rows} == {("dim_season", 4)}
     assert rows_of(warehouse.seasons.read())[::3] == [(1, "Winter", 1), (4, "Fall", 4)]
     assert warehouse.rejected.read().isEmpty()
+    assert len(rows_on_disk(warehouse.root)) == 4
 
 
 @pytest.mark.usefixtures("either_path")
@@ -110,16 +119,36 @@ def test_a_load_resumed_after_any_stop_equals_an_unbroken_one(spark, warehouse,
     unbroken = Warehouse(spark, str(tmp_path / "unbroken"))
     FullLoad(unbroken, raw, "v2").run()
 
+    warehouse.raw.replace(raw)
     FullLoad(warehouse, raw.where("row_id > 2"), "v1").run()
     for table in (warehouse.products, warehouse.facts, warehouse.features):
         with stopping_at(table), pytest.raises(Stopped):
             FullLoad(warehouse, raw, "v2", resume=True).run()
+        with pytest.raises(DataError, match="the load job .* stopped"):
+            verify.validate_warehouse(warehouse)
     FullLoad(warehouse, raw, "v2", resume=True).run()
     warehouse.require_finished_load()
     assert contents(warehouse) == contents(unbroken)
     assert warehouse.customers.version() == 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_load_reads_raw_twice_shuffles_no_names_and_leaves_no_staging(spark, warehouse, raw):
+    warehouse.raw.replace(raw)
+    scratch = Path(folders.scratch_folder(spark).path.removeprefix("file:"))
+    before = {*scratch.iterdir(), *scratch.parent.iterdir()}
+    with executed_plans(spark) as plans:
+        FullLoad.from_raw_table(warehouse).run()
+    assert sum(bool(re.search("Location: .*/raw/transactions/", plan)) for plan in plans) == 2
+    (fact_write,) = (plan for plan in plans if re.search("Arguments: .*/fact_transactions/", plan))
+    by_customer = r"\) Exchange\n(.*)\nArguments: hashpartitioning\(customer_id"
+    shuffled = "".join(re.findall(by_customer, fact_write))
+    assert "row_id" in shuffled
+    assert not re.search(r"\b(item_purchased|category|location|season)#", shuffled)
+    # All that stays is the returned check.
+    assert len({*scratch.iterdir(), *scratch.parent.iterdir()} - before) <= 1
+
+
 def test_a_half_loaded_star_is_not_extended(spark, warehouse, raw, stored):
     adopt_star(warehouse, stored)
     FullLoad(warehouse, raw, "v1").store_dimensions()
@@ -219,10 +248,18 @@ def test_appending_facts_again_after_a_stop_adds_nothing_twice(spark, warehouse,
         assert column_of(warehouse.left_out.read(), "reason") == ["promo_code_used", "season"]
 
 
-def test_a_refresh_rescores_customers_without_new_purchases(spark, warehouse, raw):
-    before = incremental.refresh_features(warehouse, raw)
-    combined = with_feed(raw, feed_frame(spark, {"customer_id": 99, "previous_purchases": 500}))
-    after, again = (incremental.refresh_features(warehouse, combined) for _ in range(2))
+def test_a_refresh_rescores_customers_without_reading_old_purchases(spark, warehouse, raw):
+    unrated = raw_frame(spark, {"row_id": 50, "customer_id": 3, "review_rating": None})
+    warehouse.raw.replace(raw.union(unrated))
+    before = incremental.refresh_features(warehouse)
+    # These move the median from 4 to 1.1.
+    newcomer = {"customer_id": 99, "previous_purchases": 500, "review_rating": 1.1}
+    append_feed(warehouse, feed_frame(spark, *[newcomer] * 20))
+    with executed_plans(spark) as plans:
+        after, again = (incremental.refresh_features(warehouse) for _ in range(2))
+    assert not any(warehouse.raw.current_paths()[0] in plan for plan in plans)
+    rebuilt = customer_features(clean_purchases(warehouse.raw.read()))
+    assert rows_of(after.drop("is_new")) == rows_of(rebuilt)
     assert rows_of(after.where("is_new"), "customer_id") == [(99,)]
     earlier, later = (f.where("customer_id = 8").first().loyalty_score for f in (before, after))
     assert later < earlier
@@ -246,15 +283,20 @@ def test_repair_keeps_the_lowest_key_and_survives_a_stop(warehouse, stored):
     assert keys == [[2, 6, 8, 9], [1, 6, 7], [1, 3]]
 
 
-def test_a_second_extract_replaces_the_first(stored, tmp_path):
+def test_a_second_extract_replaces_the_first(spark, stored, tmp_path):
     publish.write_extract(stored, str(tmp_path))
-    extract = publish.write_extract(
-        replace(stored, facts=stored.facts.where("transaction_sk >= 20")), str(tmp_path)
-    )
-    assert rows_of(extract.read(), "transaction_sk", "age_group", "item_purchased", "region") == [
+    later = replace(stored, facts=stored.facts.where("transaction_sk >= 20"))
+    extract = publish.write_extract(later, str(tmp_path))
+    assert rows_of(extract, "transaction_sk", "age_group", "item_purchased", "region") == [
         (20, None, None, "Other"),
         (21, "18-25", "Hat", "Midwest"),
     ]
+    assert len(rows_on_disk(tmp_path)) == 2
+
+    with as_a_later_run():
+        publish.write_extract(stored, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 4
+    assert len(rows_on_disk(tmp_path)) == 4 + 2
 
 
 def test_published_values_come_back_unchanged_and_once(spark, warehouse, raw):
@@ -265,11 +307,24 @@ def test_published_values_come_back_unchanged_and_once(spark, warehouse, raw):
             read_back = publish.publish_raw(warehouse.raw.read(), database)
             totals = publish.publish_analytics(warehouse, database)
         assert rows_of(read_back, *raw.columns) == rows_of(raw)
+        described = publish.describe_database(warehouse, database).drop("schema_name")
+        assert ("dim_location", "location_sk", "state", "state", "", 2) in rows_of(described)
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            database.clear(spark, "analytics.dim_customer")
     assert rows_of(totals) == [
         ("Accessories", "Midwest", "Fall", 10, 8, 400, Decimal("38.8"), 6130)
     ]
 
 
+@pytest.mark.parametrize(("url", "kept"), [("jdbc:derby:x", False), ("jdbc:postgresql:x", True)])
+def test_infinite_ratings_become_null_only_where_they_must(spark, monkeypatch, url, kept):
+    monkeypatch.setattr(Database, "create", lambda *_: None)
+    monkeypatch.setattr(publish, "publish_table", lambda _, __, rows: rows)
+    raw = raw_frame(spark, {"review_rating": math.inf})
+    sent = publish.publish_raw(raw, Database({"url": url}))
+    assert sent.first().review_rating == (math.inf if kept else None)
+
+
 def test_a_table_doubled_by_a_retried_task_is_published_again(spark, monkeypatch):
     replace_once, copies = Database.replace, iter([2, 1])
 
