@@ -136,7 +136,7 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     yield plans
     found = (store.execution(number) for number in range(before + 1, latest()))
     ran = (one.get() for one in found if one.isDefined() and one.get().jobs().nonEmpty())
-    plans.extend(one.physicalPlanDescription() for one in ran)
+    plans.extend(one.physicalPlanDescription() or "" for one in ran)
 
 
 def _order(row: Sequence) -> list:

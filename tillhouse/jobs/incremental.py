@@ -104,6 +104,7 @@ def apply_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     suits an adopted star. ``nightly_load`` keeps a warehouse equal to its full load instead.
     """
     require_tables(warehouse)
+    warehouse.require_finished_load(unless="update")
     append_feed(warehouse, feed)
     entry = warehouse.begin("update")
     _append_facts(warehouse, feed)

@@ -35,6 +35,7 @@ def nightly_load(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     customer is described anew if a late purchase turns out to be their first.
     """
     require_tables(warehouse)
+    warehouse.require_finished_load(unless="nightly")
     loaded = warehouse.journal.loaded_raw_version()
     if warehouse.raw.writes()[0].number > loaded:
         raise DataError(f"the raw table of {warehouse.root} was replaced; it needs a full load")

@@ -58,15 +58,21 @@ class Lookup:
     """A table that is computed and measured once, and then joined to rows by ``keys``.
 
     It is broadcast if its measured size allows, and otherwise meets the rows in a ``salted_join``.
-    Pass that join's ``counts`` where they are at hand; without them it has to sample the rows.
+    Pass that join's ``counts`` where they are at hand, or the name of the table's column that holds
+    them; without them it has to sample the rows.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], counts: DataFrame | None = None):
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], counts: DataFrame | str | None = None
+    ):
         self.keys = list(keys)
         self.table, self.size = materialize_with_size(table)
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         self.is_small = self.size.bytes <= int(limit)
         self._counts = counts
+        if isinstance(counts, str):
+            self._counts = self.table.select(*self.keys, F.col(counts).alias("count"))
+            self.table = self.table.drop(counts)
 
     def attach(self, rows: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
         """Add the table's columns to the rows, by a ``left`` or ``inner`` join.

@@ -16,18 +16,19 @@ _BLOCK_BITS = 12
 
 
 def histogram_medians(
-    histogram: DataFrame, keys: Sequence[str], value: str, name: str
+    histogram: DataFrame, keys: Sequence[str], value: str, name: str, with_total: bool = False
 ) -> DataFrame:
     """One row per group with the exact median of ``value`` as the double column ``name``.
 
     Each row of ``histogram`` stands for ``count`` occurrences of a non-null value. An even number
-    of occurrences gives the mean of the middle two.
+    of occurrences gives the mean of the middle two. ``with_total`` adds their number as ``total``.
     """
     count = F.col("count")
     counts = histogram.select(*keys, value, count)
     placed = scan_aggregates(counts, keys, [value], below=SumBefore(count), total=Total(count))
     middle = placed.where(F.col("total").between(2 * F.col("below"), 2 * (F.col("below") + count)))
-    return middle.groupBy(*keys).agg(F.avg(F.col(value).cast("double")).alias(name))
+    groups = middle.groupBy(*keys, "total") if with_total else middle.groupBy(*keys)
+    return groups.agg(F.avg(F.col(value).cast("double")).alias(name))
 
 
 def quartile_edges(rows: DataFrame, measures: Sequence[str]) -> dict[str, list[Fraction]]:

@@ -74,9 +74,9 @@ def rating_histogram(usable: DataFrame) -> DataFrame:
 
 
 def category_medians(histogram: DataFrame) -> DataFrame:
-    """The ``median_rating`` of each rated category of a histogram, which is named ``median_of``."""
+    """Each rated category, as ``median_of``, with its ``median_rating`` and ``total`` ratings."""
     rated = histogram.where("rating IS NOT NULL").withColumnRenamed("category", "median_of")
-    return histogram_medians(rated, ["median_of"], "rating", "median_rating")
+    return histogram_medians(rated, ["median_of"], "rating", "median_rating", with_total=True)
 
 
 def cleaned(screened: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ class Cleaner:
         self._broken_guard = first_broken_guard()
         if histogram is None:
             histogram = rating_histogram(history.where(F.isnull(self._broken_guard)))
-        self.medians = Lookup(category_medians(histogram), ["median_of"])
+        self.medians = Lookup(category_medians(histogram), ["median_of"], counts="total")
 
     def screen(self, raw: DataFrame) -> DataFrame:
         """The raw rows unchanged, plus ``filled_rating`` and the ``reason`` for rejecting them."""

@@ -93,9 +93,10 @@ class Warehouse:
         paired = fixes.attach(rows.selectExpr("row_id", "struct(*) AS sent"), "row_id")
         return paired.selectExpr("coalesce(fixed, sent) AS row").select("row.*")
 
-    def require_finished_load(self) -> None:
-        """Fail if a job stopped half way, leaving tables that don't fit together."""
-        if stopped := self.journal.unfinished():
+    def require_finished_load(self, unless: str | None = None) -> None:
+        """Fail if a job stopped half way, ``unless`` it is the named one, about to go on."""
+        stopped = self.journal.unfinished()
+        if stopped and stopped.job != unless:
             raise DataError(
                 f"the {stopped.job} job on {self.root} stopped before the fact and the features"
                 " were complete; run it again"
@@ -103,9 +104,7 @@ class Warehouse:
 
     def begin(self, job: str) -> Entry:
         """Enter a job that builds on the stored tables. Only its own run may be unfinished."""
-        stopped = self.journal.unfinished()
-        if stopped and stopped.job != job:
-            self.require_finished_load()
+        self.require_finished_load(unless=job)
         return self.journal.begin(job)
 
     def star(self) -> Star:
