@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.samples import ODD_TEXTS, assert_clashes_kept, documents, with_clashes
-from tests.support import duckdb_over, frame, rows_of
+from tests.support import column_of, duckdb_over, frame, rows_of
 from tillhouse.llm import queries
 from tillhouse.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts
 
@@ -27,8 +27,9 @@ def rank_file():
 def ids_of(rank_file):
     lines = map(bytes.split, Path(rank_file).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return plain.encode_ordinary
+    return tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +69,7 @@ def test_odd_rows_round_trip(spark, rank_file, ids_of):
 def test_decoding_gives_raw_bytes_or_null(spark, rank_file, ids_of):
     lists = [ids_of("🧶")[:1], [], None, [1, None], [50256], [-1]]
     rows = frame(spark, "n int, token_ids array<int>", enumerate(lists))
-    part, *others = (found for _, found in rows_of(decode_ids(rows, ByteBpe(rank_file)), "n", "decoded"))
+    part, *others = column_of(decode_ids(rows, ByteBpe(rank_file)), "decoded", "n")
     assert 0 < len(part) < 4 and "🧶".encode().startswith(part)
     assert others == [b"", None, None, None, None]
 
@@ -77,5 +78,6 @@ def test_the_query_matches_tiktoken(spark, dataset, ids_of):
     expected = []
     for doc_id, text in duckdb_over(dataset).sql("SELECT doc_id, text FROM documents").fetchall():
         ids = np.array(ids_of(text), "<u4")
-        expected.append((doc_id, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()))
+        digests = (sha256(data).hexdigest() for data in (ids, text.encode()))
+        expected.append((doc_id, len(ids), *digests))
     assert rows_of(queries.byte_bpe_round_trip(spark, dataset)) == sorted(expected)

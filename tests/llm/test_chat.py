@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, with_clashes
-from tests.support import assert_same_table, duckdb_over, frame, rows_of
+from tests.support import assert_same_table, duckdb_over, frame
 from tillhouse.llm import chat
 from tillhouse.llm.queries import read_table
 
@@ -52,8 +52,9 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
 @pytest.mark.usefixtures("either_path")
 def test_long_conversations_keep_every_turn_once_within_the_budget(spark):
     choose, budget, history = random.Random(1), 60, 20
+    roles = ["user", "assistant"]
     rows = [(1, -1, "system", "rules", 5)] + [
-        (conv_id, n, choose.choice(["user", "assistant"]), f"🧶{n}</s>", choose.choice([0, 3, 9, 70]))
+        (conv_id, n, choose.choice(roles), f"🧶{n}</s>", choose.choice([0, 3, 9, 70]))
         for conv_id in (1, 2)
         for n in range(1500)
     ]

@@ -10,7 +10,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.samples import DOCUMENTS, ODD_TEXTS, assert_clashes_kept, documents, prose, with_clashes
+from tests.llm.samples import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    assert_clashes_kept,
+    documents,
+    prose,
+    with_clashes,
+)
 from tests.support import column_of, duckdb_over, frame, rows_of
 from tillhouse.llm import queries, random_indexing
 from tillhouse.llm.network import TwoLayerNetwork, best_temperature
@@ -33,7 +40,8 @@ TRAINERS = [(train_quality_model, "quality"), (train_toxicity_model, "toxicity")
 def insulting_corpus(spark):
     choose, marks = random.Random(0), [int(n % 4 == 0) for n in range(240)]
     texts = [
-        " ".join([prose(n, 60), *choose.choices(INSULTS, k=2 * mark)]) for n, mark in enumerate(marks)
+        " ".join([prose(n, 60), *choose.choices(INSULTS, k=2 * mark)])
+        for n, mark in enumerate(marks)
     ]
     return documents(spark, texts), frame(spark, LABELS, enumerate(marks))
 
@@ -71,7 +79,8 @@ def test_scores_ignore_held_out_labels_and_metadata(spark, data_root, tmp_path,
 def test_odd_rows_get_a_score(spark, insulting_corpus, train, score):
     docs, labels = insulting_corpus
     odd = documents(spark, ODD_TEXTS)
-    model = train(docs.union(odd), labels.union(frame(spark, LABELS, [(None, 1), (7, None)])), "label")
+    nulls = frame(spark, LABELS, [(None, 1), (7, None)])
+    model = train(docs.union(odd), labels.union(nulls), "label")
     rows = model.score(with_clashes(odd.union(odd), score)).orderBy("doc_id").collect()
     assert_clashes_kept(rows)
     scores = [row[score] for row in rows]

@@ -35,7 +35,7 @@ def by_all_pairs(texts, similarity=Similarity()):
     links = [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
-        if (common := len(a & b)) and 100 * common >= similarity.percent * (len(a) + len(b) - common)
+        if (both := len(a & b)) and 100 * both >= similarity.percent * (len(a) + len(b) - both)
     ]
     roots = smallest_reachable(range(len(sets)), links)
     return [(doc_id, len(own), roots[doc_id]) for doc_id, own in enumerate(sets)]
@@ -86,7 +86,8 @@ def test_large_groups_chains_boilerplate_and_odd_texts(spark, monkeypatch):
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(0, 100), prose(1, 100)
     rows = [(5, text, "a"), (5, text, "a"), (9, f"{text} more", "b"), (None, other, "c")]
-    rows += [(7, other, None), (7, "same id", None), (8, "SAME id", "d"), (1, None, "e"), (2, "", "f")]
+    rows += [(7, other, None), (7, "same id", None), (8, "SAME id", "d")]
+    rows += [(1, None, "e"), (2, "", "f")]
     kept = drop_near_duplicates(with_clashes(frame(spark, DOCUMENTS, rows), "digest")).collect()
     assert sorted((row.doc_id, row.text or "") for row in kept) == sorted(
         [(1, ""), (2, ""), (5, text), (7, other), (7, "same id")]

@@ -31,10 +31,10 @@ def poisson_quantile(share: float, rate: float) -> int:
 def test_counts_invert_the_poisson_distribution_at_small_and_huge_rates(docs):
     mixed = mix_sources(docs, {"web": 1, "books": 3, "rare": 4, "absent": 9}, epochs=2, seed=7)
     rates = {"web": 9004 / 8 / 4000, "books": 9004 * 3 / 8 / 400, "rare": 9004 / 2 / 2}
-    draws = docs.where("source != 'spam'").selectExpr("doc_id", "source", "xxhash64(7, doc_id, text)")
+    draws = docs.selectExpr("doc_id", "source", "xxhash64(7, doc_id, text)")
     expected = [
         (doc_id, copy)
-        for doc_id, source, draw in sorted(draws.collect())
+        for doc_id, source, draw in sorted(draws.where("source != 'spam'").collect())
         for copy in range(poisson_quantile(draw % 2**64 / 2**64, rates[source]))
     ]
     assert rows_of(mixed, "doc_id", "copy") == expected
@@ -57,9 +57,10 @@ def test_the_order_is_one_global_shuffle_that_only_the_seed_changes(docs, config
 
 def test_the_query_weighs_sources_by_the_root_of_their_size(spark, data_root):
     dataset = str(data_root / "sf0.1")
+    docs = queries.read_table(spark, dataset, "documents")
     before, after = (
         dict(rows.groupBy("source").agg(F.sum(F.length("text"))).collect())
-        for rows in (queries.read_table(spark, dataset, "documents"), queries.source_mix(spark, dataset))
+        for rows in (docs, queries.source_mix(spark, dataset))
     )
     scale = sum(before.values()) / sum(map(math.sqrt, before.values()))
     assert after == pytest.approx({name: scale * n**0.5 for name, n in before.items()}, rel=0.35)
@@ -67,7 +68,8 @@ def test_the_query_weighs_sources_by_the_root_of_their_size(spark, data_root):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "x" * 100_000, None), (1, None, None), (2, "", "silent"), *[(3, "same", "web")] * 2]
+    rows = [(None, "x" * 100_000, None), (1, None, None), (2, "", "silent")]
+    rows += [(3, "same", "web")] * 2
     docs = with_clashes(frame(spark, DOCUMENTS, rows), "copy")
     mixed = mix_sources(docs, exponent=1, epochs=20).collect()
     assert_clashes_kept(mixed)

@@ -44,7 +44,7 @@ def test_a_search_meets_each_leaf_once_and_the_right_ones_early():
     assert sorted(forest.search(vectors[0])) == list(range(16 * 128))
     homes, shares, hits = forest.leaves_of(vectors), [], []
     for query in vectors[::200]:
-        is_candidate = np.isin(homes, list(islice(forest.search(query), 48))).any(axis=1)
+        is_candidate = np.isin(homes, list(islice(forest.search(query), 32))).any(axis=1)
         shares.append(is_candidate.mean())
         hits.append(is_candidate[np.argsort(-vectors @ query)[:10]].mean())
     assert np.mean(hits) >= 0.9 and np.mean(shares) < 0.25

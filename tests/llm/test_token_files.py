@@ -19,6 +19,8 @@ from tillhouse.llm import queries, word_encoder
 from tillhouse.llm.grammar import compress
 from tillhouse.llm.token_files import TokenFiles
 
+TRICKY_CHARACTERS = " \n\t\x0b'stlA.,1é\u00a0\u0085\u2003\u3000あ¿\x1c<|>🧶"
+
 
 @pytest.fixture(scope="module")
 def tokenizer_file():
@@ -59,7 +61,7 @@ def test_rules_nest_and_know_their_lengths():
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.text(" \n\t\x0b'stlA.,1é\u00a0\u0085\u2003\u3000あ¿\x1c<|>🧶", max_size=14), max_size=5))
+@given(st.lists(st.text(TRICKY_CHARACTERS, max_size=14), max_size=5))
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, ids_of, texts):
     ids, lengths = encoder.encode(pa.array(texts, pa.string()))
     assert ids.tolist() == [one for text in texts for one in ids_of(text)]
@@ -87,7 +89,8 @@ def test_odd_rows_come_back_in_order_and_by_position(spark, tmp_path, tokenizer_
 
     stream = [one for ids in expected for one in ids]
     for start, end in [(5, 9), (30_000, len(stream) - 2500), (len(stream) - 3, 10**9), (7, 7)]:
-        assert [one for _, ids in rows_of(files.span(start, end)) for one in ids] == stream[start:end]
+        pieces = rows_of(files.span(start, end))
+        assert [one for _, ids in pieces for one in ids] == stream[start:end]
     stored_bytes = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
     assert stored_bytes < np.array(stream, np.uint16).nbytes
 
@@ -107,7 +110,8 @@ def test_a_tokenizer_that_merges_across_words_is_refused(spark, tmp_path):
 
 def test_the_query_matches_the_tokenizer(spark, dataset, ids_of):
     expected, start = [], 0
-    for doc_id, text in duckdb_over(dataset).sql("SELECT doc_id, text FROM documents ORDER BY 1").fetchall():
+    docs = duckdb_over(dataset).sql("SELECT doc_id, text FROM documents ORDER BY doc_id")
+    for doc_id, text in docs.fetchall():
         ids = np.array([*ids_of(text), 0], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)

@@ -92,8 +92,10 @@ def test_canonical_links_and_refreshes_are_read_from_html(spark):
     }
     silent = [
         '<link rel="stylesheet" href="/canonical.css"><a rel="canonical" href="/a">',
-        '<!-- <link rel="canonical" href="/old"> --><script>"<link rel=canonical href=/js>"</script>',
+        '<!-- <link rel="canonical" href="/old"> -->',
+        '<script>"<link rel=canonical href=/js>"</script>',
         None,
     ]
-    pages = frame(spark, PAGES, [(0, "https://a.test/dir/page?v=1", h) for h in [*targets, *silent]])
+    url = "https://a.test/dir/page?v=1"
+    pages = frame(spark, PAGES, [(0, url, html) for html in [*targets, *silent]])
     assert rows_of(declared_aliases(pages), "target") == sorted(zip(targets.values()))

@@ -58,11 +58,11 @@ def format_windows(
 ) -> DataFrame:
     """Cut each conversation at turn boundaries into windows of at most ``budget`` tokens.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. ``tokens``
-    may name a column with each text's true token count, in place of ``estimate_tokens``. A leading
-    system turn opens every window. After it, a later window repeats as many whole preceding turns
-    as fit into ``history`` tokens, and then takes new turns while they fit. There is one row per
-    window:
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored, except
+    that ``tokens`` may name one with each text's true count, in place of ``estimate_tokens``. A
+    leading system turn opens every window. After it, a later window repeats as many whole preceding
+    turns as fit into ``history`` tokens, and then takes new turns while they fit. There is one row
+    per window:
 
     - ``conv_id``, and ``first_turn``: the place of its first new turn in the conversation, from 0.
     - ``text``, ``n_tokens`` and ``n_turns``, of which the first ``n_repeated`` were shown before.
@@ -71,7 +71,8 @@ def format_windows(
     - ``over_budget``: its one new turn doesn't fit beside the system turn. Nothing is truncated.
 
     Null texts and roles are empty. Turns without a number come last, ties go by role and text, and
-    a repeated row is a repeated turn. A row without ``conv_id`` is in no conversation or window.
+    a repeated row is a repeated turn. A row without ``conv_id`` is in no conversation or window,
+    and an empty table has no windows.
     """
     if not 0 <= history < budget:
         raise ValueError("history must be at least 0 and less than the budget")
@@ -84,9 +85,9 @@ def format_windows(
         role.alias("role"),
         text.alias("text"),
         (F.greatest(counted, F.lit(0)) + MARKER_TOKENS).cast("bigint").alias("tokens"),
-        F.xxhash64("turn", role, text).alias("content"),
+        F.monotonically_increasing_id().alias("row"),
     )
-    blocks = by_group_size(rows, "conv_id", "content", partial(_blocks, budget, history))
+    blocks = by_group_size(rows, "conv_id", "row", partial(_blocks, budget, history))
     return _windows(blocks, budget, history)
 
 
@@ -97,7 +98,7 @@ def _blocks(budget: int, history: int, rows: DataFrame, scan: Scan) -> DataFrame
     placed = scan(
         rows,
         ["conv_id"],
-        ["unnumbered", "turn", "role", "text"],
+        ["unnumbered", "turn", "role", "text", "row"],
         place=SumBefore(F.lit(1)),
         start=SumBefore(F.col("tokens")),
         offset=SumBefore(F.length(rendered)),

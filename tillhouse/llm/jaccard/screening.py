@@ -41,8 +41,8 @@ def describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def suspects(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
     """Those of the ``originals``, one described set per digest, that may have a similar set.
 
-    Each ``doc_id`` comes with the ``bands`` in which it may, the ``sparse_band`` if it fills too few
-    segments of one for its allowance, and its ``oddness``: the share of them that are its alone.
+    Each ``doc_id`` comes with the ``bands`` in which it may, a ``sparse_band`` if it fills too few
+    segments for its allowance there, and its ``oddness``: the share of them that are its alone.
     """
     placements = originals.select("doc_id", "digest", F.posexplode("bands")).select("*", "col.*")
     entries = placements.agg(F.sum("filled")).first()[0] or 0
@@ -88,7 +88,8 @@ def _parcels(
 ) -> Iterator[pa.RecordBatch]:
     keys, holders, seen = [], [], set()
     for block in text_blocks(batches):
-        firsts = {one: row for row, one in enumerate(block["holder"].to_pylist()) if one not in seen}
+        of_row = block["holder"].to_pylist()
+        firsts = {holder: row for row, holder in enumerate(of_row) if holder not in seen}
         seen.update(firsts)
         block = block.take(pa.array(firsts.values(), pa.int32()))
         sets = segment(block["text"], similarity)

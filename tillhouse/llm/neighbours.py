@@ -56,15 +56,15 @@ def nearest_neighbours(
 
     Ties go to the smaller id, and a query never finds its own id. Rows take no part if their id or
     vector is null, or the vector is zero or holds a null or non-finite number. Shorter vectors are
-    padded with zeros. A repeated row counts once. Other columns are ignored, and an empty table on
-    either side gives no rows.
+    padded with zeros. A repeated row counts once, and an id with two vectors takes part with both.
+    Other columns are ignored, and an empty table on either side gives no rows.
     """
     spark = vectors.sparkSession
     limit_batches(spark)
     queries = stage(_usable(queries, vec_id, embedding).distinct())
     vectors = stage(_first_copies(_usable(vectors, vec_id, embedding), k + 1))
-    shapes = [rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, vectors)]
-    (n_queries, n_vectors), lengths = zip(*shapes)
+    shape = F.count("*"), F.max(F.size("vector"))
+    (n_queries, n_vectors), lengths = zip(queries.agg(*shape).first(), vectors.agg(*shape).first())
     if not n_queries or not n_vectors:
         return _best(spark.createDataFrame([], _FOUND), k)
 
@@ -86,7 +86,8 @@ def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
     Spark applies such a rank filter before it shuffles too, so copies never crowd one task.
     """
     place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
-    return vectors.withColumn("place", place).where(F.col("place") <= count).drop("place").distinct()
+    firsts = vectors.withColumn("place", place).where(F.col("place") <= count)
+    return firsts.drop("place").distinct()
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -131,7 +132,8 @@ class _Index:
         """The best candidates from the first ``visits`` leaves of each of ``count`` queries."""
         tasks = max(self.cores, math.ceil(count * visits / self.settings.tile_values))
         walk = self._per_vector(partial(_first_leaves, self.forest, visits))
-        return self._score(queries.repartition(tasks, "id").withColumn("leaves", walk), count, k, visits)
+        walked = queries.repartition(tasks, "id").withColumn("leaves", walk)
+        return self._score(walked, count, k, visits)
 
     def _score(self, queries: DataFrame, count: int, k: int, visits: int) -> DataFrame:
         """Meet every block of queries with every shard. Ids are hashed, so tiles are even."""
@@ -175,7 +177,7 @@ def _first_leaves(forest: Forest, visits: int, queries: np.ndarray) -> np.ndarra
 
 
 def _rerank(queries: pa.Table, shard: pa.Table, dimensions: int, k: int) -> pa.Table:
-    """Each query's best vectors of one shard: among its ``leaves`` if it has any, else among all."""
+    """Each query's best vectors of one shard: in its ``leaves`` if it has any, else among all."""
     ids, vectors = shard["id"].to_numpy(), _matrix(shard["vector"], dimensions)
     homes, per_vector = flat_values(shard["leaves"])
     visited, lengths = np.empty(0, np.int32), np.zeros(len(queries), int)

@@ -22,8 +22,8 @@ class TwoLayerNetwork:
         random = np.random.default_rng(0)
         width = inputs.shape[1]
         self.centre, self.scale, self.temperature = np.zeros(width), np.ones(width), 1.0
-        self.first, self.first_bias = random.normal(0, width**-0.5, (width, hidden)), np.zeros(hidden)
-        self.second = np.zeros(hidden)
+        self.first = random.normal(0, width**-0.5, (width, hidden))
+        self.first_bias, self.second = np.zeros(hidden), np.zeros(hidden)
         self.second_bias = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
 
         aside = np.arange(len(labels)) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1

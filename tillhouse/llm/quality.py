@@ -44,8 +44,8 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn word vectors from all documents, and the network from up to ``max_rows`` labelled ones.
 
-    ``labels`` has ``doc_id`` and a 0 or 1 column; ``labelled_sample`` says what becomes of nulls and
-    repeats. Without examples of both classes, every text with a word gets one and the same score.
+    ``labels`` has ``doc_id`` and a 0 or 1 column; ``labelled_sample`` says what becomes of nulls
+    and repeats. Without examples of both classes, all texts with a word get the same score.
     """
     vectors = learn_word_vectors(docs)
 

@@ -83,8 +83,8 @@ def train_toxicity_model(
     chance. So only subwords whose presence depends on the label, at most ``max_subwords``, get a
     vector of their own. That also bounds what is collected per document, however long it is.
 
-    ``labels`` has ``doc_id`` and a 0 or 1 column; ``labelled_sample`` says what becomes of nulls and
-    repeats. Without examples of both classes, every text with a word gets one and the same score.
+    ``labels`` has ``doc_id`` and a 0 or 1 column; ``labelled_sample`` says what becomes of nulls
+    and repeats. Without examples of both classes, all texts with a word get the same score.
     """
     limit_batches(docs.sparkSession)
     with released_staging():
@@ -182,7 +182,8 @@ def _telling_subwords(sample: DataFrame, limit: int) -> np.ndarray:
 
         return term(toxic) + term(texts - toxic)
 
-    all_texts, all_toxic = map(F.lit, sample.agg(F.count("*"), F.count_if(sample.label == 1)).first())
+    totals = sample.agg(F.count("*"), F.count_if(sample.label == 1)).first()
+    all_texts, all_toxic = map(F.lit, totals)
     partial_counts = sample.mapInArrow(_holders, "subword bigint, texts bigint, toxic bigint")
     toxic, texts = F.sum("toxic"), F.sum("texts")
     apart = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
