@@ -51,8 +51,23 @@ def candidate_cells(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     roles = probes.select("leader", "doc_id", F.lit(True).alias("is_probe")).unionByName(
         members.select("leader", "doc_id", F.lit(False).alias("is_probe"))
     )
-    others = roles.where("doc_id != leader").groupBy("leader", "doc_id")
-    return others.agg(F.max("is_probe").alias("is_probe"))
+    return _once(_merged(stage(_once(roles)))).where("doc_id != leader")
+
+
+def _once(roles: DataFrame) -> DataFrame:
+    return roles.groupBy("leader", "doc_id").agg(F.max("is_probe").alias("is_probe"))
+
+
+def _merged(cells: DataFrame) -> DataFrame:
+    """Move each cell into the largest one that its leader probes.
+
+    Near copies that share an edit form many small cells, whose sets meet in their group's anyway.
+    """
+    sizes = stage(cells.groupBy("leader").count())
+    probed = salted_join(cells.where("is_probe"), sizes, ["leader"], "doc_id", sizes)
+    homes = probed.groupBy("doc_id").agg(F.max_by("leader", F.struct("count", "leader")))
+    moved = salted_join(cells, homes.toDF("leader", "home"), ["leader"], "doc_id", sizes)
+    return moved.withColumn("leader", F.coalesce("home", "leader"))
 
 
 def _cheapest_steps(shared: DataFrame) -> DataFrame:
