@@ -80,22 +80,23 @@ def _choose_pairs(sequence: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarr
     bits = min(max(len(sequence).bit_length() - 1, 12), 18)
     one, other = mix(np.arange(2) + 2 * seed).astype(np.uint32) | 1
     hashes = (lefts.view(np.uint32) * one + rights.view(np.uint32) * other) >> 32 - bits
-    slots = hashes.astype(np.intp)
-    counts = np.bincount(slots, minlength=2**bits).clip(max=2 ** (32 - bits) - 1).astype(np.uint32)
-    priorities = counts.take(slots) << bits | hashes
+    slots, table = hashes.astype(np.intp), np.zeros(2**bits, np.uint32)
+    np.add.at(table, slots, np.uint32(1))
+    priorities = np.minimum(table.take(slots, mode="clip"), 2 ** (32 - bits) - 1) << bits | hashes
     starts = np.flatnonzero(_beats_overlaps(priorities) & (priorities >= MIN_USES << bits))
 
-    slots, examples = slots.take(starts), np.empty(2**bits, np.int64)
-    pairs = lefts.take(starts).astype(np.int64) << 32 | rights.take(starts)
-    examples[slots] = pairs
-    is_example = pairs == examples.take(slots)
-    adopted = np.flatnonzero(np.bincount(slots[is_example]) >= MIN_USES)
-    numbers = np.full(2**bits, -1, np.int32)
-    numbers[adopted] = np.arange(len(adopted))
-    which = numbers.take(slots)
-    replaced = np.flatnonzero(is_example & (which >= 0))
-    sides = np.stack([examples[adopted] >> 32, examples[adopted] & 0xFFFFFFFF]).astype(np.int32)
-    return starts.take(replaced), which.take(replaced), sides
+    # The table is used again: for one place of each slot's pair, its uses, and its rule's number.
+    slots = slots.take(starts)
+    table[slots] = starts
+    examples = table.take(slots)
+    is_same = (lefts[starts] == lefts[examples]) & (rights[starts] == rights[examples])
+    table[slots] = 0
+    np.add.at(table, slots, is_same.astype(np.uint32))
+    replaced = np.flatnonzero(is_same & (table.take(slots) >= MIN_USES))
+    starts, slots = starts.take(replaced), slots.take(replaced)
+    adopted = np.flatnonzero(starts == examples.take(replaced))
+    table[slots[adopted]] = np.arange(len(adopted))
+    return starts, table.take(slots), np.stack([lefts[starts[adopted]], rights[starts[adopted]]])
 
 
 def _beats_overlaps(priorities: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tillhouse.llm.arrays import flat_values, list_array, offsets_of
 
 _REMEMBERED_WORDS = 2**20
-_WORDS_PER_CALL = 32
+_WORDS_PER_CALL = 16
 
 
 def check_byte_level(tokenizer_json: str) -> None:
