@@ -8,6 +8,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_PACKED = "packed_"
+
 
 def whole_text(column: str = "text") -> Column:
     """The text as valid UTF-8: null is empty, and a malformed byte sequence becomes U+FFFD."""
@@ -24,18 +26,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def packed_name(name: str) -> str:
+    """What ``pack`` calls a column. No working column has such a name, and it needs no quoting."""
+    return _PACKED + name.encode().hex()
+
+
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
-    """Put all columns into the struct ``row``, beside the working columns."""
-    return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in working.items()))
+    """Rename all columns out of the way, and add the working columns."""
+    return rows.select("*", *working.values()).toDF(*map(packed_name, rows.columns), *working)
 
 
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """Undo ``pack`` and add the results, which replace any columns of the same names."""
-    names = packed.schema["row"].dataType.names
-    holder = "_" * (max(map(len, names)) + 1)
-    values = F.struct(*(column.alias(name) for name, column in results.items()))
-    opened = packed.select("row.*", values.alias(holder)).drop(*results)
-    return opened.select("*", f"{holder}.*").drop(holder)
+    codes = (name.removeprefix(_PACKED) for name in packed.columns if name.startswith(_PACKED))
+    names = (bytes.fromhex(code).decode() for code in codes)
+    kept = {name: F.col(packed_name(name)) for name in names if name.lower() not in results}
+    return packed.select(*(column.alias(name) for name, column in (kept | results).items()))
 
 
 def with_results(rows: DataFrame, **results: Column) -> DataFrame:

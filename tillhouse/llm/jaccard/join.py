@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import pack, whole_text
+from tillhouse.llm.columns import pack, unpack, whole_text
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.jaccard.allocation import candidate_cells
 from tillhouse.llm.jaccard.screening import describe_sets, suspects
@@ -73,7 +73,7 @@ def drop_near_duplicates(
     packed = pack(docs, doc_id=F.col(doc_id).cast("bigint"), text_sha256=_digest(text))
     repeats = Window.partitionBy(*firsts.columns).orderBy(F.lit(0))
     once = packed.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
-    return once.join(firsts, firsts.columns, "left_semi").select("row.*")
+    return unpack(once.join(firsts, firsts.columns, "left_semi"))
 
 
 def _digest(text: str) -> Column:
@@ -87,9 +87,5 @@ def _links(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> Da
     )
     keys = ["first_id", "digest"]
     with_text = doubtful.join(texts.withColumnRenamed("doc_id", "first_id"), keys)
-    candidates = stage(with_text.dropDuplicates(keys).drop(*keys))
-    edges = verified_links(candidate_cells(candidates, similarity), candidates, similarity)
-    for end in edges.columns:
-        names = doubtful.select(F.col("doc_id").alias(end), F.col("first_id").alias(f"first_{end}"))
-        edges = edges.join(names, end).drop(end)
-    return edges
+    candidates = stage(with_text.dropDuplicates(keys).drop("digest"))
+    return verified_links(candidate_cells(candidates, similarity), candidates, similarity)

@@ -1,4 +1,4 @@
-"""Exact comparison of candidates, on their words rather than on hashes, in tiles of bounded size."""
+"""Exact comparison of candidates, on their words and not on hashes, in tiles of bounded size."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ _BYTES_PER_TEXT = 2**10
 
 
 def verified_links(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges that connect exactly what the links among the candidates connect.
+    """Edges between the texts' ``first_id`` that connect exactly what the cells' links connect.
 
     Every set is first compared with its cell's leader, which settles a group of near copies with
     one comparison each. Probes then meet the other sets of their cell, unless both are linked to
@@ -35,7 +35,7 @@ def verified_links(cells: DataFrame, texts: DataFrame, similarity: Similarity) -
     probes = _side(members.where("is_probe"), True, F.col("linked"))
     others = _side(members, False, F.explode(F.sequence(F.lit(0), 1 - F.col("linked"))))
     remaining = _compare_sides(stage(probes.unionByName(others)), texts, similarity)
-    return to_leaders.unionByName(remaining).select("doc_id", "linked_to")
+    return to_leaders.unionByName(remaining).select("first_id", "linked_to")
 
 
 def _side(members: DataFrame, is_left: bool, match: Column) -> DataFrame:
@@ -60,7 +60,7 @@ def _compare_sides(sides: DataFrame, texts: DataFrame, similarity: Similarity) -
         "pmod(hash(doc_id), if(is_left, rows, columns)) AS own",
         "if(is_left, columns, rows) AS copies",
     )
-    copied = placed.join(texts.select("doc_id", "text"), "doc_id").withColumn(
+    copied = placed.join(texts.select("doc_id", "first_id", "text"), "doc_id").withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     )
     tiles = copied.selectExpr(
@@ -68,6 +68,7 @@ def _compare_sides(sides: DataFrame, texts: DataFrame, similarity: Similarity) -
         "if(is_left, own, other) AS row",
         "if(is_left, other, own) AS column",
         "doc_id",
+        "first_id",
         "is_left",
         "text",
     )
@@ -75,7 +76,7 @@ def _compare_sides(sides: DataFrame, texts: DataFrame, similarity: Similarity) -
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, similarity)
 
-    schema = "leader bigint, doc_id bigint, linked_to bigint"
+    schema = "leader bigint, doc_id bigint, first_id bigint, linked_to bigint"
     return tiles.groupBy(*keys, "row", "column").applyInArrow(compare, schema)
 
 
@@ -99,5 +100,5 @@ def _compare_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         joins[roots[similarity.links(common, sizes + sizes[left])]] = True
         roots[joins[roots]] = roots[left]
     linked = np.flatnonzero(ids != ids[roots])
-    columns = [tile["leader"].take(linked), ids[linked], ids[roots[linked]]]
-    return pa.table(columns, ["leader", "doc_id", "linked_to"])
+    found = tile.select(["leader", "doc_id", "first_id"]).take(linked)
+    return found.append_column("linked_to", tile["first_id"].take(roots[linked]))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import let, pack, unpack, whole_text
+from tillhouse.llm.columns import let, pack, packed_name, unpack, whole_text
 from tillhouse.operators.frames import released_staging, stage
 from tillhouse.operators.lookup import salted_join
 from tillhouse.session import released_shuffles
@@ -60,7 +60,7 @@ def remove_frequent_lines(
 
     # Only identical rows share a key here, and adaptive execution splits such a join.
     joined = pack(docs, document=identity).join(removals, "document", "left")
-    joined = joined.withColumn("text", whole_text(f"row.{text}"))
+    joined = joined.withColumn("text", whole_text(packed_name(text)))
     shortened = let(F.split("text", "\n"), lambda lines: _without(lines, F.col("numbers")))
     cleaned = joined.withColumn("clean", F.nvl2("numbers", shortened, "text"))
     enough_words = F.col("clean").rlike(rf"^(?:\s*+\S++){{{limits.min_words}}}")

@@ -39,8 +39,8 @@ def mix_sources(
     text, so neither partitioning nor retries change the result. The texts are shuffled once.
 
     Null sources are one source, which ``weights`` cannot name. Null texts are empty; a source with
-    no characters is not drawn. Ids may be null, and each repeat of a row gets the same draw.
-    Columns named as a result are replaced; all others are kept.
+    no characters is not drawn. Ids may be null, and each repeat of a row gets the same draw. An
+    empty table stays empty. Columns named as a result are replaced; all others are kept.
     """
     if not all(0 <= value < math.inf for value in (epochs, exponent, *(weights or {}).values())):
         raise ValueError("weights, exponent and epochs must be finite and not negative")
@@ -55,16 +55,14 @@ def mix_sources(
     rated = tables.attach(packed, "draw", "inner")
 
     passed = let(_uniform(F.col("draw")), lambda u: F.size(F.filter("cdf", lambda p: p <= u)))
-    # Until the rows are multiplied, ``copy`` holds their number and ``shuffle_key`` the draw.
-    drawn = unpack(
-        rated, repetition_rate=F.col("rate"), copy=F.col("least") + passed, shuffle_key=F.col("draw")
-    )
-    starts = F.when(F.expr("copy > 0"), F.expr(f"sequence(0, copy - 1, {_COPIES_PER_LIST})"))
-    lists = F.transform(starts, lambda first: F.array(first, F.least(first + _COPIES_PER_LIST, "copy")))
-    mixed = (
-        drawn.withColumn("copy", F.explode(lists))
-        .withColumn("copy", F.explode(F.expr("sequence(copy[0], copy[1] - 1)")))
-        .withColumn("shuffle_key", _uniform(F.xxhash64("shuffle_key", "copy")))
+    drawn = rated.withColumn("copies", F.col("least") + passed)
+    lists = F.when(F.expr("copies > 0"), F.expr(f"sequence(0, copies - 1, {_COPIES_PER_LIST})"))
+    in_list = F.expr(f"sequence(first, least(first + {_COPIES_PER_LIST}, copies) - 1)")
+    mixed = unpack(
+        drawn.withColumn("first", F.explode(lists)).withColumn("copy", F.explode(in_list)),
+        repetition_rate=F.col("rate"),
+        copy=F.col("copy"),
+        shuffle_key=_uniform(F.xxhash64("draw", "copy")),
     )
     # The keys are uniform, so even ranges are known without sampling the rows first.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
