@@ -59,6 +59,12 @@ FREQUENCY_DAYS = {
 # The categories of the regular range.
 CATEGORIES = ("Accessories", "Clothing", "Footwear", "Outerwear")
 
+KNOWN_VALUES = {
+    "category": CATEGORIES,
+    "frequency_of_purchases": tuple(FREQUENCY_ORDINALS),
+    "season": SEASONS,
+}
+
 # Reporting buckets by frequency ordinal; lower ordinals are infrequent.
 FREQUENCY_BUCKETS = {4: "Weekly", 3: "Frequent", 2: "Occasional"}
 

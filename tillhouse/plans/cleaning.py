@@ -9,7 +9,12 @@ from tillhouse.functions.codegen import in_own_method
 from tillhouse.functions.conditions import first_match
 from tillhouse.functions.numbers import nan_to_null
 from tillhouse.functions.text import normalize_text, parse_flag
-from tillhouse.functions.vocabulary import age_group, frequency_ordinal, state_region
+from tillhouse.functions.vocabulary import (
+    KNOWN_VALUES,
+    age_group,
+    frequency_ordinal,
+    state_region,
+)
 from tillhouse.operators.groups import not_yet_in
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.quantiles import histogram_medians
@@ -53,10 +58,18 @@ def first_broken_guard() -> Column:
     return first_match((broken, name) for name, broken in broken_guards().items())
 
 
+def _normalized(name: str) -> Column:
+    """Values from a column's vocabulary are normal already, and far cheaper to recognize."""
+    text = F.col(name)
+    if name not in KNOWN_VALUES:
+        return normalize_text(text)
+    return F.when(text.isin(*KNOWN_VALUES[name]), text).otherwise(normalize_text(text))
+
+
 def normalize(rows: DataFrame) -> DataFrame:
     """Parse the flag columns and normalize the text columns, as far as the rows have them."""
     flags = {name: parse_flag(F.col(name)) for name in rows.columns if name in FLAG_COLUMNS}
-    texts = {name: normalize_text(F.col(name)) for name in rows.columns if name in TEXT_COLUMNS}
+    texts = {name: _normalized(name) for name in rows.columns if name in TEXT_COLUMNS}
     return rows.withColumns({name: in_own_method(value) for name, value in (flags | texts).items()})
 
 
