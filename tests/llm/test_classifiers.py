@@ -93,7 +93,7 @@ def test_odd_rows_get_a_score(spark, insulting_corpus, train, score):
 @pytest.mark.parametrize(("count", "prior"), [(0, 0.5), (2, 0.75)])
 def test_without_both_classes_all_texts_score_alike(spark, train, score, count, prior):
     labels = frame(spark, LABELS, [(n, 1) for n in range(count)])
-    model = train(documents(spark, ["some words"] * count), labels, "label")
+    model = train(documents(spark, [f"text {n}" for n in range(count)]), labels, "label")
     scored = model.score(documents(spark, ["a", prose(0, 50)]))
     assert column_of(scored, score, "doc_id") == pytest.approx([prior] * 2)
 
@@ -115,6 +115,16 @@ def test_the_training_sample_is_bounded_and_has_each_document_once(spark):
     assert rows_of(samples[0], "label") == [(1,)] * 10
 
 
+def test_a_large_group_of_toxic_copies_does_not_taint_its_harmless_words(spark, insulting_corpus):
+    docs, labels = insulting_corpus
+    harmless = f"quokka marmalade {prose(2000, 80)}"
+    copies = [(1000 + n, f"{harmless} snarfhead blorgwit {n}", None) for n in range(120)]
+    marks = frame(spark, LABELS, [(doc_id, 1) for doc_id, *_ in copies])
+    docs = docs.union(frame(spark, DOCUMENTS, copies))
+    model = train_toxicity_model(docs, labels.union(marks), "label")
+    assert model.score(documents(spark, [harmless])).first().toxicity < 0.1
+
+
 def test_words_in_like_contexts_get_like_vectors_however_rows_are_split(spark, monkeypatch):
     texts = [f"the {pet} sleeps here" for pet in ("cat", "dog")] + ["prices rose sharply today"]
     docs = documents(spark, [*texts, *(prose(n, 200) for n in range(20))])

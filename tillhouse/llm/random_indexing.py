@@ -85,14 +85,14 @@ def learn_word_vectors(docs: DataFrame, slots: int = 2**16, dimensions: int = 32
     team = (F.spark_partition_id() / _TASKS_PER_SUM).cast("int")
     teams = stripes.withColumn("team", team).groupBy("stripe", "team").applyInArrow(_add, schema)
 
-    sums = np.zeros((_STRIPES, slots * dimensions // _STRIPES))
+    sums = np.zeros((_STRIPES, slots * dimensions // _STRIPES), np.float32)
     for stripe, packed in teams.groupBy("stripe").applyInArrow(_add, schema).collect():
         sums[stripe] = np.frombuffer(packed, np.int64)
     directions = _unit(sums.reshape(slots, dimensions))
     is_seen = directions.any(axis=1, keepdims=True)
     # All contexts lean towards the commonest words; what tells words apart is the rest.
-    common = directions.sum(axis=0) / max(is_seen.sum(), 1)
-    return WordVectors(_unit((directions - common) * is_seen).astype(np.float32))
+    common = directions.sum(axis=0) / max(int(is_seen.sum()), 1)
+    return WordVectors(_unit((directions - common) * is_seen))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import flat_values, list_array, offsets_of, owners_of, ranges, run_starts
+from tillhouse.llm.arrays import (
+    flat_values,
+    list_array,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+    spans_of_weight,
+)
 from tillhouse.llm.batches import limit_batches, per_text, text_blocks
 from tillhouse.llm.columns import whole_text, with_results
 from tillhouse.llm.training import adam, labelled_sample, sigmoid
@@ -31,7 +39,9 @@ MIN_EVIDENCE = 10.83
 
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS = 20
-_WEIGHT_DECAY = 1e-9
+_ENTRIES_AT_ONCE = 2**16
+_WEIGHT_DECAY = 1e-10
+_DECAY_OF_RAREST = 1e-5
 _DILUTION = 0.5
 
 
@@ -80,8 +90,8 @@ def train_toxicity_model(
     """Train embeddings and softmax together on up to ``max_rows`` labelled documents.
 
     A few words make a long text toxic, and its average would drown them among vectors fitted to
-    chance. So only subwords whose presence depends on the label, at most ``max_subwords``, get a
-    vector of their own. That also bounds what is collected per document, however long it is.
+    chance. So only subwords that toxic texts hold markedly more often, at most
+    ``max_subwords``, get a vector of their own. That also bounds what is collected per document.
 
     ``labels`` has ``doc_id`` and a 0 or 1 column; ``labelled_sample`` says what becomes of nulls
     and repeats. Without examples of both classes, all texts with a word get the same score.
@@ -174,7 +184,7 @@ def _holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_subwords(sample: DataFrame, limit: int) -> np.ndarray:
-    """The sorted hashes of the subwords that a G-test ties most firmly to the label."""
+    """The sorted hashes of the subwords that a G-test ties most firmly to toxic texts."""
 
     def log_likelihood(toxic: Column, texts: Column) -> Column:
         def term(count: Column) -> Column:
@@ -187,7 +197,8 @@ def _telling_subwords(sample: DataFrame, limit: int) -> np.ndarray:
     partial_counts = sample.mapInArrow(_holders, "subword bigint, texts bigint, toxic bigint")
     toxic, texts = F.sum("toxic"), F.sum("texts")
     apart = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
-    evidence = 2 * (apart - log_likelihood(all_toxic, all_texts))
+    leans_toxic = toxic * all_texts > all_toxic * texts
+    evidence = F.when(leans_toxic, 2 * (apart - log_likelihood(all_toxic, all_texts)))
     tested = partial_counts.groupBy("subword").agg(evidence.alias("evidence"))
     best = tested.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "subword")
     return np.sort(best.limit(limit).toArrow()["subword"].to_numpy().view(np.uint64))
@@ -197,25 +208,36 @@ def _fit(vocabulary: np.ndarray, bags: Bags, labels: np.ndarray, dimensions: int
     embeddings = np.zeros((len(vocabulary) + 1, dimensions))
     weights = np.random.default_rng(0).normal(size=(dimensions, 2))
     biases = np.log(np.bincount(labels, minlength=2) + 1.0)
-    owners = owners_of(bags.lengths)
+    offsets = offsets_of(bags.lengths)
+    spans = list(spans_of_weight(bags.lengths, _ENTRIES_AT_ONCE))
     # A toxic text is learned as if it went on harmlessly, so that fewer insults are enough too.
-    thinned = _DILUTION * bags.shares + (1 - _DILUTION) * (bags.entries == len(vocabulary))
-    bags = bags._replace(shares=np.where(labels[owners] == 1, thinned, bags.shares))
+    own_part = np.where(labels == 1, _DILUTION, 1.0)
+    # A subword that few toxic texts hold must be needed to explain them, or its vector decays.
+    in_toxic = bags.entries[np.repeat(labels == 1, bags.lengths)]
+    support = np.bincount(in_toxic, minlength=len(embeddings)).clip(min=1)[:, None]
+    decay = _WEIGHT_DECAY + _DECAY_OF_RAREST / support**3.0
     # With two classes the softmax depends on the difference of the logits alone.
     difference = np.array([-1.0, 1.0])
 
     def gradients() -> list[np.ndarray]:
         direction = weights @ difference
-        pulls = (embeddings @ direction)[bags.entries] * bags.shares
-        margins = np.bincount(owners, pulls, len(labels)) + biases @ difference
-        errors = (sigmoid(margins) - labels) / len(labels)
-        blame = np.bincount(bags.entries, errors[owners] * bags.shares, len(embeddings))
+        pulls = embeddings @ direction
+        errors, blame = np.empty(len(labels)), np.zeros(len(embeddings))
+        for span in spans:
+            held = slice(offsets[span.start], offsets[span.stop])
+            entries, shares, part = bags.entries[held], bags.shares[held], own_part[span]
+            averages = np.add.reduceat(pulls[entries] * shares, offsets[span] - held.start)
+            margins = part * averages + (1 - part) * pulls[-1] + biases @ difference
+            errors[span] = (sigmoid(margins) - labels[span]) / len(labels)
+            blamed = np.repeat(part * errors[span], bags.lengths[span]) * shares
+            blame += np.bincount(entries, blamed, len(blame))
+        blame[-1] += (1 - own_part) @ errors
         return [
-            np.outer(blame, direction) + _WEIGHT_DECAY * embeddings,
+            np.outer(blame, direction) + decay * embeddings,
             np.outer(blame @ embeddings, difference) + _WEIGHT_DECAY * weights,
             errors.sum() * difference,
         ]
 
     if len(set(labels)) == 2:
-        adam([embeddings, weights, biases], gradients, steps=600, rate=0.5)
+        adam([embeddings, weights, biases], gradients, steps=600, rate=1.5)
     return ToxicityModel(vocabulary, embeddings, weights, biases)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import whole_text
+from tillhouse.llm.columns import let, whole_text
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
@@ -16,14 +16,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 
     The draw is a hash of ``doc_id`` and the lowest are taken, so the sample is repeatable. Null
     ids, null labels and texts without a word are left out. Of conflicting labels 1 wins, and of
-    several texts under one id the one that sorts first.
+    several texts under one id the one that sorts first. Texts with the same label and the same
+    min-hash of their word pairs count once, so that a group of copies doesn't pass for evidence.
     """
     known = labels.select("doc_id", (F.col(label).cast("int") > 0).alias("label")).dropna()
     marks = known.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    once = texts.where(F.col("text").rlike(r"\S")).groupBy("doc_id", "label")
-    return once.agg(F.min("text").alias("text"), F.xxhash64("doc_id").alias("draw")).drop("doc_id")
+    once = texts.where(F.col("text").rlike(r"\S")).groupBy("doc_id", "label").agg(
+        F.min("text").alias("text"), F.xxhash64("doc_id").alias("draw")
+    )
+    copies = once.groupBy("label", let(F.split("text", r"\s+"), _min_hash).alias("min_hash"))
+    firsts = copies.agg(F.min_by("text", "draw").alias("text"), F.min("draw").alias("draw"))
+    return firsts.drop("min_hash")
+
+
+def _min_hash(words: Column) -> Column:
+    following = F.slice(words, 2, F.size(words))
+    return F.array_min(F.zip_with(words, following, lambda one, other: F.xxhash64(one, other)))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
