@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import let, whole_text
 
+_SHINGLE_WORDS = 5
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """The ``text`` and 0 or 1 ``label`` of at most ``max_rows`` documents, with a random ``draw``.
@@ -17,7 +19,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     The draw is a hash of ``doc_id`` and the lowest are taken, so the sample is repeatable. Null
     ids, null labels and texts without a word are left out. Of conflicting labels 1 wins, and of
     several texts under one id the one that sorts first. Texts with the same label and the same
-    min-hash of their word pairs count once, so that a group of copies doesn't pass for evidence.
+    min-hash of their shingles count once, so that a group of copies doesn't pass for evidence.
     """
     known = labels.select("doc_id", (F.col(label).cast("int") > 0).alias("label")).dropna()
     marks = known.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
@@ -32,8 +34,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 
 
 def _min_hash(words: Column) -> Column:
-    following = F.slice(words, 2, F.size(words))
-    return F.array_min(F.zip_with(words, following, lambda one, other: F.xxhash64(one, other)))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _SHINGLE_WORDS)))
+    return F.array_min(hashes)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
