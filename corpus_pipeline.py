@@ -13,8 +13,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
-from tillhouse.llm.columns import pack, whole_text
+from tillhouse.llm.byte_bpe import ByteBpe, encode_and_decode
+from tillhouse.llm.columns import pack, packed_name, unpack, whole_text
 from tillhouse.llm.jaccard.join import drop_near_duplicates
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.quality import GOOD_FROM, train_quality_model
@@ -27,15 +27,15 @@ from tillhouse.session import build_session, released_shuffles
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are not toxic, null and empty ones included, with all columns."""
     model = train_toxicity_model(*_labelled_corpus(spark, sf_dir))
-    scored = model.score(pack(docs, text=F.col("text")))
-    return scored.where(F.col("toxicity") < TOXIC_FROM).select("row.*")
+    scored = model.score(pack(docs), packed_name("text"))
+    return unpack(scored.where(F.col("toxicity") < TOXIC_FROM))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are good enough, with all columns. Null and empty ones are not."""
     model = train_quality_model(*_labelled_corpus(spark, sf_dir))
-    scored = model.score(pack(docs, text=F.col("text")))
-    return scored.where(F.col("quality") >= GOOD_FROM).select("row.*")
+    scored = model.score(pack(docs), packed_name("text"))
+    return unpack(scored.where(F.col("quality") >= GOOD_FROM))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,14 +45,14 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch that evens out the sources. A repeated document keeps its id."""
-    packed = pack(docs, doc_id=F.col("doc_id"), source=F.col("source"), text=F.col("text"))
-    return mix_sources(packed).select("row.*")
+    columns = {name: packed_name(name) for name in ("doc_id", "source", "text")}
+    return unpack(mix_sources(pack(docs), **columns))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text has no ids."""
     vocabulary = ByteBpe(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return decode_ids(encode_texts(docs, vocabulary), vocabulary).select(
+    return encode_and_decode(docs, vocabulary).select(
         "doc_id",
         "source",
         "token_ids",

@@ -15,7 +15,13 @@ from hypothesis import strategies as st
 from tests.llm.samples import ODD_TEXTS, assert_clashes_kept, documents, with_clashes
 from tests.support import column_of, duckdb_over, frame, rows_of
 from tillhouse.llm import queries
-from tillhouse.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts
+from tillhouse.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    ByteBpe,
+    decode_ids,
+    encode_and_decode,
+    encode_texts,
+)
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +65,7 @@ def test_odd_rows_round_trip(spark, rank_file, ids_of):
     assert_clashes_kept(rows)
     for row in rows:
         assert (row.token_ids, row.decoded) == (ids_of(row.text or ""), (row.text or "").encode())
+    assert encode_and_decode(docs.union(docs), vocabulary).drop("ids_sha256").collect() == rows
     assert encode_texts(docs.limit(0), vocabulary).collect() == []
 
     # These bytes are broken on purpose.

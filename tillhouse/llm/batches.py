@@ -33,10 +33,13 @@ def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[span] for span in text_spans(batch["text"]))
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
+def per_text(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column, pinned: bool = False
+) -> Column:
     """A column that ``compute`` makes from blocks of texts, which must not be null.
 
-    Only the texts go to Python; the row's other columns wait in the JVM.
+    Only the texts go to Python; the row's other columns wait in the JVM. Spark would compute the
+    column anew for each Python function that reads it, unless it is ``pinned``.
     """
     limit_batches(SparkSession.active())
 
@@ -44,4 +47,4 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Co
     def over_blocks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[span]) for span in text_spans(texts)])
 
-    return over_blocks(text)
+    return (over_blocks.asNondeterministic() if pinned else over_blocks)(text)

@@ -6,13 +6,14 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import list_array
@@ -80,12 +81,8 @@ def encode_texts(docs: DataFrame, vocabulary: ByteBpe, text: str = "text") -> Da
     Null and empty texts get no ids, and strings such as ``<|endoftext|>`` are ordinary text. Each
     row is encoded on its own. A column of the result's name is replaced; all others are kept.
     """
-
-    def encode(texts: pa.Array) -> pa.Array:
-        ids = [vocabulary.encode(one) for one in texts.to_pylist()]
-        return list_array(np.concatenate(ids), np.array([len(one) for one in ids]))
-
-    return with_results(docs, token_ids=per_text(encode, "array<int>", whole_text(text)))
+    ids = per_text(partial(_encode_block, vocabulary), "array<int>", whole_text(text), pinned=True)
+    return with_results(docs, token_ids=ids)
 
 
 def decode_ids(rows: DataFrame, vocabulary: ByteBpe, ids: str = "token_ids") -> DataFrame:
@@ -104,16 +101,27 @@ def decode_ids(rows: DataFrame, vocabulary: ByteBpe, ids: str = "token_ids") ->
     return with_results(rows, decoded=decode(ids))
 
 
-def ids_sha256(ids: Column) -> Column:
-    """The hex SHA-256 of a list of ids, taken as little-endian unsigned 32-bit integers."""
+def encode_and_decode(docs: DataFrame, vocabulary: ByteBpe, text: str = "text") -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one Python process, to audit ids as they are made.
+
+    It also adds ``ids_sha256``, the hex digest of the ids as little-endian 32-bit integers.
+    """
+    results = {"token_ids": "array<int>", "ids_sha256": "string", "decoded": "binary"}
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        lists = _encode_block(vocabulary, texts)
+        ids = list(_each(lists))
+        digests = pa.array([hashlib.sha256(one.astype("<u4")).hexdigest() for one in ids])
+        decoded = pa.array([vocabulary.decode(one.tolist()) for one in ids], pa.binary())
+        return pa.StructArray.from_arrays([lists, digests, decoded], list(results))
+
+    found = per_text(round_trip, ", ".join(map(" ".join, results.items())), whole_text(text))
+    return with_results(docs, **{name: found[name] for name in results})
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        packed = (None if one is None else one.astype("<u4") for one in _each(lists))
-        digests = (None if one is None else hashlib.sha256(one).hexdigest() for one in packed)
-        return pa.array(digests, pa.string())
 
-    return digest(ids)
+def _encode_block(vocabulary: ByteBpe, texts: pa.Array) -> pa.Array:
+    ids = [vocabulary.encode(one) for one in texts.to_pylist()]
+    return list_array(np.concatenate(ids), np.array([len(one) for one in ids]))
 
 
 def _each(lists: pa.Array) -> Iterator[np.ndarray | None]:

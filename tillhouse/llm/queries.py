@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, ids_sha256
+from tillhouse.llm.byte_bpe import ByteBpe, encode_and_decode
 from tillhouse.llm.jaccard.join import similarity_groups
 from tillhouse.llm.line_frequency import remove_frequent_lines
 from tillhouse.llm.mixing import mix_sources
@@ -47,11 +47,10 @@ def grammar_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and digest the ids and the decoded bytes."""
     vocabulary = ByteBpe(tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_sha256(F.col("token_ids")).alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
