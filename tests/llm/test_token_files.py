@@ -17,6 +17,7 @@ from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, with_clash
 from tests.support import duckdb_over, frame, rows_of
 from tillhouse.llm import queries, word_encoder
 from tillhouse.llm.grammar import compress
+from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.token_files import TokenFiles
 
 TRICKY_CHARACTERS = " \n\t\x0b'stlA.,1é\u00a0\u0085\u2003\u3000あ¿\x1c<|>🧶"
@@ -116,3 +117,11 @@ def test_the_query_matches_the_tokenizer(spark, dataset, ids_of):
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert rows_of(queries.grammar_token_files(spark, dataset)) == expected
+
+
+def test_a_mixed_epoch_keeps_its_shuffled_order(spark, tmp_path):
+    epoch = mix_sources(documents(spark, [f"text {n}" for n in range(60)]), epochs=2)
+    files = TokenFiles(spark, str(tmp_path / "tokens"))
+    files.write(epoch, queries.tokenizer_file("byte_bpe_50k.json"), order_by=["shuffle_key"])
+    stored = [row.doc_id for row in files.documents().orderBy("start").collect()]
+    assert stored == [row.doc_id for row in epoch.collect()] != sorted(stored)

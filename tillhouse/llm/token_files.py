@@ -8,7 +8,7 @@ a run of shards, and ``parts`` says where in the stream each part starts.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -56,23 +56,29 @@ class TokenFiles:
         shard_tokens: int = 2**18,
         doc_id: str = "doc_id",
         text: str = "text",
+        order_by: Sequence[str] = (),
     ) -> None:
         """Encode each whole text, append ``end_id`` and store the ids in ascending document order.
 
+        Documents are ordered by the columns in ``order_by``, and then by id. Name ``shuffle_key``
+        there to keep the order of a mixed epoch.
+
         The folder must not hold token files yet. A shard takes whole documents up to
         ``shard_tokens`` ids, or one longer document. A null or empty text is the end id alone.
-        Null ids come first, equal ids go by a hash of their text, and each repeat of a row is
+        Nulls come first, equal ids go by a hash of their text, and each repeat of a row is
         stored. Other columns are ignored, and no rows give a readable, empty stream.
         """
         tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
         check_byte_level(tokenizer_json)
-        rows = docs.select(F.col(doc_id).cast("bigint"), whole_text(text)).toDF("doc_id", "text")
+        keys = [f"key_{number}" for number in range(len(order_by))]
+        rows = docs.select(F.col(doc_id).cast("bigint"), whole_text(text), *order_by)
+        rows = rows.toDF("doc_id", "text", *keys)
         cores = self.spark.sparkContext.defaultParallelism
-        order = F.col("doc_id"), F.xxhash64("text")
+        order = *keys, "doc_id", F.xxhash64("text")
         parts = rows.repartitionByRange(max(task_count(rows) // _SPLITS_PER_PART, cores), *order)
         ordered = parts.sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
         encode = partial(_encode_part, tokenizer_json, end_id, shard_tokens)
-        shards = ordered.mapInArrow(encode, _SHARDS)
+        shards = ordered.drop(*keys).mapInArrow(encode, _SHARDS)
         shards.write.options(**_ROW_GROUPS).parquet(f"{self.path}/shards")
 
         sizes = sorted(self._table("shards", _SHARDS).groupBy("part").sum("n_tokens").collect())
