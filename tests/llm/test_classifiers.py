@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tests.llm.samples import (
     with_clashes,
 )
 from tests.support import column_of, duckdb_over, frame, rows_of
-from tillhouse.llm import queries, random_indexing
+from tillhouse.llm import queries, random_indexing, toxicity
 from tillhouse.llm.network import TwoLayerNetwork, best_temperature
 from tillhouse.llm.quality import GOOD_FROM, train_quality_model
 from tillhouse.llm.toxicity import TOXIC_FROM, train_toxicity_model
@@ -125,6 +126,40 @@ def test_a_large_group_of_toxic_copies_does_not_taint_its_harmless_words(spark,
     assert model.score(documents(spark, [harmless])).first().toxicity < 0.1
 
 
+def test_edited_copies_of_a_long_toxic_text_hide_no_insult(spark):
+    # Made up for the test: a third of the rows are one text of 1,500 words, each with 1% changed.
+    choose = random.Random(2)
+    invented = ["".join(choose.choices(ascii_lowercase, k=8)) for _ in range(1465)]
+    insults, harmless = invented[:15], invented[15:]
+    marks = [int(n % 4 == 0) for n in range(600)]
+    texts = [prose(n, 60) + f" {insults[n % 15]}" * 2 * mark for n, mark in enumerate(marks)]
+    for _ in range(300):
+        words = harmless + insults[:1] * 50
+        for place in choose.sample(range(len(words)), 15):
+            words[place] = f"edit{choose.randrange(10**6)}"
+        texts.append(" ".join(words))
+    labels = frame(spark, LABELS, enumerate(marks + [1] * 300))
+    model = train_toxicity_model(documents(spark, texts), labels, "label")
+
+    toxic = [prose(3000 + n, 60) + f" {insults[n % 15]}" * 2 for n in range(30)]
+    clean = [" ".join(harmless), *(prose(4000 + n, 60) for n in range(29))]
+    scores = column_of(model.score(documents(spark, toxic + clean)), "toxicity", "doc_id")
+    assert [score >= TOXIC_FROM for score in scores] == [True] * 30 + [False] * 30
+    assert scores[30] < 0.1
+
+
+def test_gradients_summed_in_tasks_give_the_same_scores(spark, insulting_corpus, monkeypatch):
+    def scores() -> list[float]:
+        model = train_toxicity_model(*insulting_corpus, "label")
+        return column_of(model.score(insulting_corpus[0]), "toxicity", "doc_id")
+
+    monkeypatch.setattr(toxicity, "_STEPS", 4)
+    expected = scores()
+    monkeypatch.setattr(toxicity, "_LOCAL_BAG_BYTES", 0)
+    monkeypatch.setattr(toxicity, "_TEXT_BYTES_PER_TASK", 30_000)
+    assert scores() == pytest.approx(expected, abs=1e-6) and np.ptp(expected) > 0.1
+
+
 def test_words_in_like_contexts_get_like_vectors_however_rows_are_split(spark, monkeypatch):
     texts = [f"the {pet} sleeps here" for pet in ("cat", "dog")] + ["prices rose sharply today"]
     docs = documents(spark, [*texts, *(prose(n, 200) for n in range(20))])

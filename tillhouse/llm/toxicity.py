@@ -1,12 +1,16 @@
 """A toxicity classifier: averaged subword embeddings into a linear softmax (Joulin et al.).
 
 A word is the bag of its character n-grams, so a misspelling that training never saw still shares
-most of its vectors with the word it imitates.
+most of its embeddings with the word it imitates. Every n-gram is hashed into one table of buckets.
+
+A softmax over two classes sees only the difference of its logits. So embeddings of any width that
+start at zero grow along one direction, and only their coordinate in that direction is stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -14,53 +18,93 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import (
-    flat_values,
-    list_array,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_starts,
-    spans_of_weight,
-)
+from tillhouse.llm.arrays import offsets_of, owners_of, ranges, run_starts
 from tillhouse.llm.batches import limit_batches, per_text, text_blocks
 from tillhouse.llm.columns import whole_text, with_results
-from tillhouse.llm.training import adam, labelled_sample, sigmoid
+from tillhouse.llm.sample_groups import once_per_group
+from tillhouse.llm.training import dot, labelled_texts, lbfgs, sigmoid
 from tillhouse.llm.words import Words
 from tillhouse.operators.frames import released_staging, stage
 
 TOXIC_FROM = 0.7
 SUBWORD_LENGTHS = range(3, 7)
-# The G statistic from which a subword gets its own vector. By chance, one in a thousand reaches it.
-MIN_EVIDENCE = 10.83
+BUCKET_BITS = 21
 
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_SIEVE_BITS = 20
-_ENTRIES_AT_ONCE = 2**16
-_WEIGHT_DECAY = 1e-10
-_DECAY_OF_RAREST = 1e-5
+# The G statistic around which weight decay eases. By chance, one subword in a thousand reaches it.
+_FIRM_EVIDENCE = 10.83
+_WIDEST_SPREAD = 1e4
+_SOFTMAX_DECAY = 16.0
 _DILUTION = 0.5
+_STEPS = 60
+_TEXT_BYTES_PER_TASK = 8 * 2**20
+# Larger bags stay on the executors, which then sum the gradient of every step.
+_LOCAL_BAG_BYTES = 256 * 2**20
 
 
-class Bags(NamedTuple):
-    """Texts as sparse rows: the ``shares`` that the vocabulary's ``entries`` have in each bag."""
+class Lists(NamedTuple):
+    """Lists of these ``lengths``, whose ``members`` are places in another array."""
 
-    entries: np.ndarray
-    shares: np.ndarray
+    members: np.ndarray
     lengths: np.ndarray
 
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each list, the sum of its members' values."""
+        sums, filled = np.zeros(len(self.lengths)), self.lengths > 0
+        starts = offsets_of(self.lengths)[:-1][filled]
+        sums[filled] = np.add.reduceat(values.take(self.members), starts)
+        return sums
+
+    def pass_down(self, amounts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Add each list's amount to the totals of its members, in place."""
+        np.add.at(totals, self.members, np.repeat(amounts, self.lengths))
+        return totals
+
+
+class Bags:
+    """All subwords of a block of texts, with what repeats held once.
+
+    A text lists its words, a word its stems, and a stem the buckets of the n-grams that start at
+    one place. ``sizes`` counts each text's subwords.
+    """
+
+    def __init__(self, texts: pa.Array):
+        words = Words(pc.utf8_lower(texts))
+        stems, owners = _subwords(words)
+        kind, buffers = pa.binary(4 * len(SUBWORD_LENGTHS)), [None, pa.py_buffer(stems.tobytes())]
+        encoded = pa.Array.from_buffers(kind, len(stems), buffers).dictionary_encode()
+        codes, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.intp)
+        examples[codes] = np.arange(len(codes))
+        distinct = stems[examples]
+        self.stems = Lists(distinct[distinct >= 0], (distinct >= 0).sum(axis=1, dtype=np.int8))
+        self.words = Lists(codes, np.bincount(owners))
+        self.texts = Lists(words.codes, words.counts)
+        self.sizes = self.texts.sums(self.words.sums(self.stems.lengths.astype(float)))
+        self.nbytes = sum(array.nbytes for array in (*self.stems, *self.words, *self.texts))
+
+    def averages(self, embeddings: np.ndarray) -> np.ndarray:
+        """Each text's mean embedding, or 0 if it has no word."""
+        sums = self.texts.sums(self.words.sums(self.stems.sums(embeddings)))
+        return sums / self.sizes.clip(min=1)
+
+    def blame(self, errors: np.ndarray, buckets: np.ndarray) -> None:
+        """Share out each text's error among its subwords, and add the shares to their buckets."""
+        words, stems = np.zeros(len(self.words.lengths)), np.zeros(len(self.stems.lengths))
+        self.texts.pass_down(errors / self.sizes.clip(min=1), words)
+        self.stems.pass_down(self.words.pass_down(words, stems), buckets)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """One embedding per sorted hash in ``vocabulary``, and a last one for all other subwords."""
+    """One embedding per bucket; and the softmax's weight and bias, toxic less harmless."""
 
-    vocabulary: np.ndarray
     embeddings: np.ndarray
-    weights: np.ndarray
-    biases: np.ndarray
+    weight: float
+    bias: float
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``toxicity``, the probability that a whole text is toxic. Nothing is shuffled.
@@ -71,57 +115,57 @@ class ToxicityModel:
         return with_results(docs, toxicity=per_text(self._score_block, "double", whole_text(text)))
 
     def _score_block(self, texts: pa.Array) -> pa.Array:
-        bags = _bags(self.vocabulary, texts)
-        averages = np.zeros((len(texts), self.embeddings.shape[1]))
-        weighted = self.embeddings[bags.entries] * bags.shares[:, None]
-        np.add.at(averages, owners_of(bags.lengths), weighted)
-        clean, toxic = (averages @ self.weights + self.biases).T
-        return pa.array(sigmoid(toxic - clean) * (bags.lengths > 0))
+        bags = Bags(texts)
+        margins = self.weight * bags.averages(self.embeddings) + self.bias
+        return pa.array(sigmoid(margins) * (bags.sizes > 0))
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    label: str = "toxic",
-    max_rows: int = 20_000,
-    max_subwords: int = 4096,
-    dimensions: int = 16,
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 20_000
 ) -> ToxicityModel:
     """Train embeddings and softmax together on up to ``max_rows`` labelled documents.
 
-    A few words make a long text toxic, and its average would drown them among vectors fitted to
-    chance. So only subwords that toxic texts hold markedly more often, at most
-    ``max_subwords``, get a vector of their own. That also bounds what is collected per document.
+    A few words make a long text toxic, and its average would drown them among embeddings fitted to
+    chance. So the less firmly a subword is tied to toxic texts, the more its embedding decays; none
+    is left out. Near copies with one label count once, so that they don't pass for evidence.
 
-    ``labels`` has ``doc_id`` and a 0 or 1 column; ``labelled_sample`` says what becomes of nulls
+    ``labels`` has ``doc_id`` and a 0 or 1 column; ``labelled_texts`` says what becomes of nulls
     and repeats. Without examples of both classes, all texts with a word get the same score.
     """
     limit_batches(docs.sparkSession)
     with released_staging():
-        sample = stage(labelled_sample(docs, labels, label, max_rows))
-        vocabulary = _telling_subwords(sample, max_subwords)
-        kind = "entries array<int>, shares array<float>"
-        bag = per_text(partial(_bag_column, vocabulary), kind, sample.text).alias("bag")
-        rows = sample.select("draw", "label", bag).toArrow().sort_by("draw").flatten()
-    bags = Bags(flat_values(rows["bag.entries"])[0], *flat_values(rows["bag.shares"]))
-    return _fit(vocabulary, bags, rows["label"].to_numpy(), dimensions)
+        sample = once_per_group(stage(labelled_texts(docs, labels, label, max_rows)))
+        texts, toxic, text_bytes = sample.agg(
+            F.count("*"), F.count_if(sample.label == 1), F.sum(F.octet_length("text"))
+        ).first()
+        if toxic in (0, texts):
+            odds = (toxic + 1) / (texts - toxic + 1)
+            return ToxicityModel(np.zeros(2**BUCKET_BITS), 0.0, np.log(odds))
+        with _loss_over(sample.repartition(text_bytes // _TEXT_BYTES_PER_TASK + 1)) as loss_of:
+            return _fit(loss_of, *_evidence(sample, texts, toxic))
 
 
 def _subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of each distinct word between boundary marks, and the word of each."""
+    """The buckets of the n-grams of each distinct word between boundary marks; each row's word.
+
+    A row holds the n-grams that start at one place, with -1 where the word ends too soon.
+    """
     spellings = words.vocabulary.to_numpy(zero_copy_only=False)
     marked = f" {'  '.join(spellings)} " if len(spellings) else ""
     points = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
     owners = owners_of(pc.utf8_length(words.vocabulary).to_numpy() + 2)
-    hashes, found = np.ones(len(points), np.uint64), []
+    hashes = np.ones(len(points), np.uint64)
+    buckets = np.full((len(points), len(SUBWORD_LENGTHS)), -1, np.int32)
     for length in range(1, SUBWORD_LENGTHS.stop):
         last = points[length - 1 :]
         hashes = hashes[: len(last)]
         hashes = (hashes ^ hashes >> 29 ^ last) * _HASH_FACTOR
         if length in SUBWORD_LENGTHS:
-            inside = np.flatnonzero(owners[: len(last)] == owners[length - 1 :])
-            found.append((hashes[inside], owners[inside]))
-    return tuple(map(np.concatenate, zip(*found)))
+            inside = owners[: len(last)] == owners[length - 1 :]
+            found = (hashes >> 64 - BUCKET_BITS).astype(np.int32)
+            buckets[: len(last), length - SUBWORD_LENGTHS.start] = np.where(inside, found, -1)
+    starts = np.flatnonzero(buckets[:, 0] >= 0)
+    return buckets.take(starts, axis=0), owners[starts]
 
 
 def _count_in_texts(
@@ -137,54 +181,26 @@ def _count_in_texts(
     return *np.divmod(pairs[starts], 2**32), np.diff(starts, append=len(pairs))
 
 
-def _bags(vocabulary: np.ndarray, texts: pa.Array) -> Bags:
-    words = Words(pc.utf8_lower(texts))
-    hashes, hash_words = _subwords(words)
-    sizes = np.bincount(hash_words, minlength=len(words.vocabulary))[words.codes]
-    totals = np.bincount(words.owners, sizes, len(texts))
-
-    # Few subwords are in the vocabulary, and a table of leading bits rules out nearly all others.
-    sieve = np.zeros(2**_SIEVE_BITS, bool)
-    sieve[vocabulary >> 64 - _SIEVE_BITS] = True
-    likely = np.flatnonzero(sieve[(hashes >> 64 - _SIEVE_BITS).view(np.int64)])
-    known = likely[np.isin(hashes[likely], vocabulary)]
-    entries = np.searchsorted(vocabulary, hashes[known])
-    owners, entries, counts = _count_in_texts(words, entries, hash_words[known])
-
-    rest = totals - np.bincount(owners, counts, len(texts))
-    has_rest = np.flatnonzero(rest)
-    ends = np.searchsorted(owners, has_rest, "right")
-    owners = np.insert(owners, ends, has_rest)
-    shares = np.insert(counts, ends, rest[has_rest]) / totals[owners]
-    lengths = np.bincount(owners, minlength=len(texts))
-    return Bags(np.insert(entries, ends, len(vocabulary)), shares, lengths)
-
-
-def _bag_column(vocabulary: np.ndarray, texts: pa.Array) -> pa.Array:
-    entries, shares, lengths = _bags(vocabulary, texts)
-    lists = [list_array(one, lengths) for one in (entries.astype("i4"), shares.astype("f4"))]
-    return pa.StructArray.from_arrays(lists, ["entries", "shares"])
-
-
 def _holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block and subword: how many texts hold it, and how many of those are toxic."""
+    """Per block and bucket: how many texts hold it, and how many of those are toxic."""
     for block in text_blocks(batches):
         words = Words(pc.utf8_lower(block["text"]))
-        hashes, hash_words = _subwords(words)
-        distinct = pa.array(hashes.view(np.int64)).dictionary_encode()
-        owners, held, _ = _count_in_texts(words, distinct.indices.to_numpy(), hash_words)
+        stems, stem_words = _subwords(words)
+        distinct = pa.array(stems[stems >= 0]).dictionary_encode()
+        bucket_words = np.repeat(stem_words, (stems >= 0).sum(axis=1))
+        owners, held, _ = _count_in_texts(words, distinct.indices.to_numpy(), bucket_words)
         size, is_toxic = len(distinct.dictionary), block["label"].to_numpy()[owners] == 1
         yield pa.record_batch(
             {
-                "subword": distinct.dictionary,
+                "bucket": distinct.dictionary,
                 "texts": np.bincount(held, minlength=size),
                 "toxic": np.bincount(held[is_toxic], minlength=size),
             }
         )
 
 
-def _telling_subwords(sample: DataFrame, limit: int) -> np.ndarray:
-    """The sorted hashes of the subwords that a G-test ties most firmly to toxic texts."""
+def _evidence(sample: DataFrame, n_texts: int, n_toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every bucket that the sample holds, and its G statistic if it leans toxic, or else 0."""
 
     def log_likelihood(toxic: Column, texts: Column) -> Column:
         def term(count: Column) -> Column:
@@ -192,52 +208,70 @@ def _telling_subwords(sample: DataFrame, limit: int) -> np.ndarray:
 
         return term(toxic) + term(texts - toxic)
 
-    totals = sample.agg(F.count("*"), F.count_if(sample.label == 1)).first()
-    all_texts, all_toxic = map(F.lit, totals)
-    partial_counts = sample.mapInArrow(_holders, "subword bigint, texts bigint, toxic bigint")
+    all_texts, all_toxic = F.lit(n_texts), F.lit(n_toxic)
+    partial_counts = sample.mapInArrow(_holders, "bucket int, texts bigint, toxic bigint")
     toxic, texts = F.sum("toxic"), F.sum("texts")
     apart = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
     leans_toxic = toxic * all_texts > all_toxic * texts
     evidence = F.when(leans_toxic, 2 * (apart - log_likelihood(all_toxic, all_texts)))
-    tested = partial_counts.groupBy("subword").agg(evidence.alias("evidence"))
-    best = tested.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "subword")
-    return np.sort(best.limit(limit).toArrow()["subword"].to_numpy().view(np.uint64))
-
-
-def _fit(vocabulary: np.ndarray, bags: Bags, labels: np.ndarray, dimensions: int) -> ToxicityModel:
-    embeddings = np.zeros((len(vocabulary) + 1, dimensions))
-    weights = np.random.default_rng(0).normal(size=(dimensions, 2))
-    biases = np.log(np.bincount(labels, minlength=2) + 1.0)
-    offsets = offsets_of(bags.lengths)
-    spans = list(spans_of_weight(bags.lengths, _ENTRIES_AT_ONCE))
-    # A toxic text is learned as if it went on harmlessly, so that fewer insults are enough too.
-    own_part = np.where(labels == 1, _DILUTION, 1.0)
-    # A subword that few toxic texts hold must be needed to explain them, or its vector decays.
-    in_toxic = bags.entries[np.repeat(labels == 1, bags.lengths)]
-    support = np.bincount(in_toxic, minlength=len(embeddings)).clip(min=1)[:, None]
-    decay = _WEIGHT_DECAY + _DECAY_OF_RAREST / support**3.0
-    # With two classes the softmax depends on the difference of the logits alone.
-    difference = np.array([-1.0, 1.0])
-
-    def gradients() -> list[np.ndarray]:
-        direction = weights @ difference
-        pulls = embeddings @ direction
-        errors, blame = np.empty(len(labels)), np.zeros(len(embeddings))
-        for span in spans:
-            held = slice(offsets[span.start], offsets[span.stop])
-            entries, shares, part = bags.entries[held], bags.shares[held], own_part[span]
-            averages = np.add.reduceat(pulls[entries] * shares, offsets[span] - held.start)
-            margins = part * averages + (1 - part) * pulls[-1] + biases @ difference
-            errors[span] = (sigmoid(margins) - labels[span]) / len(labels)
-            blamed = np.repeat(part * errors[span], bags.lengths[span]) * shares
-            blame += np.bincount(entries, blamed, len(blame))
-        blame[-1] += (1 - own_part) @ errors
-        return [
-            np.outer(blame, direction) + decay * embeddings,
-            np.outer(blame @ embeddings, difference) + _WEIGHT_DECAY * weights,
-            errors.sum() * difference,
-        ]
-
-    if len(set(labels)) == 2:
-        adam([embeddings, weights, biases], gradients, steps=600, rate=1.5)
-    return ToxicityModel(vocabulary, embeddings, weights, biases)
+    tested = partial_counts.groupBy("bucket").agg(evidence.otherwise(0.0).alias("evidence"))
+    return tuple(column.to_numpy() for column in tested.toArrow().sort_by("bucket").columns)
+
+
+@contextmanager
+def _loss_over(sample: DataFrame) -> Iterator[Callable[[ToxicityModel], np.ndarray]]:
+    """The ``_loss`` of the whole sample, summed here if its bags are small, and else by tasks."""
+    blocks = sample.rdd.glom().filter(len).map(_labelled_bags).persist(StorageLevel.DISK_ONLY)
+    try:
+        if blocks.map(lambda block: block[0].nbytes).sum() <= _LOCAL_BAG_BYTES:
+            yield partial(_loss, list(blocks.toLocalIterator()))
+        else:
+            yield partial(_loss_in_tasks, blocks)
+    finally:
+        blocks.unpersist()
+
+
+def _labelled_bags(rows: list[Row]) -> tuple[Bags, np.ndarray]:
+    return Bags(pa.array([row.text for row in rows])), np.array([row.label for row in rows])
+
+
+def _loss(blocks: Iterable[tuple[Bags, np.ndarray]], model: ToxicityModel) -> np.ndarray:
+    """The log loss, then its slope in the bias, then that in each bucket's weighted embedding."""
+    sums = np.zeros(2 + len(model.embeddings))
+    for bags, labels in blocks:
+        # A toxic text is learned as if it went on harmlessly, so that fewer insults are enough too.
+        own_part = np.where(labels == 1, _DILUTION, 1.0)
+        margins = own_part * model.weight * bags.averages(model.embeddings) + model.bias
+        errors = sigmoid(margins) - labels
+        sums[:2] += np.sum(np.logaddexp(0, margins) - labels * margins), errors.sum()
+        bags.blame(own_part * errors, sums[2:])
+    return sums
+
+
+def _loss_in_tasks(blocks: RDD, model: ToxicityModel) -> np.ndarray:
+    shared = blocks.context.broadcast(model)
+    try:
+        return blocks.mapPartitions(lambda own: [_loss(own, shared.value)]).treeReduce(np.add)
+    finally:
+        shared.destroy()
+
+
+def _fit(
+    loss_of: Callable[[ToxicityModel], np.ndarray], buckets: np.ndarray, evidence: np.ndarray
+) -> ToxicityModel:
+    # Embeddings are fitted in units of their spread, in which all decay alike. No spread is zero.
+    spreads = _WIDEST_SPREAD * ((evidence + 1) / (evidence + 1 + _FIRM_EVIDENCE)) ** 3
+    decay = np.concatenate([[0.0, _SOFTMAX_DECAY], np.ones(len(buckets))])
+
+    def model_at(point: np.ndarray) -> ToxicityModel:
+        embeddings = np.zeros(2**BUCKET_BITS)
+        embeddings[buckets] = spreads * point[2:]
+        return ToxicityModel(embeddings, weight=point[1], bias=point[0])
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = loss_of(model_at(point))
+        blame = spreads * sums[2:][buckets]
+        gradient = np.concatenate([[sums[1], dot(blame, point[2:])], point[1] * blame])
+        return sums[0] + dot(decay * point, point) / 2, gradient + decay * point
+
+    return model_at(lbfgs(objective, np.concatenate([[0.0, 1.0], np.zeros(len(buckets))]), _STEPS))

@@ -1,7 +1,8 @@
-"""What the classifiers share: a bounded sample of labelled texts, and the optimizer."""
+"""What the classifiers share: a bounded sample of labelled texts, and the optimizers."""
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -13,21 +14,28 @@ from tillhouse.llm.columns import let, whole_text
 _SHINGLE_WORDS = 5
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """The ``text`` and 0 or 1 ``label`` of at most ``max_rows`` documents, with a random ``draw``.
 
     The draw is a hash of ``doc_id`` and the lowest are taken, so the sample is repeatable. Null
     ids, null labels and texts without a word are left out. Of conflicting labels 1 wins, and of
-    several texts under one id the one that sorts first. Texts with the same label and the same
-    min-hash of their shingles count once, so that a group of copies doesn't pass for evidence.
+    several texts under one id the one that sorts first.
     """
     known = labels.select("doc_id", (F.col(label).cast("int") > 0).alias("label")).dropna()
     marks = known.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    once = texts.where(F.col("text").rlike(r"\S")).groupBy("doc_id", "label").agg(
+    return texts.where(F.col("text").rlike(r"\S")).groupBy("doc_id", "label").agg(
         F.min("text").alias("text"), F.xxhash64("doc_id").alias("draw")
     )
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """The ``labelled_texts``, thinned so that a group of copies doesn't pass for evidence.
+
+    Texts with the same label and the same min-hash of their shingles count once.
+    """
+    once = labelled_texts(docs, labels, label, max_rows)
     copies = once.groupBy("label", let(F.split("text", r"\s+"), _min_hash).alias("min_hash"))
     firsts = copies.agg(F.min_by("text", "draw").alias("text"), F.min("draw").alias("draw"))
     return firsts.drop("min_hash")
@@ -59,3 +67,38 @@ def adam(
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             parameter -= size * mean / (np.sqrt(square) + 1e-10)
+
+
+def dot(one: np.ndarray, other: np.ndarray) -> float:
+    """The inner product, without the threads of BLAS, which spin between such short calls."""
+    return np.einsum("i,i", one, other)
+
+
+def lbfgs(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int
+) -> np.ndarray:
+    """Descend from ``point`` by limited-memory BFGS. The objective gives loss and gradient."""
+    (loss, gradient), history = objective(point), deque(maxlen=8)
+    scale = 1 / max(np.sqrt(dot(gradient, gradient)), 1.0)
+    for _ in range(steps):
+        move, factors = -gradient, []
+        for moved, change, curvature in reversed(history):
+            factors.append(dot(moved, move) / curvature)
+            move -= factors[-1] * change
+        move *= scale
+        for moved, change, curvature in history:
+            move += (factors.pop() - dot(change, move) / curvature) * moved
+        while True:
+            promised = -dot(gradient, move)
+            if not promised > 1e-9 * abs(loss):
+                return point
+            new_loss, new_gradient = objective(point + move)
+            if new_loss <= loss - 1e-4 * promised:
+                break
+            move /= 4
+        change = new_gradient - gradient
+        if (curvature := dot(move, change)) > 0:
+            history.append((move, change, curvature))
+            scale = curvature / dot(change, change)
+        point, loss, gradient = point + move, new_loss, new_gradient
+    return point
