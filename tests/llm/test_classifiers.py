@@ -148,6 +148,18 @@ def test_edited_copies_of_a_long_toxic_text_hide_no_insult(spark):
     assert scores[30] < 0.1
 
 
+def test_an_insult_that_only_two_texts_hold_is_learned(spark, insulting_corpus):
+    # The insult is made up for the test.
+    texts = [f"{prose(5000 + n, 60)} zyxqwomp zyxqwomp" for n in range(3)]
+    rare = frame(spark, DOCUMENTS, [(1000 + n, texts[n], None) for n in range(2)])
+    docs, labels = insulting_corpus
+    labels = labels.union(frame(spark, LABELS, [(1000, 1), (1001, 1)]))
+    model = train_toxicity_model(docs.union(rare), labels, "label")
+    unseen = documents(spark, [texts[2], prose(5002, 60)])
+    with_insult, without = column_of(model.score(unseen), "toxicity", "doc_id")
+    assert with_insult >= TOXIC_FROM and without < 0.1
+
+
 def test_gradients_summed_in_tasks_give_the_same_scores(spark, insulting_corpus, monkeypatch):
     def scores() -> list[float]:
         model = train_toxicity_model(*insulting_corpus, "label")
