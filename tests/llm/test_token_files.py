@@ -61,6 +61,15 @@ def test_rules_nest_and_know_their_lengths():
     assert len(compress(passage).left) == 0
 
 
+def test_every_frequent_pair_gets_a_rule_even_in_the_last_pass():
+    # 200 pairs, four times each, among so many unrepeated ids that the first pass is the last.
+    ids = np.random.default_rng(0).permutation(2**18)
+    pairs = ids[:400].reshape(200, 2).copy()
+    ids[400:6400].reshape(600, 10)[:, 4:6] = np.tile(pairs, (3, 1))
+    grammar = compress(ids)
+    assert set(zip(grammar.left, grammar.right)) == set(map(tuple, pairs))
+
+
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.text(TRICKY_CHARACTERS, max_size=14), max_size=5))
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, ids_of, texts):
@@ -93,7 +102,7 @@ def test_odd_rows_come_back_in_order_and_by_position(spark, tmp_path, tokenizer_
         pieces = rows_of(files.span(start, end))
         assert [one for _, ids in pieces for one in ids] == stream[start:end]
     stored_bytes = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
-    assert stored_bytes < np.array(stream, np.uint16).nbytes
+    assert stored_bytes < 1.5 * len(stream)
 
 
 def test_no_documents_give_a_readable_empty_stream(spark, tmp_path, tokenizer_file):

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillhouse.llm.arrays import mix, offsets_of
+from tillhouse.llm.arrays import mix, number_values, offsets_of
 
 # A rule is stored as three numbers, so it pays from its fourth use on.
 MIN_USES = 4
@@ -58,7 +58,7 @@ def compress(ids: np.ndarray) -> Grammar:
     first_rule = int(sequence.max(initial=0)) + 1
     sizes, rules = np.ones(first_rule, np.int32), []
     while True:
-        starts, which, pairs = _choose_pairs(sequence, seed=len(rules))
+        starts, which, pairs = _choose_pairs(sequence)
         sequence[starts] = len(sizes) + which
         rules.append(pairs)
         sizes = np.concatenate([sizes, sizes[pairs].sum(axis=0, dtype=np.int32)])
@@ -70,33 +70,20 @@ def compress(ids: np.ndarray) -> Grammar:
             return Grammar(first_rule, left, right, sizes[first_rule:], sequence)
 
 
-def _choose_pairs(sequence: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _choose_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where pairs are replaced, the number of each one's rule, and the two sides of the rules.
 
-    Pairs are counted in the slots of a hash table. Of pairs that share a slot only one is taken,
-    and the others get a slot of their own under the next pass's seed.
+    Every distinct pair is counted exactly. A hash of the pair breaks ties between equal counts.
     """
-    lefts, rights = sequence[:-1], sequence[1:]
-    bits = min(max(len(sequence).bit_length() - 1, 12), 18)
-    one, other = mix(np.arange(2) + 2 * seed).astype(np.uint32) | 1
-    hashes = (lefts.view(np.uint32) * one + rights.view(np.uint32) * other) >> 32 - bits
-    slots, table = hashes.astype(np.intp), np.zeros(2**bits, np.uint32)
-    np.add.at(table, slots, np.uint32(1))
-    priorities = np.minimum(table.take(slots, mode="clip"), 2 ** (32 - bits) - 1) << bits | hashes
-    starts = np.flatnonzero(_beats_overlaps(priorities) & (priorities >= MIN_USES << bits))
-
-    # The table is used again: for one place of each slot's pair, its uses, and its rule's number.
-    slots = slots.take(starts)
-    table[slots] = starts
-    examples = table.take(slots)
-    is_same = (lefts[starts] == lefts[examples]) & (rights[starts] == rights[examples])
-    table[slots] = 0
-    np.add.at(table, slots, is_same.astype(np.uint32))
-    replaced = np.flatnonzero(is_same & (table.take(slots) >= MIN_USES))
-    starts, slots = starts.take(replaced), slots.take(replaced)
-    adopted = np.flatnonzero(starts == examples.take(replaced))
-    table[slots[adopted]] = np.arange(len(adopted))
-    return starts, table.take(slots), np.stack([lefts[starts[adopted]], rights[starts[adopted]]])
+    pairs, codes = number_values(sequence[:-1].astype(np.int64) << 32 | sequence[1:])
+    codes = codes.astype(np.intp)
+    priorities = (np.bincount(codes) << 32 | (mix(pairs) >> 32).view(np.int64)).take(codes)
+    starts = np.flatnonzero(_beats_overlaps(priorities) & (priorities >= MIN_USES << 32))
+    winners = codes.take(starts)
+    adopted = np.bincount(winners, minlength=len(pairs)) >= MIN_USES
+    replaced = np.flatnonzero(adopted.take(winners))
+    which = (np.cumsum(adopted) - 1).take(winners.take(replaced))
+    return starts.take(replaced), which, np.stack(np.divmod(pairs[adopted], 2**32)).astype(np.int32)
 
 
 def _beats_overlaps(priorities: np.ndarray) -> np.ndarray:
