@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.llm.samples import (
@@ -18,7 +19,7 @@ from tests.llm.samples import (
 )
 from tests.support import duckdb_over, frame, rows_of
 from tillhouse.llm import queries
-from tillhouse.llm.jaccard import verification
+from tillhouse.llm.jaccard import join, verification
 from tillhouse.llm.jaccard.join import drop_near_duplicates, similarity_groups
 from tillhouse.llm.jaccard.segments import Similarity
 
@@ -97,3 +98,26 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert similarity_groups(documents(spark, [])).collect() == []
+
+
+def test_a_group_in_which_every_edit_is_shared_is_one_cell_around_its_centre(spark, monkeypatch):
+    words, leaders = [f"w{n}" for n in range(120)], []
+    gaps = [(), *combinations(range(10, 120, 10), 2)]
+    texts = [" ".join(word for n, word in enumerate(words) if n not in gap) for gap in gaps]
+
+    def noting_leaders(cells, candidates, similarity):
+        led = cells.selectExpr("leader AS doc_id").distinct().join(candidates, "doc_id")
+        leaders.extend(rows_of(led, "first_id"))
+        return verification.verified_links(cells, candidates, similarity)
+
+    monkeypatch.setattr(join, "verified_links", noting_leaders)
+    assert rows_of(similarity_groups(documents(spark, texts)), *RESULT) == by_all_pairs(texts)
+    assert leaders == [(0,)]
+
+
+def test_frequent_and_rare_shingles_add_up_to_exact_intersections():
+    held = np.random.default_rng(0).random((200, 300)) < np.geomspace(0.9, 0.005, 300)
+    is_left = np.arange(200) % 3 == 0
+    found = dict(verification._intersections(np.nonzero(held)[1], held.sum(axis=1), is_left))
+    assert list(found) == list(np.flatnonzero(is_left))
+    assert np.array_equal(list(found.values()), held[is_left].astype(int) @ held.T * ~is_left)

@@ -19,29 +19,34 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import flat_values, owners_of, ranges
 from tillhouse.llm.batches import text_blocks
 from tillhouse.llm.jaccard.segments import Similarity, segment
-from tillhouse.operators.frames import stage
+from tillhouse.operators.frames import spread, stage
 from tillhouse.operators.lookup import salted_join
 
-_POSTINGS = """key bigint, is_whole boolean, doc_id bigint, oddness float, segment int,
-    max_depth tinyint, slack int"""
+_POSTINGS = "key bigint, place int, doc_id bigint, slack int, oddness double"
+# A posting travels with three facts in its one ``place``, since a shuffle pads every column.
+_PLACE = "place div 4 AS segment", "place div 2 % 2 + 1 AS max_depth", "place % 2 = 1 AS is_whole"
 
 
 def candidate_cells(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Candidates as *cells*, without listing pairs: ``leader``, ``doc_id`` and ``is_probe``.
 
-    ``suspects`` are those of the screening, with their ``text``. Each list is led by its least
-    odd set, and the lists of one leader form a cell. Of any two similar sets, the larger is a probe
+    ``suspects`` are those of the screening, with their ``text``. Lists with the same least odd set
+    form a cell, which its most typical set leads. Of any two similar sets, the larger is a probe
     in a cell that holds or is led by the other, or leads a cell that holds the other.
     """
     sparse_bands = suspects.agg(F.collect_set("sparse_band")).first()[0]
-    postings = stage(suspects.mapInArrow(partial(_postings, similarity, sparse_bands), _POSTINGS))
-    lists = postings.groupBy("key").agg(
+    # All lists must break ties alike, or each would make a cell of the same large group.
+    oddness = F.col("oddness") + F.xxhash64("doc_id") / 2.0**84
+    ranked = spread(suspects, "doc_id").withColumn("oddness", oddness)
+    postings = stage(ranked.mapInArrow(partial(_postings, similarity, sparse_bands), _POSTINGS))
+    lists = postings.selectExpr("*", *_PLACE).groupBy("key").agg(
         F.count("*").alias("count"),
         F.count_if("is_whole").alias("wholes"),
         F.min_by("doc_id", F.when(F.col("is_whole"), F.col("oddness"))).alias("leader"),
     )
     lists = stage(lists.where("wholes > 0 AND count > 1"))
-    shared = stage(salted_join(postings, lists, ["key"], "doc_id", lists, "inner"))
+    listed = salted_join(postings.drop("oddness"), lists, ["key"], "doc_id", lists, "inner")
+    shared = stage(listed).selectExpr("*", *_PLACE)
 
     probes = stage(_cheapest_steps(shared))
     read = probes.select("key", F.col("reads_wholes").alias("is_whole")).distinct()
@@ -51,7 +56,9 @@ def candidate_cells(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     roles = probes.select("leader", "doc_id", F.lit(True).alias("is_probe")).unionByName(
         members.select("leader", "doc_id", F.lit(False).alias("is_probe"))
     )
-    return _once(_merged(stage(_once(roles)))).where("doc_id != leader")
+    founders = probes.select("leader", F.col("leader").alias("doc_id"), F.lit(False))
+    cells = stage(_once(_merged(stage(_once(roles.union(founders))))))
+    return _once(_centred(cells, shared)).where("doc_id != leader")
 
 
 def _once(roles: DataFrame) -> DataFrame:
@@ -70,6 +77,23 @@ def _merged(cells: DataFrame) -> DataFrame:
     return moved.withColumn("leader", F.coalesce("home", "leader"))
 
 
+def _centred(cells: DataFrame, shared: DataFrame) -> DataFrame:
+    """Have each cell led by the set that agrees with others on the most segments.
+
+    In a large group of near copies nearly every edit is shared, so no set is odd. The closer the
+    leader is to the unedited text, the fewer sets miss it and have to meet the whole group.
+    """
+    own = shared.where("is_whole AND slack IS NOT NULL")
+    agreements = own.groupBy("doc_id").agg(F.sum("wholes").alias("agreements"))
+    centres = cells.join(agreements, "doc_id", "left").groupBy("leader").agg(
+        F.max_by("doc_id", F.struct("agreements", "doc_id")).alias("centre"),
+        F.count("*").alias("count"),
+    )
+    centres = stage(centres)
+    moved = salted_join(cells, centres, ["leader"], "doc_id", centres)
+    return moved.withColumn("leader", F.col("centre"))
+
+
 def _cheapest_steps(shared: DataFrame) -> DataFrame:
     """The lists that each set reads: a ``key``, and whether its whole or its shortened segments.
 
@@ -118,15 +142,14 @@ def _postings(
         is_indexed = np.concatenate([depths >= 1, depths[sets.shingle_segment] == 2])
         placement = placement[of_segment]
         kept = np.flatnonzero(is_suspect[placement] & is_indexed)
-        placement = placement[kept]
+        placement, of_segment = placement[kept], of_segment[kept]
+        places = ranges(0, sets.segments) << 2 | (depths == 2) << 1
         yield pa.record_batch(
             {
                 "key": keys[kept].view(np.int64),
-                "is_whole": kept < len(sets.keys),
+                "place": (places[of_segment] | (kept < len(sets.keys))).astype(np.int32),
                 "doc_id": block["doc_id"].take(sets.text[placement]),
-                "oddness": block["oddness"].cast(pa.float32()).take(sets.text[placement]),
-                "segment": ranges(0, sets.segments)[of_segment[kept]].astype(np.int32),
-                "max_depth": depths[of_segment[kept]].astype(np.int8),
                 "slack": pa.array(slack[placement], pa.int32(), mask=~sets.is_own_band[placement]),
+                "oddness": block["oddness"].take(sets.text[placement]),
             }
         )

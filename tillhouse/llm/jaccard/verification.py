@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,8 @@ from tillhouse.operators.lookup import salted_join
 # Each side of a tile has about this weight: the bytes of its texts, and some more for each text.
 TILE_BYTES = 2**21
 _BYTES_PER_TEXT = 2**10
+# A shingle is frequent in a tile if more than one in so many of its sets hold it.
+_FREQUENT_ONE_IN = 16
 
 
 def verified_links(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -33,7 +37,9 @@ def verified_links(cells: DataFrame, texts: DataFrame, similarity: Similarity) -
     linked = to_leaders.select("leader", "doc_id", F.lit(1).alias("linked"))
     members = members.join(linked, ["leader", "doc_id"], "left").fillna({"linked": 0})
     probes = _side(members.where("is_probe"), True, F.col("linked"))
-    others = _side(members, False, F.explode(F.sequence(F.lit(0), 1 - F.col("linked"))))
+    # A probe that missed the leader meets every set itself, so linked probes need not look for it.
+    is_sought = F.expr("int(linked = 0 AND NOT is_probe)")
+    others = _side(members, False, F.explode(F.sequence(F.lit(0), is_sought)))
     remaining = _compare_sides(stage(probes.unionByName(others)), texts, similarity)
     return to_leaders.unionByName(remaining).select("first_id", "linked_to")
 
@@ -86,19 +92,38 @@ def _compare_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     windows = words.window_ids(similarity.words), words.window_counts(similarity.words)
     shingles, sizes = distinct_per_text(*windows)
     ids, is_left = tile["doc_id"].to_numpy(), tile["is_left"].to_numpy()
-    owners, offsets = owners_of(sizes), offsets_of(sizes)
-
-    on_right = ~is_left[owners]
-    holders = owners[on_right][np.argsort(shingles[on_right])]
-    lengths = np.bincount(shingles[on_right], minlength=shingles.max() + 1)
-    starts = offsets_of(lengths)
     roots = np.arange(len(ids))
-    for left in np.flatnonzero(is_left):
-        own = shingles[offsets[left] : offsets[left + 1]]
-        common = np.bincount(holders[ranges(starts[own], lengths[own])], minlength=len(ids))
+    for left, common in _intersections(shingles, sizes, is_left):
         joins = np.zeros(len(ids), bool)
         joins[roots[similarity.links(common, sizes + sizes[left])]] = True
         roots[joins[roots]] = roots[left]
     linked = np.flatnonzero(ids != ids[roots])
     found = tile.select(["leader", "doc_id", "first_id"]).take(linked)
     return found.append_column("linked_to", tile["first_id"].take(roots[linked]))
+
+
+def _intersections(
+    shingles: np.ndarray, sizes: np.ndarray, is_left: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each left set, with how many shingles it shares with each right set; 0 for the left ones.
+
+    Rare shingles are looked up in lists of their holders. Near copies would read every list whole
+    for every set, so frequent shingles are counted by one matrix product.
+    """
+    owners, lefts = owners_of(sizes), np.flatnonzero(is_left)
+    is_frequent = np.bincount(shingles) * _FREQUENT_ONE_IN > len(sizes)
+    in_matrix, column = is_frequent[shingles], np.cumsum(is_frequent) - 1
+    held = np.zeros((len(sizes), is_frequent.sum()))
+    held[owners[in_matrix], column[shingles[in_matrix]]] = 1
+    products = held[lefts] @ held[~is_left].T
+
+    rare, owners = shingles[~in_matrix], owners[~in_matrix]
+    offsets, on_right = offsets_of(np.bincount(owners, minlength=len(sizes))), ~is_left[owners]
+    holders = owners[on_right][np.argsort(rare[on_right])]
+    lengths = np.bincount(rare[on_right], minlength=len(is_frequent))
+    starts = offsets_of(lengths)
+    for left, product in zip(lefts, products, strict=True):
+        own = rare[offsets[left] : offsets[left + 1]]
+        common = np.bincount(holders[ranges(starts[own], lengths[own])], minlength=len(sizes))
+        common[~is_left] += product.astype(np.int64)
+        yield left, common
