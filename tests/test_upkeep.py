@@ -9,6 +9,7 @@ import pytest
 from tests.support import (
     Stopped,
     as_a_later_run,
+    executed_plans,
     export_text,
     feed_frame,
     frame,
@@ -122,3 +123,12 @@ def test_a_delivery_with_no_clean_row_fails_and_changes_no_table(spark, loaded,
     assert [table.writes() for _, table in loaded.published_tables()] == before
     assert rows_of(loaded.run_log.read()) == [(1, "failed", 1, 0, 11, 9, 8, 380)]
     loaded.require_finished_load()
+
+
+def test_corrections_too_large_to_broadcast_do_not_shuffle_raw_rows(spark, warehouse, configure):
+    configure("spark.tillhouse.broadcastBytes", 100)
+    warehouse.raw.replace(raw_frame(spark, {}, {}))
+    warehouse.corrected.replace(raw_frame(spark, {"location": "Utah"}, {"row_id": 9}))
+    with executed_plans(spark) as plans:
+        assert rows_of(warehouse.purchases(), "row_id", "location") == [(1, "Utah"), (2, "Ohio")]
+    assert "hashpartitioning" not in plans[-1]

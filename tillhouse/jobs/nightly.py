@@ -19,7 +19,7 @@ from tillhouse.jobs.verify import require_tables, verify_load
 from tillhouse.operators.dimensions import first_appearances, new_members, next_key
 from tillhouse.operators.frames import released_staging, stage
 from tillhouse.operators.groups import not_yet_in
-from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.lookup import Lookup, narrowed_to
 from tillhouse.plans import cleaning, star
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
@@ -105,8 +105,10 @@ def _admit(warehouse: Warehouse, rescoring: Rescoring, candidates: DataFrame) ->
     concurrently(spark, *(partial(add_members, *pair) for pair in members.items()))
 
     stored = warehouse.unchecked_star()
-    unloaded = not_yet_in(clean.where(star.in_known_season()), stored.facts, "row_id")
-    resolved = star.KeyResolver(stored.tables()).resolve(unloaded)
+    loaded = narrowed_to(stored.facts, clean, "row_id")
+    buyers = narrowed_to(stored.customers, clean, "customer_id")
+    unloaded = not_yet_in(clean.where(star.in_known_season()), loaded, "row_id")
+    resolved = star.KeyResolver(stored.tables() | {"customers": buyers}).resolve(unloaded)
     warehouse.facts.append(star.number_facts(resolved, next_key(stored.facts, "transaction_sk")))
 
     untouched = warehouse.rejected.read().join(candidates, "row_id", "left_anti")

@@ -19,6 +19,21 @@ _SAMPLED_SHARE = 0.01
 _LEAST_ROWS_PER_SALT = 64
 # Salts reach tasks by hash, which is uneven unless there are several for each.
 _SALTS_PER_TASK = 8
+_BYTES_PER_BROADCAST_ID = 32
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Spare a later join with ``rows``, on an integer ``key``, from shuffling the whole table.
+
+    If their keys are few enough to broadcast, only the matching part of the table is left.
+    """
+    if rows.count() * _BYTES_PER_BROADCAST_ID > _broadcast_limit(rows):
+        return table
+    return table.join(F.broadcast(rows.select(key)), key, "left_semi").select(table.columns)
 
 
 def salted_join(
@@ -67,8 +82,7 @@ class Lookup:
     ):
         self.keys = list(keys)
         self.table, self.size = materialize_with_size(table)
-        limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        self.is_small = self.size.bytes <= int(limit)
+        self.is_small = self.size.bytes <= _broadcast_limit(table)
         self._counts = counts
         if isinstance(counts, str):
             self._counts = self.table.select(*self.keys, F.col(counts).alias("count"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.vocabulary import CATEGORIES, REGION_OF_STATE, SEASONS
 from tillhouse.operators.frames import materialize, union_all
-from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.lookup import Lookup, narrowed_to
 from tillhouse.plans.integrity import fact_null_profile
 from tillhouse.plans.sales import AMOUNT, revenue_summary
 from tillhouse.plans.segments import SEGMENT_AXES
@@ -149,11 +149,13 @@ def fact_ledger(warehouse: Warehouse) -> DataFrame:
 def release_outcomes(warehouse: Warehouse, quarantined: DataFrame) -> DataFrame:
     """What has become of formerly quarantined rows, given by ``row_id`` and ``customer_id``."""
     measures = ["transaction_sk", *FACT_KEYS, AMOUNT, "review_rating"]
-    standings = Lookup(warehouse.features.read().select("customer_id", *_STANDING), ["customer_id"])
+    features = narrowed_to(warehouse.features.read(), quarantined, "customer_id")
+    facts = narrowed_to(warehouse.facts.read(), quarantined, "row_id")
+    standings = Lookup(features.select("customer_id", *_STANDING), ["customer_id"])
     rows = (
         standings.attach(quarantined, "row_id")
         .join(warehouse.rejected.read().select("row_id", "reason"), "row_id", "left")
-        .join(warehouse.facts.read().select("row_id", *measures), "row_id", "left")
+        .join(facts.select("row_id", *measures), "row_id", "left")
     )
     passed = F.nvl2("transaction_sk", F.lit("loaded"), F.lit("unknown_season"))
     outcome = F.nvl2("reason", F.lit("rejected"), passed).alias("outcome")

@@ -89,9 +89,12 @@ class Warehouse:
         rows = self.raw.read() if writes is None else self.raw.read_writes(writes)
         if not self.corrected.version():
             return rows
-        fixes = Lookup(self.corrected.read().selectExpr("row_id", "struct(*) AS fixed"), ["row_id"])
-        paired = fixes.attach(rows.selectExpr("row_id", "struct(*) AS sent"), "row_id")
-        return paired.selectExpr("coalesce(fixed, sent) AS row").select("row.*")
+        # Only the corrections' ids meet the raw rows, which can then stay where they are read.
+        corrected = self.corrected.read()
+        ids = Lookup(corrected.selectExpr("row_id", "true AS is_corrected").distinct(), ["row_id"])
+        marked = ids.attach(rows, "row_id")
+        fixed = marked.where("is_corrected").select("row_id").join(corrected, "row_id")
+        return marked.where("is_corrected IS NULL").select(rows.columns).unionByName(fixed)
 
     def require_finished_load(self, unless: str | None = None) -> None:
         """Fail if a job stopped half way, ``unless`` it is the named one, about to go on."""
