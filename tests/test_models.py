@@ -18,6 +18,7 @@ from tillhouse.models.clusters import CENTRE_COLUMNS, cluster_customers
 from tillhouse.models.evaluation import quality_table, with_holdout
 from tillhouse.models.uplift import promo_uplift
 from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.gram import in_stripes, stripe_count
 from tillhouse.plans.cleaning import clean_purchases
 from tillhouse.plans.sales import approx_distinct_customers
 from tillhouse.plans.scoring import SCORE_COLUMNS
@@ -312,3 +313,9 @@ def test_estimated_percentiles_are_amounts_of_nearly_the_right_rank(spark, datas
             assert (amounts == value).any()
             first_rank, last_rank = (amounts < value).sum() + 1, (amounts <= value).sum()
             assert first_rank - slack <= share * row.orders <= last_rank + slack
+
+
+def test_stripes_stay_small_when_each_core_has_a_million_holdings(spark):
+    holdings = spark.range(1_000_000 * spark.sparkContext.defaultParallelism).toDF("owner")
+    stripes = in_stripes(holdings, stripe_count(holdings)).groupBy("stripe").count()
+    assert stripes.agg(F.max("count")).first()[0] < 500_000

@@ -11,6 +11,7 @@ by a tile of columns and returns only its best, so no vote is ever a row.
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -60,19 +61,21 @@ def recommend(baskets: Baskets, count: int, tile_cells: int = TILE_CELLS) -> Dat
         first = key[1].as_py() * width
         columns = np.arange(first, min(first + width, items))
         votes = np.zeros((items, len(columns)))
-        votes[shares["a"].to_numpy(), shares["b"].to_numpy() - first] = shares["score"].to_numpy()
+        for a, b, score in zip(shares["a"].to_numpy(), shares["b"], shares["score"], strict=True):
+            votes[a, b.values.to_numpy() - first] = score.values.to_numpy()
         votes[columns, columns - first] = -np.inf
 
-        holdings = holdings.sort_by("owner")
+        holdings = holdings.select(["owner", "item"]).sort_by("owner")
+        held = holdings["item"].to_numpy()
         owners, starts = np.unique(holdings["owner"].to_numpy(), return_index=True)
-        best = np.zeros((len(owners), min(count, len(columns))), int)
+        best = np.zeros((len(owners), min(count, len(columns))), np.int32)
         scores = np.zeros(best.shape)
-        for row, held in enumerate(np.split(holdings["item"].to_numpy(), starts)[1:]):
-            totals = votes[held].sum(axis=0)
+        for row, (start, end) in enumerate(pairwise(np.append(starts, len(held)))):
+            totals = votes[held[start:end]].sum(axis=0)
             best[row] = np.argsort(-totals, kind="stable")[:count]
             scores[row] = totals[best[row]]
-        rows, places = np.nonzero(scores >= 0)
-        found = [owners[rows], columns[best[rows, places]].astype(np.int32), scores[rows, places]]
+        unowned = scores >= 0
+        found = [np.repeat(owners, unowned.sum(axis=1)), best[unowned] + first, scores[unowned]]
         return pa.table(found, ["owner", "item", "score"])
 
     def numbers(below: int) -> Column:
@@ -81,6 +84,9 @@ def recommend(baskets: Baskets, count: int, tile_cells: int = TILE_CELLS) -> Dat
     stripes = stripe_count(baskets.holdings)
     held = baskets.holdings.withColumn("stripe", F.pmod(F.hash("owner"), F.lit(stripes)))
     shares = vote_shares(baskets).withColumn("tile", F.floor(F.col("b") / width).cast("int"))
+    # Every stripe gets a copy of the shares, so they travel as one row per product and tile.
+    packed = shares.groupBy("tile", "a").agg(F.collect_list(F.struct("b", "score")).alias("votes"))
+    shares = packed.select("tile", "a", "votes.b", "votes.score")
     left = held.withColumn("tile", numbers(math.ceil(items / width))).groupBy("stripe", "tile")
     right = shares.withColumn("stripe", numbers(stripes)).groupBy("stripe", "tile")
     found = left.cogroup(right).applyInArrow(best_of_tile, "owner bigint, item int, score double")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 TILE = 1024
 
-_ENTRIES_PER_STRIPE = 2_000_000
+# A Python worker holds a whole stripe, and several sorted copies of its columns.
+_ENTRIES_PER_STRIPE = 400_000
 _OWNERS_PER_STEP = 2048
 
 
