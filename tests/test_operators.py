@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import executed_plans, frame, rows_of
 from tillhouse.operators import sequences
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.effects import fit_effects
@@ -227,3 +227,14 @@ def test_effects_minimize_the_penalized_error(spark, scale):
     found = rows_of(effects.raters) + rows_of(effects.subjects, "subject", "subject_effect")
     assert [effect / scale for _, effect in found] == pytest.approx(expected, abs=1e-9)
     assert effects.mean == pytest.approx(scale * scores.mean())
+
+
+@pytest.mark.parametrize("limit, method", [(1000, "ShuffledHashJoin"), (10, "SortMergeJoin")])
+def test_a_large_lookup_sorts_rows_only_if_its_parts_are_large(spark, configure, limit, method):
+    configure("spark.tillhouse.broadcastBytes", limit)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = Lookup(spark.range(100).selectExpr("id AS key", "-id AS value"), ["key"], unique=True)
+    joined = table.attach(spark.range(120).selectExpr("id", "id AS key"), "id")
+    with executed_plans(spark) as plans:
+        assert rows_of(joined, "id", "value") == [(n, -n if n < 100 else None) for n in range(120)]
+    assert method in plans[-1]

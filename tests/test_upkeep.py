@@ -132,3 +132,12 @@ def test_corrections_too_large_to_broadcast_do_not_shuffle_raw_rows(spark, wareh
     with executed_plans(spark) as plans:
         assert rows_of(warehouse.purchases(), "row_id", "location") == [(1, "Utah"), (2, "Ohio")]
     assert "hashpartitioning" not in plans[-1]
+
+
+def test_a_night_that_is_delivered_again_rewrites_no_analytics_table(spark, loaded):
+    feed, tables = feed_frame(spark, {"customer_id": 30}), loaded.published_tables()[1:]
+    check = rows_of(nightly_load(loaded, feed))
+    before = [table.writes() for _, table in tables]
+    assert rows_of(nightly_load(loaded, feed)) == check
+    assert [table.writes() for _, table in tables] == before
+    assert loaded.journal.loaded_raw_version() == loaded.raw.version()

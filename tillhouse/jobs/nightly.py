@@ -40,15 +40,14 @@ def nightly_load(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     if warehouse.raw.writes()[0].number > loaded:
         raise DataError(f"the raw table of {warehouse.root} was replaced; it needs a full load")
     append_feed(warehouse, feed)
+    # After a finished night, only new raw rows can change a table.
+    last = warehouse.journal.entries()[-1:]
+    is_settled = any(run.job == "nightly" and run.raw_version is not None for run in last)
     entry = warehouse.begin("nightly")
     with released_staging():
-        rescoring = Rescoring(warehouse)
         new = warehouse.purchases([w for w in warehouse.raw.writes() if w.number > loaded])
-        unrated = warehouse.rejected.read().where("reason = 'review_rating'").drop("reason")
-        candidates = new.unionByName(unrated.join(new, "row_id", "left_anti"))
-        _refill_ratings(warehouse, rescoring)
-        clean = _admit(warehouse, rescoring, candidates)
-        _describe_anew(warehouse, clean.join(rescoring.customers, "row_id", "left_semi"))
+        if not (is_settled and new.isEmpty()):
+            _load_new(warehouse, new)
     warehouse.journal.finish(entry, warehouse.raw.version())
     warehouse.purge()
     return verify_load(warehouse)
@@ -74,6 +73,17 @@ def release_rejected(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
     return verify_load(warehouse)
 
 
+def _load_new(warehouse: Warehouse, new: DataFrame) -> None:
+    rescoring = Rescoring(warehouse)
+    unrated = warehouse.rejected.read().where("reason = 'review_rating'").drop("reason")
+    resent = narrowed_to(new, unrated, "row_id")
+    candidates = new.unionByName(unrated.join(resent, "row_id", "left_anti"))
+    refill = partial(_refill_ratings, warehouse, rescoring)
+    concurrently(warehouse.spark, refill, lambda: rescoring.customers)
+    clean = _admit(warehouse, rescoring, candidates)
+    _describe_anew(warehouse, clean.join(rescoring.customers, "row_id", "left_semi"))
+
+
 def _corrected(quarantined: DataFrame, corrections: DataFrame) -> DataFrame:
     latest = (
         F.max_by(name, F.when(F.isnotnull(name), F.col("correction_id"))).alias(name)

@@ -43,6 +43,7 @@ def salted_join(
     spread_by: str,
     counts: DataFrame,
     how: str = "left",
+    hashed: bool = False,
 ) -> DataFrame:
     """Join by shuffle, with the rows of each frequent key dealt over many tasks.
 
@@ -50,6 +51,8 @@ def salted_join(
     balance only, but must give the same answer whenever it is read. ``spread_by`` names a column
     that differs between rows of one key. The salt is its hash, so a retried task sends each row to
     the same place again. Only the thousand most frequent keys are broadcast.
+
+    With ``hashed``, each task holds its part of the table in memory, and the rows are not sorted.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frequent = counts.where(F.col("count") > _LEAST_ROWS_PER_SALT)
@@ -66,6 +69,8 @@ def salted_join(
     copies = table.join(hot_keys, list(keys), "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
     )
+    if hashed:
+        copies = copies.hint("shuffle_hash")
     return salted.drop("_ways").join(copies.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -74,13 +79,18 @@ class Lookup:
 
     It is broadcast if its measured size allows, and otherwise meets the rows in a ``salted_join``.
     Pass that join's ``counts`` where they are at hand, or the name of the table's column that holds
-    them; without them it has to sample the rows.
+    them; without them it has to sample the rows. ``unique`` keys divide the table evenly among
+    tasks, which then join by hash if their parts are small; the result is the same.
     """
 
     def __init__(
-        self, table: DataFrame, keys: Sequence[str], counts: DataFrame | str | None = None
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        counts: DataFrame | str | None = None,
+        unique: bool = False,
     ):
-        self.keys = list(keys)
+        self.keys, self._unique = list(keys), unique
         self.table, self.size = materialize_with_size(table)
         self.is_small = self.size.bytes <= _broadcast_limit(table)
         self._counts = counts
@@ -96,7 +106,10 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         counts = self._estimated_counts(rows) if self._counts is None else self._counts
-        return salted_join(rows, self.table, self.keys, spread_by, counts, how)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        part_is_small = self.size.bytes <= tasks * _broadcast_limit(rows)
+        hashed = self._unique and part_is_small
+        return salted_join(rows, self.table, self.keys, spread_by, counts, how, hashed)
 
     def _estimated_counts(self, rows: DataFrame) -> DataFrame:
         sample = rows.select(self.keys).sample(_SAMPLED_SHARE, seed=0)

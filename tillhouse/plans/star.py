@@ -156,7 +156,7 @@ class KeyResolver:
             keys = lowest_keys(tables[dimension.role], dimension.natural_key, dimension.surrogate)
             keys = keys.toDF(*dimension.purchase_columns, dimension.surrogate)
             counts = customer_counts if dimension is CUSTOMERS else None
-            return Lookup(keys, dimension.purchase_columns, counts)
+            return Lookup(keys, dimension.purchase_columns, counts, unique=True)
 
         steps = (partial(lookup, dimension) for dimension in DIMENSIONS)
         self._customers, *self._small = concurrently(tables["customers"].sparkSession, *steps)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,8 +139,9 @@ def fact_ledger(warehouse: Warehouse) -> DataFrame:
         "season_sk": star.seasons,
     }
     facts = star.facts
-    for key, rows in described.items():
-        facts = Lookup(rows, [key]).attach(facts, "transaction_sk")
+    steps = (partial(Lookup, rows, [key], unique=True) for key, rows in described.items())
+    for lookup in concurrently(warehouse.spark, *steps):
+        facts = lookup.attach(facts, "transaction_sk")
     return facts.select(
         *("row_id", "transaction_sk", "customer_sk", "product_sk", "location_sk"),
         *(AMOUNT, "review_rating", "customer_id", "age_group", *PRODUCT_KEY),
