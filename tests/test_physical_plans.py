@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from tillhouse.plans import star
+from tests.support import raw_frame, rows_of
+from tillhouse.plans import quality, star
 from tillhouse.plans.cleaning import clean_purchases, new_purchases
 from tillhouse.plans.scoring import customer_rollup
 from tillhouse.queries.catalog import QUERIES
@@ -69,3 +70,12 @@ def test_row_level_results_never_meet_in_one_partition(spark, dataset, plan_of,
     assert not re.search("Coalesce 1|NestedLoop|Cartesian", plan)
     # All that may be gathered is one summary row per range.
     assert all("keys=[_range#" in line for line in re.findall("SinglePartition.*\n(.*)", plan))
+
+
+def test_only_purchases_with_a_repeated_hash_are_grouped_whole(spark, plan_of):
+    # A hash skips nulls, so the last two purchases share theirs although they differ.
+    swapped = {"size": None, "color": "Tan"}, {"size": "Tan", "color": None}
+    raw = raw_frame(spark, {}, {"age": 31}, {"color": " moss"}, *swapped)
+    repeats = quality.repeated_purchases(clean_purchases(raw))
+    assert re.search(r"(?s)partial_min.*Join \[fingerprint", plan_of(repeats))
+    assert rows_of(repeats) == [(1, 3, 1, 2, 20)]

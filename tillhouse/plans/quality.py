@@ -111,8 +111,15 @@ def unmapped_values(clean: DataFrame) -> DataFrame:
 
 
 def repeated_purchases(clean: DataFrame) -> DataFrame:
-    """Groups of purchases that are equal in every column, and the revenue their copies add."""
-    groups = clean.groupBy(*PURCHASE_COLUMNS).agg(
+    """Groups of purchases that are equal in every column, and the revenue their copies add.
+
+    Most purchases are alone, which a count of their hashes shows. Only the others are grouped by
+    the columns themselves, so that a task need not hold every purchase that it reads.
+    """
+    hashed = clean.withColumn("fingerprint", F.xxhash64(*PURCHASE_COLUMNS))
+    repeated = hashed.groupBy("fingerprint").count().where("count > 1")
+    candidates = Lookup(repeated, ["fingerprint"], "count").attach(hashed, "row_id", "inner")
+    groups = candidates.groupBy(*PURCHASE_COLUMNS).agg(
         F.min("row_id").alias("first_row_id"),
         F.max("row_id").alias("last_row_id"),
         F.count("*").alias("copies"),
