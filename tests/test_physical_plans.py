@@ -79,3 +79,14 @@ def test_only_purchases_with_a_repeated_hash_are_grouped_whole(spark, plan_of):
     repeats = quality.repeated_purchases(clean_purchases(raw))
     assert re.search(r"(?s)partial_min.*Join \[fingerprint", plan_of(repeats))
     assert rows_of(repeats) == [(1, 3, 1, 2, 20)]
+
+
+def test_conflicts_are_split_by_attribute_in_tasks_of_bounded_size(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(quality, "_PURCHASES_PER_TASK", 2)
+    tasks = spark.sparkContext.defaultParallelism + 1
+    raw = raw_frame(spark, *[{}, {"gender": "Male", "age": None}] * tasks)
+    conflicts = quality.attribute_conflicts(clean_purchases(raw))
+    after_split, before_split = plan_of(conflicts).split("Generate stack")
+    assert "Exchange" not in after_split
+    assert re.search(rf"hashpartitioning\(customer_id#\w+, {tasks}\)", before_split)
+    assert rows_of(conflicts) == [(1, "gender", 2, "Female", "Male", "Female")]

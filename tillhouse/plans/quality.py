@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tillhouse.plans import cleaning
 from tillhouse.plans.star import in_known_season
 from tillhouse.schemas import FLAG_COLUMNS, PRODUCT_KEY, PURCHASE_COLUMNS, TEXT_COLUMNS
 
+_PURCHASES_PER_TASK = 1_000_000
+
 
 def cleaning_gate(raw: DataFrame) -> DataFrame:
     """Count, in one scan, the rows that break each guard, and say which stop a strict load."""
@@ -142,19 +146,31 @@ def unusual_amounts(clean: DataFrame, factor: int = 5) -> DataFrame:
 
 
 def attribute_conflicts(clean: DataFrame) -> DataFrame:
-    """The attributes on which a customer's purchases disagree."""
-    attributes = [
-        F.col("gender"),
-        F.when(F.isnotnull("age"), F.col("age_group")).alias("age_group"),
-        F.col("subscription_status").cast("string").alias("subscription_status"),
-        F.col("frequency_of_purchases"),
-    ]
-    values = clean.unpivot(["customer_id", "row_id"], attributes, "attribute", "value").dropna()
-    seen = values.groupBy("customer_id", "attribute", "value").agg(
+    """The attributes on which a customer's purchases disagree.
+
+    Purchases that describe a customer alike are merged first. Only these profiles are split by
+    attribute, in as many tasks as keep each one's share of the purchases bounded.
+    """
+    attributes = ("gender", "age_group", "subscription_status", "frequency_of_purchases")
+    stated = clean.withColumn("age_group", F.when(F.isnotnull("age"), F.col("age_group")))
+    profiles = stated.where("row_id IS NOT NULL").groupBy("customer_id", *attributes).agg(
         F.count("*").alias("rows"),
         F.min("row_id").alias("first_row_id"),
         F.max("row_id").alias("last_row_id"),
     )
+    cores = clean.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(clean.count() / _PURCHASES_PER_TASK))
+    # Unlike ``unpivot``, ``stack`` keeps the partitioning, so nothing is shuffled after it.
+    pairs = ", ".join(f"'{name}', string({name})" for name in attributes)
+    values = profiles.repartition(tasks, "customer_id").selectExpr(
+        *("customer_id", "rows", "first_row_id", "last_row_id"),
+        f"stack({len(attributes)}, {pairs}) AS (attribute, value)",
+    )
+    seen = values.dropna().groupBy("customer_id", "attribute", "value").agg(
+        F.sum("rows").alias("rows"),
+        F.min("first_row_id").alias("first_row_id"),
+        F.max("last_row_id").alias("last_row_id"),
+    )
     summary = seen.groupBy("customer_id", "attribute").agg(
         F.count("*").alias("distinct_values"),
         F.min_by("value", "first_row_id").alias("earliest_value"),
