@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import random
 import zlib
 from string import ascii_lowercase
@@ -199,3 +200,18 @@ def test_the_temperature_undoes_overconfidence():
     logits = generator.normal(0, 2, 20_000)
     labels = generator.random(len(logits)) < sigmoid(logits)
     assert best_temperature(3 * logits, labels) == pytest.approx(3, rel=0.08)
+
+
+def test_no_bags_stay_in_memory_between_the_steps_of_training(spark):
+    def bags_in_memory():
+        gc.collect()
+        return sum(type(held) is toxicity.Bags for held in gc.get_objects())
+
+    sample = frame(spark, "text string, label int", [(prose(n, 30), n % 2) for n in range(12)])
+    embeddings = np.random.default_rng(0).random(2**toxicity.BUCKET_BITS)
+    model, before = toxicity.ToxicityModel(embeddings, 1.0, 0.0), bags_in_memory()
+    expected = toxicity._loss([toxicity._labelled_bags(sample.collect())], model)
+    with toxicity._loss_over(sample.repartition(3)) as loss_of:
+        for _ in range(2):
+            np.testing.assert_allclose(loss_of(model), expected, atol=1e-12)
+            assert bags_in_memory() == before

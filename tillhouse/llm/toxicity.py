@@ -9,11 +9,13 @@ start at zero grow along one direction, and only their coordinate in that direct
 
 from __future__ import annotations
 
+import pickle
+import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import IO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -224,13 +226,22 @@ def _loss_over(sample: DataFrame) -> Iterator[Callable[[ToxicityModel], np.ndarr
     blocks = sample.rdd.glom().filter(len).map(_labelled_bags).persist(StorageLevel.DISK_ONLY)
     try:
         if blocks.map(lambda block: block[0].nbytes).sum() <= _LOCAL_BAG_BYTES:
-            yield partial(_loss, list(blocks.toLocalIterator()))
+            with tempfile.NamedTemporaryFile(prefix="tillhouse-bags-") as spool:
+                spool.writelines(map(pickle.dumps, blocks.toLocalIterator()))
+                yield lambda model: _loss(_spooled(spool), model)
         else:
             yield partial(_loss_in_tasks, blocks)
     finally:
         blocks.unpersist()
 
 
+def _spooled(spool: IO[bytes]) -> Iterator[tuple[Bags, np.ndarray]]:
+    """Read blocks back one at a time, since the optimizer needs the memory for its history."""
+    spool.seek(0)
+    while spool.peek(1):
+        yield pickle.load(spool)
+
+
 def _labelled_bags(rows: list[Row]) -> tuple[Bags, np.ndarray]:
     return Bags(pa.array([row.text for row in rows])), np.array([row.label for row in rows])
 
