@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.awkward_dataset import awkward_tables, write_dataset
@@ -38,7 +39,13 @@ def test_awkward_rows_give_finite_numbers(spark, tmp_path, name):
     result = QUERIES[name](spark, write_dataset(tmp_path, awkward_tables()))
     rows = result.drop("given_rating").toArrow().to_pandas()
     assert len(rows) > 0
-    assert np.isfinite(rows.select_dtypes("float")).all(axis=None)
+    numbers = rows.select_dtypes("float")
+    is_null = pd.DataFrame(False, numbers.index, numbers.columns)
+    if name == "release_rejected_transactions":
+        # pandas turns integers with nulls into floats. These must be null, in exactly these rows.
+        is_null.loc[rows.outcome != "loaded", numbers.columns != "clv_proxy"] = True
+        is_null.loc[rows.rfm_segment.isna(), numbers.columns == "clv_proxy"] = True
+    assert np.where(is_null, numbers.isna(), np.isfinite(numbers)).all()
 
 
 @pytest.mark.parametrize("name", ["churn_model", "future_spend_model", "promo_uplift"])
