@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import IO, NamedTuple
+from typing import IO
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,14 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of, owners_of, ranges, run_starts
+from tillhouse.llm.arrays import (
+    number_values,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+    spans_of_weight,
+)
 from tillhouse.llm.batches import limit_batches, per_text, text_blocks
 from tillhouse.llm.columns import whole_text, with_results
 from tillhouse.llm.sample_groups import once_per_group
@@ -46,24 +53,31 @@ _STEPS = 60
 _TEXT_BYTES_PER_TASK = 8 * 2**20
 # Larger bags stay on the executors, which then sum the gradient of every step.
 _LOCAL_BAG_BYTES = 256 * 2**20
+# Working arrays take many times the room of what they are made from, so they are made in spans.
+_ITEMS_AT_ONCE = 2**16
 
 
-class Lists(NamedTuple):
+class Lists:
     """Lists of these ``lengths``, whose ``members`` are places in another array."""
 
-    members: np.ndarray
-    lengths: np.ndarray
+    def __init__(self, members: np.ndarray, lengths: np.ndarray):
+        self.members, self.lengths = members, lengths
+        self.nbytes = members.nbytes + lengths.nbytes
+        self._spans = _spans(lengths, weights=lengths)
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each list, the sum of its members' values."""
-        sums, filled = np.zeros(len(self.lengths)), self.lengths > 0
-        starts = offsets_of(self.lengths)[:-1][filled]
-        sums[filled] = np.add.reduceat(values.take(self.members), starts)
+        sums = np.zeros(len(self.lengths))
+        for lists, members in self._spans:
+            filled = self.lengths[lists] > 0
+            starts = offsets_of(self.lengths[lists])[:-1][filled]
+            sums[lists][filled] = np.add.reduceat(values.take(self.members[members]), starts)
         return sums
 
     def pass_down(self, amounts: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """Add each list's amount to the totals of its members, in place."""
-        np.add.at(totals, self.members, np.repeat(amounts, self.lengths))
+        for lists, members in self._spans:
+            np.add.at(totals, self.members[members], np.repeat(amounts[lists], self.lengths[lists]))
         return totals
 
 
@@ -76,17 +90,16 @@ class Bags:
 
     def __init__(self, texts: pa.Array):
         words = Words(pc.utf8_lower(texts))
-        stems, owners = _subwords(words)
-        kind, buffers = pa.binary(4 * len(SUBWORD_LENGTHS)), [None, pa.py_buffer(stems.tobytes())]
+        stems, per_word = _subwords(words)
+        kind, buffers = pa.binary(4 * len(SUBWORD_LENGTHS)), [None, pa.py_buffer(stems)]
         encoded = pa.Array.from_buffers(kind, len(stems), buffers).dictionary_encode()
-        codes, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.intp)
-        examples[codes] = np.arange(len(codes))
-        distinct = stems[examples]
+        shape = len(encoded.dictionary), len(SUBWORD_LENGTHS)
+        distinct = np.ndarray(shape, stems.dtype, encoded.dictionary.buffers()[1])
         self.stems = Lists(distinct[distinct >= 0], (distinct >= 0).sum(axis=1, dtype=np.int8))
-        self.words = Lists(codes, np.bincount(owners))
+        self.words = Lists(encoded.indices.to_numpy(), per_word)
         self.texts = Lists(words.codes, words.counts)
         self.sizes = self.texts.sums(self.words.sums(self.stems.lengths.astype(float)))
-        self.nbytes = sum(array.nbytes for array in (*self.stems, *self.words, *self.texts))
+        self.nbytes = self.stems.nbytes + self.words.nbytes + self.texts.nbytes
 
     def averages(self, embeddings: np.ndarray) -> np.ndarray:
         """Each text's mean embedding, or 0 if it has no word."""
@@ -144,18 +157,34 @@ def train_toxicity_model(
             odds = (toxic + 1) / (texts - toxic + 1)
             return ToxicityModel(np.zeros(2**BUCKET_BITS), 0.0, np.log(odds))
         with _loss_over(sample.repartition(text_bytes // _TEXT_BYTES_PER_TASK + 1)) as loss_of:
-            return _fit(loss_of, *_evidence(sample, texts, toxic))
+            buckets, evidence = _evidence(sample, texts, toxic)
+            # NumPy cannot reuse the memory that Arrow has kept from collecting.
+            pa.default_memory_pool().release_unused()
+            return _fit(loss_of, buckets, evidence)
+
+
+def _spans(lengths: np.ndarray, weights: np.ndarray) -> list[tuple[slice, slice]]:
+    """Cut lists of these lengths into spans of bounded weight: which lists, and which members."""
+    offsets, spans = offsets_of(lengths), spans_of_weight(weights, _ITEMS_AT_ONCE)
+    return [(span, slice(offsets[span.start], offsets[span.stop])) for span in spans]
 
 
 def _subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the n-grams of each distinct word between boundary marks; each row's word.
+    """The buckets of the n-grams of each distinct word between boundary marks; the rows per word.
 
     A row holds the n-grams that start at one place, with -1 where the word ends too soon.
     """
-    spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-    marked = f" {'  '.join(spellings)} " if len(spellings) else ""
+    lengths = pc.utf8_length(words.vocabulary).to_numpy()
+    stems = np.empty((lengths.sum(), len(SUBWORD_LENGTHS)), np.int32)
+    for span, rows in _spans(lengths, weights=lengths):
+        stems[rows] = _stems(words.vocabulary[span].to_numpy(zero_copy_only=False), lengths[span])
+    return stems, lengths
+
+
+def _stems(spellings: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    marked = f" {'  '.join(spellings)} "
     points = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
-    owners = owners_of(pc.utf8_length(words.vocabulary).to_numpy() + 2)
+    owners = owners_of(lengths + 2)
     hashes = np.ones(len(points), np.uint64)
     buckets = np.full((len(points), len(SUBWORD_LENGTHS)), -1, np.int32)
     for length in range(1, SUBWORD_LENGTHS.stop):
@@ -166,39 +195,33 @@ def _subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
             inside = owners[: len(last)] == owners[length - 1 :]
             found = (hashes >> 64 - BUCKET_BITS).astype(np.int32)
             buckets[: len(last), length - SUBWORD_LENGTHS.start] = np.where(inside, found, -1)
-    starts = np.flatnonzero(buckets[:, 0] >= 0)
-    return buckets.take(starts, axis=0), owners[starts]
+    return buckets.take(np.flatnonzero(buckets[:, 0] >= 0), axis=0)
 
 
-def _count_in_texts(
-    words: Words, items: np.ndarray, item_words: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Given the distinct word that each item is from: (text, item, occurrences), sorted."""
-    per_word = np.bincount(item_words, minlength=len(words.vocabulary))
-    by_word = items[np.argsort(item_words, kind="stable")]
-    lengths = per_word[words.codes]
-    found = by_word[ranges(offsets_of(per_word)[words.codes], lengths)]
-    pairs = np.sort(np.repeat(words.owners, lengths) << 32 | found)
-    starts = np.flatnonzero(run_starts(pairs))
-    return *np.divmod(pairs[starts], 2**32), np.diff(starts, append=len(pairs))
+def _held_in_texts(
+    words: Words, items: np.ndarray, offsets: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Given where each distinct word's items start: every (text, item) once, in spans of texts."""
+    starts, lengths = offsets[words.codes], np.diff(offsets)[words.codes]
+    in_text = np.diff(offsets_of(lengths)[offsets_of(words.counts)])
+    for _, own in _spans(words.counts, weights=in_text):
+        found = items[ranges(starts[own], lengths[own])]
+        pairs = np.sort(np.repeat(words.owners[own], lengths[own]) << 32 | found)
+        yield np.divmod(pairs[run_starts(pairs)], 2**32)
 
 
 def _holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block and bucket: how many texts hold it, and how many of those are toxic."""
     for block in text_blocks(batches):
-        words = Words(pc.utf8_lower(block["text"]))
-        stems, stem_words = _subwords(words)
-        distinct = pa.array(stems[stems >= 0]).dictionary_encode()
-        bucket_words = np.repeat(stem_words, (stems >= 0).sum(axis=1))
-        owners, held, _ = _count_in_texts(words, distinct.indices.to_numpy(), bucket_words)
-        size, is_toxic = len(distinct.dictionary), block["label"].to_numpy()[owners] == 1
-        yield pa.record_batch(
-            {
-                "bucket": distinct.dictionary,
-                "texts": np.bincount(held, minlength=size),
-                "toxic": np.bincount(held[is_toxic], minlength=size),
-            }
-        )
+        words, is_toxic = Words(pc.utf8_lower(block["text"])), block["label"].to_numpy() == 1
+        stems, per_word = _subwords(words)
+        buckets, codes = number_values(stems[stems >= 0])
+        offsets = offsets_of((stems >= 0).sum(axis=1))[offsets_of(per_word)]
+        texts, toxic = np.zeros((2, len(buckets)), np.int64)
+        for owners, held in _held_in_texts(words, codes, offsets):
+            np.add.at(texts, held, 1)
+            np.add.at(toxic, held[is_toxic[owners]], 1)
+        yield pa.record_batch({"bucket": buckets, "texts": texts, "toxic": toxic})
 
 
 def _evidence(sample: DataFrame, n_texts: int, n_toxic: int) -> tuple[np.ndarray, np.ndarray]:
@@ -227,7 +250,8 @@ def _loss_over(sample: DataFrame) -> Iterator[Callable[[ToxicityModel], np.ndarr
     try:
         if blocks.map(lambda block: block[0].nbytes).sum() <= _LOCAL_BAG_BYTES:
             with tempfile.NamedTemporaryFile(prefix="tillhouse-bags-") as spool:
-                spool.writelines(map(pickle.dumps, blocks.toLocalIterator()))
+                _write_spool(blocks, spool)
+                blocks.unpersist()
                 yield lambda model: _loss(_spooled(spool), model)
         else:
             yield partial(_loss_in_tasks, blocks)
@@ -235,15 +259,24 @@ def _loss_over(sample: DataFrame) -> Iterator[Callable[[ToxicityModel], np.ndarr
         blocks.unpersist()
 
 
+def _write_spool(blocks: RDD, spool: IO[bytes]) -> None:
+    """Store the blocks with a protocol that neither writes nor reads arrays through a copy."""
+    for block in blocks.toLocalIterator():
+        pickle.dump(block, spool, protocol=5)
+
+
 def _spooled(spool: IO[bytes]) -> Iterator[tuple[Bags, np.ndarray]]:
-    """Read blocks back one at a time, since the optimizer needs the memory for its history."""
+    """Read blocks back one at a time, so that memory does not grow with the sample."""
     spool.seek(0)
     while spool.peek(1):
         yield pickle.load(spool)
 
 
 def _labelled_bags(rows: list[Row]) -> tuple[Bags, np.ndarray]:
-    return Bags(pa.array([row.text for row in rows])), np.array([row.label for row in rows])
+    bags = Bags(pa.array([row.text for row in rows]))
+    # Spark keeps this worker, idle, beside those that run column functions.
+    pa.default_memory_pool().release_unused()
+    return bags, np.array([row.label for row in rows])
 
 
 def _loss(blocks: Iterable[tuple[Bags, np.ndarray]], model: ToxicityModel) -> np.ndarray:
@@ -256,6 +289,7 @@ def _loss(blocks: Iterable[tuple[Bags, np.ndarray]], model: ToxicityModel) -> np
         errors = sigmoid(margins) - labels
         sums[:2] += np.sum(np.logaddexp(0, margins) - labels * margins), errors.sum()
         bags.blame(own_part * errors, sums[2:])
+        del bags  # Or they would be held while the next block is read.
     return sums
 
 
@@ -272,7 +306,6 @@ def _fit(
 ) -> ToxicityModel:
     # Embeddings are fitted in units of their spread, in which all decay alike. No spread is zero.
     spreads = _WIDEST_SPREAD * ((evidence + 1) / (evidence + 1 + _FIRM_EVIDENCE)) ** 3
-    decay = np.concatenate([[0.0, _SOFTMAX_DECAY], np.ones(len(buckets))])
 
     def model_at(point: np.ndarray) -> ToxicityModel:
         embeddings = np.zeros(2**BUCKET_BITS)
@@ -281,8 +314,11 @@ def _fit(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         sums = loss_of(model_at(point))
-        blame = spreads * sums[2:][buckets]
-        gradient = np.concatenate([[sums[1], dot(blame, point[2:])], point[1] * blame])
-        return sums[0] + dot(decay * point, point) / 2, gradient + decay * point
+        loss, gradient = sums[0], np.concatenate([[sums[1], 0.0], spreads * sums[2:][buckets]])
+        gradient[1] = dot(gradient[2:], point[2:])
+        gradient[2:] *= point[1]
+        decay = np.concatenate([[0.0, _SOFTMAX_DECAY * point[1]], point[2:]])
+        gradient += decay
+        return loss + dot(decay, point) / 2, gradient
 
     return model_at(lbfgs(objective, np.concatenate([[0.0, 1.0], np.zeros(len(buckets))]), _STEPS))

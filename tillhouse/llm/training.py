@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections import deque
 from collections.abc import Callable, Sequence
+from itertools import cycle
+from typing import IO
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.columns import let, whole_text
 
 _SHINGLE_WORDS = 5
+_REMEMBERED_STEPS = 8
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
@@ -77,28 +81,60 @@ def dot(one: np.ndarray, other: np.ndarray) -> float:
 def lbfgs(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int
 ) -> np.ndarray:
-    """Descend from ``point`` by limited-memory BFGS. The objective gives loss and gradient."""
-    (loss, gradient), history = objective(point), deque(maxlen=8)
-    scale = 1 / max(np.sqrt(dot(gradient, gradient)), 1.0)
-    for _ in range(steps):
-        move, factors = -gradient, []
-        for moved, change, curvature in reversed(history):
-            factors.append(dot(moved, move) / curvature)
-            move -= factors[-1] * change
-        move *= scale
-        for moved, change, curvature in history:
-            move += (factors.pop() - dot(change, move) / curvature) * moved
-        while True:
-            promised = -dot(gradient, move)
-            if not promised > 1e-9 * abs(loss):
-                return point
-            new_loss, new_gradient = objective(point + move)
-            if new_loss <= loss - 1e-4 * promised:
-                break
-            move /= 4
-        change = new_gradient - gradient
-        if (curvature := dot(move, change)) > 0:
-            history.append((move, change, curvature))
-            scale = curvature / dot(change, change)
-        point, loss, gradient = point + move, new_loss, new_gradient
+    """Descend from ``point`` by limited-memory BFGS. The objective gives loss and gradient.
+
+    The history takes 16 times the room of the point, so it is kept in a temporary file.
+    """
+    loss, gradient = objective(point)
+    with tempfile.NamedTemporaryFile(prefix="tillhouse-history-") as file:
+        history = _History(file, scale=1 / max(np.sqrt(dot(gradient, gradient)), 1.0))
+        for _ in range(steps):
+            move = history.move_against(gradient)
+            while True:
+                promised = -dot(gradient, move)
+                if not promised > 1e-9 * abs(loss):
+                    return point
+                new_loss, new_gradient = objective(point + move)
+                if new_loss <= loss - 1e-4 * promised:
+                    break
+                move /= 4
+            history.remember(move, new_gradient - gradient)
+            point, loss, gradient = point + move, new_loss, new_gradient
     return point
+
+
+class _History:
+    """The last moves and how each changed the gradient, read from a file one vector at a time."""
+
+    def __init__(self, file: IO[bytes], scale: float):
+        self._file, self._scale = file, scale
+        self._steps = deque(maxlen=_REMEMBERED_STEPS)
+        self._slots = cycle(range(2 * _REMEMBERED_STEPS))
+
+    def remember(self, move: np.ndarray, change: np.ndarray) -> None:
+        """Keep a step in place of the oldest, if the loss curves upward along it."""
+        if (curvature := dot(move, change)) > 0:
+            self._steps.append((self._write(move), self._write(change), curvature))
+            self._scale = curvature / dot(change, change)
+
+    def move_against(self, gradient: np.ndarray) -> np.ndarray:
+        """The move to the lowest point, if the loss curves as it did over the last steps."""
+        move, factors, scratch = -gradient, [], np.empty_like(gradient)
+        for moved, change, curvature in reversed(self._steps):
+            factors.append(dot(self._read(moved, scratch), move) / curvature)
+            move -= factors[-1] * self._read(change, scratch)
+        move *= self._scale
+        for moved, change, curvature in self._steps:
+            factor = factors.pop() - dot(self._read(change, scratch), move) / curvature
+            move += factor * self._read(moved, scratch)
+        return move
+
+    def _write(self, vector: np.ndarray) -> int:
+        start = self._file.seek(next(self._slots) * vector.nbytes)
+        self._file.write(vector)
+        return start
+
+    def _read(self, start: int, vector: np.ndarray) -> np.ndarray:
+        self._file.seek(start)
+        self._file.readinto(vector)
+        return vector
