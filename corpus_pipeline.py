@@ -20,33 +20,38 @@ from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.quality import GOOD_FROM, train_quality_model
 from tillhouse.llm.queries import read_table, tokenizer_file
 from tillhouse.llm.toxicity import TOXIC_FROM, train_toxicity_model
+from tillhouse.memory import released_memory
 from tillhouse.operators.frames import released_staging, stage
 from tillhouse.session import build_session, released_shuffles
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are not toxic, null and empty ones included, with all columns."""
-    model = train_toxicity_model(*_labelled_corpus(spark, sf_dir))
+    with released_memory(spark):
+        model = train_toxicity_model(*_labelled_corpus(spark, sf_dir))
     scored = model.score(pack(docs), packed_name("text"))
     return unpack(scored.where(F.col("toxicity") < TOXIC_FROM))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are good enough, with all columns. Null and empty ones are not."""
-    model = train_quality_model(*_labelled_corpus(spark, sf_dir))
+    with released_memory(spark):
+        model = train_quality_model(*_labelled_corpus(spark, sf_dir))
     scored = model.score(pack(docs), packed_name("text"))
     return unpack(scored.where(F.col("quality") >= GOOD_FROM))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies, with all columns."""
-    return drop_near_duplicates(docs)
+    with released_memory(spark):
+        return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch that evens out the sources. A repeated document keeps its id."""
     columns = {name: packed_name(name) for name in ("doc_id", "source", "text")}
-    return unpack(mix_sources(pack(docs), **columns))
+    with released_memory(spark):
+        return unpack(mix_sources(pack(docs), **columns))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
